@@ -1,0 +1,73 @@
+"""Parquet tables that take inserts and updates by key and stay readable during a write.
+
+Every upsert writes its rows to a new numbered folder and marks that finished last, so its cost
+follows the size of the change, and a stopped write is invisible. Readers keep the winning row of
+each key. Every ``SNAPSHOT_EVERY``-th version holds the whole table, which bounds their work;
+versions before the newest snapshot are no longer read and may be expired.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from linepack.operators.rows import latest_per_key
+from linepack.sources import files
+
+SNAPSHOT_EVERY = 16
+
+
+def upsert(
+    rows: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    precedence: str = "_version",
+    version: int | None = None,
+) -> None:
+    """Insert new keys and update existing ones. ``rows`` holds each key once; null is a key.
+
+    The later write wins, unless ``precedence`` names a column whose greatest value does. A caller
+    that numbers its own versions, as a stream does, may write one again: that replaces the
+    earlier attempt.
+    """
+    spark = rows.sparkSession
+    if version is None:
+        version = next_version(spark, path)
+    details = {"keys": list(keys), "precedence": precedence, "schema": rows.schema.jsonValue()}
+    rows = rows.withColumn("_version", F.lit(version))
+    earlier = read_keyed(spark, path, before=version) if version % SNAPSHOT_EVERY == 0 else None
+    if earlier is not None:
+        merged = rows.unionByName(earlier.withColumn("_version", F.lit(version - 1)))
+        rows = latest_per_key(merged, keys, precedence)
+    folder = f"{path}/v{version:010d}"
+    rows.write.mode("overwrite").parquet(folder)
+    files.mark_finished(spark, folder, details)
+
+
+def read_keyed(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The current table, or the table as it was ``before`` a version; None if there is none."""
+    folders = []
+    for version, folder in reversed(_versions(spark, path).items()):
+        if before is None or version < before:
+            folders.append(folder)
+            if version % SNAPSHOT_EVERY == 0:
+                break
+    if not folders:
+        return None
+    details = files.read_marker(spark, folders[0])
+    schema = StructType.fromJson(details["schema"]).add("_version", "integer")
+    rows = spark.read.schema(schema).parquet(*folders)
+    if len(folders) > 1:
+        rows = latest_per_key(rows, details["keys"], details["precedence"])
+    return rows.drop("_version")
+
+
+def next_version(spark: SparkSession, path: str) -> int:
+    """The number after the last finished version; 0 for a new table."""
+    return max(_versions(spark, path), default=-1) + 1
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+    folders = files.finished_folders(spark, f"{path}/v[0-9]*")
+    return {int(folder.rpartition("/v")[2]): folder for folder in folders}
