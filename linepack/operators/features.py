@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame
 
 from linepack.functions.names import quoted
 from linepack.functions.times import calendar_features
-from linepack.operators.columns import coerce_numeric, measure_columns, numeric_columns
+from linepack.operators.columns import (
+    coerce_numeric,
+    measure_columns,
+    numeric_columns,
+    select_rename,
+)
 from linepack.operators.daily import (
     Fill,
     daily_calendar,
@@ -19,6 +24,7 @@ from linepack.operators.daily import (
     rolling_mean,
     rolling_sum,
 )
+from linepack.operators.medians import median_impute
 from linepack.operators.rows import drop_invalid_rows
 
 HORIZONS = (7, 30)
@@ -128,7 +134,12 @@ def unlabelled_rows(table: DataFrame) -> DataFrame:
     return table.where(" OR ".join(missing) or "false")
 
 
-def design_matrix(table: DataFrame, keys: Sequence[str], horizons: Sequence[int]) -> DataFrame:
-    """Keys, date, the features and the horizons' labels, as finite doubles or null."""
-    numbers = [*feature_columns(table, keys), *label_columns(table, horizons).values()]
-    return coerce_numeric(table.selectExpr(*keys, "date", *map(quoted, numbers)), numbers)
+def design_matrix(table: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
+    """The rows with a ``label`` for the horizon, with every feature as a double.
+
+    Missing and non-finite values take the exact median of their series.
+    """
+    features, label = feature_columns(table, keys), label_columns(table, [horizon])[horizon]
+    chosen = select_rename(table, (*keys, "date", *features), {label: "label"})
+    numeric = coerce_numeric(chosen, [*features, "label"])
+    return median_impute(drop_invalid_rows(numeric, ("label",)), keys, features)

@@ -80,5 +80,10 @@ def split_loads(rows: DataFrame, sequence: str, count: int) -> list[DataFrame]:
     low, high = rows.agg(F.min(sequence), F.max(sequence)).first()
     if low is None:
         return [rows]
+    return [rows.where(F.col(sequence).between(*span)) for span in even_ranges(low, high, count)]
+
+
+def even_ranges(low: int, high: int, count: int) -> list[tuple[int, int]]:
+    """Up to ``count`` inclusive ranges of nearly equal length that cover ``low`` to ``high``."""
     starts = [low + (high - low + 1) * part // count for part in range(count + 1)]
-    return [rows.where(F.col(sequence).between(start, end - 1)) for start, end in pairwise(starts)]
+    return [(start, end - 1) for start, end in pairwise(starts) if start < end]

@@ -17,6 +17,19 @@ def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
     return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
 
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+) -> DataFrame:
+    """An inner or left join in which a few keys may hold most of ``rows``.
+
+    ``lookup`` is copied only for the salts that actually occur with a key, so a quiet key costs
+    no more than in a plain join.
+    """
+    salted = with_salt(rows, spread_by)
+    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
+    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+
+
 def with_group_stats(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,22 +7,29 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepack.functions.names import quoted
 from linepack.operators.as_known import values_as_known
-from linepack.operators.columns import infer_value_column, measure_columns, select_rename
+from linepack.operators.columns import infer_value_column, select_rename
 from linepack.operators.daily import Fill, as_daily, calendar_days, densify_and_fill
-from linepack.operators.features import FLOW, HORIZONS, Recipe, build_features
+from linepack.operators.features import FLOW, HORIZONS, Recipe, build_features, design_matrix
 from linepack.operators.rows import rows_not_matching, union_by_name
 from linepack.operators.vessels import COUNTS, daily_counts
 from linepack.plans.deliveries import FEEDGAS
 from linepack.session import run_folder
+from linepack.sources.csv_files import read_csv
 from linepack.sources.keyed_tables import read_keyed, upsert
-from linepack.sources.sinks import materialize, write_table
+from linepack.sources.sinks import materialize, write_csv, write_table
 from linepack.sources.tables import TERMINAL, load, read_input, read_optional, table_path
 
 EXPORTS = "exports_bcf_d"
 COVARIATE_TABLES = ("vessel_events", "terminal_outages", "weather_daily")
 
+# The features of a table built from all the raw tables: the names that a what-if request may use.
+STANDARD_FEATURES = (
+    *("y", *COUNTS, "outage_flag", "outage_pct", "hdd", "cdd", "temp_f", EXPORTS),
+    *("dow", "month", "is_wknd"),
+    *("y_lag1", "y_lag2", "y_lag7", "y_lag14", "y_ma7", "y_ma30", "dep_7d", "dep_14d"),
+)
+
 CAUSAL = replace(
     FLOW,
     value_fill=Fill.FORWARD,
@@ -201,3 +208,10 @@ def flow_features_refresh(
     )
     refresh_features(flows, covariates, table, None)
     return refresh_flow_features(spark, data_dir, table, update_from)
+
+
+def flow_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The terminal features, handed over as CSV and made ready for a 7-day model."""
+    table, path = terminal_features(spark, data_dir), f"{run_folder(spark, 'handover')}/features.csv"
+    write_csv(table, path)
+    return design_matrix(read_csv(spark, path, table.schema), TERMINAL, horizon=7)

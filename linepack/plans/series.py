@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linepack.operators.rows import latest_per_key, split_loads
+from linepack.operators.rows import split_loads
 from linepack.session import run_folder
 from linepack.sources.keyed_tables import read_keyed, upsert
 from linepack.sources.responses import (
     HISTORY_START,
     SERIES,
     accepted_records,
+    latest_records,
     parse_responses,
     price_records,
     responses_without_records,
@@ -87,10 +88,7 @@ def extract_series(
 def current_values(responses: DataFrame, start: date | None, end: date | None = None) -> DataFrame:
     """Per series and date, the last record of the greatest accepted response, even a null."""
     records = accepted_records(parse_responses(responses), start, end)
-    # One exact number orders by response, then position, and keeps the aggregation hash-based.
-    arrival = "CAST(response_id AS decimal(20)) * 4294967296 + position AS arrival"
-    ranked = records.selectExpr(*SERIES, "date", "value", "response_id", arrival)
-    return latest_per_key(ranked, (*SERIES, "date"), "arrival").drop("arrival")
+    return latest_records(records, SERIES).select(*SERIES, "date", "value", "response_id")
 
 
 def apply_load(responses: DataFrame, table: str) -> None:

@@ -52,6 +52,16 @@ def read_marker(spark: SparkSession, folder: str) -> dict | None:
         stream.close()
 
 
+def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
+    """Note the settings that a resumable job starts with, and refuse to resume it with others."""
+    wanted = json.loads(json.dumps(settings, default=str))
+    pinned = read_marker(spark, f"{folder}/_settings")
+    if pinned is None:
+        mark_finished(spark, f"{folder}/_settings", wanted)
+    elif pinned != wanted:
+        raise ValueError(f"{folder} was started with {pinned}; use a new folder for {wanted}")
+
+
 def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     """The complete folders that match a glob, in name order."""
     markers = _glob(spark, f"{pattern}/{MARKER}")

@@ -3,6 +3,7 @@
 A response is parsed and judged inside its own row, so none of these scans shuffles.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from linepack.functions.json_text import is_json_object, json_records
 from linepack.functions.numbers import parse_number
 from linepack.functions.times import parse_date, parse_period, within_dates
 from linepack.operators.columns import compute_once
+from linepack.operators.rows import latest_per_key
 
 SERIES = ("route", "series_code", "frequency")
 HISTORY_START = date(2017, 1, 1)
@@ -79,6 +81,14 @@ def price_records(responses: DataFrame, start: date | None) -> DataFrame:
     )
 
 
+def latest_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per series and date, the last record of the greatest response, even if its value is null."""
+    # One exact number orders by response, then position, and keeps the aggregation hash-based.
+    arrival = F.expr("CAST(response_id AS decimal(20)) * 4294967296 + position")
+    ranked = records.withColumn("arrival", arrival).drop("position")
+    return latest_per_key(ranked, (*keys, "date"), "arrival").drop("arrival")
+
+
 def responses_without_records(responses: DataFrame) -> DataFrame:
     """The responses that are unreadable or hold no record, with that ``reason``."""
     reason = F.when(~is_json_object(F.col("body")), "unreadable").when(
