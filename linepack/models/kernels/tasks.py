@@ -4,12 +4,13 @@ Rows carry their features in a list column ``x``, and one label per horizon in `
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linepack.models.kernels.learners import Fitted, Learner, Sample
+from linepack.models.kernels.learners import Fitted, Forest, Learner, Sample
 
 MODEL_FIELDS = pa.schema(
     {
@@ -117,6 +118,18 @@ def predict_series(rows: pa.Table, models: pa.Table, inputs: Mapping[str, str])
     )
 
 
+def score_cell(rows: pa.Table, forest: Forest) -> pa.Table:
+    """The ``vote`` for each test row of a cell, from subtrees grown on the cell's other rows."""
+    x, y, is_test = matrix(rows["x"]), rows["label"].to_numpy(), rows["is_test"].to_numpy()
+    tested, trained = np.flatnonzero(is_test), np.flatnonzero(~is_test)
+    votes = np.empty(0)
+    if len(tested):
+        trained = trained[np.lexsort([y[trained], *x[trained].T])]
+        own_draws = replace(forest, seed=forest.seed + rows["trunk"][0].as_py())
+        (votes,) = own_draws.fit_predict([Sample(x[trained], y[trained])], [x[tested]])
+    return _extend(rows.select(["row", "label"]), tested, vote=votes)
+
+
 def cross_products(rows: pa.RecordBatch, centres: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     """Per horizon, the cross-products of a constant 1 and the columns of ``x`` minus a centre.
 

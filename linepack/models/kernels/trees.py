@@ -58,7 +58,8 @@ def grow(
     """
     members, sizes = batch.members, batch.sizes
     tree = order = np.arange(len(sizes))
-    reached = np.ones((len(sizes), 1 if probes is None else len(probes)), bool)
+    if probes is not None:
+        probe_node, probe_row = np.divmod(np.arange(len(sizes) * len(probes)), len(probes))
     levels = []
     for depth in range(max_depth + 1):
         starts = sizes.cumsum() - sizes
@@ -66,7 +67,10 @@ def grow(
         starts, sizes, count = starts[order], sizes[order], len(order)
         unsplit = np.full(count, LEAF), np.zeros(count), np.zeros(count)
         levels.append(level := Nodes(np.full(count, depth), tree, mean[order], *unsplit))
-        nodes = (is_mixed[order] & (sizes >= 2 * min_leaf) & reached.any(axis=1)).nonzero()[0]
+        is_open = is_mixed[order] & (sizes >= 2 * min_leaf)
+        if probes is not None:
+            is_open &= np.bincount(probe_node, minlength=count) > 0
+        nodes = is_open.nonzero()[0]
         if depth == max_depth or not len(nodes):
             break
 
@@ -84,11 +88,9 @@ def grow(
 
         by_parent = np.argsort(nodes)
         parents, order = nodes[by_parent], (by_parent[:, None] + [0, len(nodes)]).ravel()
-        tree, reached = tree[parents].repeat(2), reached[parents].repeat(2, axis=0)
+        tree = tree[parents].repeat(2)
         if probes is not None:
-            goes_right = probes.T[level.feature[parents]] > level.threshold[parents, None]
-            reached[0::2] &= ~goes_right
-            reached[1::2] &= goes_right
+            probe_node, probe_row = _descend(level, probes, probe_node, probe_row)
     return Nodes(*map(np.concatenate, zip(*levels)))
 
 
@@ -111,6 +113,14 @@ def find_leaves(
     return leaves
 
 
+def _descend(level: Nodes, x: np.ndarray, node: np.ndarray, row: np.ndarray):
+    """Move pairs of a node and a row of ``x`` on to the next level; those at a leaf drop out."""
+    is_split = level.feature != LEAF
+    node, row = node[is_split[node]], row[is_split[node]]
+    goes_right = x[row, level.feature[node]] > level.threshold[node]
+    return 2 * (is_split.cumsum()[node] - 1) + goes_right, row
+
+
 def _node_labels(label: np.ndarray, members: np.ndarray, starts: np.ndarray):
     """Each node's mean label, and whether its labels differ at all."""
     value, weight = label[members >> WEIGHT_BITS], members & MAX_WEIGHT

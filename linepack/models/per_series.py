@@ -65,7 +65,7 @@ def fit_models(
     schema = _schema(rows.select(*keys), MODEL_COLUMNS)
 
     def fit(kind: type[Learner], alike: Mapping[str, Learner]) -> DataFrame:
-        series = _grouped(rows, keys, kind is not Ridge)
+        series = _grouped(rows, keys, kind)
         return series.applyInArrow(lambda t: tasks.fit_series(t, keys, alike, horizons), schema)
 
     return ModelSet(
@@ -93,7 +93,7 @@ def backtest(
     def score(kind: type[Learner], alike: Mapping[str, Learner]) -> DataFrame:
         sets = expanding_train_sets(folded, keys, FOLDS_PER_TASK[kind])
         added = "model string, horizon int, train_rows bigint, y_hat double"
-        return _grouped(sets, (*keys, "fold_set"), kind is not Ridge).applyInArrow(
+        return _grouped(sets, (*keys, "fold_set"), kind).applyInArrow(
             lambda t: tasks.score_folds(t, alike, horizons, leak_free),
             _schema(sets.drop("x"), added),
         )
@@ -144,13 +144,13 @@ def predict(
 
 
 def with_linear_models(rows: DataFrame, models: ModelSet) -> DataFrame:
-    """Every row once per linear model of its series, beside that model's terms."""
+    """Every row beside the terms of each linear model of its series, and of its horizon if any."""
     terms = models.table.where("coefficients IS NOT NULL").select(
         *models.keys, "model", "horizon", "fill_values", "intercept", "coefficients"
     )
-    if models.keys:
-        return rows.join(terms, list(models.keys))
-    return rows.withColumn("horizon", F.explode(F.lit(list(models.horizons)))).join(terms, "horizon")
+    if not models.keys and "horizon" not in rows.columns:
+        rows = rows.withColumn("horizon", F.explode(F.lit(list(models.horizons))))
+    return rows.join(terms, [name for name in (*models.keys, "horizon") if name in rows.columns])
 
 
 def linear_prediction(models: ModelSet, x: str) -> Column:
@@ -178,11 +178,16 @@ def linear_terms(models: ModelSet) -> DataFrame:
 
 
 def _predict_trees(rows: DataFrame, models: ModelSet, inputs: Mapping[str, str]) -> DataFrame:
-    outputs = ", ".join(f"{name} double" for name in inputs)
-    schema = _schema(rows.drop(*inputs.values()), f"model string, horizon int, {outputs}")
+    keys, vectors = models.keys, list(inputs.values())
+    others = ", ".join(quoted(name) for name in rows.columns if name not in (*keys, *vectors))
+    packed = rows.selectExpr(*keys, f"struct({others}) AS others", *vectors)
+    added = ["model string", "horizon int", *(f"{name} double" for name in inputs)]
     ensembles = models.table.where("tree_weight IS NOT NULL")
-    series = _grouped(rows, models.keys, True).cogroup(_grouped(ensembles, models.keys, True))
-    return series.applyInArrow(lambda t, fitted: tasks.predict_series(t, fitted, inputs), schema)
+    scored = for_tree_tasks(packed, keys).cogroup(for_tree_tasks(ensembles, keys)).applyInArrow(
+        lambda series, fitted: tasks.predict_series(series, fitted, inputs),
+        _schema(packed.drop(*vectors), ", ".join(added)),
+    )
+    return scored.select(*keys, "others.*", "model", "horizon", *inputs)
 
 
 def _with_dates_and_truth(scored: DataFrame, labels: Mapping[int, str]) -> DataFrame:
@@ -199,12 +204,17 @@ def _by_kind(learners: Mapping[str, Learner]) -> Iterator[tuple[type[Learner], d
             yield kind, alike
 
 
-def _grouped(rows: DataFrame, columns: Sequence[str], for_trees: bool) -> GroupedData:
-    if for_trees and columns:
+def for_tree_tasks(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """The rows grouped into more partitions than Spark would choose for their size."""
+    if columns:
         rows = rows.repartition(TREE_TASKS_PER_SLOT * task_slots(rows.sparkSession), *columns)
     return rows.groupBy(*columns)
 
 
+def _grouped(rows: DataFrame, columns: Sequence[str], kind: type[Learner]) -> GroupedData:
+    return rows.groupBy(*columns) if kind is Ridge else for_tree_tasks(rows, columns)
+
+
 def _schema(kept: DataFrame, added: str) -> StructType:
     return StructType(kept.schema.toNullable().fields + StructType.fromDDL(added).fields)
 

@@ -45,7 +45,7 @@ def as_daily(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     own_keys = [key for key in keys if key in table.columns]
     table = drop_invalid_rows(table, own_keys)
-    if "row_id" in table.columns:
+    if {"row_id", "obs_date"} <= set(table.columns):
         return current_readings(table, own_keys)
     return null_non_finite(require_one_row_a_day(drop_invalid_rows(table, ("date",)), own_keys))
 

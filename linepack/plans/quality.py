@@ -6,7 +6,13 @@ from linepack.operators import quality
 from linepack.operators.daily import as_daily
 from linepack.operators.features import FLOW, HORIZONS, align_inputs, feature_columns
 from linepack.operators.rows import union_by_name
+from linepack.plans.deliveries import csv_file_audit
 from linepack.plans.flow_features import daily_inputs, terminal_features
+from linepack.plans.fuel import fuel_hour_completeness
+from linepack.plans.scenarios import scenario_request_audit
+from linepack.plans.series import response_audit, series_revisions
+from linepack.plans.storage import storage_page_audit
+from linepack.sources.sinks import write_table
 from linepack.sources.tables import HUB, TERMINAL, load
 
 SERIES_KEYS = {
@@ -18,6 +24,26 @@ SERIES_KEYS = {
 TARGETS = {"hub_prices": "price", "terminal_flows": "feedgas_bcf_d"}
 
 
+def audit_inputs(spark: SparkSession, data_dir: str, output: str) -> dict[str, DataFrame]:
+    """Write every data-quality report on a data folder, each as ``<report>.parquet``."""
+    reports = (
+        response_audit,
+        series_revisions,
+        storage_page_audit,
+        csv_file_audit,
+        fuel_hour_completeness,
+        scenario_request_audit,
+        duplicate_day_report,
+        series_coverage,
+        covariate_fill_audit,
+        approx_feature_medians,
+    )
+    return {
+        report.__name__: write_table(report(spark, data_dir), f"{output}/{report.__name__}.parquet")
+        for report in reports
+    }
+
+
 def duplicate_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days that a daily input has more than once, and which of their rows counts."""
     return union_by_name(

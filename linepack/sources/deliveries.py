@@ -136,7 +136,7 @@ def vessel_lines(
         ("file_id",),
         vessel_rank=(F.min, F.array_position(aliases, first_present("header", VESSEL_ALIASES))),
         has_types=(F.max, F.array_contains("header", event_column)),
-    ).withColumn("vessel_column", F.element_at(aliases, F.expr("int(vessel_rank)")))
+    ).withColumn("vessel_column", F.get(aliases, F.expr("int(vessel_rank) - 1")))
     lines = chosen.withColumn("cells", F.explode("lines")).select(
         *keys,
         "file_id",

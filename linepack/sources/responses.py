@@ -26,10 +26,13 @@ def select_series(
     series_code: str | None = None,
     frequency: str | None = None,
 ) -> DataFrame:
-    """The responses of one route, series and frequency; None matches any."""
+    """The responses of one route, series and frequency; None matches any.
+
+    So does a loose file whose path does not say, since the caller has picked that by name.
+    """
     for column, wanted in zip(SERIES, (route, series_code, frequency)):
         if wanted is not None:
-            responses = responses.where(F.col(column) == wanted)
+            responses = responses.where((F.col(column) == wanted) | F.isnull(column))
     return responses
 
 

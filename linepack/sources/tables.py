@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from linepack.sources import files
 from linepack.sources.csv_files import is_csv, read_csv, scan_dated_csv
+from linepack.sources.keyed_tables import read_keyed
 
 SCHEMAS = {
     "vessel_events": "download_id bigint, event_time string, terminal_id bigint, "
@@ -67,9 +68,12 @@ def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """A required table of any layout: a dated CSV if the path ends in ``.csv``, else Parquet."""
+    """A required input of any layout: a dated ``.csv``, a keyed table or plain Parquet."""
     require_input(spark, path)
-    return scan_dated_csv(spark, path) if is_csv(path) else spark.read.parquet(path)
+    if is_csv(path):
+        return scan_dated_csv(spark, path)
+    keyed = None if path.endswith(".parquet") else read_keyed(spark, path)
+    return spark.read.parquet(path) if keyed is None else keyed
 
 
 def read_optional(spark: SparkSession, path: str | None) -> DataFrame | None:
