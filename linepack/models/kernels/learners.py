@@ -1,31 +1,21 @@
-"""The learners. Each fits a few samples at a time, such as the horizons or folds of one series."""
+"""The learners, which fit a model to a matrix without missing values."""
 
-import heapq
-from collections.abc import Iterator, Sequence
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-from linepack.models.kernels import trees
-from linepack.models.kernels.trees import LEAF, Batch, Nodes
+from linepack.models.kernels.boosting import TreeGrower, flatten
+from linepack.models.kernels.forests import MAX_WEIGHT, grow_levels
+from linepack.models.kernels.trees import leaf_values, tree_count
 
-# A forest is grown in parts of about this many rows over all their trees, to bound its memory.
-PART_ROWS = 1_000_000
-
-
-class Sample(NamedTuple):
-    """Training rows without missing values."""
-
-    x: np.ndarray
-    y: np.ndarray
+# Forests are grown and followed in parts of about this many pairs of a tree and a row.
+PART_PAIRS = 250_000
 
 
 class Fitted(NamedTuple):
-    """A model: an intercept plus either a linear term or a weighted mean of trees.
-
-    Trees are stored as by ``trees.Nodes``. A node's value is its threshold, or its mean if a leaf.
-    """
+    """A model: an intercept plus either a linear term or a weighted mean of trees."""
 
     intercept: float
     coefficients: np.ndarray | None = None
@@ -37,28 +27,23 @@ class Fitted(NamedTuple):
         """One prediction per row, which does not depend on the other rows."""
         if self.coefficients is not None:
             return self.intercept + x @ self.coefficients
-        count = len(self.node_feature) - 2 * np.count_nonzero(self.node_feature != LEAF)
         means = []
-        for rows in np.array_split(np.arange(len(x)), len(x) * count // PART_ROWS + 1):
-            pairs = np.arange(count).repeat(len(rows)), np.tile(rows, count)
-            leaves = trees.find_leaves(self.node_feature, self.node_value, x, *pairs)
-            votes = self.node_value[leaves].reshape(count, len(rows)).T.copy()
+        for part in np.array_split(x, len(x) * tree_count(self.node_feature) // PART_PAIRS + 1):
+            votes = leaf_values(self.node_feature, self.node_value, part).T.copy()
             means.append(votes.mean(axis=1).clip(votes.min(axis=1), votes.max(axis=1)))
         return self.intercept + self.tree_weight * np.concatenate(means)
 
 
-class Learner:
+class Learner(ABC):
     """A way of fitting models."""
 
-    def fit(self, samples: Sequence[Sample]) -> list[Fitted]:
-        """One model per sample."""
-        raise NotImplementedError
+    @abstractmethod
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Fitted:
+        """The model for these rows and labels."""
 
-    def fit_predict(
-        self, samples: Sequence[Sample], tests: Sequence[np.ndarray]
-    ) -> list[np.ndarray]:
-        """Each sample's model's predictions for its test rows, when the model is not kept."""
-        return [model.predict(x) for model, x in zip(self.fit(samples), tests)]
+    def fit_predict(self, x: np.ndarray, y: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+        """That model's predictions for other rows, when the model itself is not kept."""
+        return self.fit(x, y).predict(unseen)
 
 
 @dataclass(frozen=True)
@@ -67,18 +52,15 @@ class Ridge(Learner):
 
     alpha: float = 1.0
 
-    def fit(self, samples):
-        models = []
-        for x, y in samples:
-            columns = np.column_stack([x, y])
-            # Measured from the first row, a constant column is exactly zero.
-            shifted = columns - columns[0]
-            centred = shifted - (mean := shifted.mean(axis=0))
-            models.append(self.solve(centred.T @ centred, columns[0] + mean))
-        return models
+    def fit(self, x, y):
+        columns = np.column_stack([x, y])
+        # Measured from the first row, a constant column is exactly zero.
+        shifted = columns - columns[0]
+        centred = shifted - (mean := shifted.mean(axis=0))
+        return self.solve(centred.T @ centred, columns[0] + mean)
 
     def solve(self, scatter: np.ndarray, mean: np.ndarray) -> Fitted:
-        """The model for the centred cross-products and means of the features and, last, the label."""
+        """The model for centred cross-products and means of the features and, last, the label."""
         penalised = scatter[:-1, :-1] + self.alpha * np.eye(len(mean) - 1)
         coefficients = np.linalg.solve(penalised, scatter[:-1, -1])
         return Fitted(float(mean[-1] - mean[:-1] @ coefficients), coefficients)
@@ -91,30 +73,30 @@ class Forest(Learner):
     trees: int
     seed: int = 42
 
-    def fit(self, samples):
-        return [_assemble(self._grow(sample), 0.0, 1.0) for sample in samples]
+    def fit(self, x, y):
+        return self._grow(x, y, probes=None)
 
-    def fit_predict(self, samples, tests):
-        return [_assemble(self._grow(s, x), 0.0, 1.0).predict(x) for s, x in zip(samples, tests)]
+    def fit_predict(self, x, y, unseen):
+        return self._grow(x, y, probes=unseen).predict(unseen)
 
-    def _grow(self, sample: Sample, probes: np.ndarray | None = None) -> Iterator[Nodes]:
-        rows, features = sample.x.shape
-        keys, random = trees.sort_keys(sample.x), np.random.default_rng(self.seed)
-        part = PART_ROWS // rows + 1
-        for done in range(0, self.trees, part):
+    def _grow(self, x: np.ndarray, y: np.ndarray, probes: np.ndarray | None) -> Fitted:
+        (rows, features), random, levels = x.shape, np.random.default_rng(self.seed), []
+        for done in range(0, self.trees, part := PART_PAIRS // rows + 1):
             count = min(part, self.trees - done)
             draws = random.integers(rows, size=(count, rows)) + rows * np.arange(count)[:, None]
-            weights = np.bincount(draws.ravel(), minlength=count * rows).reshape(count, rows)
-            members = np.arange(rows) << trees.WEIGHT_BITS | weights.clip(max=trees.MAX_WEIGHT)
-            drawn = weights > 0
+            weights = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
             preference = 1 + random.random((count, features), np.float32)
-            batch = Batch(sample.x, keys, members[drawn], drawn.sum(axis=1), preference)
-            yield trees.grow(batch, sample.y, max_depth=rows, min_leaf=1, probes=probes)
+            levels += enumerate(grow_levels(x, y, weights.clip(max=MAX_WEIGHT), preference, probes))
+        by_depth = [nodes for _, nodes in sorted(levels, key=lambda level: level[0])]
+        return Fitted(0.0, None, 1.0, *map(np.concatenate, zip(*by_depth)))
 
 
 @dataclass(frozen=True)
 class Boosting(Learner):
-    """Gradient boosting with squared loss, starting from the mean label."""
+    """Gradient boosting with squared loss, starting from the mean label.
+
+    Nothing in it is random; ``seed`` serves the pooled fit, which samples to find its bins.
+    """
 
     trees: int = 100
     rate: float = 0.1
@@ -124,72 +106,11 @@ class Boosting(Learner):
     max_bins: int | None = None
     seed: int = 42
 
-    def fit(self, samples):
-        if not samples:
-            return []
-        binned = [_snap_to_bins(sample.x, self.max_bins) for sample in samples]
-        x, sizes = np.vstack(binned), np.array([len(part) for part in binned])
-        keys = np.vstack([trees.sort_keys(part) for part in binned])
-        rows, owner = np.arange(len(x)), np.arange(len(samples)).repeat(sizes)
-        members = rows << trees.WEIGHT_BITS | 1
-        starts = [float(sample.y.mean()) for sample in samples]
-        residual = np.concatenate([sample.y - start for sample, start in zip(samples, starts)])
-
-        stages = []
-        for preference in 1 + np.random.default_rng(self.seed).random((self.trees, x.shape[1])):
-            batch = Batch(x, keys, members, sizes, np.tile(preference, (len(samples), 1)))
-            nodes = trees.grow(batch, residual, self.max_depth or len(x), self.min_leaf)
-            if self.max_leaves is not None:
-                nodes = _keep_best_splits(nodes, self.max_leaves - 1)
-            leaves = trees.find_leaves(nodes.feature, nodes.threshold, x, owner, rows)
-            residual -= self.rate * nodes.mean[leaves]
-            stages.append(nodes)
-        grown = Nodes(*map(np.concatenate, zip(*stages)))
-        return [
-            _assemble([_select(grown, grown.tree == index)], start, self.rate * self.trees)
-            for index, start in enumerate(starts)
-        ]
-
-
-def _snap_to_bins(x: np.ndarray, bins: int | None) -> np.ndarray:
-    """Move the values of a column that has too many to the nearest of ``bins`` quantiles."""
-    if bins is None:
-        return x
-    snapped = x.copy()
-    for column, ordered in zip(snapped.T, np.sort(x.T, axis=1)):
-        if np.count_nonzero(np.diff(ordered)) >= bins:
-            centres = ordered[np.linspace(0, len(x) - 1, bins).round().astype(int)]
-            column[:] = centres[np.searchsorted(centres[:-1] / 2 + centres[1:] / 2, column)]
-    return snapped
-
-
-def _keep_best_splits(nodes: Nodes, limit: int) -> Nodes:
-    """Cut each tree back to the ``limit`` splits that growing it best-first would have made."""
-    is_split = nodes.feature != LEAF
-    too_large = (np.bincount(nodes.tree, is_split) > limit).nonzero()[0]
-    if not len(too_large):
-        return nodes
-    left_child = trees.left_children(nodes.feature)
-    stays_split = is_split & ~np.isin(nodes.tree, too_large)
-    for root in too_large:
-        candidates = [(0.0, root)]
-        for _ in range(limit):
-            _, best = heapq.heappop(candidates)
-            stays_split[best] = True
-            for child in (left_child[best], left_child[best] + 1):
-                heapq.heappush(candidates, (-nodes.gain[child], child))
-    stays = nodes.depth == 0
-    stays[left_child[stays_split, None] + [0, 1]] = True
-    return _select(nodes._replace(feature=np.where(stays_split, nodes.feature, LEAF)), stays)
-
-
-def _select(nodes: Nodes, which: np.ndarray) -> Nodes:
-    return Nodes(*(field[which] for field in nodes))
-
-
-def _assemble(parts: Iterator[Nodes], intercept: float, tree_weight: float) -> Fitted:
-    """One model of the trees of all parts, interleaved level by level."""
-    nodes = Nodes(*map(np.concatenate, zip(*parts)))
-    order = np.argsort(nodes.depth, kind="stable")
-    value = np.where(nodes.feature == LEAF, nodes.mean, nodes.threshold)
-    return Fitted(intercept, None, tree_weight, nodes.feature[order].astype(np.int16), value[order])
+    def fit(self, x, y):
+        grower = TreeGrower(x, self.max_bins, self.max_depth, self.max_leaves, self.min_leaf)
+        residual, roots = y - y.mean(), []
+        for _ in range(self.trees):
+            root, fitted = grower.grow(residual)
+            residual -= self.rate * fitted
+            roots.append(root)
+        return Fitted(float(y.mean()), None, self.rate * self.trees, *flatten(roots))

@@ -5,12 +5,13 @@ Rows carry their features in a list column ``x``, and one label per horizon in `
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linepack.models.kernels.learners import Fitted, Forest, Learner, Sample
+from linepack.models.kernels.learners import Fitted, Forest, Learner
 
 MODEL_FIELDS = pa.schema(
     {
@@ -23,36 +24,39 @@ MODEL_FIELDS = pa.schema(
         "tree_weight": pa.float64(),
         "node_feature": pa.binary(),
         "node_value": pa.binary(),
+        "fitted_dates": pa.list_(pa.date32()),
+        "fitted_values": pa.list_(pa.float64()),
     }
 )
+FOLD_FIELDS = pa.schema([*list(MODEL_FIELDS)[:3], ("y_hat", pa.float64())])
 
 
 def fit_series(
-    rows: pa.Table, keys: Sequence[str], learners: Mapping[str, Learner], horizons: Sequence[int]
+    rows: pa.Table,
+    keys: Sequence[str],
+    learners: Mapping[str, Learner],
+    horizons: Sequence[int],
+    keep_fitted: bool,
 ) -> pa.Table:
     """One model per learner and horizon, fitted on all the rows."""
     rows = rows.sort_by("date")
-    x, labels = matrix(rows["x"]), matrix(rows["labels"])
-    fill = medians(x)
-    samples = [Sample(impute(x, fill), label.copy()) for label in labels.T]
-    records = [
-        (name, horizon, len(x), fill, model)
-        for name, learner in learners.items()
-        for horizon, model in zip(horizons, learner.fit(samples))
-    ]
-    return _extend(rows.select(keys), np.zeros(len(records), int), **model_columns(records))
-
-
-def model_columns(records: Sequence[tuple[str, int, int, np.ndarray, Fitted]]) -> dict[str, pa.Array]:
-    """Model table columns for records of a name, horizon, row count, medians and model."""
-    flat = [
-        (*about, *model[:-2], *(None if nodes is None else nodes.tobytes() for nodes in model[-2:]))
-        for *about, model in records
-    ]
-    return {
-        field.name: pa.array([record[index] for record in flat], field.type, from_pandas=True)
-        for index, field in enumerate(MODEL_FIELDS)
-    }
+    fill = medians(x := matrix(rows["x"]))
+    x, labels, records = impute(x, fill), matrix(rows["labels"]).T.copy(), []
+    for (name, learner), (horizon, label) in product(learners.items(), zip(horizons, labels)):
+        model = learner.fit(x, label)
+        records.append(model_record(name, horizon, len(x), fill, model))
+        if keep_fitted:
+            records[-1] |= {"fitted_dates": rows["date"].to_numpy(), "fitted_values": model.predict(x)}
+    return _extend(rows.select(keys), [0] * len(records), pa.Table.from_pylist(records, MODEL_FIELDS))
+
+
+def model_record(name: str, horizon: int, train_rows: int, fill: np.ndarray, model: Fitted) -> dict:
+    """A model as a row of ``MODEL_FIELDS``."""
+    record = {"model": name, "horizon": horizon, "train_rows": train_rows, **model._asdict()}
+    record["fill_values"] = [None if np.isnan(median) else median for median in fill]
+    if model.tree_weight is not None:
+        record |= {nodes: record[nodes].tobytes() for nodes in ("node_feature", "node_value")}
+    return record
 
 
 def score_folds(
@@ -61,25 +65,18 @@ def score_folds(
     """Predict the rows of each fold from medians and models fitted afresh on earlier rows."""
     rows = rows.sort_by("date")
     x, labels, days = matrix(rows["x"]), matrix(rows["labels"]), rows["date"].to_numpy()
-    samples, tests, scored = [], [], []
-    for fold in _folds(rows):
-        for label, horizon in zip(labels.T, horizons):
-            size = days.searchsorted(days[fold[0]] - (horizon if leak_free else 1), side="right")
-            if size:
-                filled = impute(x[: fold[-1] + 1], medians(x[:size]))
-                samples.append(Sample(filled[:size], label[:size].copy()))
-                tests.append(filled[fold])
-                scored += [(row, horizon, size) for row in fold]
-    row, horizon, size = np.array(scored * len(learners), np.int64).reshape(-1, 3).T
-    y_hat = [part for learner in learners.values() for part in learner.fit_predict(samples, tests)]
-    return _extend(
-        rows.drop_columns(["x"]),
-        row,
-        model=pa.array(np.repeat(list(learners), len(scored)), pa.string()),
-        horizon=horizon.astype(np.int32),
-        train_rows=size,
-        y_hat=np.concatenate([np.empty(0), *y_hat]),
-    )
+    positions, records = [], []
+    for fold, (horizon, label) in product(_folds(rows), zip(horizons, labels.T.copy())):
+        size = days.searchsorted(days[fold[0]] - (horizon if leak_free else 1), side="right")
+        if size == 0:
+            continue
+        filled = impute(x[: fold[-1] + 1], medians(x[:size]))
+        for name, learner in learners.items():
+            y_hat = learner.fit_predict(filled[:size], label[:size], filled[fold])
+            positions += fold.tolist()
+            about = {"model": name, "horizon": horizon, "train_rows": int(size)}
+            records += [about | {"y_hat": value} for value in y_hat.tolist()]
+    return _extend(rows.drop_columns(["x"]), positions, pa.Table.from_pylist(records, FOLD_FIELDS))
 
 
 def fold_medians(rows: pa.Table) -> pa.Table:
@@ -87,12 +84,8 @@ def fold_medians(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("date")
     x, starts = matrix(rows["x"]), [fold[0] for fold in _folds(rows)]
     counts = [np.count_nonzero(~np.isnan(x[:start]), axis=0) for start in starts]
-    return _extend(
-        rows.drop_columns(["x"]),
-        starts,
-        value_counts=pa.array(counts, pa.list_(pa.int64())),
-        fill_values=pa.array([medians(x[:start]) for start in starts], from_pandas=True),
-    )
+    fills = pa.array([medians(x[:start]) for start in starts], from_pandas=True)
+    return _extend(rows.drop_columns(["x"]), starts, {"value_counts": counts, "fill_values": fills})
 
 
 def predict_series(rows: pa.Table, models: pa.Table, inputs: Mapping[str, str]) -> pa.Table:
@@ -109,13 +102,10 @@ def predict_series(rows: pa.Table, models: pa.Table, inputs: Mapping[str, str])
         for name, column in inputs.items():
             outputs[name].append(model.predict(impute(matrix(rows[column]), fill)))
     model_of_row = np.arange(len(models)).repeat(len(rows))
-    return _extend(
-        rows.drop_columns(list(inputs.values())),
-        np.tile(np.arange(len(rows)), len(models)),
-        model=models["model"].take(model_of_row),
-        horizon=models["horizon"].take(model_of_row),
-        **{name: np.concatenate(parts) for name, parts in outputs.items()},
-    )
+    added = {name: models[name].take(model_of_row) for name in ("model", "horizon")}
+    added |= {name: np.concatenate(parts) for name, parts in outputs.items()}
+    positions = np.tile(np.arange(len(rows)), len(models))
+    return _extend(rows.drop_columns(list(inputs.values())), positions, added)
 
 
 def score_cell(rows: pa.Table, forest: Forest) -> pa.Table:
@@ -126,8 +116,8 @@ def score_cell(rows: pa.Table, forest: Forest) -> pa.Table:
     if len(tested):
         trained = trained[np.lexsort([y[trained], *x[trained].T])]
         own_draws = replace(forest, seed=forest.seed + rows["trunk"][0].as_py())
-        (votes,) = own_draws.fit_predict([Sample(x[trained], y[trained])], [x[tested]])
-    return _extend(rows.select(["row", "label"]), tested, vote=votes)
+        votes = own_draws.fit_predict(x[trained], y[trained], x[tested])
+    return _extend(rows.select(["row", "label"]), tested, {"vote": votes})
 
 
 def cross_products(rows: pa.RecordBatch, centres: Mapping[int, np.ndarray]) -> pa.RecordBatch:
@@ -166,5 +156,7 @@ def _folds(rows: pa.Table) -> list[np.ndarray]:
     return [np.flatnonzero(fold_no == number) for number in np.unique(fold_no[fold_no > 0])]
 
 
-def _extend(rows: pa.Table, positions: Sequence[int], **columns) -> pa.Table:
-    return pa.table({name: rows[name].take(positions) for name in rows.column_names} | columns)
+def _extend(rows: pa.Table, positions: Sequence[int], added: pa.Table | dict) -> pa.Table:
+    """The rows at ``positions``, followed by the added columns."""
+    kept, added = rows.take(pa.array(positions, pa.int64())), pa.table(added)
+    return pa.table(kept.columns + added.columns, kept.column_names + added.column_names)

@@ -1,224 +1,46 @@
-"""Least-squares regression trees, grown many at once and one level at a time.
+"""How the trees of a model are stored and followed.
 
-The open nodes of all trees are grouped into blocks of similar size that fit the processor's cache.
-In a block, one sort and one running sum score every possible cut of every feature of every node.
-Cuts are compared on labels rounded to 16 bits of the node's own spread; leaves are exact means. A
-tree never depends on which others are grown with it.
+All trees share two arrays, level by level: first the roots, then the two children of each split in
+turn, so no pointers are needed. A node's value is its threshold, or its prediction if its feature
+is ``LEAF``.
 """
 
-from collections.abc import Iterator
-from typing import NamedTuple
-
 import numpy as np
 
 LEAF = -1
-BLOCK_CELLS = 120_000
-
-# A sort key holds, from its low end: a row's label, its weight, and its rank in one feature.
-LABEL_BITS = 16
-WEIGHT_BITS = 4
-RANK_SHIFT = LABEL_BITS + WEIGHT_BITS
-MAX_WEIGHT = 2**WEIGHT_BITS - 1
-
-
-class Batch(NamedTuple):
-    """The training rows of several trees."""
-
-    x: np.ndarray
-    keys: np.ndarray  # sort_keys of x
-    members: np.ndarray  # tree after tree, each of its rows as row << WEIGHT_BITS | weight
-    sizes: np.ndarray  # per tree, its number of members
-    preference: np.ndarray  # per tree and feature, a positive number that settles ties
-
-
-class Nodes(NamedTuple):
-    """Nodes level by level: the roots, then the two children of each split in turn."""
-
-    depth: np.ndarray
-    tree: np.ndarray
-    mean: np.ndarray
-    feature: np.ndarray
-    threshold: np.ndarray
-    gain: np.ndarray
-
-
-def sort_keys(x: np.ndarray) -> np.ndarray:
-    """The rank of each value within its column, in the narrowest type that leaves room below."""
-    ranks = np.column_stack([np.unique(column, return_inverse=True)[1] for column in x.T])
-    return (ranks << RANK_SHIFT).astype(np.uint32 if len(x) <= 2 ** (32 - RANK_SHIFT) else np.uint64)
-
-
-def grow(
-    batch: Batch, label: np.ndarray, max_depth: int, min_leaf: int, probes: np.ndarray | None = None
-) -> Nodes:
-    """Grow the batch's trees.
-
-    With ``probes``, only the branches that those rows take are grown. Their predictions are
-    exactly those of the whole trees.
-    """
-    members, sizes = batch.members, batch.sizes
-    tree = order = np.arange(len(sizes))
-    if probes is not None:
-        probe_node, probe_row = np.divmod(np.arange(len(sizes) * len(probes)), len(probes))
-    levels = []
-    for depth in range(max_depth + 1):
-        starts = sizes.cumsum() - sizes
-        mean, is_mixed = _node_labels(label, members, starts)
-        starts, sizes, count = starts[order], sizes[order], len(order)
-        unsplit = np.full(count, LEAF), np.zeros(count), np.zeros(count)
-        levels.append(level := Nodes(np.full(count, depth), tree, mean[order], *unsplit))
-        is_open = is_mixed[order] & (sizes >= 2 * min_leaf)
-        if probes is not None:
-            is_open &= np.bincount(probe_node, minlength=count) > 0
-        nodes = is_open.nonzero()[0]
-        if depth == max_depth or not len(nodes):
-            break
-
-        nodes = nodes[np.argsort(-sizes[nodes])]
-        halves = [
-            _split(batch, label, level, block, members, starts[block], sizes[block], min_leaf)
-            for block in _blocks(nodes, sizes, batch.x.shape[1])
-        ]
-        lefts, rights, left_sizes = map(np.concatenate, zip(*halves))
-        if not len(lefts):
-            break
-        nodes, left_sizes = nodes[left_sizes > 0], left_sizes[left_sizes > 0]
-        members = np.concatenate([lefts, rights])
-        sizes = np.concatenate([left_sizes, sizes[nodes] - left_sizes])
-
-        by_parent = np.argsort(nodes)
-        parents, order = nodes[by_parent], (by_parent[:, None] + [0, len(nodes)]).ravel()
-        tree = tree[parents].repeat(2)
-        if probes is not None:
-            probe_node, probe_row = _descend(level, probes, probe_node, probe_row)
-    return Nodes(*map(np.concatenate, zip(*levels)))
-
 
-def left_children(feature: np.ndarray) -> np.ndarray:
-    """For every split among nodes in level order, the place of its left child."""
-    splits_so_far = (feature != LEAF).cumsum()
-    return len(feature) - 2 * (splits_so_far[-1] - splits_so_far + 1)
 
-
-def find_leaves(
-    feature: np.ndarray, threshold: np.ndarray, x: np.ndarray, tree: np.ndarray, row: np.ndarray
-) -> np.ndarray:
-    """For pairs of a tree and a row of ``x``, the node at which the row ends up."""
-    left_child, leaves, values = left_children(feature), tree.copy(), x.ravel()
-    pair, node, offset = np.arange(len(tree)), tree, row * x.shape[1]
+def leaf_values(feature: np.ndarray, value: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """What each tree predicts for each row of ``x``, with one row per tree."""
+    count = tree_count(feature)
+    pair = np.arange(count * len(x))
+    (node, row), votes = np.divmod(pair, len(x)), np.empty(len(pair))
+    start, end = 0, count
     while len(pair):
-        moving = (feature[node] != LEAF).nonzero()[0]
-        pair, node, offset = pair[moving], node[moving], offset[moving]
-        leaves[pair] = node = left_child[node] + (values[offset + feature[node]] > threshold[node])
-    return leaves
-
-
-def _descend(level: Nodes, x: np.ndarray, node: np.ndarray, row: np.ndarray):
-    """Move pairs of a node and a row of ``x`` on to the next level; those at a leaf drop out."""
-    is_split = level.feature != LEAF
-    node, row = node[is_split[node]], row[is_split[node]]
-    goes_right = x[row, level.feature[node]] > level.threshold[node]
-    return 2 * (is_split.cumsum()[node] - 1) + goes_right, row
-
+        votes[pair] = value[start:end][node]
+        moved, node, row = descend(feature[start:end], value[start:end], x, node, row)
+        pair, start, end = pair[moved], end, end + 2 * np.count_nonzero(feature[start:end] != LEAF)
+    return votes.reshape(count, len(x))
 
-def _node_labels(label: np.ndarray, members: np.ndarray, starts: np.ndarray):
-    """Each node's mean label, and whether its labels differ at all."""
-    value, weight = label[members >> WEIGHT_BITS], members & MAX_WEIGHT
-    low, high = np.minimum.reduceat(value, starts), np.maximum.reduceat(value, starts)
-    mean = np.add.reduceat(weight * value, starts) / np.add.reduceat(weight, starts)
-    return np.minimum(np.maximum(mean, low), high), low < high
 
+def descend(feature: np.ndarray, value: np.ndarray, x: np.ndarray, node: np.ndarray, row: np.ndarray):
+    """Move pairs of a node of one level and a row of ``x`` on to the next level.
 
-def _blocks(nodes: np.ndarray, sizes: np.ndarray, features: int) -> Iterator[np.ndarray]:
-    """Runs of nodes, which come largest first, that need little padding to be equally long."""
-    rising, start = -sizes[nodes], 0
-    while start < len(nodes):
-        largest = -int(rising[start])
-        room = BLOCK_CELLS // (largest * features) + 1
-        similar = int(rising.searchsorted(-(3 * largest // 4))) - start
-        end = start + min(room, max(similar, room // 6 + 1))
-        yield nodes[start:end]
-        start = end
-
-
-def _split(batch, label, level, block, members, starts, sizes, min_leaf):
-    """Record the best split of a block's nodes in ``level``, and divide their members.
-
-    Arrays are laid out (position, node). A short node repeats its last row with weight 0.
+    Returns which pairs were not at a leaf, and their new nodes and rows.
     """
-    position = np.arange(sizes[0])[:, None]
-    is_real = position < sizes
-    padded = members[starts + np.minimum(position, sizes - 1)]
-    row, weight = padded >> WEIGHT_BITS, (padded & MAX_WEIGHT) * is_real
-    deviation = weight * (label[row] - level.mean[block])
-    gain, feature, cut = _best_cuts(
-        batch.keys.take(row, axis=0), weight, deviation, batch.preference[level.tree[block]], min_leaf
-    )
-
-    cell = row * batch.x.shape[1] + feature
-    goes_left, value = batch.keys.ravel()[cell] <= cut, batch.x.ravel()[cell]
-    below = np.where(goes_left, value, -np.inf).max(axis=0)
-    above = np.where(goes_left, np.inf, value).min(axis=0)
-    middle = below / 2 + above / 2
-    level.gain[block] = gain
-    level.feature[block] = np.where(gain > 0, feature, LEAF)
-    level.threshold[block] = np.where(middle < above, middle, below)
-
-    is_real &= gain > 0
-    goes_left &= is_real
-    by_node = padded.T.ravel()
-    lefts, rights = (by_node.compress(side.T.ravel()) for side in (goes_left, is_real ^ goes_left))
-    return lefts, rights, goes_left.sum(axis=0)
-
-
-def _best_cuts(keys, weight, deviation, preference, min_leaf):
-    """Per node: the greatest fall in squared error, its feature, and the last key left of it."""
-    spread = np.abs(deviation).max(axis=0)
-    steps = 2 ** (LABEL_BITS - 1) - 1
-    rounded = np.rint(deviation / spread * steps).astype(np.int16).view(np.uint16)
-    keys |= (weight << LABEL_BITS | rounded).astype(keys.dtype)[:, :, None]
-    _sort_down(keys)
+    is_split = feature != LEAF
+    left_child, moved = 2 * is_split.cumsum() - 2, is_split[node].nonzero()[0]
+    node, row = node[moved], row[moved]
+    goes_right = x.ravel()[row * x.shape[1] + feature[node]] > value[node]
+    return moved, left_child[node] + goes_right, row
 
-    left = keys[:-1]
-    sums = np.empty((len(left), 2, *keys.shape[1:]), np.float32)
-    sums[:, 0] = left.astype(np.int16)
-    sums[:, 1] = (left >> LABEL_BITS).astype(np.uint8) & MAX_WEIGHT
-    _sum_down(sums)
-    left_weight = sums[:, 1].copy()
-    total = weight.sum(axis=0).astype(np.float32)
-    right_weight = total.repeat(keys.shape[2]).reshape(keys.shape[1:]) - left_weight
 
-    allowed = (left ^ keys[1:]) >= 1 << RANK_SHIFT
-    if min_leaf > 1:
-        allowed &= (left_weight >= min_leaf) & (right_weight >= min_leaf)
-    score = np.square(sums[:, 0])
-    score *= allowed
-    left_weight *= right_weight
-    left_weight += 1e-9
-    score /= left_weight
+def tree_count(feature: np.ndarray) -> int:
+    """The number of roots: the nodes that are no split's child."""
+    return len(feature) - 2 * np.count_nonzero(feature != LEAF)
 
-    top = score.max(axis=0)
-    best = top.max(axis=1)
-    node, feature = np.arange(len(top)), ((top == best[:, None]) * preference).argmax(axis=1)
-    cut = left[score[:, node, feature].argmax(axis=0), node, feature]
-    return best * (spread / steps) ** 2 * total, feature, cut
 
-
-def _sort_down(keys: np.ndarray) -> None:
-    """Sort along the first axis. Few rows are quicker by swapping neighbours, all lanes at once."""
-    if len(keys) > 12:
-        keys.sort(axis=0)
-        return
-    for step in range(len(keys)):
-        upper, lower = keys[step % 2 : -1 : 2], keys[step % 2 + 1 :: 2]
-        upper[:], lower[:] = np.minimum(upper, lower), np.maximum(upper, lower)
-
-
-def _sum_down(values: np.ndarray) -> None:
-    """Running sums along the first axis. Wide rows are quicker added one to the next."""
-    if values[0].size < 300:
-        values.cumsum(axis=0, out=values)
-        return
-    previous, *rows = values.reshape(len(values), -1)
-    for current in rows:
-        previous = np.add(previous, current, current)
+def midpoints(below: np.ndarray, above: np.ndarray) -> np.ndarray:
+    """Thresholds that ``below`` does not exceed and ``above`` does, even for adjacent floats."""
+    middle = below / 2 + above / 2
+    return np.where(middle < above, middle, below)

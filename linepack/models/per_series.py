@@ -5,32 +5,31 @@ days of one series, which its calendar bounds. Models are rows of a table, never
 broadcast; linear ones are applied in SQL, and trees where a shuffle brings them to their rows.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from linepack.functions.names import literal, quoted
 from linepack.functions.times import target_date
 from linepack.models.kernels import tasks
-from linepack.models.kernels.learners import Boosting, Forest, Learner, Ridge
+from linepack.models.kernels.learners import Learner, Ridge
 from linepack.models.store import ModelSet
 from linepack.operators.columns import coerce_numeric
-from linepack.operators.features import feature_columns, label_columns, labelled_rows
+from linepack.operators.features import feature_columns, label_columns, labelled_rows, true_value
 from linepack.operators.folds import expanding_train_sets
 from linepack.operators.rows import union_by_name
 from linepack.session import task_slots
 
-MODEL_COLUMNS = """model string, horizon int, train_rows bigint, fill_values array<double>,
-    intercept double, coefficients array<double>,
-    tree_weight double, node_feature binary, node_value binary"""
-
 # Folds that one task fits from a single copy of the series: a few seconds of work at most.
-FOLDS_PER_TASK = {Ridge: 256, Boosting: 8, Forest: 4}
+LINEAR_FOLDS_PER_TASK = 256
+TREE_FOLDS_PER_TASK = 2
 
-# Trees cost far more time than their rows' size suggests, so they get many small tasks.
-TREE_TASKS_PER_SLOT = 8
+# A task grows trees for about a minute, unless that takes too few or too many tasks per slot.
+TREE_ROWS_PER_TASK = 30_000
+MIN_WAVES, MAX_WAVES = 3, 100
 
 
 def training_rows(table: DataFrame, keys: Sequence[str], horizons: Sequence[int]) -> DataFrame:
@@ -55,21 +54,28 @@ def vector(columns: Sequence[str]) -> Column:
 
 
 def fit_models(
-    table: DataFrame, keys: Sequence[str], learners: Mapping[str, Learner], horizons: Sequence[int]
+    table: DataFrame,
+    keys: Sequence[str],
+    learners: Mapping[str, Learner],
+    horizons: Sequence[int],
+    keep_fitted: bool = False,
 ) -> ModelSet:
     """Fit every learner for every horizon on all labelled rows of each series.
 
     Missing features take the median of the series' rows, which is kept with the model.
+    ``keep_fitted`` also keeps the predictions for those rows, for ``fitted_values``.
     """
     rows = training_rows(table, keys, horizons).drop("y_now")
-    schema = _schema(rows.select(*keys), MODEL_COLUMNS)
+    schema = _schema(rows.select(*keys), from_arrow_schema(tasks.MODEL_FIELDS))
 
-    def fit(kind: type[Learner], alike: Mapping[str, Learner]) -> DataFrame:
-        series = _grouped(rows, keys, kind)
-        return series.applyInArrow(lambda t: tasks.fit_series(t, keys, alike, horizons), schema)
+    def fit(alike: Mapping[str, Learner], is_linear: bool) -> DataFrame:
+        series = rows.groupBy(*keys) if is_linear else for_tree_tasks(rows, keys)
+        return series.applyInArrow(
+            lambda days: tasks.fit_series(days, keys, alike, horizons, keep_fitted), schema
+        )
 
     return ModelSet(
-        union_by_name(fit(kind, alike) for kind, alike in _by_kind(learners)),
+        _per_kind(learners, fit),
         tuple(keys),
         tuple(feature_columns(table, keys)),
         tuple(horizons),
@@ -77,6 +83,13 @@ def fit_models(
     )
 
 
+def fitted_values(models: ModelSet) -> DataFrame:
+    """The predictions kept with the models. Unlike ``predict``, this moves no trees."""
+    values = "inline(arrays_zip(fitted_dates, fitted_values)) AS (date_input, y_hat)"
+    listed = models.table.selectExpr(*models.keys, "model", "horizon", values)
+    return listed.withColumn("target_date", target_date())
+
+
 def backtest(
     folded: DataFrame,
     keys: Sequence[str],
@@ -90,22 +103,23 @@ def backtest(
     leaves those rows out, as a forecaster on that day would have had to.
     """
 
-    def score(kind: type[Learner], alike: Mapping[str, Learner]) -> DataFrame:
-        sets = expanding_train_sets(folded, keys, FOLDS_PER_TASK[kind])
-        added = "model string, horizon int, train_rows bigint, y_hat double"
-        return _grouped(sets, (*keys, "fold_set"), kind).applyInArrow(
-            lambda t: tasks.score_folds(t, alike, horizons, leak_free),
-            _schema(sets.drop("x"), added),
+    def score(alike: Mapping[str, Learner], is_linear: bool) -> DataFrame:
+        folds_per_set = LINEAR_FOLDS_PER_TASK if is_linear else TREE_FOLDS_PER_TASK
+        sets, set_id = expanding_train_sets(folded, keys, folds_per_set), (*keys, "fold_set")
+        return (sets.groupBy(*set_id) if is_linear else for_tree_tasks(sets, set_id)).applyInArrow(
+            lambda days: tasks.score_folds(days, alike, horizons, leak_free),
+            _schema(sets.drop("x"), from_arrow_schema(tasks.FOLD_FIELDS)),
         )
 
-    scored = union_by_name(score(kind, alike) for kind, alike in _by_kind(learners))
-    labels = {horizon: f"labels[{index}]" for index, horizon in enumerate(horizons)}
-    return _with_dates_and_truth(scored, labels).drop("labels", "fold_set")
+    scored = _per_kind(learners, score)
+    cases = [f"WHEN {horizon} THEN labels[{index}]" for index, horizon in enumerate(horizons)]
+    y_true = F.expr(f"CASE horizon {' '.join(cases)} END")
+    return _as_forecasts(scored, y_true).drop("labels", "fold_set")
 
 
 def fold_fill_values(folded: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Per fold and feature, the median that ``backtest`` fills with, and its number of values."""
-    sets = expanding_train_sets(folded, keys, FOLDS_PER_TASK[Ridge])
+    sets = expanding_train_sets(folded, keys, LINEAR_FOLDS_PER_TASK)
     sets = sets.select(*keys, "fold_set", "date", "fold_no", "x")
     schema = _schema(sets.drop("x"), "value_counts array<bigint>, fill_values array<double>")
     medians = sets.groupBy(*keys, "fold_set").applyInArrow(tasks.fold_medians, schema)
@@ -139,8 +153,7 @@ def predict(
         parts.append(joined.drop("fill_values", "intercept", "coefficients", *inputs.values()))
     if not all(models.is_linear.values()):
         parts.append(_predict_trees(rows, models, inputs))
-    labels = {horizon: quoted(name) for horizon, name in label_columns(rows).items()}
-    return _with_dates_and_truth(union_by_name(parts), labels)
+    return _as_forecasts(union_by_name(parts), true_value(rows))
 
 
 def with_linear_models(rows: DataFrame, models: ModelSet) -> DataFrame:
@@ -177,46 +190,53 @@ def linear_terms(models: ModelSet) -> DataFrame:
     return listed.where("fill_value IS NOT NULL OR term = 'intercept'")
 
 
+def for_tree_tasks(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """The rows grouped for growing trees, which takes far longer than their size suggests.
+
+    Range partitioning gives every task about as many rows, and so about as much work.
+    """
+    if columns:
+        slots = task_slots(rows.sparkSession)
+        waves = rows.count() // (slots * TREE_ROWS_PER_TASK)
+        rows = rows.repartitionByRange(slots * min(max(waves, MIN_WAVES), MAX_WAVES), *columns)
+    return rows.groupBy(*columns)
+
+
 def _predict_trees(rows: DataFrame, models: ModelSet, inputs: Mapping[str, str]) -> DataFrame:
     keys, vectors = models.keys, list(inputs.values())
     others = ", ".join(quoted(name) for name in rows.columns if name not in (*keys, *vectors))
     packed = rows.selectExpr(*keys, f"struct({others}) AS others", *vectors)
     added = ["model string", "horizon int", *(f"{name} double" for name in inputs)]
-    ensembles = models.table.where("tree_weight IS NOT NULL")
-    scored = for_tree_tasks(packed, keys).cogroup(for_tree_tasks(ensembles, keys)).applyInArrow(
+    ensembles = models.table.where("tree_weight IS NOT NULL").drop("fitted_dates", "fitted_values")
+    if keys:
+        partitions = 2 * task_slots(rows.sparkSession)
+        packed, ensembles = (side.repartition(partitions, *keys) for side in (packed, ensembles))
+    together = packed.groupBy(*keys).cogroup(ensembles.groupBy(*keys))
+    scored = together.applyInArrow(
         lambda series, fitted: tasks.predict_series(series, fitted, inputs),
         _schema(packed.drop(*vectors), ", ".join(added)),
     )
     return scored.select(*keys, "others.*", "model", "horizon", *inputs)
 
 
-def _with_dates_and_truth(scored: DataFrame, labels: Mapping[int, str]) -> DataFrame:
-    cases = "".join(f"IF(horizon = {horizon}, {label}, NULL), " for horizon, label in labels.items())
-    return scored.withColumnRenamed("date", "date_input").withColumns(
-        {"target_date": target_date(), "y_true": F.expr(f"double(coalesce({cases}NULL))")}
-    )
-
-
-def _by_kind(learners: Mapping[str, Learner]) -> Iterator[tuple[type[Learner], dict[str, Learner]]]:
-    """Learners of one kind share a pass over the rows. The slowest kind is scheduled first."""
-    for kind in (Forest, Boosting, Ridge):
-        if alike := {name: one for name, one in learners.items() if isinstance(one, kind)}:
-            yield kind, alike
+def _as_forecasts(scored: DataFrame, y_true: Column) -> DataFrame:
+    dated = scored.withColumnRenamed("date", "date_input")
+    return dated.withColumns({"target_date": target_date(), "y_true": y_true})
 
 
-def for_tree_tasks(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
-    """The rows grouped into more partitions than Spark would choose for their size."""
-    if columns:
-        rows = rows.repartition(TREE_TASKS_PER_SLOT * task_slots(rows.sparkSession), *columns)
-    return rows.groupBy(*columns)
-
-
-def _grouped(rows: DataFrame, columns: Sequence[str], kind: type[Learner]) -> GroupedData:
-    return rows.groupBy(*columns) if kind is Ridge else for_tree_tasks(rows, columns)
+def _per_kind(
+    learners: Mapping[str, Learner], plan: Callable[[Mapping[str, Learner], bool], DataFrame]
+) -> DataFrame:
+    """The union of one plan for all tree learners and one for all linear ones."""
+    kinds = {}
+    for name, learner in learners.items():
+        kinds.setdefault(isinstance(learner, Ridge), {})[name] = learner
+    return union_by_name(plan(kinds[is_linear], is_linear) for is_linear in sorted(kinds))
 
 
-def _schema(kept: DataFrame, added: str) -> StructType:
-    return StructType(kept.schema.toNullable().fields + StructType.fromDDL(added).fields)
+def _schema(kept: DataFrame, added: StructType | str) -> StructType:
+    added = StructType.fromDDL(added) if isinstance(added, str) else added
+    return StructType(kept.schema.toNullable().fields + added.fields)
 
 
 def _names(features: Sequence[str]) -> str:

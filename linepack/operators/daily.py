@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linepack.functions.names import quoted
 from linepack.operators.columns import measure_columns, null_non_finite, numeric_columns
 from linepack.operators.rows import drop_invalid_rows, latest_per_key, require_one_row_a_day
+from linepack.session import task_slots
 
 
 class Fill(enum.Flag):
@@ -58,6 +59,9 @@ def date_bounds(rows: DataFrame, keys: Sequence[str], day: str = "date") -> Data
 def calendar_days(rows: DataFrame, keys: Sequence[str], day: str = "date") -> DataFrame:
     """Every ``date`` from the first to the last day of each series."""
     bounds = date_bounds(rows, keys, day)
+    if keys:
+        # Spark would merge these few rows into few tasks, unaware that each becomes thousands.
+        bounds = bounds.repartition(2 * task_slots(rows.sparkSession), *keys)
     return bounds.selectExpr(*keys, "explode(sequence(first_date, last_date)) AS date")
 
 

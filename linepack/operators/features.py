@@ -4,7 +4,8 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from linepack.functions.names import quoted
 from linepack.functions.times import calendar_features
@@ -118,6 +119,13 @@ def label_columns(table: DataFrame, horizons: Sequence[int] | None = None) -> di
     return {horizon: found[horizon] for horizon in horizons}
 
 
+def true_value(table: DataFrame) -> Column:
+    """``y_true``: the table's label for the row's ``horizon``, or null if it has none."""
+    labels = label_columns(table).items()
+    by_horizon = "".join(f"IF(horizon = {days}, {quoted(name)}, NULL), " for days, name in labels)
+    return F.expr(f"double(coalesce({by_horizon}NULL)) AS y_true")
+
+
 def feature_columns(table: DataFrame, keys: Sequence[str]) -> list[str]:
     """What a model may see: all but the keys, the date and the labels. Today's value is in."""
     return [name for name in measure_columns(table, keys) if not _LABEL.fullmatch(name)]

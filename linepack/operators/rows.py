@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from linepack.functions.names import quoted
 
+MAX_BROADCAST_SERIES = 2_000_000
+
 
 def drop_invalid_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Keep the rows that have all ``required`` columns."""
@@ -52,6 +54,17 @@ def latest_rows(daily: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return with_recency(daily, keys).where(F.col("recency") <= count).drop("recency")
 
 
+def prune_series(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop early the rows of series that ``wanted`` lacks, which a later join would discard.
+
+    That pays only as a broadcast. With too many wanted series for one, the rows pass unchanged.
+    """
+    series = wanted.select(*keys).distinct()
+    if not keys or series.count() > MAX_BROADCAST_SERIES:
+        return rows
+    return rows.join(F.broadcast(series), list(keys), "left_semi")
+
+
 def rows_matching(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows whose ``columns`` occur in ``other``. Null equals null."""
     return _null_safe_join(rows, other, columns, "left_semi")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linepack.functions.events import classify_event
-from linepack.functions.times import ISO_TIME, leading_day, parse_day, parse_timestamp
+from linepack.functions.times import parse_day, parse_timestamp
+from linepack.operators.columns import compute_once
 
 COUNTS = ("departures", "arrivals", "unique_vessels")
 
@@ -17,12 +18,8 @@ SKETCH_BITS = 13
 def clean_events(events: DataFrame) -> DataFrame:
     """The events with a valid time text, with a typed ``event_time``, a ``date`` and classes."""
     text = F.col("event_time")
-    return (
-        events.where(text.rlike(ISO_TIME))
-        .withColumns({"date": leading_day(text), "event_time": parse_timestamp(text)})
-        .where("date IS NOT NULL")
-        .transform(with_event_classes)
-    )
+    dated = compute_once(events, "date", parse_day(text)).where("date IS NOT NULL")
+    return with_event_classes(dated.withColumn("event_time", parse_timestamp(text)))
 
 
 def untimed_events(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linepack.operators.features import HORIZONS
+from linepack.operators.features import HORIZONS, true_value
 from linepack.operators.shocks import DEFAULT_HORIZON
 from linepack.plans.deliveries import merge_vessel_files, scan_feedgas_files
 from linepack.plans.flow_features import build_flow_features
@@ -124,10 +124,14 @@ def run_stages(spark: SparkSession, output: str, steps: Sequence[Step]) -> None:
 
 
 def price_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Boosted forecasts for every price series in the saved responses."""
-    forecasts = run_price_chain(spark, data_dir, run_folder(spark, "price_chain"))
-    dated = ("date_input", "target_date", "price", "y_true", "y_hat")
-    return forecasts.select("series_code", "horizon", *dated)
+    """Boosted forecasts for every price series in the saved responses, beside what came true."""
+    output = run_folder(spark, "price_chain")
+    forecasts = run_price_chain(spark, data_dir, output)
+    features = spark.read.parquet(f"{output}/features/features.parquet")
+    known = features.withColumnRenamed("date", "date_input")
+    return forecasts.join(known, ["series_code", "date_input"]).select(
+        "series_code", "horizon", "date_input", "target_date", "price", true_value(known), "y_hat"
+    )
 
 
 def flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,14 @@ from linepack.operators.as_known import values_as_known
 from linepack.operators.columns import infer_value_column, select_rename
 from linepack.operators.daily import Fill, as_daily, calendar_days, densify_and_fill
 from linepack.operators.features import FLOW, HORIZONS, Recipe, build_features, design_matrix
-from linepack.operators.rows import rows_not_matching, union_by_name
+from linepack.operators.rows import prune_series, rows_not_matching, union_by_name
 from linepack.operators.vessels import COUNTS, daily_counts
 from linepack.plans.deliveries import FEEDGAS
 from linepack.session import run_folder
 from linepack.sources.csv_files import read_csv
 from linepack.sources.keyed_tables import read_keyed, upsert
 from linepack.sources.sinks import materialize, write_csv, write_table
-from linepack.sources.tables import TERMINAL, load, read_input, read_optional, table_path
+from linepack.sources.tables import TERMINAL, load, read_inputs, table_path
 
 EXPORTS = "exports_bcf_d"
 COVARIATE_TABLES = ("vessel_events", "terminal_outages", "weather_daily")
@@ -56,12 +56,13 @@ def build_flow_features(
     of an absent covariate are left out. By default gaps are filled forward, then backward, then
     with 0. ``causal`` never looks ahead and takes days without vessel events as quiet.
     """
-    anchor = flow_target(read_input(spark, target), keys, target_column)
-    present = [table for path in covariates if (table := read_optional(spark, path)) is not None]
+    flows, *optional = read_inputs(spark, [target], covariates)
+    anchor = flow_target(flows, keys, target_column)
+    present = flow_covariates([table for table in optional if table is not None], keys, flows)
     recipe = replace(
         CAUSAL if causal else FLOW, horizons=tuple(horizons), keep_unlabelled=keep_unlabelled
     )
-    features = build_features(anchor, keys, flow_covariates(present, keys), recipe)
+    features = build_features(anchor, keys, present, recipe)
     return write_table(features, f"{output}/features.parquet")
 
 
@@ -81,12 +82,21 @@ def flow_target(flows: DataFrame, keys: Sequence[str], column: str = FEEDGAS) ->
     return select_rename(daily, (*keys, "date"), {EXPORTS: EXPORTS, column: FLOW.value})
 
 
-def flow_covariates(tables: Sequence[DataFrame], keys: Sequence[str]) -> list[DataFrame]:
-    """Event logs, logs of readings and dated tables, each as one row per series and day."""
-    return [
-        daily_counts(table, keys) if "event_time" in table.columns else as_daily(table, keys)
-        for table in tables
-    ]
+def flow_covariates(
+    tables: Sequence[DataFrame], keys: Sequence[str], series: DataFrame
+) -> list[DataFrame]:
+    """Event logs, logs of readings and dated tables, each as one row per series and day.
+
+    Most vessels call at terminals that are not among the ``series`` to forecast, so their events
+    are dropped before they are parsed and shuffled.
+    """
+
+    def daily(table: DataFrame) -> DataFrame:
+        if "event_time" in table.columns:
+            return daily_counts(prune_series(table, series, keys), keys)
+        return as_daily(table, keys)
+
+    return [daily(table) for table in tables]
 
 
 def refresh_features(
@@ -98,14 +108,13 @@ def refresh_features(
     table, or no ``received_from``, takes all terminals.
     """
     stored = read_keyed(flows.sparkSession, table)
-    inputs = [flow_target(flows, TERMINAL), *flow_covariates(covariates, TERMINAL)]
+    anchor, affected = flow_target(flows, TERMINAL), flows
     if stored is not None and received_from is not None:
         affected = materialize(_affected_terminals(flows, covariates, received_from), "terminals")
-        inputs = [
-            daily.join(affected, "terminal_id", "left_semi") if _has_terminals(daily) else daily
-            for daily in inputs
-        ]
-    features = build_features(inputs[0], TERMINAL, inputs[1:], FLOW)
+        anchor = anchor.join(affected, list(TERMINAL), "left_semi")
+        stored = prune_series(stored, affected, TERMINAL)
+    daily = flow_covariates(covariates, TERMINAL, affected)
+    features = build_features(anchor, TERMINAL, daily, FLOW)
     if stored is not None:
         features = rows_not_matching(features, stored, features.columns)
     upsert(features, table, (*TERMINAL, "date"))
@@ -119,16 +128,12 @@ def _affected_terminals(
     affected = []
     for raw in (flows, *covariates):
         new = raw.where(F.col("received_at") >= received_from)
-        if not _has_terminals(raw):
+        if "terminal_id" not in raw.columns:
             new = calendars.join(new.selectExpr("obs_date AS date").distinct(), "date", "left_semi")
         affected.append(new.select(*TERMINAL))
     return union_by_name(affected).distinct()
 
 
-def _has_terminals(table: DataFrame) -> bool:
-    return "terminal_id" in table.columns
-
-
 def _raw_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [load(spark, data_dir, name) for name in ("terminal_flows", *COVARIATE_TABLES)]
 
@@ -136,7 +141,7 @@ def _raw_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 def daily_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[DataFrame]]:
     """The daily target and covariates of the terminals of a data folder."""
     flows, *covariates = _raw_inputs(spark, data_dir)
-    return flow_target(flows, TERMINAL), flow_covariates(covariates, TERMINAL)
+    return flow_target(flows, TERMINAL), flow_covariates(covariates, TERMINAL, flows)
 
 
 def terminal_features(spark: SparkSession, data_dir: str, recipe: Recipe = FLOW) -> DataFrame:
@@ -181,7 +186,7 @@ def national_flow_features(spark: SparkSession, data_dir: str) -> DataFrame:
     flows, events, _, weather = _raw_inputs(spark, data_dir)
     filled = densify_and_fill(flow_target(flows, TERMINAL), TERMINAL)
     total = filled.groupBy("date").agg(F.expr("sum(y) AS y"))
-    return build_features(total, (), flow_covariates([events, weather], ()), FLOW)
+    return build_features(total, (), flow_covariates([events, weather], (), total), FLOW)
 
 
 def flow_densify_fill(spark: SparkSession, data_dir: str) -> DataFrame:

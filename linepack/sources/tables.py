@@ -1,9 +1,13 @@
 """The raw tables of the forecasting desk and their declared schemas."""
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linepack.session import side_by_side
 from linepack.sources import files
 from linepack.sources.csv_files import is_csv, read_csv, scan_dated_csv
 from linepack.sources.keyed_tables import read_keyed
@@ -81,6 +85,14 @@ def read_optional(spark: SparkSession, path: str | None) -> DataFrame | None:
     return read_input(spark, path) if path and files.exists(spark, path) else None
 
 
+def read_inputs(
+    spark: SparkSession, required: Sequence[str], optional: Sequence[str | None]
+) -> list[DataFrame | None]:
+    """The required inputs, then the optional ones. Their files are listed and probed together."""
+    reads = [partial(read_input, spark, path) for path in required]
+    return side_by_side(spark, reads + [partial(read_optional, spark, path) for path in optional])
+
+
 def require_input(spark: SparkSession, path: str) -> None:
     """Fail early, and by name, if an input is missing."""
     if not files.exists(spark, path):

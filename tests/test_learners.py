@@ -6,29 +6,27 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from linepack.models.kernels import learners, tasks, trees
-from linepack.models.kernels.learners import Boosting, Forest, Ridge, Sample
+from linepack.models.kernels import forests, learners, tasks, trees
+from linepack.models.kernels.learners import Boosting, Forest, Ridge
 from tests.brute_force import tree_values
 
 
-def planted(rows: int, seed: int = 0) -> Sample:
-    """A step, a slope and an interaction, beside a tied, a constant and a useless feature."""
+def planted(rows: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """A step and an interaction with a tied feature, beside a constant and a useless one."""
     random = np.random.default_rng(seed)
-    x = np.column_stack([random.normal(size=(rows, 3)), random.integers(4, size=rows), np.ones(rows)])
-    return Sample(x, 3 * (x[:, 0] > 0) + x[:, 1] * x[:, 3] + random.normal(0, 0.3, rows))
+    x = np.c_[random.normal(size=(rows, 3)), random.integers(4, size=rows), np.ones(rows)]
+    return x, 3 * (x[:, 0] > 0) + x[:, 1] * x[:, 3] + random.normal(0, 0.3, rows)
 
 
 def test_ridge_matches_the_closed_form_and_ignores_constants():
-    x = np.array([[1, 0.1], [2, 0.1], [3, 0.1], [4, 0.1]])
-    (model,) = Ridge().fit([Sample(x, np.array([2.0, 4, 6, 8]))])
+    model = Ridge().fit(np.array([[1, 0.1], [2, 0.1], [3, 0.1], [4, 0.1]]), np.array([2, 4, 6, 8]))
     assert model.coefficients.tolist() == [pytest.approx(5 / 3), 0]
     assert model.intercept == pytest.approx(5 / 6)
 
 
 def test_medians_are_exact_and_an_empty_feature_is_left_out():
     x = np.array([[1, np.nan], [4, np.nan], [np.nan, np.nan], [2, np.nan], [3, np.nan]])
-    fill = tasks.medians(x)
-    assert tasks.impute(np.array([[np.nan, 9.0]]), fill).tolist() == [[2.5, 0]]
+    assert tasks.impute(np.array([[np.nan, 9.0]]), tasks.medians(x)).tolist() == [[2.5, 0]]
 
 
 @pytest.mark.parametrize("seed", range(4))
@@ -40,64 +38,57 @@ def test_boosting_matches_brute_force(seed, limits):
     expected = np.full(len(y), y.mean())
     for _ in range(4):
         expected += 0.1 * tree_values(x, y - expected, np.ones(len(y)), **limits)
-    (model,) = Boosting(trees=4, **limits).fit([Sample(x, y)])
-    np.testing.assert_allclose(model.predict(x), expected)
-
-
-@pytest.mark.parametrize("seed", range(4))
-def test_a_tree_on_weighted_rows_matches_brute_force(seed):
-    (x, y), weight = planted(80, seed), np.random.default_rng(seed).integers(1, 6, 80)
-    members = np.arange(80) << trees.WEIGHT_BITS | weight
-    batch = trees.Batch(x, trees.sort_keys(x), members, np.array([80]), np.ones((1, 5)))
-    nodes = trees.grow(batch, y, max_depth=4, min_leaf=1)
-    leaves = trees.find_leaves(nodes.feature, nodes.threshold, x, np.zeros(80, int), np.arange(80))
-    np.testing.assert_allclose(nodes.mean[leaves], tree_values(x, y, weight, max_depth=4))
+    np.testing.assert_allclose(Boosting(trees=4, **limits).fit(x, y).predict(x), expected)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_every_level_of_a_forest_matches_brute_force(seed):
+    (x, y), weights = planted(60, seed), np.random.default_rng(seed).integers(4, size=(3, 60))
+    levels = list(forests.grow_levels(x, y, weights, np.ones((3, 5))))
+    for tree, weight in enumerate(weights):
+        drawn = row = weight.nonzero()[0]
+        node, means = np.full(len(row), tree), np.zeros(60)
+        for depth, level in enumerate(levels):
+            total = np.bincount(node, (weight * y)[row])[node]
+            means[row] = total / np.bincount(node, weight[row])[node]
+            expected = tree_values(x[drawn], y[drawn], weight[drawn], max_depth=depth)
+            np.testing.assert_allclose(means[drawn], expected)
+            _, node, row = trees.descend(*level, x, node, row)
+        votes = trees.leaf_values(*map(np.concatenate, zip(*levels)), x)
+        assert votes[tree, drawn].tolist() == y[drawn].tolist()
 
 
+@pytest.mark.parametrize("rows", [900, 4200])
 @pytest.mark.parametrize(
-    "learner", [Forest(40), Boosting(max_depth=3), Boosting(max_leaves=31, min_leaf=20, max_bins=255)]
+    "learner",
+    [Forest(40), Boosting(max_depth=3), Boosting(max_leaves=31, min_leaf=20, max_bins=255)],
 )
-@pytest.mark.parametrize("rows", [900, 4200])
 def test_trees_find_a_planted_signal_in_unseen_rows(learner, rows):
     x, y = planted(500, seed=1)
-    (y_hat,) = learner.fit_predict([planted(rows)], [x])
-    assert np.mean((y_hat - y) ** 2) < 0.1 * y.var()
+    assert np.mean((learner.fit_predict(*planted(rows), x) - y) ** 2) < 0.1 * y.var()
 
 
-def test_growing_only_the_needed_branches_changes_no_prediction():
-    sample, unseen = planted(300), planted(7, seed=1).x
-    (whole,) = Forest(30).fit([sample])
-    (partial,) = Forest(30).fit_predict([sample], [unseen])
+@pytest.mark.parametrize("part_pairs", [learners.PART_PAIRS, 2000, 100])
+def test_growing_only_the_needed_branches_changes_no_prediction(monkeypatch, part_pairs):
+    monkeypatch.setattr(learners, "PART_PAIRS", part_pairs)
+    (x, y), (unseen, _) = planted(300), planted(7, seed=1)
+    whole, partial = Forest(30).fit(x, y), Forest(30).fit_predict(x, y, unseen)
+    assert trees.tree_count(whole.node_feature) == 30
+    assert np.mean((whole.predict(x) - y) ** 2) < 0.02 * y.var()
     assert partial.tolist() == whole.predict(unseen).tolist()
     assert partial[3] == whole.predict(unseen[3:4])[0]
 
 
-def test_a_forest_grown_in_parts_has_all_its_trees(monkeypatch):
-    monkeypatch.setattr(learners, "PART_ROWS", 500)
-    sample = planted(120)
-    (model,) = Forest(23).fit([sample])
-    assert len(model.node_feature) - 2 * np.sum(model.node_feature != trees.LEAF) == 23
-    assert np.mean((model.predict(sample.x) - sample.y) ** 2) < 0.1 * sample.y.var()
-
-
-def test_a_boosted_model_does_not_depend_on_the_samples_fitted_with_it():
-    learner, sample = Boosting(trees=30, max_leaves=8, min_leaf=5, max_bins=64), planted(200)
-    (alone,) = learner.fit([sample])
-    _, together, _ = learner.fit([planted(230, 1), sample, planted(9, 2)])
-    assert alone.node_value.tolist() == together.node_value.tolist()
-
-
 def test_binned_boosting_cuts_only_between_bins():
     x = np.arange(100.0)[:, None]
-    (model,) = Boosting(max_depth=6, max_bins=4).fit([Sample(x, x[:, 0])])
-    assert len(set(model.predict(x))) == 4
+    y_hat = Boosting(max_depth=6, max_bins=4).fit(x, x[:, 0]).predict(x)
+    assert np.unique(y_hat, return_counts=True)[1].tolist() == [25] * 4
 
 
-@settings(max_examples=60, deadline=None, database=None, derandomize=True)
+@settings(max_examples=100, deadline=None, database=None, derandomize=True)
 @given(arrays(float, st.tuples(st.integers(1, 25), st.just(3)), elements=st.floats(-1e100, 1e100)))
 def test_predictions_are_finite_and_forests_stay_within_the_labels(data):
-    sample, unseen = Sample(data[:, :2].copy(), data[:, 2].copy()), data[:, 1:].copy()
-    (forest,) = Forest(5).fit_predict([sample], [unseen])
-    (boosted,) = Boosting(trees=3, max_depth=3).fit_predict([sample], [unseen])
-    assert sample.y.min() <= forest.min() and forest.max() <= sample.y.max()
-    assert np.isfinite(boosted).all()
+    x, y, unseen = data[:, :2].copy(), data[:, 2].copy(), data[:, 1:].copy()
+    forest = Forest(5).fit_predict(x, y, unseen)
+    assert y.min() <= forest.min() and forest.max() <= y.max()
+    assert np.isfinite(Boosting(trees=3, max_depth=3).fit_predict(x, y, unseen)).all()
