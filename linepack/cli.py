@@ -59,6 +59,7 @@ JOBS = (
     flow_models.train_flow_models,
     flow_models.predict_flows,
     backtests.continue_backtest,
+    backtests.rank_flow_models,
     pooled.evaluate_pooled,
     pooled.trace_boosting,
     scenarios.score_scenario,

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from linepack.functions.names import string_array
+
 # A quoted cell may hold commas, line breaks and doubled quotes. All repeats are possessive, so
 # matching takes linear time and constant stack on any input.
 _CELL = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
@@ -16,9 +18,15 @@ _NON_BLANK_LINE = rf"(?<![^\r\n])(?![ \t]*+(?:[\r\n]|\z)){_CELL}(?:,{_CELL})*+"
 _QUOTED_CELL = r'^"((?:[^"]++|"")*+)"?'
 
 
+def csv_header(text: Column) -> Column:
+    """The names in the file's first line that is not blank."""
+    return csv_cells(F.regexp_extract(_without_byte_order_mark(text), _NON_BLANK_LINE, 0))
+
+
 def csv_lines(text: Column) -> Column:
-    """The file's lines, header first, without byte-order mark and blank lines."""
-    return F.regexp_extract_all(F.regexp_replace(text, "^\ufeff", ""), F.lit(_NON_BLANK_LINE), 0)
+    """The file's lines after the header, without blank ones."""
+    lines = F.regexp_extract_all(_without_byte_order_mark(text), F.lit(_NON_BLANK_LINE), 0)
+    return F.slice(lines, 2, F.octet_length(text))
 
 
 def csv_cells(line: Column) -> Column:
@@ -28,6 +36,10 @@ def csv_cells(line: Column) -> Column:
     return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
+def _without_byte_order_mark(text: Column) -> Column:
+    return F.ltrim(text, F.lit("\ufeff"))
+
+
 def _unquote(cell: Column) -> Column:
     inner = F.regexp_replace(F.regexp_replace(cell, _QUOTED_CELL, "$1"), '""', '"')
     return F.when(cell.startswith('"'), inner).otherwise(cell)
@@ -38,11 +50,16 @@ def cell_at(cells: Column | str, index: Column | str) -> Column:
     return F.nullif(F.get(cells, index), F.lit(""))
 
 
-def cell_named(cells: Column | str, name: Column | str, header: str = "header") -> Column:
-    """The cell under the first header entry spelt exactly ``name``; null if there is none."""
-    return cell_at(cells, F.array_position(header, name).cast("int") - 1)
+def position_in_header(name: Column | str) -> Column:
+    """Where the array ``header`` first has exactly ``name``, counted from 0; -1 if nowhere."""
+    return F.array_position("header", name).cast("int") - 1
+
+
+def cell_named(cells: Column | str, name: Column | str) -> Column:
+    """The cell under a name in ``header``; null if it is empty or there is none."""
+    return cell_at(cells, position_in_header(name))
 
 
 def first_present(names: Column | str, candidates: Sequence[str]) -> Column:
     """The first of ``candidates`` that the array ``names`` holds, case-sensitively."""
-    return F.get(F.array_intersect(F.lit(list(candidates)), names), 0)
+    return F.get(F.array_intersect(F.expr(string_array(candidates)), names), 0)

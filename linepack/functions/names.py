@@ -1,5 +1,7 @@
 """Column names inside expressions."""
 
+from collections.abc import Iterable
+
 
 def quoted(name: str) -> str:
     """``name`` as an identifier, safe for headers such as ``target_t+7`` or ``temp.max``."""
@@ -9,3 +11,8 @@ def quoted(name: str) -> str:
 def literal(name: str) -> str:
     """``name`` as a string constant."""
     return "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def string_array(names: Iterable[str]) -> str:
+    """The names as an array constant."""
+    return f"array({', '.join(map(literal, names))})"

@@ -54,13 +54,13 @@ def grow_levels(
             cuts = _best_cuts(lanes, total[block], preference.take(tree[block], axis=0))
             feature[block], below[block], above[block] = cuts
         is_split = feature != LEAF
-        value = np.where(is_split, midpoints(ordered[below, feature], ordered[above, feature]), mean)
+        threshold = midpoints(ordered[below, feature], ordered[above, feature])
         level = np.empty(len(sizes), np.int16), np.empty(len(sizes))
-        level[0][place], level[1][place] = feature, value
+        level[0][place], level[1][place] = feature, np.where(is_split, threshold, mean)
         yield level
 
-        stays = is_split.repeat(sizes)
-        right = stays & (ranks.ravel()[row * x.shape[1] + feature.repeat(sizes)] > below.repeat(sizes))
+        stays, cell = is_split.repeat(sizes), row * x.shape[1] + feature.repeat(sizes)
+        right = stays & (ranks.ravel()[cell] > below.repeat(sizes))
         members = np.concatenate([members.compress(stays ^ right), members.compress(right)])
         right_sizes = np.add.reduceat(right, starts, dtype=int)[is_split]
         sizes = np.concatenate([sizes[is_split] - right_sizes, right_sizes])
@@ -132,7 +132,8 @@ def _best_cuts(lanes: np.ndarray, total: np.ndarray, preference: np.ndarray):
     best, node = top.max(axis=0), np.arange(len(total))
     feature = ((top == best).T * preference).argmax(axis=1)
     cut = score[:, node, feature].argmax(axis=0)
-    return np.where(best > 0, feature, LEAF), lanes[cut, node, feature], lanes[cut + 1, node, feature]
+    below, above = lanes[cut, node, feature], lanes[cut + 1, node, feature]
+    return np.where(best > 0, feature, LEAF), below, above
 
 
 def _accumulate(rows: np.ndarray) -> None:

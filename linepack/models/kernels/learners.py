@@ -80,7 +80,8 @@ class Forest(Learner):
         return self._grow(x, y, probes=unseen).predict(unseen)
 
     def _grow(self, x: np.ndarray, y: np.ndarray, probes: np.ndarray | None) -> Fitted:
-        (rows, features), random, levels = x.shape, np.random.default_rng(self.seed), []
+        x, (rows, features) = _without_noise(x), x.shape
+        random, levels = np.random.default_rng(self.seed), []
         for done in range(0, self.trees, part := PART_PAIRS // rows + 1):
             count = min(part, self.trees - done)
             draws = random.integers(rows, size=(count, rows)) + rows * np.arange(count)[:, None]
@@ -107,10 +108,17 @@ class Boosting(Learner):
     seed: int = 42
 
     def fit(self, x, y):
-        grower = TreeGrower(x, self.max_bins, self.max_depth, self.max_leaves, self.min_leaf)
+        limits = self.max_bins, self.max_depth, self.max_leaves, self.min_leaf
+        grower = TreeGrower(_without_noise(x), *limits)
         residual, roots = y - y.mean(), []
         for _ in range(self.trees):
             root, fitted = grower.grow(residual)
             residual -= self.rate * fitted
             roots.append(root)
         return Fitted(float(y.mean()), None, self.rate * self.trees, *flatten(roots))
+
+
+def _without_noise(x: np.ndarray) -> np.ndarray:
+    """Features rounded to 24 bits, so that no tree splits on the last digits of a Spark sum."""
+    fraction, exponent = np.frexp(x)
+    return np.ldexp(np.rint(fraction * 2**24), exponent - 24)

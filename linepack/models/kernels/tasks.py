@@ -41,13 +41,15 @@ def fit_series(
     """One model per learner and horizon, fitted on all the rows."""
     rows = rows.sort_by("date")
     fill = medians(x := matrix(rows["x"]))
-    x, labels, records = impute(x, fill), matrix(rows["labels"]).T.copy(), []
+    x, labels = impute(x, fill), matrix(rows["labels"]).T.copy()
+    days, records = rows["date"].cast(pa.int32()).to_numpy(), []
     for (name, learner), (horizon, label) in product(learners.items(), zip(horizons, labels)):
         model = learner.fit(x, label)
         records.append(model_record(name, horizon, len(x), fill, model))
         if keep_fitted:
-            records[-1] |= {"fitted_dates": rows["date"].to_numpy(), "fitted_values": model.predict(x)}
-    return _extend(rows.select(keys), [0] * len(records), pa.Table.from_pylist(records, MODEL_FIELDS))
+            records[-1].update(fitted_dates=days, fitted_values=model.predict(x))
+    models = pa.Table.from_pylist(records, MODEL_FIELDS)
+    return _extend(rows.select(keys), [0] * len(models), models)
 
 
 def model_record(name: str, horizon: int, train_rows: int, fill: np.ndarray, model: Fitted) -> dict:

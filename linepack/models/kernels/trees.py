@@ -23,7 +23,9 @@ def leaf_values(feature: np.ndarray, value: np.ndarray, x: np.ndarray) -> np.nda
     return votes.reshape(count, len(x))
 
 
-def descend(feature: np.ndarray, value: np.ndarray, x: np.ndarray, node: np.ndarray, row: np.ndarray):
+def descend(
+    feature: np.ndarray, value: np.ndarray, x: np.ndarray, node: np.ndarray, row: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Move pairs of a node of one level and a row of ``x`` on to the next level.
 
     Returns which pairs were not at a leaf, and their new nodes and rows.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from linepack.functions.names import literal, quoted
+from linepack.functions.names import quoted, string_array
 from linepack.functions.times import target_date
 from linepack.models.kernels import tasks
 from linepack.models.kernels.learners import Learner, Ridge
@@ -123,7 +123,7 @@ def fold_fill_values(folded: DataFrame, keys: Sequence[str], features: Sequence[
     sets = sets.select(*keys, "fold_set", "date", "fold_no", "x")
     schema = _schema(sets.drop("x"), "value_counts array<bigint>, fill_values array<double>")
     medians = sets.groupBy(*keys, "fold_set").applyInArrow(tasks.fold_medians, schema)
-    per_feature = f"arrays_zip({_names(features)}, value_counts, fill_values)"
+    per_feature = f"arrays_zip({string_array(features)}, value_counts, fill_values)"
     return medians.selectExpr(
         *keys, "fold_no", f"inline({per_feature}) AS (feature, value_count, fill_value)"
     )
@@ -148,7 +148,7 @@ def predict(
         rows, inputs = scoring_rows(rows, models), {"y_hat": "x"}
     parts = []
     if any(models.is_linear.values()):
-        predictions = {name: linear_prediction(models, x) for name, x in inputs.items()}
+        predictions = {name: F.expr(linear_prediction(x)) for name, x in inputs.items()}
         joined = with_linear_models(rows, models).withColumns(predictions)
         parts.append(joined.drop("fill_values", "intercept", "coefficients", *inputs.values()))
     if not all(models.is_linear.values()):
@@ -166,23 +166,18 @@ def with_linear_models(rows: DataFrame, models: ModelSet) -> DataFrame:
     return rows.join(terms, [name for name in (*models.keys, "horizon") if name in rows.columns])
 
 
-def linear_prediction(models: ModelSet, x: str) -> Column:
-    """The prediction for the vector ``x`` on a row of ``with_linear_models``."""
-    return F.expr(linear_sql([f"{x}[{index}]" for index in range(len(models.features))]))
+def linear_prediction(x: str = "x") -> str:
+    """SQL for the prediction from the vector ``x``, on a row of ``with_linear_models``.
 
-
-def linear_sql(values: Sequence[str]) -> str:
-    """A linear model's prediction as SQL, for one SQL expression per feature."""
-    terms = [
-        f"coefficients[{index}] * coalesce({value}, fill_values[{index}], 0)"
-        for index, value in enumerate(values)
-    ]
-    return " + ".join(["intercept", *terms])
+    Spelt out term by term, the sum would make a generated method too large for the JIT compiler.
+    """
+    terms = f"transform({x}, (entry, i) -> coefficients[i] * coalesce(entry, fill_values[i], 0))"
+    return f"aggregate({terms}, intercept, (total, term) -> total + term)"
 
 
 def linear_terms(models: ModelSet) -> DataFrame:
     """One row per linear model and term. Features that were null throughout are not listed."""
-    terms = f"""arrays_zip(array_append({_names(models.features)}, 'intercept'),
+    terms = f"""arrays_zip(array_append({string_array(models.features)}, 'intercept'),
                            array_append(coefficients, intercept), fill_values)"""
     listed = models.table.where("coefficients IS NOT NULL").selectExpr(
         *models.keys, "horizon", f"inline({terms}) AS (term, coefficient, fill_value)", "train_rows"
@@ -237,7 +232,3 @@ def _per_kind(
 def _schema(kept: DataFrame, added: StructType | str) -> StructType:
     added = StructType.fromDDL(added) if isinstance(added, str) else added
     return StructType(kept.schema.toNullable().fields + added.fields)
-
-
-def _names(features: Sequence[str]) -> str:
-    return f"array({', '.join(map(literal, features))})"

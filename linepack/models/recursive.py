@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linepack.functions.names import quoted
 from linepack.functions.times import target_date
-from linepack.models.per_series import linear_sql, with_linear_models
+from linepack.models.per_series import linear_prediction, with_linear_models
 from linepack.models.store import ModelSet
 from linepack.operators.features import Recipe
 from linepack.operators.rows import latest_rows
@@ -37,7 +37,7 @@ def forecast_paths(table: DataFrame, models: ModelSet, recipe: Recipe, steps: in
     for days in recipe.means:
         total = f"aggregate(slice(path, 1, {days}), 0D, (total, item) -> total + item)"
         features[f"{value}_ma{days}"] = f"{total} / least({days}, size(path))"
-    next_value = linear_sql([features[name] for name in models.features])
+    next_value = linear_prediction(f"array({', '.join(map(features.get, models.features))})")
     path = f"""aggregate(sequence(0, {steps - 1}), history,
                          (path, done) -> array_prepend(path, {next_value}))"""
     return (

@@ -50,8 +50,9 @@ def save_models(models: ModelSet, path: str) -> ModelSet:
         "schema": models.table.schema.jsonValue(),
     }
     for name, is_linear in models.is_linear.items():
+        details["linear"] = is_linear
         for horizon in models.horizons:
-            files.mark_finished(spark, _folder(path, name, horizon), details | {"linear": is_linear})
+            files.mark_finished(spark, _folder(path, name, horizon), details)
     files.mark_finished(spark, path)
     return load_models(spark, path, list(models.is_linear), models.horizons)
 

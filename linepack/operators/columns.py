@@ -12,7 +12,7 @@ from linepack.functions.numbers import finite, parse_number
 
 def select_rename(rows: DataFrame, keep: Sequence[str], names: Mapping[str, str]) -> DataFrame:
     """The ``keep`` columns, then those of ``names`` that exist, under their new names."""
-    renamed = [f"{quoted(old)} AS {quoted(new)}" for old, new in names.items() if old in rows.columns]
+    renamed = [f"{quoted(old)} AS {quoted(names[old])}" for old in names if old in rows.columns]
     return rows.selectExpr(*map(quoted, keep), *renamed)
 
 

@@ -75,7 +75,7 @@ def align_inputs(
 
 
 def derive_features(aligned: DataFrame, keys: Sequence[str], recipe: Recipe) -> DataFrame:
-    """Fill a gap-free table of inputs and add calendar columns, lags, rolling figures and labels."""
+    """Fill the aligned inputs and add calendar columns, lags, rolling figures and labels."""
     if any(horizon < 1 for horizon in recipe.horizons):
         raise ValueError(f"horizons must be positive: {recipe.horizons}")
     value = recipe.value

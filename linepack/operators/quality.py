@@ -59,7 +59,8 @@ def fill_origins(aligned: DataFrame, keys: Sequence[str]) -> DataFrame:
     columns = measure_columns(aligned, keys)
     so_far = Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     last_observed = {
-        name: F.expr(f"max(IF({quoted(name)} IS NULL, NULL, date))").over(so_far) for name in columns
+        name: F.expr(f"max(IF({quoted(name)} IS NULL, NULL, date))").over(so_far)
+        for name in columns
     }
     summary = """struct(
         {name} AS feature,

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 
 from linepack.functions.names import quoted
 
-MAX_BROADCAST_SERIES = 2_000_000
-
 
 def drop_invalid_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Keep the rows that have all ``required`` columns."""
@@ -54,30 +52,18 @@ def latest_rows(daily: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return with_recency(daily, keys).where(F.col("recency") <= count).drop("recency")
 
 
-def prune_series(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop early the rows of series that ``wanted`` lacks, which a later join would discard.
-
-    That pays only as a broadcast. With too many wanted series for one, the rows pass unchanged.
-    """
-    series = wanted.select(*keys).distinct()
-    if not keys or series.count() > MAX_BROADCAST_SERIES:
-        return rows
-    return rows.join(F.broadcast(series), list(keys), "left_semi")
+def changed_rows(rows: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key ``earlier`` lacks, or has with other values."""
+    values = f"struct({', '.join(quoted(name) for name in rows.columns if name not in keys)})"
+    compared = rows.join(earlier.selectExpr(*keys, f"{values} AS _earlier"), list(keys), "left")
+    return compared.where(f"_earlier IS DISTINCT FROM {values}").drop("_earlier")
 
 
 def rows_matching(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows whose ``columns`` occur in ``other``. Null equals null."""
-    return _null_safe_join(rows, other, columns, "left_semi")
-
-
-def rows_not_matching(rows: DataFrame, other: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The rows whose ``columns`` do not occur in ``other``. Null equals null."""
-    return _null_safe_join(rows, other, columns, "left_anti")
-
-
-def _null_safe_join(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    equal = " AND ".join(f"ours.{name} <=> theirs.{name}" for name in map(quoted, on))
-    return rows.alias("ours").join(other.alias("theirs"), F.expr(equal), how)
+    equal = " AND ".join(f"ours.{name} <=> theirs.{name}" for name in map(quoted, columns))
+    wanted = other.select(*columns).distinct()
+    return rows.alias("ours").join(wanted.alias("theirs"), F.expr(equal), "left_semi")
 
 
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:

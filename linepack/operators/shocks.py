@@ -5,11 +5,11 @@ import logging
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepack.functions.json_text import STRICT_JSON, is_json_object
-from linepack.functions.names import literal, quoted
+from linepack.functions.names import quoted, string_array
 from linepack.functions.numbers import parse_number
 from linepack.operators.columns import compute_once
 
@@ -54,31 +54,31 @@ def parse_requests(
 ) -> DataFrame:
     """Analysts' requests with their defaults filled in and their JSON read.
 
-    ``amounts`` has one amount per feature, neutral where the request names none; a name given
-    twice takes its last amount. ``refusal`` is 'bad_shocks', 'bad_options' or null.
+    ``shocks`` lists the position of each named ``feature`` and the amount to change it ``by``; a
+    name given twice takes its last amount. ``refusal`` is 'bad_shocks', 'bad_options' or null.
     """
-    text = F.col("shocks")
-    written = F.map_entries(F.from_json(text, "map<string,string>", STRICT_JSON))
-    entries = F.transform(
-        F.reverse(written),
-        lambda entry: F.struct(entry["key"].alias("name"), parse_number(entry["value"]).alias("by")),
-    )
-    names = f"array({', '.join(map(literal, features))})"
-    are_numbers = "forall(shocks, shock -> shock.by IS NOT NULL)"
-    refusal = f"""CASE WHEN {are_numbers} IS NOT TRUE THEN 'bad_shocks'
-                       WHEN horizon NOT IN ({", ".join(map(str, horizons))}) OR last_rows <= 0
-                         OR shock_mode NOT IN ({", ".join(map(literal, MODES))})
-                       THEN 'bad_options' END"""
-    amount = "get(shocks.by, int(array_position(shocks.name, feature)) - 1)"
-    neutral = "IF(shock_mode = 'scale', 1, 0)"
+
+    def typed(entry: Column) -> Column:
+        return F.struct(entry["key"].alias("name"), parse_number(entry["value"]).alias("amount"))
+
+    text, names = F.col("shocks"), string_array(features)
+    entries = F.map_entries(F.from_json(text, "map<string,string>", STRICT_JSON))
+    last_first = F.when(is_json_object(text), F.transform(F.reverse(entries), typed))
     defaults = {"horizon": DEFAULT_HORIZON, "last_rows": DEFAULT_ROWS, "shock_mode": "add"}
-    parsed = compute_once(requests.fillna(defaults), "shocks", F.when(is_json_object(text), entries))
-    return parsed.selectExpr(
+
+    are_numbers = "forall(written, shock -> shock.amount IS NOT NULL)"
+    are_offered = f"""horizon IN ({", ".join(map(str, horizons))}) AND last_rows > 0
+                      AND array_contains({string_array(MODES)}, shock_mode)"""
+    refusal = f"IF({are_numbers}, IF({are_offered}, NULL, 'bad_options'), 'bad_shocks')"
+    shocks = f"""transform(array_intersect(written.name, {names}), known -> struct(
+                     int(array_position({names}, known)) - 1 AS feature,
+                     written.amount[int(array_position(written.name, known)) - 1] AS by))"""
+    return compute_once(requests.fillna(defaults), "written", last_first).selectExpr(
         "request_id",
         "terminal_id",
         *defaults,
         f"{refusal} AS refusal",
-        f"IF({are_numbers}, size(array_intersect(shocks.name, {names})), NULL) AS known_shocks",
-        f"IF({are_numbers}, size(array_except(shocks.name, {names})), NULL) AS unknown_shocks",
-        f"transform({names}, feature -> coalesce({amount}, {neutral})) AS amounts",
+        f"{shocks} AS shocks",
+        f"IF({are_numbers}, size(array_intersect(written.name, {names})), NULL) AS known_shocks",
+        f"IF({are_numbers}, size(array_except(written.name, {names})), NULL) AS unknown_shocks",
     )

@@ -1,33 +1,71 @@
-"""Salting, for steps in which one key may hold a large share of all rows."""
+"""Steps in which one key, or the copies of one row, may be a large share of all rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linepack.session import task_slots
 
+# Tables of a few fixed-width columns are broadcast up to this many rows, and salted beyond it.
+MAX_BROADCAST_ROWS = 1_000_000
+LOOKUP_SALTS = 32
 
-def with_salt(rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-    """Add a ``salt`` that can spread one key over the whole cluster.
+
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Each row once, of a table or of a stream.
+
+    Spark reduces a table's copies before it shuffles them, but not a stream's: all copies of a row
+    would reach one task. For a stream, every Arrow batch is therefore made distinct beforehand.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            alike = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from alike.aggregate([]).to_batches()
+
+    if rows.isStreaming:
+        rows = rows.mapInArrow(combine, rows.schema)
+    return rows.dropDuplicates()
+
+
+def with_salt(rows: DataFrame, spread_by: Sequence[str], salts: int | None = None) -> DataFrame:
+    """Add a ``salt``, by default with enough values to spread one key over the whole cluster.
 
     It is a hash of the ``spread_by`` columns, not a random number, so a retried task repeats it.
     """
-    salts = F.lit(task_slots(rows.sparkSession))
-    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+    count = F.lit(salts or task_slots(rows.sparkSession))
+    return rows.withColumn("salt", F.pmod(F.xxhash64(*spread_by), count))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str
+def lookup_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner or left join in which a few keys may hold most of ``rows``.
+    """An inner or left join of skewed rows with a narrow lookup table.
 
-    ``lookup`` is copied only for the salts that actually occur with a key, so a quiet key costs
-    no more than in a plain join.
+    The lookup is counted, and broadcast if it is small. Otherwise it is copied for each of a few
+    salts; Spark's own skew handling can then split further whatever partition is still large.
     """
-    salted = with_salt(rows, spread_by)
-    copies = salted.select(*keys, "salt").distinct().join(lookup, list(keys))
-    return salted.join(copies, [*keys, "salt"], how).drop("salt")
+    if lookup.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    copies = lookup.withColumn("salt", F.expr(f"explode(sequence(0L, {LOOKUP_SALTS - 1}))"))
+    return with_salt(rows, spread_by, LOOKUP_SALTS).join(copies, [*keys, "salt"], how).drop("salt")
+
+
+def prune_series(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop early the rows of series that ``wanted`` lacks, which a later join would discard.
+
+    That pays only as a broadcast. With too many wanted series for one, the rows pass unchanged.
+    """
+    series = wanted.select(*keys).distinct()
+    if not keys or series.count() > MAX_BROADCAST_ROWS:
+        return rows
+    return rows.join(F.broadcast(series), list(keys), "left_semi")
 
 
 def with_group_stats(

@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linepack.functions.events import classify_event
 from linepack.functions.times import parse_day, parse_timestamp
 from linepack.operators.columns import compute_once
+from linepack.operators.skew import lookup_join
 
 COUNTS = ("departures", "arrivals", "unique_vessels")
 
@@ -61,7 +62,7 @@ def majority_terminals(events: DataFrame) -> DataFrame:
     """
     spellings = events.groupBy("destination", "terminal_id").agg(F.expr("count(*) AS events"))
     votes = (
-        spellings.withColumn("place", F.upper(F.trim("destination")))
+        spellings.withColumn("place", _place())
         .groupBy("place", "terminal_id")
         .agg(F.expr("sum(events) AS events"))
         .withColumn("known", F.expr("IF(terminal_id IS NULL, 0, events)"))
@@ -74,6 +75,20 @@ def majority_terminals(events: DataFrame) -> DataFrame:
     return places.where("unassigned_events > 0 AND place != ''")
 
 
+def assign_terminals(events: DataFrame, majorities: DataFrame) -> DataFrame:
+    """All events; one without a terminal gets what ``majority_terminals`` found for its place."""
+    # Destinations can be very long. Joining on their digest keeps the lookup table narrow.
+    places = majorities.select(F.sha2("place", 256).alias("digest"), "terminal_id")
+    unassigned = events.where("terminal_id IS NULL").drop("terminal_id")
+    digested = unassigned.withColumn("digest", F.sha2(_place(), 256))
+    assigned = lookup_join(digested, places, ("digest",), ("event_time", "vessel_id"), "left")
+    return events.where("terminal_id IS NOT NULL").unionByName(assigned.drop("digest"))
+
+
+def _place() -> Column:
+    return F.upper(F.trim("destination"))
+
+
 def sketch_vessels(events: DataFrame) -> DataFrame:
     """Per terminal and month, the event count and a mergeable HyperLogLog of the vessels."""
     return (

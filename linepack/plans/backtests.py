@@ -1,22 +1,28 @@
 """Walk-forward backtests of the flow models, and what can be learnt from them."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linepack.models.catalog import FLOW_LEARNERS, RIDGE, choose_learners
-from linepack.models.kernels.learners import Learner, Ridge
+from linepack.models.kernels.learners import Ridge
 from linepack.models.per_series import backtest, fold_fill_values, training_rows
 from linepack.operators.daily import date_bounds
 from linepack.operators.features import HORIZONS, feature_columns
-from linepack.operators.folds import list_folds, with_folds, with_holdout
+from linepack.operators.folds import list_folds, with_folds, with_holdout, without_finished_folds
 from linepack.operators.rows import even_ranges
-from linepack.plans.flow_features import store_flow_features, terminal_features
+from linepack.plans.flow_features import (
+    export_features,
+    national_flow_features,
+    store_flow_features,
+    terminal_features,
+)
 from linepack.plans.reports import REPORT_COLUMNS, write_reports
 from linepack.session import run_folder
 from linepack.sources import files
-from linepack.sources.keyed_tables import read_keyed, upsert
+from linepack.sources.sinks import write_table
+from linepack.sources.versioned import read_current, upsert
 from linepack.sources.tables import TERMINAL, load, read_input
 
 INITIAL_DAYS = 365
@@ -45,13 +51,9 @@ def continue_backtest(
     settings = {"models": models, "horizons": horizons, "initial_days": initial_days, "step": step}
     files.pin_settings(spark, store, settings)
     folded = weekly_folds(read_input(spark, features), keys, horizons, initial_days, step)
-    if (stored := read_keyed(spark, store)) is not None:
-        finished = stored.select(*keys, "fold_start", F.lit(True).alias("is_stored")).distinct()
-        folded = (
-            folded.join(finished, [*keys, "fold_start"], "left")
-            .withColumn("fold_no", F.expr("IF(is_stored, NULL, fold_no)"))
-            .drop("is_stored")
-        )
+    if (stored := read_current(spark, store)) is not None:
+        scored_days = stored.withColumnRenamed("date_input", "date")
+        folded = without_finished_folds(folded, keys, scored_days)
     first, last = folded.agg(F.min("fold_no"), F.max("fold_no")).first()
     if first is None and stored is not None:
         return stored
@@ -61,7 +63,36 @@ def continue_backtest(
         scored = backtest(folded.withColumn("fold_no", in_slice), keys, learners, horizons)
         results = scored.select(*keys, "model", "horizon", *REPORT_COLUMNS["backtest"])
         upsert(results, store, (*keys, "model", "horizon", "date_input"))
-    return read_keyed(spark, store)
+    return read_current(spark, store)
+
+
+def rank_flow_models(
+    spark: SparkSession,
+    features: str,
+    output: str,
+    models: Sequence[str] = ("hgb", "rf", "ridge"),
+    horizons: Sequence[int] = HORIZONS,
+    holdout_days: int = 30,
+    keys: Sequence[str] = TERMINAL,
+) -> DataFrame:
+    """Rank flow models and the 'naive' no-change forecast on each series' held-out latest days.
+
+    Only series with a year of rows take part.
+    """
+    learners = choose_learners(FLOW_LEARNERS, models)
+    rows = training_rows(read_input(spark, features), keys, horizons)
+    folded = with_holdout(rows, keys, holdout_days, INITIAL_DAYS)
+    tested = backtest(folded, keys, learners, horizons, leak_free=True)
+    # Every model's rows repeat the naive forecast, which leaves its mean error unchanged.
+    forecasts = "stack(2, model, y_hat, 'naive', y_now) AS (model, y_hat)"
+    by_error = Window.partitionBy(*keys, "horizon").orderBy("rmse", "model")
+    ranked = (
+        tested.selectExpr(*keys, "horizon", "train_rows", "y_true", forecasts)
+        .groupBy(*keys, "horizon", "model", "train_rows")
+        .agg(_rmse("y_hat").alias("rmse"))
+        .withColumn("place", F.row_number().over(by_error))
+    )
+    return write_table(ranked, f"{output}/leaderboard.parquet")
 
 
 def weekly_folds(
@@ -98,23 +129,6 @@ def compare_alphas(table: DataFrame, keys: Sequence[str], alphas: Sequence[float
     return errors.withColumn("is_best", F.row_number().over(by_error) == 1)
 
 
-def rank_models(
-    table: DataFrame, keys: Sequence[str], learners: Mapping[str, Learner], held_out: int = 30
-) -> DataFrame:
-    """Rank the learners and the 'naive' no-change forecast on each series' latest days."""
-    rows = with_holdout(training_rows(table, keys, HORIZONS), keys, held_out, INITIAL_DAYS)
-    tested = backtest(rows, keys, learners, HORIZONS, leak_free=True)
-    # Every learner's rows repeat the naive forecast, which leaves its mean error unchanged.
-    forecasts = "stack(2, model, y_hat, 'naive', y_now) AS (model, y_hat)"
-    errors = (
-        tested.selectExpr(*keys, "horizon", "train_rows", "y_true", forecasts)
-        .groupBy(*keys, "horizon", "model", "train_rows")
-        .agg(_rmse("y_hat").alias("rmse"))
-    )
-    by_error = Window.partitionBy(*keys, "horizon").orderBy("rmse", "model")
-    return errors.withColumn("place", F.row_number().over(by_error))
-
-
 def _rmse(forecast: str) -> Column:
     return F.expr(f"sqrt(avg(({forecast} - y_true) * ({forecast} - y_true)))")
 
@@ -171,5 +185,18 @@ def ridge_alpha_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All flow models ranked on the held-out last 30 days of each terminal with a year of rows."""
-    table = store_flow_features(spark, data_dir, run_folder(spark, "leaderboard"))
-    return rank_models(table, TERMINAL, FLOW_LEARNERS)
+    output = run_folder(spark, "leaderboard")
+    store_flow_features(spark, data_dir, output)
+    return rank_flow_models(spark, f"{output}/features.parquet", output)
+
+
+def national_flow_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly ridge backtest of the country-wide feedgas total, a single series."""
+    folded = weekly_folds(national_flow_features(spark, data_dir), keys=())
+    return backtest(folded, (), RIDGE, HORIZONS).select("horizon", *REPORT_COLUMNS["backtest"])
+
+
+def export_backtest_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly ridge backtest with each terminal's exports as the target."""
+    tested = backtest(weekly_folds(export_features(spark, data_dir)), TERMINAL, RIDGE, HORIZONS)
+    return tested.select(*TERMINAL, "horizon", *REPORT_COLUMNS["backtest"])

@@ -17,6 +17,7 @@ WITH numbers AS (
     SELECT terminal_id, date, COLUMNS(* EXCLUDE (terminal_id, date, target_t7, target_t30))::DOUBLE
     FROM ({FLOW_FEATURES})),
 cells AS (
-    FROM numbers UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (terminal_id, date)))))
+    FROM numbers
+    UNPIVOT INCLUDE NULLS (value FOR feature IN (COLUMNS(* EXCLUDE (terminal_id, date)))))
 SELECT terminal_id, fold_no, feature, count(value) AS value_count, median(value) AS fill_value
 FROM cells JOIN ({FOLDS}) USING (terminal_id) WHERE date <= train_end GROUP BY ALL"""

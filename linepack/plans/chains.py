@@ -45,7 +45,7 @@ def run_price_chain(
         "fuel": partial(merge_fuel_exports, spark, raw("fuel_generation")),
         "storage": partial(ingest_storage, spark, raw("storage_pages")),
         "outlook": partial(
-            build_outlook_index, spark, raw("outlook_grid"), population=raw("population_grid")
+            build_outlook_index, spark, [raw("outlook_grid")], population=raw("population_grid")
         ),
     }
     features = partial(
@@ -54,7 +54,7 @@ def run_price_chain(
         f"{output}/prices/prices.parquet",
         f"{output}/fuel/fuel_mix.parquet",
         storage=f"{output}/storage/storage.parquet",
-        outlook=f"{output}/outlook/outlook_index.parquet",
+        outlooks=[f"{output}/outlook/outlook_index.parquet"],
         horizons=horizons,
         keys=keys,
     )
@@ -64,7 +64,12 @@ def run_price_chain(
     )
     files.pin_settings(spark, output, {"data": data_dir, "horizons": horizons, "models": models})
     run_stages(spark, output, [ingest, {"features": features}, {"forecasts": train}])
-    return spark.read.parquet(f"{output}/forecasts/forecast.parquet")
+
+    forecasts = spark.read.parquet(f"{output}/forecasts/forecast.parquet")
+    known = spark.read.parquet(feature_table).withColumnRenamed("date", "date_input")
+    return forecasts.join(known, [*keys, "date_input"]).select(
+        *keys, "model", "horizon", "date_input", "target_date", "price", true_value(known), "y_hat"
+    )
 
 
 def run_flow_chain(
@@ -125,13 +130,7 @@ def run_stages(spark: SparkSession, output: str, steps: Sequence[Step]) -> None:
 
 def price_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Boosted forecasts for every price series in the saved responses, beside what came true."""
-    output = run_folder(spark, "price_chain")
-    forecasts = run_price_chain(spark, data_dir, output)
-    features = spark.read.parquet(f"{output}/features/features.parquet")
-    known = features.withColumnRenamed("date", "date_input")
-    return forecasts.join(known, ["series_code", "date_input"]).select(
-        "series_code", "horizon", "date_input", "target_date", "price", true_value(known), "y_hat"
-    )
+    return run_price_chain(spark, data_dir, run_folder(spark, "price_chain")).drop("model")
 
 
 def flow_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

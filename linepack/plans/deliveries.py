@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepack.functions.csv_text import first_present
 from linepack.functions.times import floor_to_day
+from linepack.operators.columns import select_rename
 from linepack.operators.vessels import count_daily, with_event_classes
 from linepack.session import run_folder
 from linepack.sources import deliveries, files
-from linepack.sources.sinks import publish, quarantine, write_table
+from linepack.sources.sinks import materialize, publish, quarantine, write_table
 from linepack.sources.tables import TERMINAL, load, table_path
 
 FEEDGAS = "feedgas_bcf_d"
@@ -31,15 +31,18 @@ def merge_vessel_files(
     of a series has event types, every line is a departure and arrivals are null.
     """
     files.require_apart(spark, archive or pattern, output)
-    matched = deliveries.read_deliveries(spark, pattern, archive)
-    if matched.select("file_id").isEmpty():
-        raise FileNotFoundError(f"no input matches {pattern}")
-    split = deliveries.split_files(matched)
-    untimed = split.where(deliveries.event_time_column(time_column).isNull())
+    if archive is None:
+        matched = deliveries.read_event_files(spark, pattern)
+    else:
+        matched = deliveries.read_deliveries(spark, pattern, archive)
+        if matched.isEmpty():
+            raise FileNotFoundError(f"no file in {archive} matches {pattern}")
+    headed = deliveries.with_header(matched)
+    untimed = headed.where(deliveries.event_time_column(time_column).isNull())
     reasons = untimed.selectExpr(*keys, "file_id", "file_name", "'no_time_column' AS reason")
-    quarantine(reasons, output, "vessel files without a time column")
+    quarantine(reasons.distinct(), output, "vessel files without a time column")
 
-    lines = deliveries.vessel_lines(split, keys, time_column, event_column)
+    lines = deliveries.vessel_lines(headed, keys, time_column, event_column)
     events = with_event_classes(lines).withColumn("date", floor_to_day("event_time"))
     counts = count_daily(events, (*keys, "has_types", "vessel_column")).selectExpr(
         *keys,
@@ -64,27 +67,27 @@ def scan_feedgas_files(
     A bad or repeated date rejects the whole file, and no older file takes its place.
     """
     matched = deliveries.read_deliveries(spark, pattern, archive)
-    checked = deliveries.check_series_files(matched, keys, value_column)
+    checked = materialize(deliveries.check_series_files(matched, keys, value_column), "feedgas")
     rejected = checked.where("status NOT IN ('ok', 'empty')")
     quarantine(rejected.selectExpr(*keys, "file_id", "status AS reason"), output, "feedgas files")
-    lines = deliveries.series_lines(checked, keys, value_column)
+    records = checked.where("status = 'ok'").select(*keys, "value_column", F.inline("records"))
+    lines = select_rename(records, (*keys, "date", "value_column"), {"value": value_column})
     return write_table(lines, f"{output}/feedgas.parquet")
 
 
 def audit_files(drops: DataFrame) -> DataFrame:
     """Per file, whether it has the columns that its folder requires, and its unusable dates."""
     folder = F.col("folder")
-    time_column = F.when(folder == "vessel", deliveries.event_time_column()).otherwise(
-        first_present("header", ("date",))
+    is_series = folder != "vessel"
+    time_column = F.when(is_series, deliveries.named_column("date")).otherwise(
+        deliveries.event_time_column()
     )
-    has_value = (
-        F.when(folder == "storage", F.array_contains("header", "level_pct"))
-        .when(folder == "feedgas", deliveries.value_column(FEEDGAS).isNotNull())
-        .otherwise(True)
+    value_column = F.when(folder == "storage", deliveries.named_column("level_pct")).when(
+        folder == "feedgas", deliveries.series_value_column(FEEDGAS)
     )
-    split = deliveries.split_files(drops.where(folder.isin("vessel", "feedgas", "storage")))
-    checked = deliveries.check_files(split, time_column, has_value, folder != "vessel")
-    data_lines = "bigint(size(days)) AS data_lines"
+    headed = deliveries.with_header(drops.where(folder.isin("vessel", "feedgas", "storage")))
+    checked = deliveries.check_files(headed, time_column, value_column, is_series)
+    data_lines = "bigint(size(records)) AS data_lines"
     return checked.selectExpr("file_id", "folder", "time_column", data_lines, "bad_times", "status")
 
 
@@ -97,7 +100,7 @@ def vessel_files_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 def vessel_files_union(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of all vessel files as one typed event table."""
     vessel_files = deliveries.matching_files(load(spark, data_dir, "csv_drops"), "vessel/*")
-    return deliveries.vessel_lines(deliveries.split_files(vessel_files), TERMINAL).drop("has_types")
+    return deliveries.vessel_lines(deliveries.with_header(vessel_files), TERMINAL).drop("has_types")
 
 
 def feedgas_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +112,7 @@ def feedgas_files_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def lenient_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of all feedgas and storage files, parsed where possible."""
     dated_files = load(spark, data_dir, "csv_drops").where("folder IN ('feedgas', 'storage')")
-    return deliveries.file_cells(deliveries.split_files(dated_files))
+    return deliveries.file_cells(deliveries.with_header(dated_files))
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,7 +39,8 @@ terminals AS (
 SELECT terminal_id, file_id, time_column, {wall_clock(cell("time_column"))} AS event_time,
        {cell("'event_type'")} AS event_type, vessel_column, {cell("vessel_column")} AS vessel_id,
        has_types
-FROM (SELECT * EXCLUDE (lines), unnest(lines) AS cells FROM timed) JOIN terminals USING (terminal_id)
+FROM (SELECT * EXCLUDE (lines), unnest(lines) AS cells FROM timed)
+JOIN terminals USING (terminal_id)
 WHERE event_time IS NOT NULL)"""
 
 VESSEL_FILE_EVENTS = f"SELECT * EXCLUDE (has_types) FROM {_VESSEL_LINES}"

@@ -11,12 +11,13 @@ from linepack.operators.as_known import values_as_known
 from linepack.operators.columns import infer_value_column, select_rename
 from linepack.operators.daily import Fill, as_daily, calendar_days, densify_and_fill
 from linepack.operators.features import FLOW, HORIZONS, Recipe, build_features, design_matrix
-from linepack.operators.rows import prune_series, rows_not_matching, union_by_name
+from linepack.operators.rows import changed_rows, union_by_name
+from linepack.operators.skew import prune_series
 from linepack.operators.vessels import COUNTS, daily_counts
 from linepack.plans.deliveries import FEEDGAS
 from linepack.session import run_folder
 from linepack.sources.csv_files import read_csv
-from linepack.sources.keyed_tables import read_keyed, upsert
+from linepack.sources.versioned import read_current, upsert
 from linepack.sources.sinks import materialize, write_csv, write_table
 from linepack.sources.tables import TERMINAL, load, read_inputs, table_path
 
@@ -72,7 +73,7 @@ def refresh_flow_features(
     """Bring a stored feature table up to date with the raw rows received from a day on."""
     flows, *covariates = _raw_inputs(spark, data_dir)
     refresh_features(flows, covariates, table, received_from)
-    return read_keyed(spark, table)
+    return read_current(spark, table)
 
 
 def flow_target(flows: DataFrame, keys: Sequence[str], column: str = FEEDGAS) -> DataFrame:
@@ -107,7 +108,7 @@ def refresh_features(
     Fills reach any distance in both directions, so an affected terminal is rebuilt whole. A new
     table, or no ``received_from``, takes all terminals.
     """
-    stored = read_keyed(flows.sparkSession, table)
+    stored = read_current(flows.sparkSession, table)
     anchor, affected = flow_target(flows, TERMINAL), flows
     if stored is not None and received_from is not None:
         affected = materialize(_affected_terminals(flows, covariates, received_from), "terminals")
@@ -116,7 +117,7 @@ def refresh_features(
     daily = flow_covariates(covariates, TERMINAL, affected)
     features = build_features(anchor, TERMINAL, daily, FLOW)
     if stored is not None:
-        features = rows_not_matching(features, stored, features.columns)
+        features = changed_rows(features, stored, (*TERMINAL, "date"))
     upsert(features, table, (*TERMINAL, "date"))
 
 
@@ -131,7 +132,7 @@ def _affected_terminals(
         if "terminal_id" not in raw.columns:
             new = calendars.join(new.selectExpr("obs_date AS date").distinct(), "date", "left_semi")
         affected.append(new.select(*TERMINAL))
-    return union_by_name(affected).distinct()
+    return union_by_name(affected).distinct().intersect(flows.select(*TERMINAL).distinct())
 
 
 def _raw_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -217,6 +218,7 @@ def flow_features_refresh(
 
 def flow_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terminal features, handed over as CSV and made ready for a 7-day model."""
-    table, path = terminal_features(spark, data_dir), f"{run_folder(spark, 'handover')}/features.csv"
+    table = terminal_features(spark, data_dir)
+    path = f"{run_folder(spark, 'handover')}/features.csv"
     write_csv(table, path)
     return design_matrix(read_csv(spark, path, table.schema), TERMINAL, horizon=7)

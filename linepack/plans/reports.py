@@ -34,5 +34,6 @@ def write_reports(
         path = f"{output}/{report}_h{horizon}_{model}.csv"
         write_csv(rows.drop("model", "horizon"), path, (*keys, "date_input"))
 
-    side_by_side(stored.sparkSession, [partial(export, *pair) for pair in product(models, horizons)])
+    exports = [partial(export, *pair) for pair in product(models, horizons)]
+    side_by_side(stored.sparkSession, exports)
     return stored

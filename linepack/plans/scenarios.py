@@ -21,12 +21,12 @@ from linepack.operators.shocks import (
     parse_requests,
     parse_shocks,
 )
-from linepack.operators.skew import salted_join, with_salt
+from linepack.operators.skew import lookup_join, with_salt
 from linepack.plans.flow_features import STANDARD_FEATURES, store_flow_features
 from linepack.plans.flow_models import store_ridge_models
 from linepack.plans.price_features import store_price_features
 from linepack.plans.price_models import fit_and_save
-from linepack.session import run_folder
+from linepack.session import run_folder, task_slots
 from linepack.sources.files import utc_stamp
 from linepack.sources.sinks import publish, quarantine
 from linepack.sources.tables import TERMINAL, load, read_input, read_raw, table_path
@@ -76,14 +76,14 @@ def answer_requests(
     asked = parse_requests(read_raw(spark, requests, "scenario_requests"), saved.features, horizons)
     refused = with_status(asked, saved.table).where("status != 'ok'")
     quarantine(refused.selectExpr("request_id", "status AS reason"), output, "refused requests")
-    answers = score_requests(asked, scenario_base(read_input(spark, features), saved), saved)
+    answers = score_requests(asked, scenario_base(read_input(spark, features), saved))
     return publish(answers, output, "answers", ("request_id", "date_input"))
 
 
 def with_status(requests: DataFrame, modelled: DataFrame) -> DataFrame:
     """Add each parsed request's ``status``, given a table of the terminals that have a model."""
     terminals = modelled.selectExpr(*TERMINAL, "true AS has_model").distinct()
-    looked_up = salted_join(requests, terminals, TERMINAL, ("request_id",), "left")
+    looked_up = lookup_join(requests, terminals, TERMINAL, ("request_id",), "left")
     return looked_up.selectExpr("*", "coalesce(refusal, IF(has_model, 'ok', 'no_model')) AS status")
 
 
@@ -93,33 +93,30 @@ def scenario_base(table: DataFrame, models: ModelSet) -> DataFrame:
     return per_series.with_linear_models(with_recency(vectors, TERMINAL), models)
 
 
-def score_requests(requests: DataFrame, base: DataFrame, models: ModelSet) -> DataFrame:
+def score_requests(requests: DataFrame, base: DataFrame) -> DataFrame:
     """The unshocked and the shocked prediction for the latest rows of every acceptable request.
 
     Most requests may be about one terminal, so they are salted. Each salted slice gets a copy of
     just as many rows as its longest request needs, which never exceeds the size of the answer.
+    The copies are shuffled even if Spark broadcasts the requests, as each fans out to many answers.
     """
     slice_id = [*TERMINAL, "horizon", "salt"]
     accepted = with_salt(requests.where("refusal IS NULL"), ("request_id",))
     demand = accepted.groupBy(*slice_id).agg(F.expr("max(last_rows) AS rows_needed"))
-    copies = base.join(demand, [*TERMINAL, "horizon"]).where("recency <= rows_needed")
-    shocked = [
-        f"IF(shock_mode = 'scale', x[{index}] * amounts[{index}], x[{index}] + amounts[{index}])"
-        for index in range(len(models.features))
-    ]
-    return (
-        accepted.join(copies, slice_id)
-        .where("recency <= last_rows")
-        .withColumnRenamed("date", "date_input")
-        .select(
-            "request_id",
-            *TERMINAL,
-            "horizon",
-            "date_input",
-            target_date(),
-            per_series.linear_prediction(models, "x").alias("y_hat"),
-            F.expr(per_series.linear_sql(shocked)).alias("y_hat_scn"),
-        )
+    copies = (
+        base.join(demand, [*TERMINAL, "horizon"])
+        .where("recency <= rows_needed")
+        .withColumn("y_hat", F.expr(per_series.linear_prediction()))
+        .repartition(task_slots(base.sparkSession), *slice_id)
+    )
+    # A shock moves a linear prediction by the feature's change times its coefficient. A missing
+    # feature takes the model's median whether it is shocked or not.
+    change = "IF(shock_mode = 'scale', x[s.feature] * s.by, x[s.feature] + s.by) - x[s.feature]"
+    moved = f"aggregate(shocks, y_hat, (y, s) -> y + coefficients[s.feature] * nvl({change}, 0))"
+    dates = (F.col("date").alias("date_input"), target_date("date"))
+    answers = accepted.join(copies, slice_id).where("recency <= last_rows")
+    return answers.select(
+        "request_id", *TERMINAL, "horizon", *dates, "y_hat", F.expr(moved).alias("y_hat_scn")
     )
 
 
@@ -142,7 +139,7 @@ def sweep_totals(
         .groupBy("horizon", target_date("date"))
         .agg(
             F.expr("count(*) AS series"),
-            F.sum(per_series.linear_prediction(models, "x")).alias("total_y_hat"),
+            F.expr(f"sum({per_series.linear_prediction()}) AS total_y_hat"),
             F.expr(f"array({slopes}) AS slopes"),
         )
     )

@@ -16,6 +16,7 @@ SELECT request_id,
             WHEN horizon NOT IN (7, 30) OR last_rows <= 0 OR shock_mode NOT IN ('add', 'scale')
             THEN 'bad_options'
             WHEN span >= 30 THEN 'ok' ELSE 'no_model' END AS status,
-       if(is_valid, len(list_intersect(names, {list(STANDARD_FEATURES)})), NULL)::INT AS known_shocks,
+       if(is_valid, len(list_intersect(names, {list(STANDARD_FEATURES)})), NULL)::INT
+       AS known_shocks,
        (len(names) - known_shocks)::INT AS unknown_shocks
 FROM parsed LEFT JOIN spans USING (terminal_id)"""

@@ -5,17 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linepack.functions.times import parse_date
 from linepack.operators.rows import split_loads
 from linepack.session import run_folder
-from linepack.sources.keyed_tables import read_keyed, upsert
+from linepack.sources.versioned import read_current, upsert
 from linepack.sources.responses import (
     HISTORY_START,
     SERIES,
-    accepted_records,
+    dated_records,
     latest_records,
     parse_responses,
-    price_records,
-    responses_without_records,
     select_series,
 )
 from linepack.sources.sinks import materialize, publish, quarantine, write_csv
@@ -36,8 +35,11 @@ def ingest_prices(
     Repeated dates stay; ``response_id`` and ``position`` tell which of them came last.
     """
     saved = select_series(read_raw(spark, responses, "series_responses"), route, frequency="daily")
-    quarantine(responses_without_records(saved), output, "responses without records")
-    return publish(price_records(saved, start), output, "prices", ("series_code", "date"))
+    parsed = materialize(parse_responses(saved, parse_date), "responses")
+    _set_aside(parsed.where("status IN ('unreadable', 'no_records')"), output)
+    records = dated_records(parsed, start).where("value IS NOT NULL")
+    prices = records.selectExpr("response_id", "series_code", "position", "date", "value AS price")
+    return publish(prices, output, "prices", ("series_code", "date"))
 
 
 def ingest_series(
@@ -53,16 +55,15 @@ def ingest_series(
     """Load saved responses of any route and frequency; one bad period rejects a whole response."""
     saved = select_series(read_raw(spark, responses, "series_responses"), route, series, frequency)
     parsed = materialize(parse_responses(saved), "responses")
-    rejected = parsed.where("status != 'ok'").selectExpr("response_id", *SERIES, "status AS reason")
-    quarantine(rejected, output, "rejected responses")
-    values = accepted_records(parsed, start, end).drop("position")
+    _set_aside(parsed.where("status != 'ok'"), output)
+    values = dated_records(parsed.where("status = 'ok'"), start, end).drop("position")
     return publish(values, output, "series", (*SERIES, "date"))
 
 
 def upsert_series(spark: SparkSession, responses: str, table: str) -> DataFrame:
     """Merge a load of saved responses into the stored table of current series values."""
     apply_load(read_raw(spark, responses, "series_responses"), table)
-    return read_keyed(spark, table)
+    return read_current(spark, table)
 
 
 def extract_series(
@@ -85,9 +86,14 @@ def extract_series(
     return values
 
 
+def _set_aside(parsed: DataFrame, output: str) -> None:
+    reasons = parsed.selectExpr("response_id", *SERIES, "status AS reason")
+    quarantine(reasons, output, "unusable responses")
+
+
 def current_values(responses: DataFrame, start: date | None, end: date | None = None) -> DataFrame:
     """Per series and date, the last record of the greatest accepted response, even a null."""
-    records = accepted_records(parse_responses(responses), start, end)
+    records = dated_records(parse_responses(responses).where("status = 'ok'"), start, end)
     return latest_records(records, SERIES).select(*SERIES, "date", "value", "response_id")
 
 
@@ -101,7 +107,7 @@ def list_revisions(responses: DataFrame) -> DataFrame:
 
     A window holds the fetches of one date of one series, so a busy series is spread by its dates.
     """
-    records = accepted_records(parse_responses(responses), HISTORY_START)
+    records = dated_records(parse_responses(responses).where("status = 'ok'"), HISTORY_START)
     fetches = Window.partitionBy(*SERIES, "date").orderBy("response_id", "position")
     previous = {
         "previous_response_id": F.lag("response_id").over(fetches),
@@ -148,7 +154,7 @@ def series_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     table = run_folder(spark, "current_series")
     for responses in split_loads(load(spark, data_dir, "series_responses"), "response_id", 2):
         apply_load(responses, table)
-    return read_keyed(spark, table)
+    return read_current(spark, table)
 
 
 def series_range_extract(spark: SparkSession, data_dir: str) -> DataFrame:

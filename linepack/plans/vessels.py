@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from linepack.functions.events import EVENT_MARKERS
 from linepack.operators import vessels
-from linepack.operators.rows import rows_matching, rows_not_matching, split_loads
+from linepack.operators.rows import rows_matching, split_loads, union_by_name
 from linepack.session import run_folder
-from linepack.sources.keyed_tables import next_version, read_keyed, upsert
+from linepack.sources.versioned import append, next_version, read_current, upsert
 from linepack.sources.sinks import materialize, quarantine, write_table
 from linepack.sources.tables import TERMINAL, load, read_raw, table_path
 
@@ -38,7 +38,7 @@ def count_vessels(
 def update_vessel_counts(spark: SparkSession, events: str, store: str) -> DataFrame:
     """Apply the downloads that are not applied yet to the stored daily vessel counts."""
     apply_downloads(read_raw(spark, events, "vessel_events"), store)
-    return read_keyed(spark, f"{store}/daily")
+    return read_current(spark, f"{store}/daily")
 
 
 def summarize_vessels(
@@ -66,39 +66,35 @@ def apply_downloads(events: DataFrame, store: str) -> None:
     spark = events.sparkSession
     version = next_version(spark, f"{store}/downloads")
     applied, seen, daily = (
-        read_keyed(spark, f"{store}/{table}", before=version)
+        read_current(spark, f"{store}/{table}", before=version)
         for table in ("downloads", "sightings", "daily")
     )
     if applied is not None:
         events = events.join(applied, "download_id", "left_anti")
-    totals = [
-        F.expr("sum(departures) AS departures"),
-        F.expr("sum(arrivals) AS arrivals"),
-        F.expr("sum(unique_vessels) AS unique_vessels"),
-        F.expr("max(last_download_id) AS last_download_id"),
-    ]
-    single_events = vessels.clean_events(events).selectExpr(
-        *SIGHTING,
-        "bigint(is_departure) AS departures",
-        "bigint(is_arrival) AS arrivals",
-        "0L AS unique_vessels",
-        "download_id AS last_download_id",
+    changes = append(_added_counts(events, seen), f"{store}/sightings", version).drop("vessel_id")
+    if daily is not None:
+        changes = changes.unionByName(rows_matching(daily, changes, TERMINAL_DAY))
+    totals = [F.expr(f"sum({count}) AS {count}") for count in vessels.COUNTS]
+    days = changes.groupBy(*TERMINAL_DAY).agg(
+        *totals, F.expr("max(last_download_id) AS last_download_id")
     )
-    sightings = materialize(single_events.groupBy(*SIGHTING).agg(*totals), "sightings")
-
-    first_seen = sightings.where("vessel_id IS NOT NULL").select(*SIGHTING)
-    changes = sightings.drop("vessel_id")
-    if applied is not None:
-        first_seen = rows_not_matching(first_seen, seen, SIGHTING)
-        changes = changes.unionByName(rows_matching(daily, sightings, TERMINAL_DAY))
-    new_vessels = first_seen.selectExpr(*TERMINAL_DAY, "1L AS unique_vessels")
-    changes = changes.unionByName(new_vessels, allowMissingColumns=True)
-
-    days = changes.groupBy(*TERMINAL_DAY).agg(*totals)
-    downloads = events.select("download_id").distinct()
-    upsert(first_seen, f"{store}/sightings", SIGHTING, version=version)
     upsert(days, f"{store}/daily", TERMINAL_DAY, version=version)
-    upsert(downloads, f"{store}/downloads", ("download_id",), version=version)
+    append(events.select("download_id").distinct(), f"{store}/downloads", version)
+
+
+def _added_counts(events: DataFrame, seen: DataFrame | None) -> DataFrame:
+    """What new events add, per terminal, day and vessel. One ``seen`` before adds no vessel."""
+    sightings = vessels.clean_events(events)
+    if seen is not None:
+        sightings = union_by_name([sightings, seen.select(*SIGHTING)])
+    is_first_seen = "vessel_id IS NOT NULL AND count(download_id) = count(*)"
+    added = sightings.groupBy(*SIGHTING).agg(
+        F.expr("count_if(is_departure) AS departures"),
+        F.expr("count_if(is_arrival) AS arrivals"),
+        F.expr(f"bigint({is_first_seen}) AS unique_vessels"),
+        F.expr("max(download_id) AS last_download_id"),
+    )
+    return added.where("last_download_id IS NOT NULL")
 
 
 def vessel_events_clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +119,7 @@ def vessel_daily_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = run_folder(spark, "vessel_store")
     for downloads in split_loads(load(spark, data_dir, "vessel_events"), "download_id", 3):
         apply_downloads(downloads, store)
-    return read_keyed(spark, f"{store}/daily")
+    return read_current(spark, f"{store}/daily")
 
 
 def terminal_from_destination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,6 +127,13 @@ def terminal_from_destination(spark: SparkSession, data_dir: str) -> DataFrame:
     return vessels.majority_terminals(load(spark, data_dir, "vessel_events"))
 
 
+def vessel_daily_assigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily vessel counts per terminal, after inferring missing terminals from destinations."""
+    majorities = materialize(terminal_from_destination(spark, data_dir), "places")
+    events = vessels.assign_terminals(load(spark, data_dir, "vessel_events"), majorities)
+    return vessels.daily_counts(events, TERMINAL)
+
+
 def approx_unique_vessels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct vessels per terminal and month, with all subtotals."""
     events = table_path(data_dir, "vessel_events")

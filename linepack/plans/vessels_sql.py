@@ -26,7 +26,8 @@ FROM {TIMED_EVENTS} GROUP BY ALL"""
 
 MAJORITY_TERMINALS = """
 WITH placed AS (
-    SELECT upper(trim(destination, ' ')) AS place, terminal_id FROM vessel_events WHERE place != ''),
+    SELECT upper(trim(destination, ' ')) AS place, terminal_id
+    FROM vessel_events WHERE place != ''),
 totals AS (
     SELECT place, count(*) - count(terminal_id) AS unassigned_events,
            count(terminal_id) AS known_events
@@ -35,3 +36,8 @@ votes AS (SELECT place, terminal_id, count(terminal_id) AS events FROM placed GR
 SELECT totals.place, terminal_id, unassigned_events, known_events
 FROM totals LEFT JOIN votes ON votes.place = totals.place AND 2 * events > known_events
 WHERE unassigned_events > 0"""
+
+ASSIGNED_COUNTS = f"""
+SELECT coalesce(events.terminal_id, places.terminal_id) AS terminal_id, date, {_COUNTS}
+FROM {TIMED_EVENTS} AS events
+LEFT JOIN ({MAJORITY_TERMINALS}) AS places ON place = upper(trim(destination, ' ')) GROUP BY ALL"""

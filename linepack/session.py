@@ -8,19 +8,13 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 def get_session(app_name: str = "linepack") -> SparkSession:
-    """A session for command-line runs; the master and its size come from ``spark-submit``.
-
-    The streams never expire state, so that is kept in RocksDB rather than on the heap.
-    """
+    """A session for command-line runs; the master and its size come from ``spark-submit``."""
     return (
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )

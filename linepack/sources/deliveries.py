@@ -7,29 +7,69 @@ for all files of a terminal, looks across rows.
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from linepack.functions.csv_text import cell_at, cell_named, csv_cells, csv_lines, first_present
+from linepack.functions.csv_text import (
+    cell_at,
+    cell_named,
+    csv_cells,
+    csv_header,
+    csv_lines,
+    first_present,
+    position_in_header,
+)
 from linepack.functions.numbers import parse_number
 from linepack.functions.times import parse_date, parse_day, parse_timestamp
 from linepack.operators.columns import compute_once
 from linepack.operators.rows import drop_invalid_rows, latest_per_key
 from linepack.operators.skew import with_group_stats
-from linepack.sources.tables import archive_files, read_raw
+from linepack.sources.tables import as_archive, read_raw, whole_files
 
 # Header names under which senders put an event's time and its vessel, most trusted first.
 TIME_ALIASES = ("time", "datetime", "ts", "Timestamp", "DateTime")
 VESSEL_ALIASES = ("vessel_id", "mmsi", "MMSI", "imo", "IMO")
 
+MAX_WHOLE_FILE_BYTES = 32 << 20
+
 
 def read_deliveries(spark: SparkSession, pattern: str, archive: str | None = None) -> DataFrame:
     """The loose files that match a pattern, or the matching files of an ``archive`` table."""
     if archive is None:
-        return archive_files(spark, pattern, "csv_drops")
+        return as_archive(whole_files(spark, pattern), "csv_drops")
     return matching_files(read_raw(spark, archive, "csv_drops"), pattern)
 
 
+def read_event_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """Loose event logs of any size, as rows of the archive table.
+
+    A file that is too large for one task is read in blocks instead, and each of its lines becomes
+    a file of its own under the same header. Only in such a file may no cell hold a line break.
+    """
+    whole = whole_files(spark, pattern).where(F.col("length") <= MAX_WHOLE_FILE_BYTES)
+    block_id = ["path", "block"]
+    lines = (
+        spark.read.text(pattern)
+        .where(f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES} AND trim(value) != ''")
+        .selectExpr(
+            "_metadata.file_path AS path",
+            "_metadata.file_block_start AS block",
+            "_metadata.file_modification_time AS modificationTime",
+            "value",
+        )
+    )
+    by_block = Window.partitionBy("path").orderBy("block")
+    headers = (
+        lines.withColumn("place", F.monotonically_increasing_id())
+        .groupBy(*block_id)
+        .agg(F.expr("min_by(value, place) AS first_line"))
+        .select(*block_id, F.first("first_line").over(by_block).alias("header"))
+    )
+    under_header = F.concat_ws("\n", "header", "value")
+    pieces = lines.join(headers, block_id).withColumn("content", under_header)
+    return as_archive(whole, "csv_drops").union(as_archive(pieces, "csv_drops"))
+
+
 def matching_files(drops: DataFrame, pattern: str) -> DataFrame:
     """The archived files that match a ``folder/file_name`` pattern with ``*`` and ``?``."""
     folder, _, file_name = pattern.partition("/")
@@ -48,18 +88,21 @@ def newest_files(drops: DataFrame, keys: Sequence[str]) -> DataFrame:
     return latest_per_key(owned, keys, "file_id")
 
 
-def split_files(drops: DataFrame) -> DataFrame:
-    """Replace each text by its ``header`` names and its data ``lines``, as arrays of cells."""
-    return (
-        compute_once(drops, "lines", F.transform(csv_lines(F.col("csv_text")), csv_cells))
-        .withColumns(
-            {
-                "header": F.expr("coalesce(get(lines, 0), array())"),
-                "lines": F.expr("slice(lines, 2, size(lines))"),
-            }
-        )
-        .drop("csv_text")
-    )
+def with_header(drops: DataFrame) -> DataFrame:
+    """Add each file's ``header`` as an array of names. Its other lines are not looked at."""
+    return compute_once(drops, "header", csv_header(F.col("csv_text")))
+
+
+def data_lines(headed: DataFrame) -> DataFrame:
+    """One row per data line of each file, with its ``line_index`` and its ``cells``."""
+    line = F.posexplode(csv_lines(F.col("csv_text"))).alias("line_index", "line")
+    lines = headed.select("*", line).drop("csv_text")
+    return compute_once(lines, "cells", csv_cells(F.col("line")))
+
+
+def named_column(name: str) -> Column:
+    """``name`` if the header has it, else null."""
+    return first_present("header", (name,))
 
 
 def event_time_column(preferred: str = "timestamp") -> Column:
@@ -67,58 +110,53 @@ def event_time_column(preferred: str = "timestamp") -> Column:
     return first_present("header", (preferred, *TIME_ALIASES))
 
 
-def value_column(preferred: str) -> Column:
+def series_value_column(preferred: str) -> Column:
     """``preferred`` if the header has it, else the only name besides 'date', else null."""
     others = F.array_remove("header", "date")
     only_other = F.when(F.size(others) == 1, others[0])
-    return F.coalesce(first_present("header", (preferred,)), only_other)
+    return F.coalesce(named_column(preferred), only_other)
 
 
 def check_files(
-    split: DataFrame, time_column: Column, has_value: Column, one_line_a_day: Column
+    headed: DataFrame, time_column: Column, value_column: Column, is_series: Column
 ) -> DataFrame:
-    """Add each file's ``time_column``, the ``days`` of its lines, ``bad_times`` and ``status``."""
-    times = F.transform("lines", lambda cells: cell_named(cells, F.col("time_column")))
-    status = """CASE WHEN time_column IS NULL THEN 'no_time_column'
-                     WHEN NOT has_value THEN 'no_value_column'
-                     WHEN size(days) = 0 THEN 'empty'
-                     WHEN bad_times > 0 THEN 'bad_times'
-                     WHEN is_daily AND size(array_distinct(days)) < size(days) THEN 'repeated_dates'
-                     ELSE 'ok' END"""
-    bad_times = "IF(time_column IS NULL, NULL, bigint(size(filter(days, d -> d IS NULL))))"
+    """Replace each file's text by the ``records`` (date, value) in the chosen columns.
+
+    Also adds ``bad_times`` and a ``status``. A series must have a value column and no day twice.
+    """
+
+    def record(cells: Column) -> Column:
+        day = parse_day(F.get(cells, position_in_header(F.col("time_column"))))
+        value = parse_number(F.get(cells, position_in_header(F.col("value_column"))))
+        return F.struct(day.alias("date"), value.alias("value"))
+
+    records = F.transform(F.transform(csv_lines(F.col("csv_text")), csv_cells), record)
+    bad_times = "IF(time_column IS NULL, NULL, bigint(size(filter(records, r -> r.date IS NULL))))"
+    status = (
+        F.when(F.isnull("time_column"), "no_time_column")
+        .when(is_series & F.isnull("value_column"), "no_value_column")
+        .when(F.size("records") == 0, "empty")
+        .when(F.col("bad_times") > 0, "bad_times")
+        .when(is_series & F.expr("array_distinct(records.date) != records.date"), "repeated_dates")
+        .otherwise("ok")
+    )
     return (
-        split.withColumns(
-            {"time_column": time_column, "has_value": has_value, "is_daily": one_line_a_day}
-        )
-        .transform(compute_once, "days", F.transform(times, parse_day))
+        headed.withColumns({"time_column": time_column, "value_column": value_column})
+        .transform(compute_once, "records", records)
         .withColumn("bad_times", F.expr(bad_times))
-        .withColumn("status", F.expr(status))
-        .drop("has_value", "is_daily")
+        .withColumn("status", status)
+        .drop("csv_text", "header")
     )
 
 
 def check_series_files(drops: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """The newest file of each series, checked as a table of one ``value`` a day."""
-    split = split_files(newest_files(drops, keys)).withColumn("value_column", value_column(value))
-    return check_files(
-        split, first_present("header", ("date",)), F.expr("value_column IS NOT NULL"), F.lit(True)
-    )
-
-
-def series_lines(checked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per line of the files that passed ``check_series_files``."""
-    lines = checked.selectExpr(
-        *keys,
-        "header",
-        "value_column",
-        "inline(IF(status = 'ok', arrays_zip(days, lines), NULL)) AS (date, cells)",
-    )
-    text = lines.withColumn("text", cell_named("cells", F.col("value_column")))
-    return text.select(*keys, "date", "value_column", parse_number(F.col("text")).alias(value))
+    headed = with_header(newest_files(drops, keys))
+    return check_files(headed, named_column("date"), series_value_column(value), F.lit(True))
 
 
 def vessel_lines(
-    split: DataFrame,
+    headed: DataFrame,
     keys: Sequence[str],
     time_column: str = "timestamp",
     event_column: str = "event_type",
@@ -128,44 +166,43 @@ def vessel_lines(
     The time column is chosen per file. The vessel column, and whether events have types at all
     (``has_types``), are chosen once per series, so a file that lacks the choice gives nulls.
     """
-    dated = split.withColumn("time_column", event_time_column(time_column))
+    dated = headed.withColumn("time_column", event_time_column(time_column))
     aliases = F.lit(list(VESSEL_ALIASES))
     chosen = with_group_stats(
         drop_invalid_rows(dated, (*keys, "time_column")),
         keys,
-        ("file_id",),
+        ("file_id", "csv_text"),
         vessel_rank=(F.min, F.array_position(aliases, first_present("header", VESSEL_ALIASES))),
         has_types=(F.max, F.array_contains("header", event_column)),
     ).withColumn("vessel_column", F.get(aliases, F.expr("int(vessel_rank) - 1")))
-    lines = chosen.withColumn("cells", F.explode("lines")).select(
+    event_time = parse_timestamp(cell_named("cells", F.col("time_column")))
+    timed = compute_once(data_lines(chosen), "event_time", event_time)
+    return drop_invalid_rows(timed, ("event_time",)).select(
         *keys,
         "file_id",
         "time_column",
-        cell_named("cells", F.col("time_column")).alias("event_time"),
+        "event_time",
         cell_named("cells", event_column).alias("event_type"),
         "vessel_column",
         cell_named("cells", F.col("vessel_column")).alias("vessel_id"),
         "has_types",
     )
-    timed = compute_once(lines, "event_time", parse_timestamp(F.col("event_time")))
-    return drop_invalid_rows(timed, ("event_time",))
 
 
-def fallback_lines(split: DataFrame, keys: Sequence[str]) -> DataFrame:
+def fallback_lines(headed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The lines of ``date,level_pct`` files as they are: nothing is rescaled or dropped."""
-    lines = split.select(*keys, "header", F.explode("lines").alias("cells"))
-    return lines.select(
+    return data_lines(headed).select(
         *keys,
         parse_date(cell_named("cells", "date")).alias("date"),
         parse_number(cell_named("cells", "level_pct")).alias("level_pct"),
     )
 
 
-def file_cells(split: DataFrame) -> DataFrame:
+def file_cells(headed: DataFrame) -> DataFrame:
     """Files of any layout as one long table, with a row per line and column besides 'date'."""
-    lines = split.selectExpr("file_id", "header", "posexplode(lines) AS (line_index, cells)")
     return (
-        lines.withColumn("date", parse_day(cell_named("cells", "date")))
+        data_lines(headed)
+        .withColumn("date", parse_day(cell_named("cells", "date")))
         .selectExpr("*", "posexplode(header) AS (column_index, column_name)")
         .where("column_name != 'date'")
         .withColumn("raw_text", cell_at("cells", "column_index"))

@@ -6,6 +6,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from linepack.session import run_folder
+
 # Written into a folder after everything else. Spark's readers skip names with a leading '_'.
 MARKER = "_FINISHED"
 
@@ -28,6 +30,24 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"the output {output} must lie outside the input {source}")
 
 
+def require_replaceable(spark: SparkSession, path: str) -> None:
+    """Refuse to write over anything but a folder of part files, as an earlier run leaves it."""
+    file_system, target = _resolve(spark, path)
+    if not file_system.exists(target):
+        return
+    everything, ours = (_glob(spark, f"{path}/{names}") for names in ("*", "{part-*,_*,.*}"))
+    if not file_system.getFileStatus(target).isDirectory() or len(everything) > len(ours):
+        raise FileExistsError(f"{path} is not the output of an earlier run and is not replaced")
+
+
+def temporary_folder(spark: SparkSession, name: str) -> str:
+    """Make a new folder in the shared working folder, to be removed when the application ends."""
+    file_system, folder = _resolve(spark, path := run_folder(spark, name))
+    file_system.mkdirs(folder)
+    file_system.deleteOnExit(folder)
+    return path
+
+
 def mark_finished(spark: SparkSession, folder: str, details: dict | None = None) -> None:
     """Declare ``folder`` complete, and keep ``details`` for its readers."""
     file_system, marker = _resolve(spark, f"{folder}/{MARKER}")

@@ -52,7 +52,7 @@ _DECODED = "path string, reason string, lat array<double>, lon array<double>, t_
 
 
 def read_rasters(spark: SparkSession, pattern: str) -> DataFrame:
-    """``path`` and ``content`` of loose raster files, or of a Parquet archive with those columns."""
+    """``path`` and ``content`` of loose raster files, or of a Parquet archive of them."""
     require_input(spark, pattern)
     source = "parquet" if pattern.endswith(".parquet") else "binaryFile"
     return spark.read.format(source).load(pattern).select("path", "content")
@@ -66,7 +66,7 @@ def decode_rasters(rasters: DataFrame) -> DataFrame:
         {
             "product": F.regexp_extract("path", FILE_NAME, 1),
             "obs_date": issued,
-            "reason": F.when(issued.isNull(), "no product and date in name").otherwise(F.col("reason")),
+            "reason": F.coalesce("reason", F.when(issued.isNull(), "no product and date in name")),
         }
     )
 
@@ -76,7 +76,7 @@ def grid_rows(decoded: DataFrame) -> DataFrame:
     return (
         decoded.where("reason IS NULL")
         .selectExpr("product", "obs_date", "inline(arrays_zip(lat, lon, t_anom))")
-        .withColumns({"lat": F.expr("rint(lat * 1e6) / 1e6"), "lon": F.expr("rint(lon * 1e6) / 1e6")})
+        .withColumns({axis: F.expr(f"rint({axis} * 1e6) / 1e6") for axis in ("lat", "lon")})
     )
 
 

@@ -3,7 +3,7 @@
 A response is parsed and judged inside its own row, so none of these scans shuffles.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linepack.functions.json_text import is_json_object, json_records
 from linepack.functions.numbers import parse_number
-from linepack.functions.times import parse_date, parse_period, within_dates
+from linepack.functions.times import parse_period, within_dates
 from linepack.operators.columns import compute_once
 from linepack.operators.rows import latest_per_key
 
@@ -36,70 +36,41 @@ def select_series(
     return responses
 
 
-def parse_responses(responses: DataFrame) -> DataFrame:
+def parse_responses(
+    responses: DataFrame, read_period: Callable[[Column], Column] = parse_period
+) -> DataFrame:
     """One row per response, with its ``status`` and its ``records`` as (date, value).
 
     The status is 'unreadable', 'no_records', 'bad_period' or 'ok', whichever applies first.
     """
 
     def typed(record: Column) -> Column:
-        day, value = parse_period(record["period"]), parse_number(record["value"])
+        day, value = read_period(record["period"]), parse_number(record["value"])
         return F.struct(day.alias("date"), value.alias("value"))
 
-    status = """CASE WHEN NOT readable THEN 'unreadable'
-                     WHEN records IS NULL OR size(records) = 0 THEN 'no_records'
+    body = F.col("body")
+    records = F.transform(json_records(body, ("response", "data"), RECORD_TYPE), typed)
+    if_readable = F.when(is_json_object(body), F.coalesce(records, F.array()))
+    status = """CASE WHEN records IS NULL THEN 'unreadable'
+                     WHEN size(records) = 0 THEN 'no_records'
                      WHEN exists(records, r -> r.date IS NULL) THEN 'bad_period'
                      ELSE 'ok' END AS status"""
-    return (
-        responses.withColumn("readable", is_json_object(F.col("body")))
-        .transform(compute_once, "records", F.when(F.col("readable"), F.transform(_records(), typed)))
-        .selectExpr("response_id", *SERIES, status, "records")
-    )
+    parsed = compute_once(responses, "records", if_readable)
+    return parsed.selectExpr("response_id", *SERIES, status, "records")
 
 
-def accepted_records(parsed: DataFrame, start: date | None, end: date | None = None) -> DataFrame:
-    """The dated values of the 'ok' responses, each with its ``position`` in the response."""
+def dated_records(parsed: DataFrame, start: date | None, end: date | None = None) -> DataFrame:
+    """One row per record between the inclusive dates, with its ``position`` in its response."""
     return (
-        parsed.selectExpr(
-            "response_id",
-            *SERIES,
-            "posexplode(IF(status = 'ok', records, NULL)) AS (position, record)",
-        )
+        parsed.selectExpr("response_id", *SERIES, "posexplode(records) AS (position, record)")
         .select("response_id", *SERIES, "position", "record.date", "record.value")
         .where(within_dates(F.col("date"), start, end))
     )
 
 
-def price_records(responses: DataFrame, start: date | None) -> DataFrame:
-    """The daily prices of the responses. A bad record is dropped and its neighbours stay."""
-    records = F.when(is_json_object(F.col("body")), _records())
-    return (
-        responses.select("response_id", "series_code", F.posexplode(records).alias("position", "r"))
-        .withColumns(
-            {"date": parse_date(F.col("r.period")), "price": parse_number(F.col("r.value"))}
-        )
-        .drop("r")
-        .where(within_dates(F.col("date"), start, None))
-        .where("price IS NOT NULL")
-    )
-
-
 def latest_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and date, the last record of the greatest response, even if its value is null."""
     # One exact number orders by response, then position, and keeps the aggregation hash-based.
     arrival = F.expr("CAST(response_id AS decimal(20)) * 4294967296 + position")
     ranked = records.withColumn("arrival", arrival).drop("position")
     return latest_per_key(ranked, (*keys, "date"), "arrival").drop("arrival")
-
-
-def responses_without_records(responses: DataFrame) -> DataFrame:
-    """The responses that are unreadable or hold no record, with that ``reason``."""
-    reason = F.when(~is_json_object(F.col("body")), "unreadable").when(
-        F.coalesce(F.array_size(_records()), F.lit(0)) == 0, "no_records"
-    )
-    judged = responses.select("response_id", *SERIES, reason.alias("reason"))
-    return judged.where("reason IS NOT NULL")
-
-
-def _records() -> Column:
-    return json_records(F.col("body"), ("response", "data"), RECORD_TYPE)

@@ -3,10 +3,10 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
-from linepack.session import run_folder
+from linepack.sources import files
 from linepack.sources.csv_files import DIALECT
 
 log = logging.getLogger(__name__)
@@ -14,7 +14,7 @@ log = logging.getLogger(__name__)
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Parquet and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -23,7 +23,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
     Unlike a cache, the written table outlives lost executors and tells the optimizer its size.
     """
-    return write_table(rows, run_folder(rows.sparkSession, name))
+    return write_table(rows, f"{files.temporary_folder(rows.sparkSession, name)}/rows")
 
 
 def write_csv(
@@ -38,7 +38,7 @@ def write_csv(
         rows = rows.repartition(1)
     if order:
         rows = rows.sortWithinPartitions(*order) if single_file else rows.orderBy(*order)
-    rows.write.mode("overwrite").options(
+    _replacing(rows, path).options(
         **DIALECT, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
     ).csv(path)
 
@@ -54,8 +54,13 @@ def quarantine(rows: DataFrame, folder: str, what: str) -> int:
     """Set unusable input aside in ``rejected.parquet``, warn of it, and return the row count."""
     path = f"{folder}/rejected.parquet"
     written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
+    _replacing(rows.observe(written, F.count("*").alias("rows")), path).parquet(path)
     count = written.get.get("rows", 0)
     if count:
         log.warning("%d %s set aside in %s", count, what, path)
     return count
+
+
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    files.require_replaceable(rows.sparkSession, path)
+    return rows.write.mode("overwrite")

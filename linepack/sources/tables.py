@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from linepack.session import side_by_side
 from linepack.sources import files
 from linepack.sources.csv_files import is_csv, read_csv, scan_dated_csv
-from linepack.sources.keyed_tables import read_keyed
+from linepack.sources.versioned import read_current
 
 SCHEMAS = {
     "vessel_events": "download_id bigint, event_time string, terminal_id bigint, "
@@ -64,7 +64,7 @@ def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
     for an archive table, and headed CSV exports for any other.
     """
     if name in ARCHIVES and path.endswith((".csv", ".json")):
-        return archive_files(spark, path, name)
+        return as_archive(whole_files(spark, path), name)
     require_input(spark, path)
     if is_csv(path):
         return read_csv(spark, path, SCHEMAS[name])
@@ -76,7 +76,7 @@ def read_input(spark: SparkSession, path: str) -> DataFrame:
     require_input(spark, path)
     if is_csv(path):
         return scan_dated_csv(spark, path)
-    keyed = None if path.endswith(".parquet") else read_keyed(spark, path)
+    keyed = None if path.endswith(".parquet") else read_current(spark, path)
     return spark.read.parquet(path) if keyed is None else keyed
 
 
@@ -99,13 +99,18 @@ def require_input(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"no input matches {path}")
 
 
-def archive_files(spark: SparkSession, pattern: str, name: str) -> DataFrame:
+def whole_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The ``path``, ``modificationTime``, ``length`` and ``content`` of each matching file."""
+    require_input(spark, pattern)
+    return spark.read.format("binaryFile").load(pattern)
+
+
+def as_archive(loose: DataFrame, name: str) -> DataFrame:
     """Loose files as archive rows; ``column=value`` folders in a path fill the other columns.
 
     A file's number holds its modification second above a hash of its path, so that a later
     delivery gets the greater number without a global sort.
     """
-    require_input(spark, pattern)
     id_column, text_column = ARCHIVES[name]
     known = {
         id_column: F.expr(
@@ -120,4 +125,4 @@ def archive_files(spark: SparkSession, pattern: str, name: str) -> DataFrame:
         folder_value = F.regexp_extract("path", f"/{field.name}=([^/]+)/", 1)
         value = known.get(field.name, F.try_url_decode(F.nullif(folder_value, F.lit(""))))
         columns.append(value.try_cast(field.dataType).alias(field.name))
-    return spark.read.format("binaryFile").load(pattern).select(*columns)
+    return loose.select(*columns)

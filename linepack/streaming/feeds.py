@@ -1,18 +1,29 @@
 """Landing folders as streams, and the upserting sink that the streaming jobs share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from linepack.session import run_folder
-from linepack.sources.keyed_tables import read_keyed, upsert
-from linepack.sources.sinks import write_table
-from linepack.sources.tables import SCHEMAS, load, table_path
+from linepack.session import task_slots
+from linepack.sources.files import temporary_folder
+from linepack.sources.versioned import read_current, upsert
+from linepack.sources.tables import SCHEMAS, load, read_raw, table_path
 
 REPLAY_BATCHES = 3
+REPLAY_FILE_ROWS = 250_000
+
+# State never expires here, so unless the session says otherwise it is kept on disk, not the heap.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -29,26 +40,46 @@ class Feed:
         reader = spark.readStream.schema(SCHEMAS[table])
         return reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.landing)
 
-    def run(self, writer: DataStreamWriter, output: str) -> None:
+    def run(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> None:
         """Run a stream of this feed, from wherever its checkpoint in ``output`` left off."""
         if not self.follow:
             writer = writer.trigger(availableNow=True)
-        writer.option("checkpointLocation", f"{output}/checkpoint").start().awaitTermination()
+        with _state_settings(spark):
+            query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
+        query.awaitTermination()
 
     def keep_current(self, aggregate: DataFrame, output: str, keys: Sequence[str]) -> DataFrame:
-        """Upsert the changed rows of a streaming aggregate into ``output/table`` after each batch."""
+        """Upsert the rows of an aggregate that each batch changes into ``output/table``."""
 
         def store(changed: DataFrame, batch_id: int) -> None:
             upsert(changed, f"{output}/table", keys, version=batch_id)
 
-        self.run(aggregate.writeStream.outputMode("update").foreachBatch(store), output)
-        return read_keyed(aggregate.sparkSession, f"{output}/table")
+        spark = aggregate.sparkSession
+        self.run(spark, aggregate.writeStream.outputMode("update").foreachBatch(store), output)
+        return read_current(spark, f"{output}/table")
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> Feed:
     """A whole stored table as a feed of several batches. One with too few files is split first."""
     rows, landing = load(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < batches:
-        landing = run_folder(spark, f"{table}_landing")
-        rows = write_table(rows.repartition(batches * max(1, rows.rdd.getNumPartitions())), landing)
-    return Feed(landing, math.ceil(len(rows.inputFiles()) / batches))
+        landing = f"{temporary_folder(spark, 'landing')}/{table}"
+        per_batch = max(1, math.ceil(rows.count() / batches))
+        per_file = math.ceil(per_batch / math.ceil(per_batch / REPLAY_FILE_ROWS))
+        rows.write.option("maxRecordsPerFile", per_file).parquet(landing)
+    files = read_raw(spark, landing, table).inputFiles()
+    return Feed(landing, math.ceil(len(files) / batches))
+
+
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in what the session leaves unset while a stream starts and takes its copy."""
+    defaults = STATE_DEFAULTS | {"spark.sql.shuffle.partitions": task_slots(spark)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

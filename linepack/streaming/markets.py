@@ -7,7 +7,7 @@ from linepack.operators.fuel import daily_energy
 from linepack.operators.outlook import cell_weights, weighted_index
 from linepack.operators.rows import latest_per_key
 from linepack.session import run_folder
-from linepack.sources.keyed_tables import read_keyed, upsert
+from linepack.sources.versioned import read_current, upsert
 from linepack.sources.sinks import materialize, quarantine
 from linepack.sources.tables import read_raw, table_path
 from linepack.streaming.feeds import Feed, replay
@@ -33,8 +33,8 @@ def follow_prices(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
         latest = latest_per_key(dated, HUB_DAY, "row_id")
         upsert(latest, f"{output}/table", HUB_DAY, "row_id", batch_id)
 
-    feed.run(feed.read(spark, "hub_prices").writeStream.foreachBatch(store), output)
-    return read_keyed(spark, f"{output}/table")
+    feed.run(spark, feed.read(spark, "hub_prices").writeStream.foreachBatch(store), output)
+    return read_current(spark, f"{output}/table")
 
 
 def follow_fuel_mix(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
@@ -43,7 +43,9 @@ def follow_fuel_mix(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     return feed.keep_current(energy, output, ("zone_id", "date"))
 
 
-def follow_outlook_index(spark: SparkSession, feed: Feed, population: str, output: str) -> DataFrame:
+def follow_outlook_index(
+    spark: SparkSession, feed: Feed, population: str, output: str
+) -> DataFrame:
     """Keep the population-weighted outlook index current as grid rows arrive."""
     weights = materialize(cell_weights(read_raw(spark, population, "population_grid")), "weights")
     index = weighted_index(feed.read(spark, "outlook_grid"), weights)

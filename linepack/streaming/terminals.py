@@ -14,7 +14,7 @@ from linepack.plans.flow_features import store_flow_features
 from linepack.plans.flow_models import store_ridge_models
 from linepack.plans.scenarios import scenario_base, score_requests
 from linepack.session import run_folder
-from linepack.sources.keyed_tables import read_keyed, upsert
+from linepack.sources.versioned import append, read_current, upsert
 from linepack.sources.sinks import materialize
 from linepack.sources.tables import TERMINAL, read_input
 from linepack.streaming.feeds import Feed, replay
@@ -37,13 +37,13 @@ def follow_latest_features(spark: SparkSession, feed: Feed, output: str) -> Data
         upsert(latest_per_key(new, day, "row_id"), f"{output}/readings", day, "row_id", batch_id)
 
         touched = new.select(*TERMINAL).distinct()
-        readings = read_keyed(batch.sparkSession, f"{output}/readings").drop("row_id")
+        readings = read_current(batch.sparkSession, f"{output}/readings").drop("row_id")
         series = readings.join(touched, list(TERMINAL), "left_semi")
-        newest = latest_rows(build_features(series, TERMINAL, [], NOWCAST), TERMINAL, 1)
-        upsert(newest.drop("dow", "month", "is_wknd"), f"{output}/table", TERMINAL, version=batch_id)
+        features = build_features(series, TERMINAL, [], NOWCAST).drop("dow", "month", "is_wknd")
+        upsert(latest_rows(features, TERMINAL, 1), f"{output}/table", TERMINAL, version=batch_id)
 
-    feed.run(feed.read(spark, "terminal_flows").writeStream.foreachBatch(store), output)
-    return read_keyed(spark, f"{output}/table")
+    feed.run(spark, feed.read(spark, "terminal_flows").writeStream.foreachBatch(store), output)
+    return read_current(spark, f"{output}/table")
 
 
 def follow_requests(
@@ -58,22 +58,23 @@ def follow_requests(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         requests = parse_requests(batch, saved.features, HORIZONS)
-        scored = score_requests(requests, base, saved).select("request_id", "y_hat", "y_hat_scn")
-        answers = (
-            requests.select("request_id", "refusal")
-            .unionByName(scored, allowMissingColumns=True)
-            .groupBy("request_id")
-            .agg(
-                F.expr("coalesce(max(refusal), IF(count(y_hat) > 0, 'ok', 'no_model')) AS status"),
-                F.expr("count(y_hat) AS rows_scored"),
-                F.expr("avg(y_hat) AS mean_y_hat"),
-                F.expr("avg(y_hat_scn) AS mean_y_hat_scn"),
-            )
+        scored = score_requests(requests, base)
+        means = scored.groupBy("request_id").agg(
+            F.expr("count(*) AS rows_scored"),
+            F.expr("avg(y_hat) AS mean_y_hat"),
+            F.expr("avg(y_hat_scn) AS mean_y_hat_scn"),
         )
-        upsert(answers, f"{output}/table", ("request_id",), version=batch_id)
+        answers = requests.join(means, "request_id", "left").selectExpr(
+            "request_id",
+            "coalesce(refusal, IF(rows_scored > 0, 'ok', 'no_model')) AS status",
+            "coalesce(rows_scored, 0) AS rows_scored",
+            "mean_y_hat",
+            "mean_y_hat_scn",
+        )
+        append(answers, f"{output}/table", batch_id)
 
-    feed.run(feed.read(spark, "scenario_requests").writeStream.foreachBatch(store), output)
-    return read_keyed(spark, f"{output}/table")
+    feed.run(spark, feed.read(spark, "scenario_requests").writeStream.foreachBatch(store), output)
+    return read_current(spark, f"{output}/table")
 
 
 def stream_flow_latest_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linepack.operators.skew import distinct_rows
 from linepack.operators.vessels import clean_events
 from linepack.plans.vessels import SIGHTING, TERMINAL_DAY
 from linepack.session import run_folder
@@ -19,7 +20,7 @@ def follow_vessel_counts(spark: SparkSession, feed: Feed, output: str) -> DataFr
     passes the de-duplication and is added up, so no state row holds a set that could grow.
     """
     events = clean_events(feed.read(spark, "vessel_events"))
-    first_sightings = events.select(*SIGHTING).dropDuplicates()
+    first_sightings = distinct_rows(events.select(*SIGHTING))
     counts = (
         events.select(*TERMINAL_DAY, "is_departure", "is_arrival")
         .unionByName(first_sightings, allowMissingColumns=True)
@@ -35,9 +36,9 @@ def follow_vessel_counts(spark: SparkSession, feed: Feed, output: str) -> DataFr
 
 def follow_vessel_events(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
     """Store each vessel event once, however many overlapping downloads repeat it."""
-    events = clean_events(feed.read(spark, "vessel_events")).select(*EVENT).dropDuplicates()
+    events = distinct_rows(clean_events(feed.read(spark, "vessel_events")).select(*EVENT))
     table = f"{output}/vessel_events.parquet"
-    feed.run(events.writeStream.format("parquet").option("path", table), output)
+    feed.run(spark, events.writeStream.format("parquet").option("path", table), output)
     return spark.read.schema(events.schema).parquet(table)
 
 
@@ -65,7 +66,8 @@ def follow_departure_windows(spark: SparkSession, feed: Feed, output: str) -> Da
     ]
     windows = (
         fortnights.selectExpr("*", f"explode(sequence({span}, {2 * span - 1})) AS place")
-        .selectExpr("terminal_id", "first_day + place AS date", "counts[place] AS departures", *sums)
+        .withColumn("date", F.date_add("first_day", "place"))
+        .selectExpr(*TERMINAL_DAY, "counts[place] AS departures", *sums)
         .where("departures > 0")
     )
     return feed.keep_current(windows, output, TERMINAL_DAY)

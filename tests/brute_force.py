@@ -8,7 +8,7 @@ import pandas as pd
 
 
 class PlainRidge:
-    """Median filling, then ridge regression as an ordinary least-squares problem with extra rows."""
+    """Median filling, then ridge regression as ordinary least squares with extra rows."""
 
     def __init__(self, rows: pd.DataFrame, label: str, alpha: float = 1.0):
         names = [c for c in rows if c not in ("terminal_id", "date") and not c.startswith("target")]

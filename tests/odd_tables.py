@@ -52,7 +52,10 @@ def build() -> dict[str, list[tuple]]:
     return {
         "terminal_flows": _numbered(flows),
         "terminal_outages": _numbered(
-            [(key, day, [0, 1, None][n % 3], pct, "点検", at) for n, (key, day, pct, at) in enumerate(notices)]
+            [
+                (key, day, [0, 1, None][index % 3], percent, "点検", landed)
+                for index, (key, day, percent, landed) in enumerate(notices)
+            ]
         ),
         "hub_prices": _numbered([*prices, (5, None, 2.0, LANDED)]),
         "weather_daily": _numbered([row[1:] for row in _log(random, {0: 420}, 3)]),
@@ -97,7 +100,7 @@ def _log(random, lengths: dict[int, int], measures: int, share: float = 0.85) ->
 
 
 def _events(random) -> list[tuple]:
-    times = [f"{LAST_DAY - timedelta(int(back))} 08:00:00" for back in random.integers(450, size=900)]
+    times = [f"{LAST_DAY - timedelta(int(n))} 08:00:00" for n in random.integers(450, size=900)]
     times += 6 * [
         "2019-01-03T23:30:00-05:00",
         " 2019-01-03 23:30 ",
@@ -176,7 +179,9 @@ def _responses() -> list[tuple]:
         data = [dict(zip(("period", "value"), r)) if isinstance(r, tuple) else r for r in records]
         return json.dumps({"response": {"data": data}}, indent=1)
 
-    first = body(("2018-01-01", 1), ("2018-01-02", "2.5"), ("2018-01-02", " 3e0 "), ("2016-12-31", 4))
+    first = body(
+        ("2018-01-01", 1), ("2018-01-02", "2.5"), ("2018-01-02", " 3e0 "), ("2016-12-31", 4)
+    )
     bodies = [
         first,
         body(("2018-01-01", "1.0"), ("2018-01-02", None), ("2018-03-15", -1), ("2019-01-01", 0)),
@@ -198,7 +203,11 @@ def _responses() -> list[tuple]:
         "",
         None,
     ]
-    series = [("gas/prices", 'P,"1"', "daily"), ("gas/feedgas", "F", "daily"), ("gas/prices", "", "Daily")]
+    series = [
+        ("gas/prices", 'P,"1"', "daily"),
+        ("gas/feedgas", "F", "daily"),
+        ("gas/prices", "", "Daily"),
+    ]
     return [(*key, text) for key in series for text in bodies]
 
 
@@ -230,17 +239,26 @@ def _pages() -> list[tuple]:
 
 def _drops() -> list[tuple]:
     vessel_files = [
-        (1, '\ufefftimestamp,event_type,mmsi\r\n2019-01-01 08:00,"dep, ""late""",1\r\n\r\nbad,dep,2'),
+        (
+            1,
+            "﻿timestamp,event_type,mmsi\r\n"
+            '2019-01-01 08:00,"dep, ""late""",1\r\n\r\nbad,dep,2',
+        ),
         (1, "MMSI,time,ts\n555,2019-01-03T23:30:00-05:00,2000-01-01\n556\n  \n"),
         (1, "logged,vessel_id\n2019-01-01,9\n"),
-        (1, 'event_type,DateTime,mmsi\n"two\nlines arr",2019-01-01,1,surplus\n5" dep,2019-01-02,\n'),
+        (
+            1,
+            "event_type,DateTime,mmsi\n"
+            '"two\nlines arr",2019-01-01,1,surplus\n5" dep,2019-01-02,\n',
+        ),
         (2, "Timestamp\n2019-01-01\n2019-01-01\n"),
         (3, "ts,IMO\n2019-01-01, a\n2019-01-01,a\n"),
         (3, "ts,event_type\n"),
         (None, "ts\n2019-01-01\n"),
         (4, ""),
     ]
-    history = "".join(f"{date(2019, 1, 1) + timedelta(n)},{3 + n % 5 / 4}\n" for n in range(0, 110, 2))
+    first_day = date(2019, 1, 1)
+    history = "".join(f"{first_day + timedelta(n)},{3 + n % 5 / 4}\n" for n in range(0, 110, 2))
     feedgas_files = [
         (1, f"date,feedgas_bcf_d\n{history}"),
         (2, f"date,flow\n{history}2019-04-29,NA\n"),

@@ -8,6 +8,7 @@ import shlex
 import pytest
 
 from linepack.cli import JOBS, build_parser, main
+from linepack.sources import deliveries
 from tests.support import day, read_report, rows
 
 
@@ -56,7 +57,8 @@ def test_one_flow_series_from_csv_files_to_a_scenario(spark, run, write, tmp_pat
             ["2024-01-01", "2", "2", "2"],
             ["2024-01-03", "0", "0", "1"],
         ]
-    assert rows(spark.read.parquet(f"{tmp_path}/ais/rejected.parquet"), "file_name") == [("ais_3.csv",)]
+    rejected = spark.read.parquet(f"{tmp_path}/ais/rejected.parquet")
+    assert rows(rejected, "file_name") == [("ais_3.csv",)]
     with pytest.raises(FileNotFoundError):
         run(f"{merge} --pattern @/in/none_*.csv")
 
@@ -104,10 +106,20 @@ def test_one_price_series_from_saved_json_to_forecasts(spark, run, write, tmp_pa
     build = "build-price-features --prices @/p/prices.parquet --output @/m --keys --keep-unlabelled"
     with pytest.raises(FileNotFoundError):
         run(f"{build} --fuel @/absent.csv")
-    run(f"{build} --fuel @/f/fuel_mix.csv --storage @/s/storage.csv --outlook @/absent.csv --price-fill forward")
+    run(f"{build} --fuel @/f/fuel_mix.csv --storage @/absent.csv --outlooks @/absent_610.csv")
+    assert spark.read.parquet(f"{tmp_path}/m/features.parquet").columns[4:6] == ["gas_mwh", "dow"]
+
+    write("grid_610.csv", "date,lat,lon,t_anom", f"{day(5)},30,-90,1", f"{day(5)},31,-90,5")
+    write("people.csv", "lat,lon,pop", "30,-90,3", "31,-90,1")
+    write("index_814.csv", "date,index", f"{day(5)},-1.5")
+    run("build-outlook-index --grids @/grid_610.csv --population @/people.csv --output @/o")
+    run(
+        f"{build} --fuel @/f/fuel_mix.csv --storage @/s/storage.csv --price-fill forward "
+        "--outlooks @/o/outlook_610.csv @/index_814.csv"
+    )
     table = spark.read.parquet(f"{tmp_path}/m/features.parquet").toPandas()
-    assert set(table.level_pct) == {50} and table.price.min() > 0
-    assert not any(name.startswith("outlook") for name in table)
+    covariates = table[["level_pct", "outlook_610_idx", "outlook_814_idx"]].drop_duplicates()
+    assert covariates.values.tolist() == [[50, 2, -1.5]] and table.price.min() > 0
 
     features = "--features @/m/features.parquet"
     run(f"train-price-models {features} --output @/m --keys --horizons 7")
@@ -118,6 +130,25 @@ def test_one_price_series_from_saved_json_to_forecasts(spark, run, write, tmp_pa
     assert read_report(tmp_path / "m/backtest_h7_gbm.csv").shape == (0, 5)
 
 
+def test_a_large_vessel_file_is_read_in_blocks(spark, run, write, tmp_path, monkeypatch):
+    events = [f'"V,{n % 9}",{day(n % 4)} 08:00,{"dep" if n % 5 else "arr"}\r' for n in range(400)]
+    write("in/terminal_id=1/large.csv", "\ufeffmmsi,ts,event_type\r", *events)
+    write("in/terminal_id=1/small.csv", "time", str(day(9)))
+    write("in/terminal_id=2/undated.csv", "imo,logged,event_type", *events)
+    run("merge-vessel-files --pattern @/in/*/*.csv --output @/whole")
+
+    monkeypatch.setattr(deliveries, "MAX_WHOLE_FILE_BYTES", 100)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    try:
+        run("merge-vessel-files --pattern @/in/*/*.csv --output @/blocks")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    for name, count in (("vessel_daily.parquet", 5), ("rejected.parquet", 1)):
+        whole = spark.read.parquet(f"{tmp_path}/whole/{name}")
+        blocks = spark.read.parquet(f"{tmp_path}/blocks/{name}")
+        assert rows(whole) == rows(blocks) and whole.count() == count
+
+
 def test_the_newest_loose_feedgas_file_counts(spark, run, write, tmp_path):
     os.utime(write("in/terminal_id=7/z.csv", "date,flow", "2024-01-01,1"), (0, 1_000_000))
     write("in/terminal_id=7/a.csv", "date,flow", "2024-01-01,2")
@@ -140,7 +171,8 @@ def test_series_are_chosen_by_route_and_dates(spark, run, odd_dir, tmp_path):
 
 def test_a_stream_runs_from_the_command_line(spark, run, odd_dir, tmp_path):
     run(f"follow-prices --landing {odd_dir}/hub_prices*.parquet --output @/prices")
-    run("build-flow-features --target @/prices/table --target-column price --keys hub_id --output @/f")
+    target = "--target @/prices/table --target-column price"
+    run(f"build-flow-features {target} --keys hub_id --output @/f")
     assert spark.read.parquet(f"{tmp_path}/f/features.parquet").count() == 170 + 1 + 11
 
 

@@ -32,7 +32,8 @@ def test_only_finite_numbers_survive(apply):
 
 def test_numbers_are_plain_decimals(apply):
     assert apply(parse_number, ["1", " -2.5e1 ", "+.5", "3."]) == [1, -25, 0.5, 3]
-    assert not any(apply(parse_number, ["NA", "inf", "NaN", "1,204.5", "2d", "0x1p3", "1e999", "1\n"]))
+    junk = ["NA", "inf", "NaN", "1,204.5", "2d", "0x1p3", "1e999", "1\n"]
+    assert apply(parse_number, junk) == [None] * len(junk)
 
 
 def test_zones_are_dropped_and_never_converted(apply):
@@ -49,7 +50,8 @@ def test_zones_are_dropped_and_never_converted(apply):
 
 @pytest.mark.parametrize("parse", [parse_timestamp, parse_day, parse_date])
 def test_impossible_and_partial_times_are_null(apply, parse):
-    texts = ["2023-02-29", "0000-01-01", "2024-01-03 24:00", "2024-1-3", "2024-01", "soon", "", None]
+    texts = ["2023-02-29", "0000-01-01", "2024-01-03 24:00"]
+    texts += ["2024-1-3", "2024-01", "soon", "", None]
     assert not any(apply(parse, texts))
 
 
@@ -78,7 +80,8 @@ def test_event_classes_are_independent(apply):
 
 def test_json_must_be_exactly_one_object(apply):
     assert all(apply(is_json_object, ["{}", ' {"a": [1, {"b": null}]}\n']))
-    broken = ["{} {}", "{},{}", "{}]", "[{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1', "null", "", None]
+    broken = ["{} {}", "{},{}", "{}]", "[{}]", "{'a': 1}", '{"a": NaN}', '{"a": 1']
+    broken += ["null", "", None]
     assert apply(is_json_object, broken) == [False] * len(broken)
 
 
@@ -90,12 +93,12 @@ _LINES = st.lists(st.lists(st.text('a ,"\r\né\\', max_size=5), min_size=2, max_
 def test_csv_round_trip(apply, files):
     texts = []
     for lines in files:
-        csv.writer(buffer := io.StringIO()).writerows(lines)
+        csv.writer(buffer := io.StringIO()).writerows([["header"], *lines])
         texts.append(buffer.getvalue())
     assert apply(lambda text: F.transform(csv_lines(text), csv_cells), texts) == files
 
 
 def test_a_huge_quoted_cell_is_read_whole(apply):
-    text = 'a,"' + 'x"",\n' * 200_000 + '"'
+    text = 'header\na,"' + 'x"",\n' * 200_000 + '"'
     (lines,) = apply(lambda text: F.transform(csv_lines(text), csv_cells), [text])
     assert lines == [["a", 'x",\n' * 200_000]]

@@ -57,7 +57,8 @@ def test_series_without_a_model_or_without_rows_give_nothing(features):
 def test_a_feature_without_values_is_left_out(features):
     models = fit_models(features, KEYS, RIDGE, [3])
     assert {term for (term,) in rows(linear_terms(models), "term")} == {"x", "gappy", "intercept"}
-    assert forecasts(features.withColumn("never", F.lit(9.0)), models) == forecasts(features, models)
+    with_values = features.withColumn("never", F.lit(9.0))
+    assert forecasts(with_values, models) == forecasts(features, models)
 
 
 @pytest.mark.parametrize("leak_free, first_unseen", [(False, 40), (True, 38)])

@@ -10,15 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from linepack.operators import vessels
+from linepack.operators import medians, skew, vessels
 from linepack.operators.columns import infer_value_column, resolve_alias
 from linepack.operators.daily import Fill, as_daily, densify_and_fill, fill_gaps
 from linepack.operators.features import FLOW, PRICE, build_features, design_matrix
 from linepack.operators.folds import expanding_train_sets, list_folds, with_folds
-from linepack.operators.medians import exact_medians
 from linepack.operators.rows import latest_rows, split_loads
 from linepack.operators.shocks import apply_shocks, parse_shocks
-from linepack.operators.skew import salted_join, with_group_stats
 from linepack.operators.storage import fill_levels, type_records, unusable_series
 from tests.support import day, rows
 
@@ -42,7 +40,8 @@ def test_price_features_zero_closed_days_and_ignore_readings_before_the_calendar
     prices = table("date date, price double", *[(day(n), n) for n in range(1, 41) if 0 < n % 7 < 6])
     gas = table("date date, gas_mwh double", (day(0), 999), (day(3), 100), (day(7), 200))
     shown = ("price", "gas_mwh", "dow", "is_wknd", "price_lag1", "price_lag7", "price_ma7")
-    features = rows(build_features(prices, (), [gas], PRICE), "date", *shown, "target_t7", "target_t30")
+    labels = ("target_t7", "target_t30")
+    features = rows(build_features(prices, (), [gas], PRICE), "date", *shown, *labels)
     assert len(features) == 10
     assert [features[index] for index in (0, 3, 5, 7)] == [
         (day(1), 1, 100, 0, 0, None, None, 1, 8, 31),
@@ -69,9 +68,12 @@ def test_fill_rules(table, fill, expected):
 
 
 @settings(max_examples=8, deadline=None, database=None, derandomize=True)
-@given(st.dictionaries(st.tuples(st.integers(1, 4), st.integers(1, 30)), st.none() | st.integers(0, 9)))
+@given(
+    st.dictionaries(st.tuples(st.integers(1, 4), st.integers(1, 30)), st.none() | st.integers(0, 9))
+)
 def test_dense_series_equal_pandas_and_filling_twice_changes_nothing(table, readings):
-    sparse = table("id int, date date, v double", *[(k, day(n), v) for (k, n), v in readings.items()])
+    dated = [(key, day(n), value) for (key, n), value in readings.items()]
+    sparse = table("id int, date date, v double", *dated)
     expected = []
     for key in sorted({key for key, _ in readings}):
         own = pd.Series({n: v for (k, n), v in readings.items() if k == key}, dtype=float)
@@ -138,7 +140,9 @@ def test_loads_hold_every_row_once(table):
     assert [rows(load) for load in loads] == [numbers[:1], numbers[1:3], numbers[3:]]
 
 
-def test_exact_medians_equal_numpy(table):
+@pytest.mark.parametrize("few_rows", [medians.FEW_ROWS, 1])
+def test_exact_medians_equal_numpy(table, monkeypatch, few_rows):
+    monkeypatch.setattr(medians, "FEW_ROWS", few_rows)
     random = np.random.default_rng(0)
     groups = [
         [1, 2, 3, 4],
@@ -150,20 +154,38 @@ def test_exact_medians_equal_numpy(table):
         1 + np.arange(500) * 2.0**-52,
         -np.exp(random.normal(0, 200, 600)),
     ]
-    values = table("id int, value double", *[(i, v) for i, g in enumerate(groups) for v in [*g, None]])
-    assert rows(exact_medians(values, ["id"])) == list(enumerate(map(np.median, groups)))
+    listed = [(index, value) for index, group in enumerate(groups) for value in [*group, None]]
+    values = table("id int, value double", *listed)
+    expected = {(index,): np.median(group) for index, group in enumerate(groups)}
+    assert medians.exact_medians(values, ["id"]) == expected
 
 
-def test_salting_changes_no_result(table):
-    hot = table("key int, id int", *[(1 if n % 3 else n, n) for n in range(60)])
+@pytest.mark.parametrize("broadcast_limit", [skew.MAX_BROADCAST_ROWS, 3])
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_lookup_gives_the_same_rows_broadcast_or_salted(table, monkeypatch, broadcast_limit, how):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", broadcast_limit)
+    hot = table("key int, id int", *[(1 if n % 3 else n, n) for n in range(60)], (None, 0))
     lookup = table("key int, name string", (1, "hot"), (1, "again"), (3, "quiet"), (-1, "unused"))
-    assert rows(salted_join(hot, lookup, ["key"], ["id"], "left")) == rows(hot.join(lookup, "key", "left"))
-    totals = hot.groupBy("key").agg(F.sum("id"))
-    assert rows(with_group_stats(hot, ["key"], ["id"], total=(F.sum, "id"))) == rows(hot.join(totals, "key"))
+    joined = skew.lookup_join(hot, lookup, ["key"], ["id"], how)
+    assert rows(joined) == rows(hot.join(lookup, "key", how))
+
+
+def test_series_are_pruned_only_while_their_list_is_small(table, monkeypatch):
+    events, wanted = table("key int", (1,), (1,), (2,), (None,)), table("key int", (1,), (3,))
+    assert rows(skew.prune_series(events, wanted, ["key"])) == [(1,), (1,)]
+    monkeypatch.setattr(skew, "MAX_BROADCAST_ROWS", 1)
+    assert skew.prune_series(events, wanted, ["key"]) is events
+
+
+def test_group_statistics_cover_all_salted_slices(table):
+    hot = table("key int, id int", *[(1 if n % 3 else n, n) for n in range(60)])
+    expected = hot.join(hot.groupBy("key").agg(F.sum("id")), "key")
+    assert rows(skew.with_group_stats(hot, ["key"], ["id"], total=(F.sum, "id"))) == rows(expected)
 
 
 def test_shocks_change_only_the_features_that_they_name(table, caplog):
-    features, shocks = table("a int, b int, c int", (2, 2, None)), parse_shocks('{"a": "3", "B": 1, "c": 1}')
+    features = table("a int, b int, c int", (2, 2, None))
+    shocks = parse_shocks('{"a": "3", "B": 1, "c": 1}')
     assert rows(apply_shocks(features, "abc", shocks)) == [(5, 2, None)]
     assert caplog.text.count("skipping the shock 'B'") == 1
     assert rows(apply_shocks(features, "abc", shocks, "scale")) == [(6, 2, None)]
@@ -188,13 +210,14 @@ def test_storage_fields_are_chosen_per_series(spark):
         "percent": [dated | {"full": "0.5"}, {"date": "total", "full": "1.6"}],
         "full first": [dated | {"full": "-", "level": "10"}, dated | {"full": "70", "level": "20"}],
         "level": [dated | {"level": "0.5"}],
-        "ratio": [dated | {"gasInStorage": "25", "workingGasVolume": size} for size in ("100", "0")],
+        "ratio": [dated | {"gasInStorage": "25", "workingGasVolume": v} for v in ("100", "0")],
         "undated": [{"full": "1"}],
         "unmeasured": [dated],
         "vacant": [None],
     }
     records = [(area, n, record) for area, own in areas.items() for n, record in enumerate(own)]
-    typed = type_records(spark.createDataFrame(records, "area string, n int, record map<string,string>"))
+    schema = "area string, n int, record map<string,string>"
+    typed = type_records(spark.createDataFrame(records, schema))
     assert rows(fill_levels(typed, ["area"], ["n"]), "area", "level_pct") == [
         ("fractions", 50),
         ("fractions", 150),

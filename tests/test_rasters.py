@@ -1,4 +1,4 @@
-"""GeoTIFF decoding, by round trip. All rasters, and the damage to them, are made up for the tests."""
+"""GeoTIFF decoding, by round trip. The rasters and the damage to them are made up for the test."""
 
 import struct
 import zlib
@@ -28,7 +28,9 @@ def lzw(data: bytes) -> bytes:
     return int(bits, 2).to_bytes(len(bits) // 8)
 
 
-def geotiff(pixels: np.ndarray, compression: int = 1, tile: int = 0, by_point: bool = False) -> bytes:
+def geotiff(
+    pixels: np.ndarray, compression: int = 1, tile: int = 0, by_point: bool = False
+) -> bytes:
     """Half-degree pixels whose first one is centred on 50 N, 125 W."""
     order, (height, width) = pixels.dtype.str[0], pixels.shape
     if tile:
@@ -37,15 +39,20 @@ def geotiff(pixels: np.ndarray, compression: int = 1, tile: int = 0, by_point: b
         blocks = [padded[top : top + tile, left : left + tile] for top, left in corners]
     else:
         blocks = [pixels[top : top + 35] for top in range(0, height, 35)]
-    packed = [{1: bytes, 5: lzw, 8: zlib.compress}[compression](block.tobytes()) for block in blocks]
+    pack = {1: bytes, 5: lzw, 8: zlib.compress}[compression]
+    packed = [pack(block.tobytes()) for block in blocks]
     sizes = np.array([len(block) for block in packed])
     offsets = 8 + sizes.cumsum() - sizes
 
-    layout = {322: tile, 323: tile, 324: offsets, 325: sizes} if tile else {273: offsets, 278: 35, 279: sizes}
+    if tile:
+        layout = {322: tile, 323: tile, 324: offsets, 325: sizes}
+    else:
+        layout = {273: offsets, 278: 35, 279: sizes}
+    geo_keys = [1, 1, 0, 1, 1025, 0, 1, 1 + by_point]
     corner = [-125, 50] if by_point else [-125.25, 50.25]
     sample = {258: 8 * pixels.itemsize, 259: compression, 339: " uif".index(pixels.dtype.kind)}
     fields = {
-        (3, "u2"): {256: width, 257: height, 34735: [1, 1, 0, 1, 1025, 0, 1, 1 + by_point]} | sample,
+        (3, "u2"): {256: width, 257: height, 34735: geo_keys} | sample,
         (4, "u4"): layout,
         (12, "f8"): {33550: [0.5, 0.5, 0], 33922: [0, 0, 0, *corner, 0]},
         (2, "u1"): {42113: list(f"{NO_DATA}\0".encode())},
@@ -54,7 +61,8 @@ def geotiff(pixels: np.ndarray, compression: int = 1, tile: int = 0, by_point: b
     for (value_type, kind), tags in fields.items():
         for tag, values in tags.items():
             data = np.array(values, order + kind).tobytes()
-            place = data.ljust(4, b"\0") if len(data) <= 4 else struct.pack(f"{order}I", 8 + len(body))
+            offset = struct.pack(f"{order}I", 8 + len(body))
+            place = data.ljust(4, b"\0") if len(data) <= 4 else offset
             entries[tag] = struct.pack(f"{order}HHI", tag, value_type, np.size(values)) + place
             body += data
     header = (b"II" if order == "<" else b"MM") + struct.pack(f"{order}HI", 42, 8 + len(body))
@@ -68,7 +76,7 @@ def test_rasters_of_any_layout_become_grid_rows_and_bad_ones_are_set_aside(spark
     rasters = {
         "610temp_20240101.tif": geotiff(pixels.astype("<f4")),
         "610temp_20240102.tif": geotiff(pixels.astype(">i2"), compression=5),
-        "814temp_20240103.tif": geotiff(pixels.astype("<f8"), compression=8, tile=16, by_point=True),
+        "814temp_20240103.tif": geotiff(pixels.astype("<f8"), 8, tile=16, by_point=True),
         "814temp_20240104.tif": geotiff(pixels.astype("<f4"))[:5000],
         "814temp_20240105.tif": b"<html>not found</html>",
         "latest.tif": geotiff(pixels.astype("<f4")),
@@ -87,4 +95,4 @@ def test_rasters_of_any_layout_become_grid_rows_and_bad_ones_are_set_aside(spark
     )
     rejected = rows(spark.read.parquet(f"{output}/rejected.parquet"), "path")
     assert [path.rpartition("/")[2] for (path,) in rejected] == list(rasters)[3:]
-    assert build_outlook_index(spark, f"{output}/outlook_grid.parquet", output).count() == 3
+    assert build_outlook_index(spark, [f"{output}/outlook_grid.parquet"], output).count() == 3

@@ -9,13 +9,21 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
-from linepack.plans import backtests, chains, flow_features, series, series_sql, vessels, vessels_sql
+from linepack.plans import (
+    backtests,
+    chains,
+    flow_features,
+    series,
+    series_sql,
+    vessels,
+    vessels_sql,
+)
 from linepack.plans.flow_features_sql import FILE_FEATURES, FLOW_FEATURES
 from linepack.plans.flow_models import store_ridge_models
 from linepack.plans.outlook_sql import WEIGHTED_INDEX
 from linepack.plans.scenarios_sql import REQUEST_STATUS
 from linepack.sources import files
-from linepack.sources.keyed_tables import next_version, read_keyed
+from linepack.sources.versioned import next_version, read_current
 from linepack.sources.tables import load, table_path
 from linepack.streaming import markets, results_sql, terminals
 from linepack.streaming import vessels as vessel_streams
@@ -34,7 +42,7 @@ def stopped_before_finishing(folder_end: str):
             raise InterruptedError("stopped by the test")
         mark_finished(spark, folder, details)
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the"):
         patch.setattr(files, "mark_finished", mark_or_stop)
         yield
 
@@ -47,7 +55,8 @@ def test_series_loads_may_repeat_and_come_in_any_order(spark, odd_dir, tmp_path)
     responses = load(spark, odd_dir, "series_responses")
     for chosen in ("response_id > 2", "response_id = 1", "response_id = 2", "response_id = 1"):
         series.apply_load(responses.where(chosen), str(tmp_path))
-    assert_same_rows(read_keyed(spark, str(tmp_path)), run_sql(series_sql.CURRENT_VALUES, odd_dir))
+    expected = run_sql(series_sql.CURRENT_VALUES, odd_dir)
+    assert_same_rows(read_current(spark, str(tmp_path)), expected)
 
 
 @pytest.mark.parametrize("table", ["sightings", "daily", "downloads"])
@@ -81,7 +90,7 @@ def test_a_resumed_backtest_fits_each_fold_once(spark, odd_dir, tmp_path):
     with stopped_before_finishing("v0000000001"):
         resume(passes=3)
     expected = brute_force.walk_forward(features, gapped=False).assign(model="ridge")
-    assert 0 < read_keyed(spark, store).count() < len(expected)
+    assert 0 < read_current(spark, store).count() < len(expected)
 
     result = resume(passes=1)
     assert_same_rows(result, expected[result.columns], tolerance=1e-8)
@@ -105,7 +114,8 @@ def test_the_price_chain_reuses_finished_stages(spark, tiny_dir, tmp_path):
     assert_same_rows(resumed.select(unbroken.columns), unbroken, tolerance=0)
 
     result = unbroken.toPandas()
-    quotes = run_sql(series_sql.LATEST_PRICES, tiny_dir).to_pandas().set_index(["series_code", "date"])
+    quotes = run_sql(series_sql.LATEST_PRICES, tiny_dir).to_pandas()
+    quotes = quotes.set_index(["series_code", "date"])
     for value, day in (("price", "date_input"), ("y_true", "target_date")):
         expected = quotes.price.reindex(zip(result.series_code, result[day]), fill_value=0)
         assert result[value].tolist() == expected.tolist()
@@ -123,7 +133,8 @@ def test_the_flow_chain_resumes_and_matches_brute_force(spark, odd_dir, tmp_path
     for own in brute_force.terminals(run_sql(FILE_FEATURES, odd_dir).to_pandas()):
         model, latest = brute_force.PlainRidge(own, "target_t7"), own.tail(60)
         shocked = model.predict(latest.assign(dep_7d=latest.dep_7d + 5))
-        expected.append(brute_force.report(latest, 7, y_hat=model.predict(latest), y_hat_scn=shocked))
+        predictions = {"y_hat": model.predict(latest), "y_hat_scn": shocked}
+        expected.append(brute_force.report(latest, 7, **predictions))
     unbroken = chains.flow_end_to_end(spark, odd_dir)
     for result in (resumed.select(unbroken.columns), unbroken):
         assert_same_rows(result, pd.concat(expected)[unbroken.columns], tolerance=1e-8)
@@ -133,7 +144,7 @@ def check_stream(spark, data_dir, tmp_path, table, follow, sql, can_stop=True):
     """Two files land and are processed; two more land, and the run dies once in between."""
     whole, landing = pq.read_table(table_path(data_dir, table)), tmp_path / "landing"
     landing.mkdir()
-    run = partial(follow, spark, Feed(str(landing), files_per_batch=1), output=str(tmp_path / "out"))
+    run = partial(follow, spark, Feed(str(landing), files_per_batch=1), output=f"{tmp_path}/out")
     for part in range(4):
         pq.write_table(whole[part::4], landing / f"{part}.parquet")
         if part == 1:
@@ -172,12 +183,15 @@ def test_the_price_stream_restarts_and_sets_undated_quotes_aside_once(spark, odd
 
 
 def test_the_outlook_stream_restarts(spark, odd_dir, tmp_path):
-    follow = partial(markets.follow_outlook_index, population=table_path(odd_dir, "population_grid"))
+    population = table_path(odd_dir, "population_grid")
+    follow = partial(markets.follow_outlook_index, population=population)
     check_stream(spark, odd_dir, tmp_path, "outlook_grid", follow, WEIGHTED_INDEX)
 
 
 def test_the_request_stream_restarts_and_answers_each_request_once(spark, odd_dir, tmp_path):
-    store_ridge_models(flow_features.store_flow_features(spark, odd_dir, str(tmp_path)), str(tmp_path))
+    features = flow_features.store_flow_features(spark, odd_dir, str(tmp_path))
+    store_ridge_models(features, str(tmp_path))
     stored = {"features": f"{tmp_path}/features.parquet", "models": f"{tmp_path}/models"}
-    follow, sql = partial(terminals.follow_requests, **stored), f"SELECT request_id, status FROM ({REQUEST_STATUS})"
+    follow = partial(terminals.follow_requests, **stored)
+    sql = f"SELECT request_id, status FROM ({REQUEST_STATUS})"
     check_stream(spark, odd_dir, tmp_path, "scenario_requests", follow, sql)

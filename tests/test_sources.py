@@ -3,10 +3,10 @@
 import pytest
 
 from linepack.session import run_folder
-from linepack.sources import files, keyed_tables
+from linepack.sources import files, versioned
 from linepack.sources.csv_files import read_csv, scan_csv_lenient
 from linepack.sources.deliveries import matching_files
-from linepack.sources.keyed_tables import read_keyed, upsert
+from linepack.sources.versioned import read_current, upsert
 from linepack.sources.sinks import quarantine, write_csv
 from linepack.sources.tables import read_input, read_optional
 from tests.support import day, read_report, rows
@@ -44,7 +44,8 @@ def test_a_file_with_other_headers_is_not_read_by_position(spark, tmp_path):
 
 @pytest.mark.parametrize("single_file", [False, True])
 def test_csv_output_is_sorted_exact_and_replaced(spark, table, tmp_path, single_file):
-    series = table("date date, v double, note string", *[(day(-n), n / 7, ' "a", ') for n in range(50)])
+    values = [(day(-n), n / 7, ' "a", ') for n in range(50)]
+    series = table("date date, v double, note string", *values)
     path = tmp_path / "series.csv"
     write_csv(series.repartition(4), str(path), ["date"], single_file)
     assert read_report(path).date.is_monotonic_increasing
@@ -54,6 +55,14 @@ def test_csv_output_is_sorted_exact_and_replaced(spark, table, tmp_path, single_
     assert read_report(path).shape == (0, 3)
 
 
+def test_only_earlier_output_is_replaced(table, tmp_path):
+    (own := tmp_path / "prices.csv").write_text("date\n")
+    for path in (own, tmp_path):
+        with pytest.raises(FileExistsError):
+            write_csv(table("id int"), str(path))
+    assert own.read_text() == "date\n"
+
+
 def test_quarantine_counts_and_warns(table, tmp_path, caplog):
     assert quarantine(table("id int"), str(tmp_path), "things") == 0 and not caplog.text
     assert quarantine(table("id int", (1,), (2,)), str(tmp_path), "things") == 2
@@ -81,21 +90,21 @@ def test_run_folders_are_new_and_under_the_shared_folder(spark):
 
 
 def test_upserts_insert_update_and_compact(spark, table, tmp_path, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "SNAPSHOT_EVERY", 3)
+    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 3)
     path, expected = str(tmp_path), {}
-    assert read_keyed(spark, path) is None
+    assert read_current(spark, path) is None
     for load in [{1: 1, None: 1}, {1: None, 2: 2}, {}, {None: 4}, {2: 5}]:
         upsert(table("id int, v int", *load.items()), path, ["id"])
         expected |= load
-        assert dict(rows(read_keyed(spark, path))) == expected
-    assert len({name.rpartition("/")[0] for name in read_keyed(spark, path).inputFiles()}) == 2
-    assert rows(read_keyed(spark, path, before=1)) == [(None, 1), (1, 1)]
+        assert dict(rows(read_current(spark, path))) == expected
+    assert len({name.rpartition("/")[0] for name in read_current(spark, path).inputFiles()}) == 2
+    assert rows(read_current(spark, path, before=1)) == [(None, 1), (1, 1)]
 
 
 def test_precedence_beats_the_order_of_upserts(spark, table, tmp_path):
     for row in [(1, 9, "newer"), (1, 2, "older")]:
         upsert(table("id int, revision int, v string", row), str(tmp_path), ["id"], "revision")
-    assert rows(read_keyed(spark, str(tmp_path))) == [(1, 9, "newer")]
+    assert rows(read_current(spark, str(tmp_path))) == [(1, 9, "newer")]
 
 
 def test_a_stopped_upsert_is_invisible_and_can_be_rerun(spark, table, tmp_path, monkeypatch):
@@ -104,6 +113,6 @@ def test_a_stopped_upsert_is_invisible_and_can_be_rerun(spark, table, tmp_path,
     with monkeypatch.context() as stopped:
         stopped.setattr(files, "mark_finished", lambda *_: None)
         upsert(table("id int, v int", (1, 2), (7, 7)), path, ["id"])
-    assert rows(read_keyed(spark, path)) == [(1, 1)]
+    assert rows(read_current(spark, path)) == [(1, 1)]
     upsert(table("id int, v int", (1, 3)), path, ["id"])
-    assert rows(read_keyed(spark, path)) == [(1, 3)]
+    assert rows(read_current(spark, path)) == [(1, 3)]

@@ -60,7 +60,7 @@ def test_saved_price_models_forecast_days_that_they_have_not_seen(spark, sample_
     assert (result.date_input > result.hub_id.map(features.date_input.max())).all()
 
     week = result[result.horizon == 7]
-    outcomes = week[["hub_id", "date_input", "price"]].set_axis(["hub_id", "target_date", "y"], axis=1)
+    outcomes = week[["hub_id"]].assign(target_date=week.date_input, y=week.price)
     known = week.merge(outcomes)
     assert error_ratio(known.y_hat, known.hub_id.map(features.target_t7.mean()), known.y) < 1
 
@@ -73,7 +73,8 @@ def test_price_backtest_beats_the_mean_of_each_training_window(spark, sample_dir
     scored = result.merge(windows.assign(fold_start=features.date_input)).merge(features)
 
     sizes = features.groupby("hub_id").size()
-    assert len(scored) == 2 * sum(min(7, n - start) for n in sizes for start in range(730, n - 1, 7))
+    fold_sizes = [min(7, n - start) for n in sizes for start in range(730, n - 1, 7)]
+    assert len(scored) == 2 * sum(fold_sizes)
     assert ((scored["count"] - 730) % 7 == 0).all() and (scored.y_true == scored.target_t7).all()
     for model, rows in scored.groupby("model"):
         assert error_ratio(rows.y_hat, rows["mean"], rows.y_true) < 0.6
