@@ -22,6 +22,7 @@ MODEL_FIELDS = pa.schema(
         "intercept": pa.float64(),
         "coefficients": pa.list_(pa.float64()),
         "tree_weight": pa.float64(),
+        "piece": pa.int32(),
         "node_feature": pa.binary(),
         "node_value": pa.binary(),
         "fitted_dates": pa.list_(pa.date32()),
@@ -30,13 +31,17 @@ MODEL_FIELDS = pa.schema(
 )
 FOLD_FIELDS = pa.schema([*list(MODEL_FIELDS)[:3], ("y_hat", pa.float64())])
 
+# A forest grows with its series and takes megabytes, so its nodes are spread over small rows.
+PIECE_NODES = 8192
+NODE_TYPES = {"node_feature": np.int16, "node_value": np.float64}
+
 
 def fit_series(
     rows: pa.Table,
     keys: Sequence[str],
     learners: Mapping[str, Learner],
     horizons: Sequence[int],
-    keep_fitted: bool,
+    fitted_rows: slice | None,
 ) -> pa.Table:
     """One model per learner and horizon, fitted on all the rows."""
     rows = rows.sort_by("date")
@@ -45,20 +50,30 @@ def fit_series(
     days, records = rows["date"].cast(pa.int32()).to_numpy(), []
     for (name, learner), (horizon, label) in product(learners.items(), zip(horizons, labels)):
         model = learner.fit(x, label)
-        records.append(model_record(name, horizon, len(x), fill, model))
-        if keep_fitted:
-            records[-1].update(fitted_dates=days, fitted_values=model.predict(x))
+        first, *further = model_records(name, horizon, len(x), fill, model)
+        if fitted_rows is not None:
+            first["fitted_dates"] = days[fitted_rows]
+            first["fitted_values"] = model.predict(x[fitted_rows])
+        records += [first, *further]
     models = pa.Table.from_pylist(records, MODEL_FIELDS)
     return _extend(rows.select(keys), [0] * len(models), models)
 
 
-def model_record(name: str, horizon: int, train_rows: int, fill: np.ndarray, model: Fitted) -> dict:
-    """A model as a row of ``MODEL_FIELDS``."""
-    record = {"model": name, "horizon": horizon, "train_rows": train_rows, **model._asdict()}
-    record["fill_values"] = [None if np.isnan(median) else median for median in fill]
+def model_records(
+    name: str, horizon: int, train_rows: int, fill: np.ndarray, model: Fitted
+) -> list[dict]:
+    """A model as rows of ``MODEL_FIELDS``. Rows after the first only continue its nodes."""
+    records = [{"model": name, "horizon": horizon, "piece": 0}]
     if model.tree_weight is not None:
-        record |= {nodes: record[nodes].tobytes() for nodes in ("node_feature", "node_value")}
-    return record
+        records = [
+            records[0]
+            | {"piece": piece}
+            | {nodes: getattr(model, nodes)[start:][:PIECE_NODES].tobytes() for nodes in NODE_TYPES}
+            for piece, start in enumerate(range(0, len(model.node_value), PIECE_NODES))
+        ]
+    fill_values = [None if np.isnan(median) else median for median in fill]
+    about = model._asdict() | {"train_rows": train_rows, "fill_values": fill_values}
+    return [about | records[0], *records[1:]]
 
 
 def score_folds(
@@ -90,17 +105,12 @@ def fold_medians(rows: pa.Table) -> pa.Table:
     return _extend(rows.drop_columns(["x"]), starts, {"value_counts": counts, "fill_values": fills})
 
 
-def predict_series(rows: pa.Table, models: pa.Table, inputs: Mapping[str, str]) -> pa.Table:
+def predict_series(rows: pa.Table, pieces: pa.Table, inputs: Mapping[str, str]) -> pa.Table:
     """Every row once per tree model, with a prediction for each ``{output: input}`` column."""
+    models = pieces.filter(pc.field("piece") == 0)
     outputs = {name: [np.empty(0)] for name in inputs}
-    for record in models.to_pylist() if len(rows) else []:
-        model = Fitted(
-            record["intercept"],
-            tree_weight=record["tree_weight"],
-            node_feature=np.frombuffer(record["node_feature"], np.int16),
-            node_value=np.frombuffer(record["node_value"], np.float64),
-        )
-        fill = np.array(record["fill_values"], float)
+    for first in models.to_pylist() if len(rows) else []:
+        model, fill = _assemble(first, pieces), np.array(first["fill_values"], float)
         for name, column in inputs.items():
             outputs[name].append(model.predict(impute(matrix(rows[column]), fill)))
     model_of_row = np.arange(len(models)).repeat(len(rows))
@@ -152,6 +162,17 @@ def impute(x: np.ndarray, fill: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(fill), 0.0, np.where(np.isnan(x), fill, x))
 
 
+def _assemble(first: dict, pieces: pa.Table) -> Fitted:
+    """The tree model that begins with the row ``first``."""
+    is_own = (pc.field("model") == first["model"]) & (pc.field("horizon") == first["horizon"])
+    own = pieces.filter(is_own).sort_by("piece")
+    nodes = {
+        name: np.frombuffer(b"".join(own[name].to_pylist()), kind)
+        for name, kind in NODE_TYPES.items()
+    }
+    return Fitted(first["intercept"], tree_weight=first["tree_weight"], **nodes)
+
+
 def _folds(rows: pa.Table) -> list[np.ndarray]:
     """The positions of each fold's rows. Rows that are only trained on have no ``fold_no``."""
     fold_no = rows["fold_no"].fill_null(0).to_numpy()

@@ -58,12 +58,12 @@ def fit_models(
     keys: Sequence[str],
     learners: Mapping[str, Learner],
     horizons: Sequence[int],
-    keep_fitted: bool = False,
+    fitted_rows: slice | None = None,
 ) -> ModelSet:
     """Fit every learner for every horizon on all labelled rows of each series.
 
     Missing features take the median of the series' rows, which is kept with the model.
-    ``keep_fitted`` also keeps the predictions for those rows, for ``fitted_values``.
+    So are the predictions for the ``fitted_rows``, a slice in date order, for ``fitted_values``.
     """
     rows = training_rows(table, keys, horizons).drop("y_now")
     schema = _schema(rows.select(*keys), from_arrow_schema(tasks.MODEL_FIELDS))
@@ -71,7 +71,7 @@ def fit_models(
     def fit(alike: Mapping[str, Learner], is_linear: bool) -> DataFrame:
         series = rows.groupBy(*keys) if is_linear else for_tree_tasks(rows, keys)
         return series.applyInArrow(
-            lambda days: tasks.fit_series(days, keys, alike, horizons, keep_fitted), schema
+            lambda days: tasks.fit_series(days, keys, alike, horizons, fitted_rows), schema
         )
 
     return ModelSet(
@@ -202,7 +202,7 @@ def _predict_trees(rows: DataFrame, models: ModelSet, inputs: Mapping[str, str])
     others = ", ".join(quoted(name) for name in rows.columns if name not in (*keys, *vectors))
     packed = rows.selectExpr(*keys, f"struct({others}) AS others", *vectors)
     added = ["model string", "horizon int", *(f"{name} double" for name in inputs)]
-    ensembles = models.table.where("tree_weight IS NOT NULL").drop("fitted_dates", "fitted_values")
+    ensembles = models.table.where("coefficients IS NULL").drop("fitted_dates", "fitted_values")
     if keys:
         partitions = 2 * task_slots(rows.sparkSession)
         packed, ensembles = (side.repartition(partitions, *keys) for side in (packed, ensembles))

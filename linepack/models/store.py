@@ -1,4 +1,4 @@
-"""Fitted models as a table with one row per series, model and horizon, and its storage.
+"""Fitted models as a table keyed by series, model and horizon, and its storage.
 
 On disk that is Parquet in ``model=<name>/horizon=<days>`` folders. Each folder's marker lists the
 features, so that a scoring job can check its request before it reads any data.
@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 
 from linepack.sources import files
 
-# A forest takes megabytes. By default Parquet would buffer a hundred rows before it checks sizes.
-LARGE_ROWS = {
+# Parquet's writer and reader hold thousands of rows on the heap, which is too much of tree nodes.
+TREE_OPTIONS = {
     "compression": "zstd",
     "parquet.compression.codec.zstd.level": 1,
-    "parquet.block.size": 16 << 20,
+    "parquet.block.size": 1 << 20,
+    "parquet.page.size": 256 << 10,
     "parquet.page.size.row.check.min": 1,
-    "parquet.page.size.row.check.max": 4,
+    "parquet.page.size.row.check.max": 1,
     "parquet.enable.dictionary": False,
 }
 
@@ -41,7 +42,7 @@ def save_models(models: ModelSet, path: str) -> ModelSet:
     Earlier models of the same name and horizon are replaced; others in ``path`` stay.
     """
     spark = models.table.sparkSession
-    options = {} if all(models.is_linear.values()) else LARGE_ROWS
+    options = {} if all(models.is_linear.values()) else TREE_OPTIONS
     writer = models.table.write.options(**options, partitionOverwriteMode="dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=["model", "horizon"])
     details = {

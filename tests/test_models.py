@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 from linepack.models import pooled
 from linepack.models.catalog import FLOW_LEARNERS, RIDGE, choose_learners
 from linepack.models.kernels.learners import Boosting, Forest, Ridge
-from linepack.models.per_series import backtest, fit_models, linear_terms, predict
+from linepack.models.per_series import backtest, fit_models, fitted_values, linear_terms, predict
 from linepack.models.store import list_versions, load_models, save_models, save_version
 from linepack.plans.backtests import weekly_folds
 from linepack.plans.pooled import split_by_date
 from linepack.plans.price_models import fit_and_save
-from tests.support import day, rows
+from tests.support import assert_same_rows, day, rows
 
 SMALL = {"rf": Forest(trees=10), "gbm": Boosting(trees=10, max_depth=2), "ridge": Ridge()}
 KEYS = ("site",)
@@ -35,11 +35,14 @@ def forecasts(features, models) -> list[tuple]:
 
 
 def test_saved_models_predict_exactly_as_before(spark, features, tmp_path):
-    fitted = fit_models(features, KEYS, SMALL, [3])
+    fitted = fit_models(features, KEYS, SMALL | {"rf": Forest(trees=300)}, [3], slice(None))
     save_models(fitted, str(tmp_path))
     loaded = load_models(spark, str(tmp_path), list(SMALL), [3])
+    assert not loaded.table.where("piece > 1").isEmpty()
     assert len(forecasts(features, loaded)) == 3 * 180
     assert forecasts(features, loaded) == forecasts(features, fitted)
+    while_fitting = fitted_values(loaded)
+    assert_same_rows(predict(features, loaded).select(while_fitting.columns), while_fitting)
 
 
 def test_a_series_gets_the_same_model_alone_and_without_keys(features):
