@@ -10,13 +10,13 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YEAR = r"(?!0000)\d{4}"
+_YEAR = r"(?!0000)\d\d\d\d"
 _DAY = rf"{_YEAR}-\d\d-\d\d"
-_CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d+)?)?"
+_CLOCK = r"[T ](?:[01]\d|2[0-3]):[0-5]\d(?::[0-5]\d(?:\.\d++)?+)?+"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 ISO_DATE = rf"^{_DAY}\z"
-ISO_TIME = rf"^ *{_DAY}(?:{_CLOCK}{_ZONE}?)? *\z"
+ISO_TIME = rf"^ *+{_DAY}(?:{_CLOCK}{_ZONE}?+)?+ *+\z"
 
 
 def parse_date(text: Column) -> Column:
@@ -24,14 +24,14 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(ISO_DATE), text.try_cast("date"))
 
 
-def leading_day(text: Column) -> Column:
+def _leading_day(text: Column) -> Column:
     """The date that a text of the ``ISO_TIME`` shape starts with; null if no such day exists."""
     return F.substring(F.ltrim(text), 1, 10).try_cast("date")
 
 
 def parse_day(text: Column) -> Column:
     """The day of an ISO date with an optional clock time and zone, else null."""
-    return F.when(text.rlike(ISO_TIME), leading_day(text))
+    return F.when(text.rlike(ISO_TIME), _leading_day(text))
 
 
 def parse_timestamp(text: Column, formats: Sequence[str] = (), strict: bool = False) -> Column:
@@ -61,7 +61,7 @@ def parse_period(text: Column) -> Column:
     new_year = F.substring(text, 1, 4).try_cast("date")
     quarter = F.substring(text, 7, 1).try_cast("int")
     return (
-        F.when(text.rlike(rf"^{_DAY}(?:{_CLOCK})?{_ZONE}?\z"), leading_day(text))
+        F.when(text.rlike(rf"^{_DAY}(?:{_CLOCK})?{_ZONE}?\z"), _leading_day(text))
         .when(text.rlike(rf"^{_YEAR}(?:-\d\d)?\z"), text.try_cast("date"))
         .when(text.rlike(rf"^{_YEAR}-Q[1-4]\z"), F.add_months(new_year, quarter * 3 - 3))
     )

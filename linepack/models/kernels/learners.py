@@ -34,6 +34,11 @@ class Fitted(NamedTuple):
         return self.intercept + self.tree_weight * np.concatenate(means)
 
 
+def linear_model(coefficients: np.ndarray, means: np.ndarray) -> Fitted:
+    """The linear model that passes through the means of the features and, last, of the label."""
+    return Fitted(float(means[-1] - means[:-1] @ coefficients), coefficients)
+
+
 class Learner(ABC):
     """A way of fitting models."""
 
@@ -53,17 +58,14 @@ class Ridge(Learner):
     alpha: float = 1.0
 
     def fit(self, x, y):
-        columns = np.column_stack([x, y])
-        # Measured from the first row, a constant column is exactly zero.
+        columns, count = np.column_stack([x, y]), x.shape[1]
+        # Measured from the first row, a constant column is exactly zero, and so is its coefficient.
         shifted = columns - columns[0]
-        centred = shifted - (mean := shifted.mean(axis=0))
-        return self.solve(centred.T @ centred, columns[0] + mean)
-
-    def solve(self, scatter: np.ndarray, mean: np.ndarray) -> Fitted:
-        """The model for centred cross-products and means of the features and, last, the label."""
-        penalised = scatter[:-1, :-1] + self.alpha * np.eye(len(mean) - 1)
-        coefficients = np.linalg.solve(penalised, scatter[:-1, -1])
-        return Fitted(float(mean[-1] - mean[:-1] @ coefficients), coefficients)
+        centred = shifted - (offset := shifted.mean(axis=0))
+        # Unlike the normal equations, QR stays accurate for large and nearly collinear features.
+        penalty = np.sqrt(self.alpha) * np.eye(count, count + 1)
+        triangle = np.linalg.qr(np.vstack([penalty, centred]), mode="r")[:count]
+        return linear_model(np.linalg.solve(triangle[:, :-1], triangle[:, -1]), columns[0] + offset)
 
 
 @dataclass(frozen=True)

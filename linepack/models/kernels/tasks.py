@@ -62,18 +62,23 @@ def fit_series(
 def model_records(
     name: str, horizon: int, train_rows: int, fill: np.ndarray, model: Fitted
 ) -> list[dict]:
-    """A model as rows of ``MODEL_FIELDS``. Rows after the first only continue its nodes."""
-    records = [{"model": name, "horizon": horizon, "piece": 0}]
-    if model.tree_weight is not None:
-        records = [
-            records[0]
-            | {"piece": piece}
-            | {nodes: getattr(model, nodes)[start:][:PIECE_NODES].tobytes() for nodes in NODE_TYPES}
-            for piece, start in enumerate(range(0, len(model.node_value), PIECE_NODES))
-        ]
-    fill_values = [None if np.isnan(median) else median for median in fill]
-    about = model._asdict() | {"train_rows": train_rows, "fill_values": fill_values}
-    return [about | records[0], *records[1:]]
+    """A model as rows of ``MODEL_FIELDS``. Those after the first hold the pieces of its trees."""
+    name_and_horizon = {"model": name, "horizon": horizon}
+    first = name_and_horizon | {
+        "train_rows": train_rows,
+        "fill_values": [None if np.isnan(median) else median for median in fill],
+        "intercept": model.intercept,
+        "coefficients": model.coefficients,
+        "tree_weight": model.tree_weight,
+    }
+    if model.tree_weight is None:
+        return [first]
+    pieces = []
+    for piece, start in enumerate(range(0, len(model.node_value), PIECE_NODES), start=1):
+        span = slice(start, start + PIECE_NODES)
+        nodes = {column: getattr(model, column)[span].tobytes() for column in NODE_TYPES}
+        pieces.append(name_and_horizon | nodes | {"piece": piece})
+    return [first, *pieces]
 
 
 def score_folds(
@@ -105,12 +110,12 @@ def fold_medians(rows: pa.Table) -> pa.Table:
     return _extend(rows.drop_columns(["x"]), starts, {"value_counts": counts, "fill_values": fills})
 
 
-def predict_series(rows: pa.Table, pieces: pa.Table, inputs: Mapping[str, str]) -> pa.Table:
+def predict_series(rows: pa.Table, stored: pa.Table, inputs: Mapping[str, str]) -> pa.Table:
     """Every row once per tree model, with a prediction for each ``{output: input}`` column."""
-    models = pieces.filter(pc.field("piece") == 0)
+    models = stored.filter(pc.field("piece").is_null())
     outputs = {name: [np.empty(0)] for name in inputs}
     for first in models.to_pylist() if len(rows) else []:
-        model, fill = _assemble(first, pieces), np.array(first["fill_values"], float)
+        model, fill = _assemble(first, stored), np.array(first["fill_values"], float)
         for name, column in inputs.items():
             outputs[name].append(model.predict(impute(matrix(rows[column]), fill)))
     model_of_row = np.arange(len(models)).repeat(len(rows))
@@ -162,12 +167,12 @@ def impute(x: np.ndarray, fill: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(fill), 0.0, np.where(np.isnan(x), fill, x))
 
 
-def _assemble(first: dict, pieces: pa.Table) -> Fitted:
+def _assemble(first: dict, stored: pa.Table) -> Fitted:
     """The tree model that begins with the row ``first``."""
     is_own = (pc.field("model") == first["model"]) & (pc.field("horizon") == first["horizon"])
-    own = pieces.filter(is_own).sort_by("piece")
+    pieces = stored.filter(is_own & pc.field("piece").is_valid()).sort_by("piece")
     nodes = {
-        name: np.frombuffer(b"".join(own[name].to_pylist()), kind)
+        name: np.frombuffer(b"".join(pieces[name].to_pylist()), kind)
         for name, kind in NODE_TYPES.items()
     }
     return Fitted(first["intercept"], tree_weight=first["tree_weight"], **nodes)

@@ -1,8 +1,8 @@
 """One model per series: fitting, walk-forward backtesting and scoring as Spark jobs.
 
 The work grows with the number of series and of folds, and Spark spreads both. A task holds the
-days of one series, which its calendar bounds. Models are rows of a table, never gathered or
-broadcast; linear ones are applied in SQL, and trees where a shuffle brings them to their rows.
+days of one series, which its calendar bounds. Models are rows of a table and are never
+collected; linear ones are applied in SQL, and trees where a shuffle brings them to their rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -62,8 +62,8 @@ def fit_models(
 ) -> ModelSet:
     """Fit every learner for every horizon on all labelled rows of each series.
 
-    Missing features take the median of the series' rows, which is kept with the model.
-    So are the predictions for the ``fitted_rows``, a slice in date order, for ``fitted_values``.
+    Missing features take the median of the series' rows, which is kept with the model. The
+    ``fitted_rows``, a slice of those rows in date order, are scored at once for ``fitted_values``.
     """
     rows = training_rows(table, keys, horizons).drop("y_now")
     schema = _schema(rows.select(*keys), from_arrow_schema(tasks.MODEL_FIELDS))

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from linepack.functions.names import quoted
 
+MAX_LISTED_DAYS = 5000
+
 
 def drop_invalid_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """Keep the rows that have all ``required`` columns."""
@@ -52,6 +54,18 @@ def latest_rows(daily: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return with_recency(daily, keys).where(F.col("recency") <= count).drop("recency")
 
 
+def on_days_of(rows: DataFrame) -> str:
+    """A filter for the dates that occur in ``rows``; it keeps everything if they are too many.
+
+    Unlike a join, it reaches the Parquet reader, which then skips the pages of all other days.
+    """
+    days = rows.select("date").distinct().take(MAX_LISTED_DAYS + 1)
+    if len(days) > MAX_LISTED_DAYS:
+        return "true"
+    listed = ", ".join(f"DATE '{day}'" for (day,) in days)
+    return f"date IN ({listed})" if days else "false"
+
+
 def changed_rows(rows: DataFrame, earlier: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key ``earlier`` lacks, or has with other values."""
     values = f"struct({', '.join(quoted(name) for name in rows.columns if name not in keys)})"

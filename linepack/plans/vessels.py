@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from linepack.functions.events import EVENT_MARKERS
 from linepack.operators import vessels
-from linepack.operators.rows import rows_matching, split_loads, union_by_name
+from linepack.operators.rows import on_days_of, rows_matching, split_loads, union_by_name
 from linepack.session import run_folder
-from linepack.sources.versioned import append, next_version, read_current, upsert
 from linepack.sources.sinks import materialize, quarantine, write_table
 from linepack.sources.tables import TERMINAL, load, read_raw, table_path
+from linepack.sources.versioned import append, next_version, read_current, upsert
 
 TERMINAL_DAY = ("terminal_id", "date")
 SIGHTING = ("terminal_id", "date", "vessel_id")
@@ -57,7 +57,7 @@ def summarize_vessels(
 
 
 def apply_downloads(events: DataFrame, store: str) -> None:
-    """Merge whole downloads into ``store/daily``. Only the days that they touch are written.
+    """Merge whole downloads into ``store/daily``. Only the days that they touch are read.
 
     ``store/sightings`` remembers which vessels a day has already counted. ``store/downloads``
     lists what is applied and is written last: until then, a rerun starts again from the versions
@@ -71,14 +71,17 @@ def apply_downloads(events: DataFrame, store: str) -> None:
     )
     if applied is not None:
         events = events.join(applied, "download_id", "left_anti")
-    changes = append(_added_counts(events, seen), f"{store}/sightings", version).drop("vessel_id")
+        is_touched = on_days_of(vessels.clean_events(events))
+        seen, daily = seen.where(is_touched), daily.where(is_touched)
+    added = _added_counts(events, seen).sortWithinPartitions("date")
+    changes = append(added, f"{store}/sightings", version).drop("vessel_id")
     if daily is not None:
         changes = changes.unionByName(rows_matching(daily, changes, TERMINAL_DAY))
     totals = [F.expr(f"sum({count}) AS {count}") for count in vessels.COUNTS]
     days = changes.groupBy(*TERMINAL_DAY).agg(
         *totals, F.expr("max(last_download_id) AS last_download_id")
     )
-    upsert(days, f"{store}/daily", TERMINAL_DAY, version=version)
+    upsert(days.sortWithinPartitions("date"), f"{store}/daily", TERMINAL_DAY, version=version)
     append(events.select("download_id").distinct(), f"{store}/downloads", version)
 
 

@@ -10,13 +10,14 @@ from linepack.models.store import load_models
 from linepack.operators.features import FLOW, HORIZONS, build_features
 from linepack.operators.rows import latest_per_key, latest_rows
 from linepack.operators.shocks import parse_requests
+from linepack.operators.skew import prune_series
 from linepack.plans.flow_features import store_flow_features
 from linepack.plans.flow_models import store_ridge_models
 from linepack.plans.scenarios import scenario_base, score_requests
 from linepack.session import run_folder
-from linepack.sources.versioned import append, read_current, upsert
 from linepack.sources.sinks import materialize
 from linepack.sources.tables import TERMINAL, read_input
+from linepack.sources.versioned import append, read_current, upsert
 from linepack.streaming.feeds import Feed, replay
 
 NOWCAST = replace(FLOW, horizons=(), keep_unlabelled=True)
@@ -36,9 +37,8 @@ def follow_latest_features(spark: SparkSession, feed: Feed, output: str) -> Data
         new = dated.select(*day, "row_id", finite("feedgas_bcf_d").alias("y"))
         upsert(latest_per_key(new, day, "row_id"), f"{output}/readings", day, "row_id", batch_id)
 
-        touched = new.select(*TERMINAL).distinct()
         readings = read_current(batch.sparkSession, f"{output}/readings").drop("row_id")
-        series = readings.join(touched, list(TERMINAL), "left_semi")
+        series = prune_series(readings, new, TERMINAL)
         features = build_features(series, TERMINAL, [], NOWCAST).drop("dow", "month", "is_wknd")
         upsert(latest_rows(features, TERMINAL, 1), f"{output}/table", TERMINAL, version=batch_id)
 

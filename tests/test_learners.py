@@ -24,6 +24,13 @@ def test_ridge_matches_the_closed_form_and_ignores_constants():
     assert model.intercept == pytest.approx(5 / 6)
 
 
+def test_ridge_shares_the_effect_of_two_equal_and_very_large_features():
+    size = 1e9 * np.arange(6.0)
+    model = Ridge().fit(np.c_[size, size], size / 1e9)
+    assert model.coefficients.sum() == pytest.approx(1e-9, rel=1e-9)
+    assert np.abs(model.coefficients).max() < 1e-6
+
+
 def test_medians_are_exact_and_an_empty_feature_is_left_out():
     x = np.array([[1, np.nan], [4, np.nan], [np.nan, np.nan], [2, np.nan], [3, np.nan]])
     assert tasks.impute(np.array([[np.nan, 9.0]]), tasks.medians(x)).tolist() == [[2.5, 0]]
