@@ -9,7 +9,7 @@ import typing
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from linepack.operators.daily import Fill
 from linepack.plans import (
@@ -30,10 +30,30 @@ from linepack.plans import (
     vessels,
 )
 from linepack.session import get_session
+from linepack.sources.sinks import write_table
 from linepack.streaming import markets, terminals
 from linepack.streaming import vessels as vessel_streams
 from linepack.streaming.feeds import Feed
 
+
+def run_query(spark: SparkSession, query: str, data_dir: str, output: str) -> DataFrame:
+    """Run a standard query on a data folder and write its result as ``<query>.parquet``."""
+    queries = standard_queries()
+    if query not in queries:
+        raise LookupError(f"there is no query {query!r}, only {', '.join(sorted(queries))}")
+    return write_table(queries[query](spark, data_dir), f"{output}/{query}.parquet")
+
+
+def standard_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """By name, the functions beside the jobs that take just a session and a data folder."""
+    return {
+        name: function
+        for module in {inspect.getmodule(job) for job in JOBS}
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if inspect.signature(function) == inspect.signature(flow_features.flow_features)
+    }
+
+
 JOBS = (
     series.ingest_prices,
     series.ingest_series,
@@ -75,6 +95,7 @@ JOBS = (
     markets.follow_outlook_index,
     terminals.follow_latest_features,
     terminals.follow_requests,
+    run_query,
 )
 
 

@@ -37,7 +37,7 @@ def csv_cells(line: Column) -> Column:
 
 
 def _without_byte_order_mark(text: Column) -> Column:
-    return F.ltrim(text, F.lit("\ufeff"))
+    return F.regexp_replace(text, "^\ufeff+", "")
 
 
 def _unquote(cell: Column) -> Column:

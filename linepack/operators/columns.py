@@ -32,6 +32,7 @@ def resolve_alias(columns: Sequence[str], candidates: Sequence[str]) -> str | No
 
 def infer_value_column(daily: DataFrame, keys: Sequence[str], wanted: str) -> str:
     """``wanted`` if the table has it, else the only column besides the keys and the date."""
+    require_keys(daily, keys)
     measures = measure_columns(daily, keys)
     if wanted in measures:
         return wanted
@@ -40,6 +41,12 @@ def infer_value_column(daily: DataFrame, keys: Sequence[str], wanted: str) -> st
     raise ValueError(f"there is no column {wanted!r}, and {measures} offers no single stand-in")
 
 
+def require_keys(rows: DataFrame, keys: Sequence[str]) -> None:
+    """Fail with advice if the table lacks the columns that are meant to identify its series."""
+    if missing := [key for key in keys if key not in rows.columns]:
+        raise ValueError(f"the table lacks the keys {missing}; a single series takes no keys")
+
+
 def measure_columns(daily: DataFrame, keys: Sequence[str]) -> list[str]:
     """All columns but the keys and the date."""
     return [name for name in daily.columns if name != "date" and name not in keys]

@@ -13,6 +13,7 @@ from linepack.operators.columns import (
     coerce_numeric,
     measure_columns,
     numeric_columns,
+    require_keys,
     select_rename,
 )
 from linepack.operators.daily import (
@@ -128,6 +129,7 @@ def true_value(table: DataFrame) -> Column:
 
 def feature_columns(table: DataFrame, keys: Sequence[str]) -> list[str]:
     """What a model may see: all but the keys, the date and the labels. Today's value is in."""
+    require_keys(table, keys)
     return [name for name in measure_columns(table, keys) if not _LABEL.fullmatch(name)]
 
 

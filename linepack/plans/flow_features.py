@@ -204,11 +204,9 @@ def flow_inputs_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
     return values_as_known(calendar_days(flows, TERMINAL, "obs_date"), TERMINAL, sources)
 
 
-def flow_features_refresh(
-    spark: SparkSession, data_dir: str, update_from: date = date(2019, 4, 1)
-) -> DataFrame:
-    """The feature table as stored before ``update_from`` and then refreshed with the later rows."""
-    table = run_folder(spark, "refreshed_features")
+def flow_features_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table as it was stored before April 2019, refreshed with all later rows."""
+    table, update_from = run_folder(spark, "refreshed_features"), date(2019, 4, 1)
     flows, *covariates = (
         raw.where(F.col("received_at") < update_from) for raw in _raw_inputs(spark, data_dir)
     )

@@ -39,7 +39,7 @@ def ingest_prices(
     _set_aside(parsed.where("status IN ('unreadable', 'no_records')"), output)
     records = dated_records(parsed, start).where("value IS NOT NULL")
     prices = records.selectExpr("response_id", "series_code", "position", "date", "value AS price")
-    return publish(prices, output, "prices", ("series_code", "date"))
+    return publish(prices, output, "prices", ("series_code", "date", "response_id", "position"))
 
 
 def ingest_series(
@@ -57,7 +57,7 @@ def ingest_series(
     parsed = materialize(parse_responses(saved), "responses")
     _set_aside(parsed.where("status != 'ok'"), output)
     values = dated_records(parsed.where("status = 'ok'"), start, end).drop("position")
-    return publish(values, output, "series", (*SERIES, "date"))
+    return publish(values, output, "series", (*SERIES, "date", "response_id"))
 
 
 def upsert_series(spark: SparkSession, responses: str, table: str) -> DataFrame:

@@ -2,5 +2,6 @@
 
 Late rows and corrections count however old they are, so no job sets a watermark. Every job keeps
 its checkpoint beside its output, and writes a micro-batch under the batch's number, so a restart
-neither loses nor doubles rows. Each query replays a raw table through its job as a backfill.
+neither loses nor doubles rows. A job returns its table, or None while no file has landed yet. Each
+query replays a raw table through its job as a backfill.
 """

@@ -176,6 +176,14 @@ def test_a_stream_runs_from_the_command_line(spark, run, odd_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/f/features.parquet").count() == 170 + 1 + 11
 
 
+def test_a_standard_query_runs_by_name(spark, run, odd_dir, tmp_path):
+    run(f"run-query --query walk_forward_folds --data-dir {odd_dir} --output @")
+    folds = spark.read.parquet(f"{tmp_path}/walk_forward_folds.parquet")
+    assert rows(folds.groupBy("terminal_id").count()) == [(1, 5), (5, 1), (6, 1)]
+    with pytest.raises(LookupError, match="flow_features"):
+        run(f"run-query --query load --data-dir {odd_dir} --output @")
+
+
 def test_all_audits_are_written_even_for_empty_tables(run, empty_dir, tmp_path):
     run(f"audit-inputs --data-dir {empty_dir} --output @")
     assert len(list(tmp_path.glob("*.parquet"))) == 10

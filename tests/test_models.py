@@ -79,7 +79,8 @@ def test_saving_replaces_only_the_same_model_and_horizon(spark, features, tmp_pa
     save_models(fit_models(features, KEYS, SMALL, [3]), str(tmp_path))
     save_models(fit_models(features.where("site = 'a'"), KEYS, RIDGE, [3]), str(tmp_path))
     stored = load_models(spark, str(tmp_path), ["rf", "ridge"], [3]).table
-    assert rows(stored.groupBy("model").count()) == [("rf", 3), ("ridge", 1)]
+    kept = [("rf", site, piece) for site in "abc" for piece in (None, 1)]
+    assert rows(stored, "model", "site", "piece") == [*kept, ("ridge", "a", None)]
 
 
 def test_versions_accumulate_and_the_newest_complete_one_is_loaded(spark, features, tmp_path):

@@ -100,6 +100,8 @@ def test_columns_are_found_by_alias_or_by_elimination(table):
     assert infer_value_column(table("id int, date date, flow double"), ["id"], "feedgas") == "flow"
     with pytest.raises(ValueError, match="no single stand-in"):
         infer_value_column(table("date date, a double, b double"), [], "feedgas")
+    with pytest.raises(ValueError, match="takes no keys"):
+        infer_value_column(table("date date, flow double"), ["id"], "feedgas")
 
 
 def test_design_matrix_fills_junk_with_the_exact_median(table):

@@ -1,5 +1,7 @@
 """Readers, writers and keyed tables. Broken files are made up for the tests."""
 
+from types import SimpleNamespace
+
 import pytest
 
 from linepack.session import run_folder
@@ -89,6 +91,14 @@ def test_run_folders_are_new_and_under_the_shared_folder(spark):
     assert first != second and first.startswith(shared)
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        run_folder(SimpleNamespace(conf={}, sparkContext=context), "job")
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared/"}, sparkContext=context)
+    assert run_folder(named, "job").startswith("hdfs:///shared/linepack/job-")
+
+
 def test_upserts_insert_update_and_compact(spark, table, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 3)
     path, expected = str(tmp_path), {}
