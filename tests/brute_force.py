@@ -12,8 +12,9 @@ class PlainRidge:
 
     def __init__(self, rows: pd.DataFrame, label: str, alpha: float = 1.0):
         names = [c for c in rows if c not in ("terminal_id", "date") and not c.startswith("target")]
+        columns = zip(names, rows[names].to_numpy(float).T)
         self.medians = pd.Series(
-            {name: rows[name].dropna().median() for name in names if rows[name].notna().any()}
+            {name: np.nanmedian(values) for name, values in columns if not np.isnan(values).all()}
         )
         x = np.column_stack([np.ones(len(rows)), self._filled(rows)])
         penalty = np.sqrt(alpha) * np.eye(x.shape[1])[1:]
