@@ -42,6 +42,7 @@ def save_models(models: ModelSet, path: str) -> ModelSet:
     Earlier models of the same name and horizon are replaced; others in ``path`` stay.
     """
     spark = models.table.sparkSession
+    files.claim(spark, path)
     options = {} if all(models.is_linear.values()) else TREE_OPTIONS
     writer = models.table.write.options(**options, partitionOverwriteMode="dynamic")
     writer.parquet(path, mode="overwrite", partitionBy=["model", "horizon"])

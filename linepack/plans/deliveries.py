@@ -38,9 +38,11 @@ def merge_vessel_files(
         if matched.isEmpty():
             raise FileNotFoundError(f"no file in {archive} matches {pattern}")
     headed = deliveries.with_header(matched)
-    untimed = headed.where(deliveries.event_time_column(time_column).isNull())
-    reasons = untimed.selectExpr(*keys, "file_id", "file_name", "'no_time_column' AS reason")
-    quarantine(reasons.distinct(), output, "vessel files without a time column")
+    reason = F.when(deliveries.event_time_column(time_column).isNull(), "no_time_column")
+    for key in keys:
+        reason = reason.when(F.isnull(key), f"no_{key}")
+    judged = headed.select(*keys, "file_id", "file_name", reason.alias("reason"))
+    quarantine(judged.where("reason IS NOT NULL").distinct(), output, "unusable vessel files")
 
     lines = deliveries.vessel_lines(headed, keys, time_column, event_column)
     events = with_event_classes(lines).withColumn("date", floor_to_day("event_time"))

@@ -19,7 +19,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def exists(spark: SparkSession, pattern: str) -> bool:
     """Whether a path exists, or a glob matches anything."""
-    return len(_glob(spark, pattern)) > 0
+    return count_matches(spark, pattern) > 0
+
+
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders match a glob."""
+    return len(_glob(spark, pattern))
 
 
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
@@ -30,14 +35,19 @@ def require_apart(spark: SparkSession, source: str, output: str) -> None:
         raise ValueError(f"the output {output} must lie outside the input {source}")
 
 
-def require_replaceable(spark: SparkSession, path: str) -> None:
-    """Refuse to write over anything but a folder of part files, as an earlier run leaves it."""
+def claim(spark: SparkSession, path: str) -> None:
+    """Take ``path`` for an output, unless it holds something that this library did not write.
+
+    The claim is an empty file beside the output, made before it, so a rerun may also replace a
+    half-written one.
+    """
     file_system, target = _resolve(spark, path)
-    if not file_system.exists(target):
+    note = target.getParent().suffix(f"/.{target.getName()}.claimed")
+    if file_system.exists(note):
         return
-    everything, ours = (_glob(spark, f"{path}/{names}") for names in ("*", "{part-*,_*,.*}"))
-    if not file_system.getFileStatus(target).isDirectory() or len(everything) > len(ours):
+    if file_system.exists(target) and len(file_system.listStatus(target)) > 0:
         raise FileExistsError(f"{path} is not the output of an earlier run and is not replaced")
+    file_system.create(note).close()
 
 
 def temporary_folder(spark: SparkSession, name: str) -> str:

@@ -1,4 +1,4 @@
-"""Writers. Each replaces the earlier output of the same name and nothing beside it."""
+"""Writers. Each replaces what an earlier run wrote under the same name, and nothing else."""
 
 import logging
 from collections.abc import Sequence
@@ -23,7 +23,8 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
     Unlike a cache, the written table outlives lost executors and tells the optimizer its size.
     """
-    return write_table(rows, f"{files.temporary_folder(rows.sparkSession, name)}/rows")
+    rows.write.parquet(path := f"{files.temporary_folder(rows.sparkSession, name)}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_csv(
@@ -62,5 +63,5 @@ def quarantine(rows: DataFrame, folder: str, what: str) -> int:
 
 
 def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
-    files.require_replaceable(rows.sparkSession, path)
+    files.claim(rows.sparkSession, path)
     return rows.write.mode("overwrite")

@@ -43,6 +43,9 @@ ARCHIVES = {
     "csv_drops": ("file_id", "csv_text"),
 }
 
+# What the path of a loose file must tell, since the file would be useless without it.
+REQUIRED_FOLDERS = {"storage_pages": ("area_code", "page_no")}
+
 TERMINAL = ("terminal_id",)
 HUB = ("hub_id",)
 
@@ -72,12 +75,12 @@ def read_raw(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def read_input(spark: SparkSession, path: str) -> DataFrame:
-    """A required input of any layout: a dated ``.csv``, a keyed table or plain Parquet."""
+    """A required input of any layout: a dated ``.csv``, a versioned table or plain Parquet."""
     require_input(spark, path)
     if is_csv(path):
         return scan_dated_csv(spark, path)
-    keyed = None if path.endswith(".parquet") else read_current(spark, path)
-    return spark.read.parquet(path) if keyed is None else keyed
+    versioned = None if path.endswith(".parquet") else read_current(spark, path)
+    return spark.read.parquet(path) if versioned is None else versioned
 
 
 def read_optional(spark: SparkSession, path: str | None) -> DataFrame | None:
@@ -124,5 +127,9 @@ def as_archive(loose: DataFrame, name: str) -> DataFrame:
     for field in StructType.fromDDL(SCHEMAS[name]):
         folder_value = F.regexp_extract("path", f"/{field.name}=([^/]+)/", 1)
         value = known.get(field.name, F.try_url_decode(F.nullif(folder_value, F.lit(""))))
-        columns.append(value.try_cast(field.dataType).alias(field.name))
+        value = value.try_cast(field.dataType)
+        if field.name in REQUIRED_FOLDERS.get(name, ()):
+            complaint = F.concat(F.lit(f"no folder {field.name}=... in "), "path")
+            value = F.coalesce(value, F.raise_error(complaint))
+        columns.append(value.alias(field.name))
     return loose.select(*columns)

@@ -68,6 +68,8 @@ def next_version(spark: SparkSession, path: str) -> int:
 
 
 def _write_version(rows: DataFrame, path: str, version: int, details: dict) -> DataFrame:
+    if files.exists(rows.sparkSession, f"{path}/v{version + 1:010d}"):
+        raise ValueError(f"{path} has gone past version {version}; was a checkpoint lost?")
     folder = f"{path}/v{version:010d}"
     stored = write_table(rows, folder)
     files.mark_finished(rows.sparkSession, folder, details | {"schema": rows.schema.jsonValue()})

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from linepack.session import task_slots
-from linepack.sources.files import temporary_folder
-from linepack.sources.tables import SCHEMAS, load, read_raw, table_path
+from linepack.sources.files import count_matches, temporary_folder
+from linepack.sources.tables import SCHEMAS, load, table_path
 from linepack.sources.versioned import read_current, upsert
 
 REPLAY_BATCHES = 3
@@ -62,13 +62,12 @@ class Feed:
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> Feed:
     """A whole stored table as a feed of several batches. One with too few files is split first."""
     rows, landing = load(spark, data_dir, table), table_path(data_dir, table)
-    if len(rows.inputFiles()) < batches:
+    if count_matches(spark, f"{landing}/*.parquet") < batches:
         landing = f"{temporary_folder(spark, 'landing')}/{table}"
         per_batch = max(1, math.ceil(rows.count() / batches))
         per_file = math.ceil(per_batch / math.ceil(per_batch / REPLAY_FILE_ROWS))
         rows.write.option("maxRecordsPerFile", per_file).parquet(landing)
-    files = read_raw(spark, landing, table).inputFiles()
-    return Feed(landing, math.ceil(len(files) / batches))
+    return Feed(landing, math.ceil(count_matches(spark, f"{landing}/*.parquet") / batches))
 
 
 @contextmanager

@@ -149,6 +149,16 @@ def test_a_large_vessel_file_is_read_in_blocks(spark, run, write, tmp_path, monk
         assert rows(whole) == rows(blocks) and whole.count() == count
 
 
+def test_loose_files_that_do_not_say_whose_they_are_get_reported(spark, run, write, tmp_path):
+    write("in/log.csv", "ts", "2024-01-01")
+    run("merge-vessel-files --pattern @/in/*.csv --output @/out")
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected.parquet")
+    assert rows(rejected, "reason") == [("no_terminal_id",)]
+    write("in/area_code=ALL/1.json", '{"data": []}')
+    with pytest.raises(Exception, match="no folder page_no="):
+        run("ingest-storage --pages @/in/*/*.json --output @/out")
+
+
 def test_the_newest_loose_feedgas_file_counts(spark, run, write, tmp_path):
     os.utime(write("in/terminal_id=7/z.csv", "date,flow", "2024-01-01,1"), (0, 1_000_000))
     write("in/terminal_id=7/a.csv", "date,flow", "2024-01-01,2")

@@ -1,4 +1,4 @@
-"""Readers, writers and keyed tables. Broken files are made up for the tests."""
+"""Readers, writers and versioned tables. Broken files are made up for the tests."""
 
 from types import SimpleNamespace
 
@@ -59,7 +59,8 @@ def test_csv_output_is_sorted_exact_and_replaced(spark, table, tmp_path, single_
 
 def test_only_earlier_output_is_replaced(table, tmp_path):
     (own := tmp_path / "prices.csv").write_text("date\n")
-    for path in (own, tmp_path):
+    table("id int", (1,)).write.parquet(str(raw := tmp_path / "raw.parquet"))
+    for path in (own, raw, tmp_path):
         with pytest.raises(FileExistsError):
             write_csv(table("id int"), str(path))
     assert own.read_text() == "date\n"
@@ -117,6 +118,14 @@ def test_precedence_beats_the_order_of_upserts(spark, table, tmp_path):
     assert rows(read_current(spark, str(tmp_path))) == [(1, 9, "newer")]
 
 
+def test_only_the_newest_version_can_be_written_again(spark, table, tmp_path):
+    for version, value in [(0, 1), (1, 2), (1, 3)]:
+        versioned.append(table("v int", (value,)), str(tmp_path), version)
+    with pytest.raises(ValueError, match="gone past version 0"):
+        versioned.append(table("v int", (4,)), str(tmp_path), 0)
+    assert rows(read_current(spark, str(tmp_path))) == [(1,), (3,)]
+
+
 def test_a_stopped_upsert_is_invisible_and_can_be_rerun(spark, table, tmp_path, monkeypatch):
     path = str(tmp_path)
     upsert(table("id int, v int", (1, 1)), path, ["id"])
