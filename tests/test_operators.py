@@ -14,8 +14,13 @@ from linepack.operators import medians, skew, vessels
 from linepack.operators.columns import infer_value_column, resolve_alias
 from linepack.operators.daily import Fill, as_daily, densify_and_fill, fill_gaps
 from linepack.operators.features import FLOW, PRICE, build_features, design_matrix
-from linepack.operators.folds import expanding_train_sets, list_folds, with_folds
-from linepack.operators.rows import latest_rows, split_loads
+from linepack.operators.folds import (
+    expanding_train_sets,
+    list_folds,
+    with_folds,
+    without_finished_folds,
+)
+from linepack.operators.rows import latest_rows, on_days_of, split_loads
 from linepack.operators.shocks import apply_shocks, parse_shocks
 from linepack.operators.storage import fill_levels, type_records, unusable_series
 from tests.support import day, rows
@@ -131,6 +136,22 @@ def test_a_train_set_holds_the_rows_up_to_its_last_fold(table):
     assert rows(sets.agg(F.count("*"), F.count("fold_no"))) == [(0, 10, 6), (1, 12, 2)]
 
 
+def test_a_partly_scored_fold_is_not_finished(table):
+    days = table("date date", *[(day(n),) for n in range(12)])
+    scored = days.where(F.col("date").between(day(4), day(8)))
+    pending = without_finished_folds(with_folds(days, (), 4, 3), (), scored)
+    assert rows(pending.groupBy("fold_no").count()) == [(None, 7), (2, 3), (3, 2)]
+
+
+def test_a_filter_on_too_many_days_keeps_everything(table, monkeypatch):
+    days = table("date date", *[(day(n),) for n in range(4)])
+    some = days.where(F.col("date") < day(2))
+    assert rows(days.where(on_days_of(some))) == rows(some)
+    assert days.where(on_days_of(days.limit(0))).isEmpty()
+    monkeypatch.setattr("linepack.operators.rows.MAX_LISTED_DAYS", 1)
+    assert rows(days.where(on_days_of(some))) == rows(days)
+
+
 def test_latest_rows_keep_all_of_a_short_series(table):
     days = table("id int, date date", (1, day(3)), (1, day(1)), (1, day(2)), (2, day(1)))
     assert rows(latest_rows(days, ["id"], 2)) == [(1, day(2)), (1, day(3)), (2, day(1))]
