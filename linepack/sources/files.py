@@ -30,7 +30,7 @@ def count_matches(spark: SparkSession, pattern: str) -> int:
 def require_apart(spark: SparkSession, source: str, output: str) -> None:
     """Refuse an output folder that holds the input or that a rerun would read as input."""
     fixed_part = re.split(r"[^/]*[*?\[{]", source)[0] or "."
-    read, written = _qualified(spark, fixed_part), _qualified(spark, output)
+    read, written = (qualified(spark, path).rstrip("/") + "/" for path in (fixed_part, output))
     if written.startswith(read) or read.startswith(written):
         raise ValueError(f"the output {output} must lie outside the input {source}")
 
@@ -60,10 +60,25 @@ def temporary_folder(spark: SparkSession, name: str) -> str:
 
 def mark_finished(spark: SparkSession, folder: str, details: dict | None = None) -> None:
     """Declare ``folder`` complete, and keep ``details`` for its readers."""
-    file_system, marker = _resolve(spark, f"{folder}/{MARKER}")
-    stream = file_system.create(marker, True)
+    write_bytes(spark, f"{folder}/{MARKER}", json.dumps(details or {}).encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file."""
+    file_system, file = _resolve(spark, path)
+    stream = file_system.create(file, True)
+    try:
+        stream.write(content)
+    finally:
+        stream.close()
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, file = _resolve(spark, path)
+    stream = file_system.open(file)
     try:
-        stream.write(json.dumps(details or {}).encode())
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -73,13 +88,10 @@ def read_marker(spark: SparkSession, folder: str) -> dict | None:
     file_system, marker = _resolve(spark, f"{folder}/{MARKER}")
     if not file_system.exists(marker):
         return None
-    stream = file_system.open(marker)
     try:
-        return json.loads(bytes(stream.readAllBytes()))
+        return json.loads(read_bytes(spark, f"{folder}/{MARKER}"))
     except json.JSONDecodeError:
         return None
-    finally:
-        stream.close()
 
 
 def pin_settings(spark: SparkSession, folder: str, settings: dict) -> None:
@@ -98,6 +110,12 @@ def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().getParent().toString() for marker in markers if marker.getLen())
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of the file system on which Spark finds it."""
+    file_system, resolved = _resolve(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
 def utc_stamp() -> str:
     """The current time as a file name; later names sort after earlier ones."""
     return datetime.now(UTC).strftime("%Y%m%dT%H%M%S.%fZ")
@@ -111,8 +129,3 @@ def _resolve(spark: SparkSession, path: str):
 def _glob(spark: SparkSession, pattern: str):
     file_system, path = _resolve(spark, pattern)
     return file_system.globStatus(path) or []
-
-
-def _qualified(spark: SparkSession, folder: str) -> str:
-    file_system, path = _resolve(spark, folder)
-    return file_system.makeQualified(path).toString().rstrip("/") + "/"
