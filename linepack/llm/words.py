@@ -54,7 +54,7 @@ class WordEncoder:
         data, bounds = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
-        spaces = np.flatnonzero(self._space[data[:-1]])
+        spaces = np.flatnonzero(self._space[data[:-1]] & ~is_cut[1:-1])
         is_cut[spaces[self._solid[data[spaces + 1]]]] = True
         marks = np.flatnonzero(self._mark[data[1:]]) + 1
         is_cut[marks[self._letter[data[marks - 1]]]] = True

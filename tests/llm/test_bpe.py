@@ -34,6 +34,11 @@ def test_ids_equal_those_of_the_library(codec, library, texts):
     assert codec.decode(ids).to_pylist() == texts
 
 
+def test_white_space_at_the_end_of_a_text_does_not_see_the_next_text(codec, library):
+    texts = ["end\n\n", "next", "", "end  ", "next"]
+    assert codec.encode(pa.array(texts)).to_pylist() == [token_ids(library, t) for t in texts]
+
+
 def test_runs_of_one_character_merge_from_the_left(codec, library):
     texts = [character * count for character in "a=-. 0" for count in range(1, 70)]
     assert codec.encode(pa.array(texts)).to_pylist() == [token_ids(library, t) for t in texts]
