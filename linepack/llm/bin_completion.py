@@ -46,7 +46,8 @@ def fewest_bins(sizes: Sequence[int], capacity: int) -> int:
     volumes = [0, *accumulate(small)]
     rooms = sorted(capacity - size for size in sizes if 2 * size > capacity)
     unfilled = [
-        total - volumes[bisect_left(small, room + 1)] for room, total in zip(rooms, accumulate(rooms))
+        total - volumes[bisect_left(small, room + 1)]
+        for room, total in zip(rooms, accumulate(rooms))
     ]
     return -(-(sum(sizes) + max([0, *unfilled])) // capacity)
 

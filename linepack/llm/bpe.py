@@ -56,7 +56,8 @@ def decode(rows: DataFrame, tokenizer: str, ids: str = "ids", output: str = "tex
 def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add the ``ids`` of ``encode`` and the text ``decoded`` from them, in one pass."""
     compute, both = partial(_round_trip, _shared(docs, tokenizer)), spare_name(docs, "both")
-    result = batch_column(docs.sparkSession, compute, "ids array<int>, decoded string", text_of(text))
+    schema = "ids array<int>, decoded string"
+    result = batch_column(docs.sparkSession, compute, schema, text_of(text))
     fields = {name: F.col(both)[name] for name in ("ids", "decoded")}
     return docs.withColumn(both, result).withColumns(fields).drop(both)
 
@@ -105,7 +106,7 @@ class BytePairCodec:
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def last_tokens(self, piece: str) -> list[tuple[int, int]]:
-        """For each prefix of a piece in the vocabulary's alphabet, its last token and its length."""
+        """The last token, with its length, of each prefix of a piece in the byte alphabet."""
         last, compatible = [], self._compatible
         for end, match in self._automaton.iter(piece):
             if end == len(last):

@@ -23,7 +23,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         names = store(_first_neighbours(links, seed=len(renamings)), "names")
         renamings.append(names)
         for end in ("a", "b"):
-            links = links.join(names.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
+            named = links.join(names.toDF(end, "name"), end)
+            links = named.drop(end).withColumnRenamed("name", end)
         links = store(_simple(links), "links")
     final = renamings.pop() if renamings else links.toDF("node", "component")
     for names in reversed(renamings):

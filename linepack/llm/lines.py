@@ -58,7 +58,7 @@ def line_occurrences(docs: DataFrame, site: str = "source") -> DataFrame:
     keyed = docs.select(
         doc_key().alias("key"), F.col(site).cast("string").alias("site"), text_of().alias("text")
     )
-    lines = keyed.select("key", "site", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = keyed.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     trimmed = F.btrim("line", F.lit(" \t\r\f\v"))
     return lines.filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).select(
         "key", "site", "line_no", F.unhex(F.md5(trimmed)).alias("line_hash")
@@ -78,7 +78,7 @@ def site_sketches(lines: DataFrame, sketch_bits: int = SKETCH_BITS) -> DataFrame
 def widespread_lines(
     lines: DataFrame, min_sites: int = MIN_SITES, sketch_bits: int = SKETCH_BITS
 ) -> DataFrame:
-    """``line_hash, first_doc_id, n_sites, is_exact`` of the lines on ``min_sites`` sites or more."""
+    """``line_hash, first_doc_id, n_sites, is_exact`` of lines on ``min_sites`` sites or more."""
     if min_sites < 2:
         raise ValueError("min_sites must be at least 2, or every line would be boilerplate")
     margin = math.ceil(min_sites * TRUSTED_ERRORS * 1.04 / math.sqrt(2**sketch_bits))

@@ -102,9 +102,9 @@ def _place(capacity: int, batch: pa.RecordBatch) -> pa.RecordBatch:
         bins = bin_completion.pack(sizes, capacity)
         emptiest = min(bins, key=sum)
         for lengths in bins:
-            sequence_id, offset = waiting[lengths[0]][-1], 0
+            sequence_id, offset, loose = waiting[lengths[0]][-1], 0, lengths is emptiest
             for length in lengths:
-                rows.append((waiting[length].pop(), length, sequence_id, offset, lengths is emptiest))
+                rows.append((waiting[length].pop(), length, sequence_id, offset, loose))
                 offset += length
     names = ["number", "length", "sequence_id", "offset", "loose"]
     return pa.record_batch([pa.array(column) for column in zip(*rows)], names=names)

@@ -227,10 +227,10 @@ def _repeat_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
     def covered(repeated: Column) -> Column:
-        fresh = F.transform(
-            repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(WINDOW_WORDS))
-        )
-        return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
+        def fresh(start: Column, at: Column) -> Column:
+            return F.least(start - F.get(repeated, at - 1), F.lit(WINDOW_WORDS))
+
+        return F.aggregate(F.transform(repeated, fresh), F.lit(0), lambda total, n: total + n)
 
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
     return (

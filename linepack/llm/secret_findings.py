@@ -106,11 +106,12 @@ def _made_up_secret(random: Random) -> str:
         case 3:
             return base64.b64encode(random.randbytes(random.randint(15, 48))).decode()
         case 4:
-            return ".".join(start + drawn(_ALPHANUMERIC + "-_", 16, 43) for start in ("eyJ", "eyJ", ""))
+            return "eyJ{}.eyJ{}.{}".format(*(drawn(_ALPHANUMERIC + "-_", 16, 43) for _ in range(3)))
         case 5:
             return drawn(_ALPHANUMERIC + "!#$%^*", 14, 24)
         case 6:
-            return random.choice(["AKIA", "ASIA"]) + drawn(string.ascii_uppercase + string.digits, 16, 16)
+            prefix = random.choice(["AKIA", "ASIA"])
+            return prefix + drawn(string.ascii_uppercase + string.digits, 16, 16)
     return drawn(_ALPHANUMERIC, 16, 64)
 
 
@@ -118,7 +119,8 @@ def _look_alike(random: Random) -> str:
     words = random.choices(_WORDS, k=random.randint(2, 5))
     match random.randrange(8):
         case 0:
-            return words[0] + "".join(map(str.title, words[1:])) + random.choice(["", "", "2", "64"])
+            camel_case = words[0] + "".join(map(str.title, words[1:]))
+            return camel_case + random.choice(["", "", "2", "64"])
         case 1:
             return random.choice(["_", "-", ".", "/", ""]).join(words)
         case 2:
@@ -130,5 +132,5 @@ def _look_alike(random: Random) -> str:
         case 5:
             return str(uuid.UUID(int=random.getrandbits(128), version=4))
         case 6:
-            return random.choice("-./").join(str(random.randrange(10**size)) for size in (4, 3, 2, 4))
-    return f"{words[0]}-{words[1]}-{random.randrange(20)}.{random.randrange(40)}.{random.randrange(9)}"
+            return random.choice("-./").join(str(random.randrange(10**n)) for n in (4, 3, 2, 4))
+    return "{}-{}-{}.{}.{}".format(*words[:2], *map(random.randrange, (20, 40, 9)))

@@ -74,7 +74,8 @@ def train_secret_model(
     network = char_network.train([row[:3] for row in sample], [row.is_secret for row in sample])
 
     score = batch_column(rows.sparkSession, partial(_scores, network), "double", *_CONTEXT)
-    bin_number = F.greatest(F.least(F.floor(score / _BIN_WIDTH), F.lit(_OUTER_BIN)), F.lit(-_OUTER_BIN))
+    outer = F.lit(_OUTER_BIN)
+    bin_number = F.greatest(F.least(F.floor(score / _BIN_WIDTH), outer), -outer)
     histogram = (
         rows.filter(is_held_out)
         .select(bin_number.alias("bin"), "is_secret")
@@ -96,7 +97,8 @@ def calibrate(
     threshold = scores[recalls >= min_recall].max()
     if slope > 0:
         threshold = min(threshold, np.floor(-intercept / slope / _BIN_WIDTH) * _BIN_WIDTH)
-    shares = [float(counts[scores >= threshold].sum() / counts.sum()) for counts in (secrets, others)]
+    reported = scores >= threshold
+    shares = [float(counts[reported].sum() / counts.sum()) for counts in (secrets, others)]
     return SecretModel(network, float(slope), float(intercept), float(threshold), *shares)
 
 
@@ -117,7 +119,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each run of overlapping spans of ``scan_secrets`` in ``text`` by ``placeholder``."""
     redact, changed = partial(_redacted, model, placeholder), spare_name(docs, "changed")
-    marked = docs.withColumn(changed, batch_column(docs.sparkSession, redact, "string", text_of(text)))
+    redacted = batch_column(docs.sparkSession, redact, "string", text_of(text))
+    marked = docs.withColumn(changed, redacted)
     return marked.withColumn(text, F.coalesce(changed, text_of(text))).drop(changed)
 
 
@@ -157,7 +160,7 @@ def _scores(network: Network, *context: pa.Array) -> pa.Array:
 def _find(model: SecretModel, texts: list[str]) -> list[list[tuple]]:
     searched = [search(text) for text in texts]
     places = [(row, *span) for row, (_, candidates) in enumerate(searched) for span in candidates]
-    scores = model.network.scores([in_context(texts[row], start, end) for row, start, end in places])
+    scores = model.network.scores([in_context(texts[row], *span) for row, *span in places])
     probabilities = sigmoid(model.slope * scores + model.intercept)
     found = [[(*span, None) for span in spans] for spans, _ in searched]
     covered = {}

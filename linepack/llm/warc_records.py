@@ -35,7 +35,8 @@ def format_record(
         "Content-Length": len(block),
     }
     if original is not None:
-        headers |= {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": _record_id(original, digest)}
+        headers["WARC-Profile"] = _REVISIT_PROFILE
+        headers["WARC-Refers-To"] = _record_id(original, digest)
     head = "".join(f"{name}: {value}\r\n" for name, value in headers.items() if value is not None)
     return b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), block)
 

@@ -82,7 +82,8 @@ def _fill(package: zipfile.ZipFile, pages: Iterable[tuple], limit: int, date: st
     index, listed, size, checksum = [], [{"format": "json-pages-1.0"}], 0, hashlib.sha256()
     with package.open(f"archive/{_ARCHIVE}", "w", force_zip64=True) as archive:
         for page_id, url, payload, digest, original in pages:
-            record = format_record(page_id, uri := target_uri(url), payload, digest.hex(), original, date)
+            uri = target_uri(url)
+            record = format_record(page_id, uri, payload, digest.hex(), original, date)
             archive.write(packed := zlib.compress(record, _GZIP_LEVEL, zlib.MAX_WBITS | 16))
             checksum.update(packed)
             place = {"filename": _ARCHIVE, "offset": size, "length": len(packed)}
@@ -106,4 +107,5 @@ def _fill(package: zipfile.ZipFile, pages: Iterable[tuple], limit: int, date: st
 
 
 def _resource(path: str, digest: str, size: int) -> dict:
-    return {"name": path.rpartition("/")[2], "path": path, "hash": f"sha256:{digest}", "bytes": size}
+    name = path.rpartition("/")[2]
+    return {"name": name, "path": path, "hash": f"sha256:{digest}", "bytes": size}

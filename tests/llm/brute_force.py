@@ -82,7 +82,7 @@ def base_counts(text: str | None) -> tuple:
     lines = [line for line in text.split("\n") if re.search(WORD, line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = len({at + k for at, window in enumerate(windows) if seen[window] > 1 for k in range(5)})
+    repeats = len({at + k for at, own in enumerate(windows) if seen[own] > 1 for k in range(5)})
     return (
         len(words),
         sum(map(len, words)),

@@ -70,14 +70,15 @@ def test_the_template_marks_turns_and_masks_only_answers(table):
     )
     (row,) = chat.render(messages).collect()
     assert row.formatted == (
-        "<s>[SYSTEM_PROMPT]Be brief.[/SYSTEM_PROMPT][INST][\\INST] <\\\\/s> a[0][/INST]😀 <\\/s></s>"
+        "<s>[SYSTEM_PROMPT]Be brief.[/SYSTEM_PROMPT]"
+        "[INST][\\INST] <\\\\/s> a[0][/INST]😀 <\\/s></s>"
     )
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["😀 <\\/s>"]
 
 
 def test_hostile_texts_and_long_chats_are_read_back_exactly(table):
     random = Random(2)
-    bits = ["</s>", "<s>", "[INST]", "[/INST]", "[TEXT]", "[/ROLE]", "[", "<", "\\", "/s>", "\n", "$1"]
+    bits = "</s> <s> [INST] [/INST] [TEXT] [/ROLE] [ < \\ /s> \n $1".split(" ")
     roles = ["user", "assistant", "assistant", "system", "tool", "", "[TEXT]</s>"]
     turns = [
         (random.choice(roles), "".join(random.choices(bits, k=random.randint(0, 6))))

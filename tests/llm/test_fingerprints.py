@@ -14,9 +14,10 @@ def quartiles(digest: str) -> list[int]:
 
 
 def compared(table, pairs):
-    rows = with_fingerprint(with_fingerprint(table("a string, b string", *pairs), "a", "x"), "b", "y")
+    texts = table("a string, b string", *pairs)
+    rows = with_fingerprint(with_fingerprint(texts, "a", "x"), "b", "y")
     x, y = F.col("x"), F.col("y")
-    return rows.select(x, y, difference(x, y).alias("score"), likeness(x, y).alias("near")).collect()
+    return rows.withColumns({"score": difference(x, y), "near": likeness(x, y)}).collect()
 
 
 def test_counts_equal_those_of_a_loop_over_all_windows():
@@ -52,7 +53,8 @@ def test_the_score_is_the_bounded_sum_of_header_and_bucket_distances(table):
 def test_likeness_falls_with_the_size_of_an_edit_at_the_end_of_a_text(table):
     text, other = prose(1, 600), prose(2, 600)
     edits = [text[: len(text) - size] + other[:size] for size in (0, 40, 1200, len(text))]
-    same, slight, third, unrelated = (row.near for row in compared(table, [(text, e) for e in edits]))
+    rows = compared(table, [(text, edited) for edited in edits])
+    same, slight, third, unrelated = (row.near for row in rows)
     assert 1 == same > slight > 0.9 > third > unrelated >= 0
 
 

@@ -67,7 +67,8 @@ def test_pieces_of_odd_rows_hold_the_ids_of_the_library(odd_docs, name):
         ids = np.array([*brute_force.token_ids(tokenizer, text), 1], "<u4")
         cuts = [(at, ids[at : at + 500]) for at in range(0, len(ids), 500)]
         expected += [(doc_id, at // 500, at, len(cut), cut.tobytes()) for at, cut in cuts]
-    assert unordered(packing.token_pieces(odd_docs, tokenizer_path(name), 500)) == unordered(expected)
+    pieces = packing.token_pieces(odd_docs, tokenizer_path(name), 500)
+    assert unordered(pieces) == unordered(expected)
 
 
 def test_sequences_are_their_pieces_in_a_row(odd_docs):

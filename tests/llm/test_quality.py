@@ -19,15 +19,19 @@ BASE = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "
 def verdicts(table):
     """Per stratum and kind, the verdicts on documents of which every second one has a label."""
     random, docs, kinds = Random(4), [], []
-    plan = [("plain", 900, 0, 2), ("markup", 900, 0, 60), ("rare", 40, 0, 2)]
-    for stratum, count, fewest, most in plan:
-        for kind in ["good"] * count + ["junk"] * (count // 3):
-            symbols = random.randint(fewest, most) if kind == "good" else random.randint(30, 50)
-            text = prose(len(docs), 40) + " " + "#" * symbols * (4 if (stratum, kind) == ("markup", "junk") else 1)
-            docs.append((len(docs), text, stratum, "site"))
+    # Stratum, kind, number of documents, and their fewest and most symbols.
+    plan = [
+        ("plain", "good", 900, 0, 2),
+        ("plain", "junk", 900, 30, 50),
+        ("markup", "good", 900, 0, 60),
+        ("markup", "junk", 300, 120, 200),
+        ("rare", "good", 40, 0, 2),
+        ("rare", "junk", 12, 30, 50),
+    ]
+    for stratum, kind, count, fewest, most in plan:
+        for n in range(len(docs), len(docs) + count):
+            docs.append((n, f"{prose(n, 40)} {'#' * random.randint(fewest, most)}", stratum, "s"))
             kinds.append(kind)
-    docs += [(n, prose(n, 40) + " " + "#" * 35, "plain", "site") for n in range(len(docs), len(docs) + 600)]
-    kinds += ["junk"] * 600
     labels = table(LABELS, *[(n, int(kinds[n] == "good")) for n in range(0, len(docs), 2)])
     grouped = {}
     for row in quality.assess_quality(table(DOCUMENTS, *docs), labels).collect():
@@ -60,7 +64,8 @@ def test_allowed_failures_follow_the_exact_binomial_tail(table):
 
 
 def test_each_stratum_keeps_its_unlabelled_good_documents(verdicts):
-    assert all(rejected_share(verdicts[name, "good"]) <= 0.05 for name in ("plain", "markup", "rare"))
+    for stratum in "plain", "markup", "rare":
+        assert rejected_share(verdicts[stratum, "good"]) <= 0.05
 
 
 def test_junk_goes_even_if_it_would_pass_in_another_stratum(verdicts):

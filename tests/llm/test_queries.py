@@ -88,7 +88,7 @@ def test_secret_spans(spark, sample_dir, texts):
     newly_flagged = 0
     for row in rows:
         base = [":".join(map(str, span)) for span in brute_force.base_secrets(texts[row.doc_id])]
-        counts = [sum(span.startswith(kind) for span in base) for kind in ("assign", "access", "hex")]
+        counts = ["".join(base).count(kind) for kind in ("assign", "access", "hex")]
         assert row[1:5] == (*counts, sha256(",".join(base)))
         assert set(base) <= set(row.spans.split(","))
         newly_flagged += bool(row.spans and not base)

@@ -18,7 +18,7 @@ FEW_LETTERS = st.lists(st.sampled_from(b"\x00a\xff"), min_size=30, max_size=200)
 
 def assert_like_brute_force(docs, depth: int, **options) -> None:
     rows = remove_repeats(docs, depth, **options).collect()
-    assert unordered((row.doc_id, row.text) for row in rows) == unordered(docs.select("doc_id", "text"))
+    assert unordered(row[:2] for row in rows) == unordered(docs.select("doc_id", "text"))
     found = [(row.kept, [tuple(span) for span in row.removed]) for row in rows]
     assert found == without_repeats([row.text for row in rows], depth)
 
@@ -60,7 +60,8 @@ def test_a_cut_character_stays_in_the_bytes_and_is_replaced_in_the_text(numbered
 
 def test_crowded_buckets_are_divided_without_loss(numbered):
     passage, line = prose(0, 70), prose(1, 24)
-    texts = [f"{prose(n % 50 + 2, 30)} {passage if n % 2 else line} {prose(n + 99, 30)}" for n in range(90)]
+    shared = [line, passage] * 45
+    texts = [f"{prose(n % 50 + 2, 30)} {own} {prose(n + 99, 30)}" for n, own in enumerate(shared)]
     assert_like_brute_force(numbered(texts), 200, bucket_limit=3)
 
 

@@ -97,8 +97,9 @@ def test_odd_rows(model, odd_docs):
 
 def test_findings_of_one_label_are_refused(table):
     rows = [(None, f"value{n}", None, True) for n in range(30)] + [("", "unlabelled", "", None)]
+    findings = table("before string, value string, after string, is_secret boolean", *rows)
     with pytest.raises(ValueError, match="training needs"):
-        secrets.train_secret_model(table("before string, value string, after string, is_secret boolean", *rows))
+        secrets.train_secret_model(findings)
 
 
 def test_no_documents(model, no_docs):

@@ -57,16 +57,16 @@ def test_odd_pages_survive_the_round_trip(table, tmp_path):
         (9, "u", long),
         (9, "u", long),
     )
-    manifest = write_packages(with_clashing_columns(pages), str(tmp_path / "a b"), package_bytes=500)
+    folder = str(tmp_path / "a b")
+    manifest = write_packages(with_clashing_columns(pages), folder, package_bytes=500)
     records = resolve_revisits(read_records(locate_records(manifest))).collect()
-    assert unordered((r.page_id, r.record_type, r.refers_to, r.payload.decode()) for r in records) == (
-        unordered(
-            [(2, "response", None, shared)] * 2
-            + [(5, "revisit", 2, shared), (None, "revisit", 2, shared)]
-            + [(3, "response", None, small), (4, "response", None, small)]
-            + [(6, "response", None, ""), (7, "response", None, tricky)]
-            + [(8, "response", None, long), (9, "revisit", 8, long), (9, "revisit", 8, long)]
-        )
+    found = [(row.page_id, row.record_type, row.refers_to, row.payload.decode()) for row in records]
+    assert unordered(found) == unordered(
+        [(2, "response", None, shared)] * 2
+        + [(5, "revisit", 2, shared), (None, "revisit", 2, shared)]
+        + [(3, "response", None, small), (4, "response", None, small)]
+        + [(6, "response", None, ""), (7, "response", None, tricky)]
+        + [(8, "response", None, long), (9, "revisit", 8, long), (9, "revisit", 8, long)]
     )
     urls = {row.url for row in records if row.page_id == 2}
     assert urls == {"http://example.org/a%20b%0D%0AWARC-Type:%20x", "about:blank"}
