@@ -19,6 +19,7 @@ from linepack.plans import (
     flow_features,
     flow_models,
     fuel,
+    handover,
     outlook,
     pooled,
     price_features,
@@ -61,6 +62,7 @@ JOBS = (
     series.extract_series,
     storage.ingest_storage,
     storage.ingest_storage_with_fallback,
+    storage.ingest_plain_fallback,
     deliveries.merge_vessel_files,
     deliveries.scan_feedgas_files,
     vessels.clean_vessel_events,
@@ -76,8 +78,10 @@ JOBS = (
     price_models.train_price_models,
     price_models.predict_prices,
     price_models.backtest_prices,
+    price_models.summarize_price_backtest,
     flow_models.train_flow_models,
     flow_models.predict_flows,
+    flow_models.forecast_by_horizon,
     backtests.continue_backtest,
     backtests.rank_flow_models,
     pooled.evaluate_pooled,
@@ -86,6 +90,8 @@ JOBS = (
     scenarios.answer_requests,
     chains.run_price_chain,
     chains.run_flow_chain,
+    handover.rebuild_prices_offline,
+    handover.forecast_named_series,
     quality.audit_inputs,
     vessel_streams.follow_vessel_counts,
     vessel_streams.follow_vessel_events,

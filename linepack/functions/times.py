@@ -34,6 +34,11 @@ def parse_day(text: Column) -> Column:
     return F.when(text.rlike(ISO_TIME), _leading_day(text))
 
 
+def parse_zoned_day(text: Column) -> Column:
+    """Like ``parse_day``, but a zone may also follow a date without a clock time."""
+    return F.when(text.rlike(rf"^ *+{_DAY}(?:{_CLOCK})?+{_ZONE}?+ *+\z"), _leading_day(text))
+
+
 def parse_timestamp(text: Column, formats: Sequence[str] = (), strict: bool = False) -> Column:
     """The wall-clock time of an ISO text, or of one in any of the zone-less ``formats``.
 

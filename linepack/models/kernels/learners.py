@@ -88,8 +88,10 @@ class Forest(Learner):
             count = min(part, self.trees - done)
             draws = random.integers(rows, size=(count, rows)) + rows * np.arange(count)[:, None]
             weights = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
+            if weights.max() > MAX_WEIGHT:
+                raise OverflowError(f"a row was drawn over {MAX_WEIGHT} times; use another seed")
             preference = 1 + random.random((count, features), np.float32)
-            levels += enumerate(grow_levels(x, y, weights.clip(max=MAX_WEIGHT), preference, probes))
+            levels += enumerate(grow_levels(x, y, weights, preference, probes))
         by_depth = [nodes for _, nodes in sorted(levels, key=lambda level: level[0])]
         return Fitted(0.0, None, 1.0, *map(np.concatenate, zip(*by_depth)))
 

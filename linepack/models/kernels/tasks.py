@@ -1,17 +1,17 @@
 """What one task does with the Arrow rows of one series.
 
 Rows carry their features in a list column ``x``, and one label per horizon in ``labels``.
+A horizon uses only the rows that have its own label.
 """
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from linepack.models.kernels.learners import Fitted, Forest, Learner
+from linepack.models.kernels.learners import Fitted, Learner
 
 MODEL_FIELDS = pa.schema(
     {
@@ -43,18 +43,20 @@ def fit_series(
     horizons: Sequence[int],
     fitted_rows: slice | None,
 ) -> pa.Table:
-    """One model per learner and horizon, fitted on all the rows."""
+    """One model per learner and horizon, unless no row has that horizon's label."""
     rows = rows.sort_by("date")
-    fill = medians(x := matrix(rows["x"]))
-    x, labels = impute(x, fill), matrix(rows["labels"]).T.copy()
-    days, records = rows["date"].cast(pa.int32()).to_numpy(), []
-    for (name, learner), (horizon, label) in product(learners.items(), zip(horizons, labels)):
-        model = learner.fit(x, label)
-        first, *further = model_records(name, horizon, len(x), fill, model)
-        if fitted_rows is not None:
-            first["fitted_dates"] = days[fitted_rows]
-            first["fitted_values"] = model.predict(x[fitted_rows])
-        records += [first, *further]
+    x, days, records = matrix(rows["x"]), rows["date"].cast(pa.int32()).to_numpy(), []
+    for horizon, label in zip(horizons, matrix(rows["labels"]).T):
+        if not (own := ~np.isnan(label)).any():
+            continue
+        filled = impute(x[own], fill := medians(x[own]))
+        for name, learner in learners.items():
+            model = learner.fit(filled, label[own])
+            first, *further = model_records(name, horizon, len(filled), fill, model)
+            if fitted_rows is not None:
+                first["fitted_dates"] = days[own][fitted_rows]
+                first["fitted_values"] = model.predict(filled[fitted_rows])
+            records += [first, *further]
     models = pa.Table.from_pylist(records, MODEL_FIELDS)
     return _extend(rows.select(keys), [0] * len(models), models)
 
@@ -90,13 +92,14 @@ def score_folds(
     positions, records = [], []
     for fold, (horizon, label) in product(_folds(rows), zip(horizons, labels.T.copy())):
         size = days.searchsorted(days[fold[0]] - (horizon if leak_free else 1), side="right")
-        if size == 0:
+        train, test = (part[~np.isnan(label[part])] for part in (np.arange(size), fold))
+        if not len(train) or not len(test):
             continue
-        filled = impute(x[: fold[-1] + 1], medians(x[:size]))
+        filled = impute(x[: fold[-1] + 1], medians(x[train]))
         for name, learner in learners.items():
-            y_hat = learner.fit_predict(filled[:size], label[:size], filled[fold])
-            positions += fold.tolist()
-            about = {"model": name, "horizon": horizon, "train_rows": int(size)}
+            y_hat = learner.fit_predict(filled[train], label[train], filled[test])
+            positions += test.tolist()
+            about = {"model": name, "horizon": horizon, "train_rows": len(train)}
             records += [about | {"y_hat": value} for value in y_hat.tolist()]
     return _extend(rows.drop_columns(["x"]), positions, pa.Table.from_pylist(records, FOLD_FIELDS))
 
@@ -125,18 +128,6 @@ def predict_series(rows: pa.Table, stored: pa.Table, inputs: Mapping[str, str])
     return _extend(rows.drop_columns(list(inputs.values())), positions, added)
 
 
-def score_cell(rows: pa.Table, forest: Forest) -> pa.Table:
-    """The ``vote`` for each test row of a cell, from subtrees grown on the cell's other rows."""
-    x, y, is_test = matrix(rows["x"]), rows["label"].to_numpy(), rows["is_test"].to_numpy()
-    tested, trained = np.flatnonzero(is_test), np.flatnonzero(~is_test)
-    votes = np.empty(0)
-    if len(tested):
-        trained = trained[np.lexsort([y[trained], *x[trained].T])]
-        own_draws = replace(forest, seed=forest.seed + rows["trunk"][0].as_py())
-        votes = own_draws.fit_predict(x[trained], y[trained], x[tested])
-    return _extend(rows.select(["row", "label"]), tested, {"vote": votes})
-
-
 def cross_products(rows: pa.RecordBatch, centres: Mapping[int, np.ndarray]) -> pa.RecordBatch:
     """Per horizon, the cross-products of a constant 1 and the columns of ``x`` minus a centre.
 

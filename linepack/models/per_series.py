@@ -18,14 +18,14 @@ from linepack.models.kernels import tasks
 from linepack.models.kernels.learners import Learner, Ridge
 from linepack.models.store import ModelSet
 from linepack.operators.columns import coerce_numeric
-from linepack.operators.features import feature_columns, label_columns, labelled_rows, true_value
-from linepack.operators.folds import expanding_train_sets
+from linepack.operators.features import feature_columns, label_columns, true_value
+from linepack.operators.folds import expanding_train_sets, list_folds
 from linepack.operators.rows import union_by_name
 from linepack.session import task_slots
+from linepack.sources.sinks import materialize
 
-# Folds that one task fits from a single copy of the series: a few seconds of work at most.
-LINEAR_FOLDS_PER_TASK = 256
-TREE_FOLDS_PER_TASK = 2
+# Among how many tasks a series' folds are shared, which is also the most copies of any row.
+FOLD_SETS = 16
 
 # A task grows trees for about a minute, unless that takes too few or too many tasks per slot.
 TREE_ROWS_PER_TASK = 30_000
@@ -33,12 +33,13 @@ MIN_WAVES, MAX_WAVES = 3, 100
 
 
 def training_rows(table: DataFrame, keys: Sequence[str], horizons: Sequence[int]) -> DataFrame:
-    """The labelled rows of a feature table, as a vector ``x`` and one of ``labels`` by horizon.
+    """The rows with a label for any of the horizons, as a vector ``x`` and one of ``labels``.
 
     ``y_now`` is the first feature, the series' own value: the forecast that nothing changes.
     """
     features, labels = feature_columns(table, keys), label_columns(table, horizons).values()
-    numeric = labelled_rows(coerce_numeric(table, [*features, *labels]))
+    numeric = coerce_numeric(table, [*features, *labels])
+    numeric = numeric.where(F.coalesce(*map(quoted, labels)).isNotNull())
     return numeric.select(
         *keys,
         "date",
@@ -60,16 +61,16 @@ def fit_models(
     horizons: Sequence[int],
     fitted_rows: slice | None = None,
 ) -> ModelSet:
-    """Fit every learner for every horizon on all labelled rows of each series.
+    """Fit every learner for every horizon on each series' rows that have that horizon's label.
 
-    Missing features take the median of the series' rows, which is kept with the model. The
+    Missing features take the median of those rows, which is kept with the model. The
     ``fitted_rows``, a slice of those rows in date order, are scored at once for ``fitted_values``.
     """
     rows = training_rows(table, keys, horizons).drop("y_now")
     schema = _schema(rows.select(*keys), from_arrow_schema(tasks.MODEL_FIELDS))
 
     def fit(alike: Mapping[str, Learner], is_linear: bool) -> DataFrame:
-        series = rows.groupBy(*keys) if is_linear else for_tree_tasks(rows, keys)
+        series = rows.groupBy(*keys) if is_linear else _tree_series(rows, keys)
         return series.applyInArrow(
             lambda days: tasks.fit_series(days, keys, alike, horizons, fitted_rows), schema
         )
@@ -104,11 +105,11 @@ def backtest(
     """
 
     def score(alike: Mapping[str, Learner], is_linear: bool) -> DataFrame:
-        folds_per_set = LINEAR_FOLDS_PER_TASK if is_linear else TREE_FOLDS_PER_TASK
-        sets, set_id = expanding_train_sets(folded, keys, folds_per_set), (*keys, "fold_set")
-        return (sets.groupBy(*set_id) if is_linear else for_tree_tasks(sets, set_id)).applyInArrow(
+        sets = _linear_fold_sets(folded, keys) if is_linear else _tree_fold_sets(folded, keys)
+        kept = folded.drop("x").withColumn("fold_set", F.lit(0))
+        return sets.applyInArrow(
             lambda days: tasks.score_folds(days, alike, horizons, leak_free),
-            _schema(sets.drop("x"), from_arrow_schema(tasks.FOLD_FIELDS)),
+            _schema(kept, from_arrow_schema(tasks.FOLD_FIELDS)),
         )
 
     scored = _per_kind(learners, score)
@@ -119,10 +120,10 @@ def backtest(
 
 def fold_fill_values(folded: DataFrame, keys: Sequence[str], features: Sequence[str]) -> DataFrame:
     """Per fold and feature, the median that ``backtest`` fills with, and its number of values."""
-    sets = expanding_train_sets(folded, keys, LINEAR_FOLDS_PER_TASK)
-    sets = sets.select(*keys, "fold_set", "date", "fold_no", "x")
-    schema = _schema(sets.drop("x"), "value_counts array<bigint>, fill_values array<double>")
-    medians = sets.groupBy(*keys, "fold_set").applyInArrow(tasks.fold_medians, schema)
+    days = folded.select(*keys, "date", "fold_no", "x")
+    added = "fold_set int, value_counts array<bigint>, fill_values array<double>"
+    sets = _linear_fold_sets(days, keys)
+    medians = sets.applyInArrow(tasks.fold_medians, _schema(days.drop("x"), added))
     per_feature = f"arrays_zip({string_array(features)}, value_counts, fill_values)"
     return medians.selectExpr(
         *keys, "fold_no", f"inline({per_feature}) AS (feature, value_count, fill_value)"
@@ -185,16 +186,33 @@ def linear_terms(models: ModelSet) -> DataFrame:
     return listed.where("fill_value IS NOT NULL OR term = 'intercept'")
 
 
-def for_tree_tasks(rows: DataFrame, columns: Sequence[str]) -> GroupedData:
-    """The rows grouped for growing trees, which takes far longer than their size suggests.
+def _tree_series(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Range partitioning gives every task about as many rows, and so about as much work."""
+    if keys:
+        rows = rows.repartitionByRange(_tree_tasks(rows, rows.count()), *keys)
+    return rows.groupBy(*keys)
 
-    Range partitioning gives every task about as many rows, and so about as much work.
-    """
-    if columns:
-        slots = task_slots(rows.sparkSession)
-        waves = rows.count() // (slots * TREE_ROWS_PER_TASK)
-        rows = rows.repartitionByRange(slots * min(max(waves, MIN_WAVES), MAX_WAVES), *columns)
-    return rows.groupBy(*columns)
+
+def _tree_fold_sets(folded: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """The tasks are sized from the list of folds, so the copies are made only once."""
+    folded, set_id = materialize(folded, "folds"), (*keys, "fold_set")
+    (work,) = list_folds(folded, keys).agg(F.sum("train_rows")).first()
+    sets = expanding_train_sets(folded, keys, FOLD_SETS)
+    return sets.repartition(_tree_tasks(folded, work or 0), *set_id).groupBy(*set_id)
+
+
+def _linear_fold_sets(folded: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """A linear fit costs less than a copy of its rows, so only a lone series is shared out."""
+    if keys:
+        return expanding_train_sets(folded, keys, 1).groupBy(*keys)
+    sets = expanding_train_sets(folded, keys, FOLD_SETS)
+    return sets.repartition(FOLD_SETS, "fold_set").groupBy("fold_set")
+
+
+def _tree_tasks(rows: DataFrame, fitted_rows: int) -> int:
+    """Growing trees takes far longer than the size of their rows suggests to Spark."""
+    slots = task_slots(rows.sparkSession)
+    return slots * min(max(fitted_rows // (slots * TREE_ROWS_PER_TASK), MIN_WAVES), MAX_WAVES)
 
 
 def _predict_trees(rows: DataFrame, models: ModelSet, inputs: Mapping[str, str]) -> DataFrame:

@@ -6,6 +6,7 @@ features, so that a scoring job can check its request before it reads any data.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ class ModelSet:
     features: tuple[str, ...]
     horizons: tuple[int, ...]
     is_linear: dict[str, bool]  # by model name
+    # Per series, model and horizon, the ``error_range`` that a backtest found.
+    error_ranges: DataFrame | None = None
 
 
 def save_models(models: ModelSet, path: str) -> ModelSet:
@@ -51,6 +54,10 @@ def save_models(models: ModelSet, path: str) -> ModelSet:
         "features": models.features,
         "schema": models.table.schema.jsonValue(),
     }
+    if (ranges := models.error_ranges) is not None:
+        writer = ranges.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(_ranges_folder(path), mode="overwrite", partitionBy=["model", "horizon"])
+        details["ranges_schema"] = ranges.schema.jsonValue()
     for name, is_linear in models.is_linear.items():
         details["linear"] = is_linear
         for horizon in models.horizons:
@@ -72,27 +79,36 @@ def list_versions(spark: SparkSession, root: str) -> list[str]:
 def load_models(
     spark: SparkSession, path: str, names: Sequence[str], horizons: Sequence[int]
 ) -> ModelSet:
-    """The models saved at ``path``, or in its newest version. All must exist as requested."""
-    path = max(list_versions(spark, path), default=path)
-    saved = {}
-    for name in names:
-        for horizon in horizons:
-            details = files.read_marker(spark, _folder(path, name, horizon))
-            if details is None:
-                raise LookupError(f"{path} holds no {name!r} model for horizon {horizon}")
-            saved[name, horizon] = details
+    """The models saved at ``path``, or in the newest of its versions that holds all of them."""
+    wanted = list(product(names, horizons))
+    for folder in reversed(list_versions(spark, path) or [path]):
+        saved = {pair: files.read_marker(spark, _folder(folder, *pair)) for pair in wanted}
+        if all(saved.values()):
+            break
+    else:
+        name, horizon = next(pair for pair in wanted if saved[pair] is None)
+        raise LookupError(f"{path} holds no {name!r} model for horizon {horizon}")
     first, *others = saved.values()
     if any(details["features"] != first["features"] for details in others):
-        raise ValueError(f"the models in {path} were trained on different features")
-    table = spark.read.schema(StructType.fromJson(first["schema"])).parquet(path)
+        raise ValueError(f"the models in {folder} were trained on different features")
+    table = spark.read.schema(StructType.fromJson(first["schema"])).parquet(folder)
+    ranges = None
+    if schema := first.get("ranges_schema"):
+        ranges = spark.read.schema(StructType.fromJson(schema)).parquet(_ranges_folder(folder))
     return ModelSet(
         table.where(F.col("model").isin(*names) & F.col("horizon").isin(*horizons)),
         tuple(first["keys"]),
         tuple(first["features"]),
         tuple(horizons),
         {name: details["linear"] for (name, _), details in saved.items()},
+        ranges,
     )
 
 
+def _ranges_folder(path: str) -> str:
+    # The underscore hides it from a scan of the models.
+    return f"{path}/_backtest/error_ranges"
+
+
 def _folder(path: str, name: str, horizon: int) -> str:
     return f"{path}/model={name}/horizon={horizon}"

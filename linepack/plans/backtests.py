@@ -106,15 +106,19 @@ def weekly_folds(
     return with_folds(training_rows(table, keys, horizons), keys, initial_days, step)
 
 
-def error_metrics(tested: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Backtest errors per horizon and series, and with null keys over all series together."""
-    return tested.groupingSets([[*keys, "horizon"], ["horizon"]], *keys, "horizon").agg(
+def error_metrics(
+    tested: DataFrame, keys: Sequence[str], by: str = "horizon", further: Sequence[Column] = ()
+) -> DataFrame:
+    """Backtest errors for each series and value of ``by``, and with null keys over all series."""
+    levels = [[*keys, by], [by]] if keys else [[by]]
+    return tested.groupingSets(levels, *keys, by).agg(
         F.expr("count(*) AS row_count"),
         F.expr("avg(abs(y_hat - y_true)) AS mae"),
         _rmse("y_hat").alias("rmse"),
         F.expr("avg(y_hat - y_true) AS bias"),
         F.expr("avg(abs(y_now - y_true)) AS naive_mae"),
         _rmse("y_now").alias("naive_rmse"),
+        *further,
     )
 
 

@@ -28,6 +28,11 @@ def day(text: str) -> str:
     return f"CAST({wall_clock(text)} AS DATE)"
 
 
+def zoned_day(text: str) -> str:
+    return f"""CASE WHEN regexp_full_match({text}, ' *{DAY}({CLOCK})?{ZONE}? *')
+               THEN TRY_CAST(regexp_extract({text}, '{DAY}') AS DATE) END"""
+
+
 def json_object(text: str) -> str:
     return f"CASE WHEN json_valid({text}) THEN if(json_type({text}) = 'OBJECT', {text}, NULL) END"
 

@@ -24,27 +24,37 @@ def merge_vessel_files(
     event_column: str = "event_type",
     archive: str | None = None,
     keys: Sequence[str] = TERMINAL,
+    by_line: bool = False,
 ) -> DataFrame:
     """Merge vessel CSV files with differing headers into daily counts.
 
     ``pattern`` matches loose files, or ``folder/file_name`` in the ``archive`` table. If no file
     of a series has event types, every line is a departure and arrivals are null.
+
+    A file is parsed whole, by one task. For loose logs too large for that, ``by_line`` splits
+    files at every line break, and sets aside the lines in which a quoted cell is left open.
     """
     files.require_apart(spark, archive or pattern, output)
-    if archive is None:
-        matched = deliveries.read_event_files(spark, pattern)
+    if by_line and archive is not None:
+        raise ValueError("only loose files can be read by line")
+    if by_line:
+        matched = deliveries.read_by_line(spark, pattern)
     else:
         matched = deliveries.read_deliveries(spark, pattern, archive)
-        if matched.isEmpty():
-            raise FileNotFoundError(f"no file in {archive} matches {pattern}")
-    headed = deliveries.with_header(matched)
-    reason = F.when(deliveries.event_time_column(time_column).isNull(), "no_time_column")
-    for key in keys:
-        reason = reason.when(F.isnull(key), f"no_{key}")
+    if archive is not None and matched.isEmpty():
+        raise FileNotFoundError(f"no file in {archive} matches {pattern}")
+    headed, is_torn = deliveries.with_header(matched), F.lit(by_line) & deliveries.has_open_quote()
+    reason = (
+        F.when(deliveries.event_time_column(time_column).isNull(), "no_time_column")
+        .when(is_torn, "unbalanced_quotes")
+        .otherwise(deliveries.missing_key(keys))
+    )
     judged = headed.select(*keys, "file_id", "file_name", reason.alias("reason"))
     quarantine(judged.where("reason IS NOT NULL").distinct(), output, "unusable vessel files")
 
-    lines = deliveries.vessel_lines(headed, keys, time_column, event_column)
+    spread_by = "csv_text" if by_line else "file_id"
+    intact = headed.where(~is_torn)
+    lines = deliveries.vessel_lines(intact, keys, time_column, event_column, spread_by)
     events = with_event_classes(lines).withColumn("date", floor_to_day("event_time"))
     counts = count_daily(events, (*keys, "has_types", "vessel_column")).selectExpr(
         *keys,
@@ -70,8 +80,11 @@ def scan_feedgas_files(
     """
     matched = deliveries.read_deliveries(spark, pattern, archive)
     checked = materialize(deliveries.check_series_files(matched, keys, value_column), "feedgas")
-    rejected = checked.where("status NOT IN ('ok', 'empty')")
-    quarantine(rejected.selectExpr(*keys, "file_id", "status AS reason"), output, "feedgas files")
+    faulty = checked.where("status NOT IN ('ok', 'empty')")
+    rejected = deliveries.ownerless_files(matched, keys).unionByName(
+        faulty.selectExpr(*keys, "file_id", "status AS reason"), allowMissingColumns=True
+    )
+    quarantine(rejected, output, "feedgas files")
     records = checked.where("status = 'ok'").select(*keys, "value_column", F.inline("records"))
     lines = select_rename(records, (*keys, "date", "value_column"), {"value": value_column})
     return write_table(lines, f"{output}/feedgas.parquet")

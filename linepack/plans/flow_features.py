@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepack.operators.as_known import values_as_known
-from linepack.operators.columns import infer_value_column, select_rename
+from linepack.operators.columns import coerce_numeric, infer_value_column, select_rename
 from linepack.operators.daily import Fill, as_daily, calendar_days, densify_and_fill
 from linepack.operators.features import FLOW, HORIZONS, Recipe, build_features, design_matrix
 from linepack.operators.rows import changed_rows, union_by_name
@@ -17,7 +17,7 @@ from linepack.operators.vessels import COUNTS, daily_counts
 from linepack.plans.deliveries import FEEDGAS
 from linepack.session import run_folder
 from linepack.sources.csv_files import read_csv
-from linepack.sources.sinks import materialize, write_csv, write_table
+from linepack.sources.sinks import materialize, write_csv, write_features, write_table
 from linepack.sources.tables import TERMINAL, load, read_inputs, table_path
 from linepack.sources.versioned import read_current, upsert
 
@@ -50,6 +50,8 @@ def build_flow_features(
     keys: Sequence[str] = TERMINAL,
     causal: bool = False,
     keep_unlabelled: bool = False,
+    as_csv: bool = False,
+    single_file: bool = False,
 ) -> DataFrame:
     """Build the flow feature table, ``features.parquet``, for the training jobs.
 
@@ -64,7 +66,7 @@ def build_flow_features(
         CAUSAL if causal else FLOW, horizons=tuple(horizons), keep_unlabelled=keep_unlabelled
     )
     features = build_features(anchor, keys, present, recipe)
-    return write_table(features, f"{output}/features.parquet")
+    return write_features(features, output, keys, as_csv, single_file)
 
 
 def refresh_flow_features(
@@ -80,7 +82,8 @@ def flow_target(flows: DataFrame, keys: Sequence[str], column: str = FEEDGAS) ->
     """The daily target as ``y``. Exports in the same table come along as a covariate."""
     daily = as_daily(flows, keys)
     column = infer_value_column(daily, keys, column)
-    return select_rename(daily, (*keys, "date"), {EXPORTS: EXPORTS, column: FLOW.value})
+    named = select_rename(daily, (*keys, "date"), {EXPORTS: EXPORTS, column: FLOW.value})
+    return coerce_numeric(named, [FLOW.value])
 
 
 def flow_covariates(

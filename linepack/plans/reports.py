@@ -24,6 +24,7 @@ def write_reports(
     models: Iterable[str],
     horizons: Sequence[int],
     extra: Sequence[str] = (),
+    single_file: bool = False,
 ) -> DataFrame:
     """Store predictions as ``<report>.parquet`` and as ``<report>_h<horizon>_<model>.csv``."""
     columns = (*keys, "model", "horizon", *REPORT_COLUMNS[report], *extra)
@@ -32,7 +33,7 @@ def write_reports(
     def export(model: str, horizon: int) -> None:
         rows = stored.where((F.col("model") == model) & (F.col("horizon") == horizon))
         path = f"{output}/{report}_h{horizon}_{model}.csv"
-        write_csv(rows.drop("model", "horizon"), path, (*keys, "date_input"))
+        write_csv(rows.drop("model", "horizon"), path, (*keys, "date_input"), single_file)
 
     exports = [partial(export, *pair) for pair in product(models, horizons)]
     side_by_side(stored.sparkSession, exports)

@@ -76,7 +76,7 @@ def answer_requests(
     asked = parse_requests(read_raw(spark, requests, "scenario_requests"), saved.features, horizons)
     refused = with_status(asked, saved.table).where("status != 'ok'")
     quarantine(refused.selectExpr("request_id", "status AS reason"), output, "refused requests")
-    answers = score_requests(asked, scenario_base(read_input(spark, features), saved))
+    answers = score_requests(asked, request_rows(read_input(spark, features), saved), saved)
     return publish(answers, output, "answers", ("request_id", "date_input"))
 
 
@@ -87,13 +87,13 @@ def with_status(requests: DataFrame, modelled: DataFrame) -> DataFrame:
     return looked_up.selectExpr("*", "coalesce(refusal, IF(has_model, 'ok', 'no_model')) AS status")
 
 
-def scenario_base(table: DataFrame, models: ModelSet) -> DataFrame:
-    """What requests are answered from: every feature row with its recency and its models."""
+def request_rows(table: DataFrame, models: ModelSet) -> DataFrame:
+    """What requests are answered from: every feature row as a vector, with its recency."""
     vectors = per_series.scoring_rows(table, models).select(*TERMINAL, "date", "x")
-    return per_series.with_linear_models(with_recency(vectors, TERMINAL), models)
+    return with_recency(vectors, TERMINAL)
 
 
-def score_requests(requests: DataFrame, base: DataFrame) -> DataFrame:
+def score_requests(requests: DataFrame, rows: DataFrame, models: ModelSet) -> DataFrame:
     """The unshocked and the shocked prediction for the latest rows of every acceptable request.
 
     Most requests may be about one terminal, so they are salted. Each salted slice gets a copy of
@@ -104,10 +104,11 @@ def score_requests(requests: DataFrame, base: DataFrame) -> DataFrame:
     accepted = with_salt(requests.where("refusal IS NULL"), ("request_id",))
     demand = accepted.groupBy(*slice_id).agg(F.expr("max(last_rows) AS rows_needed"))
     copies = (
-        base.join(demand, [*TERMINAL, "horizon"])
+        per_series.with_linear_models(rows, models)
+        .join(demand, [*TERMINAL, "horizon"])
         .where("recency <= rows_needed")
         .withColumn("y_hat", F.expr(per_series.linear_prediction()))
-        .repartition(task_slots(base.sparkSession), *slice_id)
+        .repartition(task_slots(rows.sparkSession), *slice_id)
     )
     # A shock moves a linear prediction by the feature's change times its coefficient. A missing
     # feature takes the model's median whether it is shocked or not.

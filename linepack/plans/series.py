@@ -12,8 +12,10 @@ from linepack.sources.responses import (
     HISTORY_START,
     SERIES,
     dated_records,
+    has_unnamed_records,
     latest_records,
     parse_responses,
+    rejections,
     select_series,
 )
 from linepack.sources.sinks import materialize, publish, quarantine, write_csv
@@ -29,15 +31,17 @@ def ingest_prices(
     output: str,
     route: str | None = PRICE_ROUTE,
     start: date = HISTORY_START,
+    series: str | None = None,
 ) -> DataFrame:
     """Turn saved price responses into clean daily price files, dropping unusable records.
 
     Repeated dates stay; ``response_id`` and ``position`` tell which of them came last.
+    ``series`` works as in ``ingest_series``.
     """
-    saved = select_series(read_raw(spark, responses, "series_responses"), route, frequency="daily")
-    parsed = materialize(parse_responses(saved, parse_date), "responses")
-    _set_aside(parsed.where("status IN ('unreadable', 'no_records')"), output)
-    records = dated_records(parsed, start).where("value IS NOT NULL")
+    saved = select_series(read_raw(spark, responses, "series_responses"), route, series, "daily")
+    parsed = materialize(parse_responses(saved, parse_date, series), "responses")
+    quarantine(rejections(parsed, ("ok", "bad_period")), output, "unusable responses")
+    records = dated_records(parsed, start, series=series).where("value IS NOT NULL")
     prices = records.selectExpr("response_id", "series_code", "position", "date", "value AS price")
     return publish(prices, output, "prices", ("series_code", "date", "response_id", "position"))
 
@@ -52,17 +56,21 @@ def ingest_series(
     start: date = HISTORY_START,
     end: date | None = None,
 ) -> DataFrame:
-    """Load saved responses of any route and frequency; one bad period rejects a whole response."""
+    """Load saved responses of any route and frequency; one bad period rejects a whole response.
+
+    A loose file's series comes from its path, else from each record. ``series`` selects one, and
+    also names the records that neither does; without it, those are set aside.
+    """
     saved = select_series(read_raw(spark, responses, "series_responses"), route, series, frequency)
-    parsed = materialize(parse_responses(saved), "responses")
-    _set_aside(parsed.where("status != 'ok'"), output)
-    values = dated_records(parsed.where("status = 'ok'"), start, end).drop("position")
+    values = accepted_records(saved, output, series, start, end).drop("position")
     return publish(values, output, "series", (*SERIES, "date", "response_id"))
 
 
-def upsert_series(spark: SparkSession, responses: str, table: str) -> DataFrame:
+def upsert_series(
+    spark: SparkSession, responses: str, table: str, series: str | None = None
+) -> DataFrame:
     """Merge a load of saved responses into the stored table of current series values."""
-    apply_load(read_raw(spark, responses, "series_responses"), table)
+    apply_load(read_raw(spark, responses, "series_responses"), table, series)
     return read_current(spark, table)
 
 
@@ -78,28 +86,38 @@ def extract_series(
 ) -> DataFrame:
     """Write the current values of chosen series between two inclusive dates."""
     saved = select_series(read_raw(spark, responses, "series_responses"), route, series, frequency)
-    current = current_values(saved, start, end).select("series_code", "date", "value")
-    values = materialize(current, "extract")
+    current = latest_records(accepted_records(saved, output, series, start, end), SERIES)
+    values = materialize(current.select("series_code", "date", "value"), "extract")
     if values.isEmpty():
         raise LookupError(f"no {frequency} values of {route} {series or ''} from {start} to {end}")
     write_csv(values, f"{output}/extract.csv", ("series_code", "date"))
     return values
 
 
-def _set_aside(parsed: DataFrame, output: str) -> None:
-    reasons = parsed.selectExpr("response_id", *SERIES, "status AS reason")
-    quarantine(reasons, output, "unusable responses")
-
+def accepted_records(
+    responses: DataFrame,
+    output: str,
+    series: str | None = None,
+    start: date = HISTORY_START,
+    end: date | None = None,
+) -> DataFrame:
+    """The records of the responses without a bad period. The others are set aside in ``output``."""
+    parsed = materialize(parse_responses(responses, series=series), "responses")
+    quarantine(rejections(parsed), output, "unusable responses")
+    return dated_records(parsed.where("status = 'ok'"), start, end, series)
 
-def current_values(responses: DataFrame, start: date | None, end: date | None = None) -> DataFrame:
-    """Per series and date, the last record of the greatest accepted response, even a null."""
-    records = dated_records(parse_responses(responses).where("status = 'ok'"), start, end)
-    return latest_records(records, SERIES).select(*SERIES, "date", "value", "response_id")
 
+def apply_load(responses: DataFrame, table: str, series: str | None = None) -> None:
+    """Upsert whole responses. The greater ``response_id`` wins, so loads may come in any order.
 
-def apply_load(responses: DataFrame, table: str) -> None:
-    """Upsert whole responses. The greater ``response_id`` wins, so loads may come in any order."""
-    upsert(current_values(responses, HISTORY_START), table, (*SERIES, "date"), "response_id")
+    A record of no series has no key to be stored under, and fails the load.
+    """
+    complaint = F.lit("a record names no series; pass the series that it belongs to")
+    accepted = parse_responses(responses, series=series).where("status = 'ok'")
+    checked = F.when(has_unnamed_records(), F.raise_error(complaint)).otherwise(F.col("records"))
+    records = dated_records(accepted.withColumn("records", checked), HISTORY_START, series=series)
+    current = latest_records(records, SERIES).select(*SERIES, "date", "value", "response_id")
+    upsert(current, table, (*SERIES, "date"), "response_id")
 
 
 def list_revisions(responses: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The storage queries in DuckDB SQL."""
 
-from linepack.plans.common_sql import day, finite, iso_date, json_object, number
+from linepack.plans.common_sql import finite, iso_date, json_object, number, zoned_day
 from linepack.plans.deliveries_sql import FILES, cell
 
 _PAGES = f"""(
@@ -33,7 +33,7 @@ chosen AS (
     SELECT *, [name FOR name IN ['gasDayStart', 'gasDay', 'date', 'day', 'period', 'time']
                IF list_contains(fields, name)][1] AS date_field FROM areas),
 levels AS (
-    SELECT area_code, {day("(record ->> date_field)")} AS date,
+    SELECT area_code, {zoned_day("(record ->> date_field)")} AS date,
            CASE WHEN list_contains(fields, 'full')
                 THEN {_field("full")} * if(greatest_full <= 1.5, 100, 1)
                 WHEN list_contains(fields, 'level') THEN {_field("level")}

@@ -30,8 +30,6 @@ from linepack.sources.tables import as_archive, read_raw, whole_files
 TIME_ALIASES = ("time", "datetime", "ts", "Timestamp", "DateTime")
 VESSEL_ALIASES = ("vessel_id", "mmsi", "MMSI", "imo", "IMO")
 
-MAX_WHOLE_FILE_BYTES = 32 << 20
-
 
 def read_deliveries(spark: SparkSession, pattern: str, archive: str | None = None) -> DataFrame:
     """The loose files that match a pattern, or the matching files of an ``archive`` table."""
@@ -40,34 +38,44 @@ def read_deliveries(spark: SparkSession, pattern: str, archive: str | None = Non
     return matching_files(read_raw(spark, archive, "csv_drops"), pattern)
 
 
-def read_event_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Loose event logs of any size, as rows of the archive table.
+def read_by_line(spark: SparkSession, pattern: str) -> DataFrame:
+    """Loose files in splittable blocks, each line as an archive row of its own under its header.
 
-    A file that is too large for one task is read in blocks instead, and each of its lines becomes
-    a file of its own under the same header. Only in such a file may no cell hold a line break.
+    A cell with a line break is torn apart by this; ``has_open_quote`` finds the pieces.
     """
-    whole = whole_files(spark, pattern).where(F.col("length") <= MAX_WHOLE_FILE_BYTES)
-    block_id = ["path", "block"]
-    lines = (
-        spark.read.text(pattern)
-        .where(f"_metadata.file_size > {MAX_WHOLE_FILE_BYTES} AND trim(value) != ''")
-        .selectExpr(
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS block",
-            "_metadata.file_modification_time AS modificationTime",
-            "value",
-        )
-    )
+    listing, block_id = whole_files(spark, pattern).drop("content"), ["path", "block"]
+    # The text reader gives paths as URIs, and the file listing does not.
+    path = "url_decode(replace(_metadata.file_path, '+', '%2B')) AS path"
+    lines = spark.read.text(pattern).where("trim(value) != ''")
+    lines = lines.selectExpr(path, "_metadata.file_block_start AS block", "value")
     by_block = Window.partitionBy("path").orderBy("block")
     headers = (
         lines.withColumn("place", F.monotonically_increasing_id())
         .groupBy(*block_id)
         .agg(F.expr("min_by(value, place) AS first_line"))
         .select(*block_id, F.first("first_line").over(by_block).alias("header"))
+        .join(listing, "path")
     )
     under_header = F.concat_ws("\n", "header", "value")
     pieces = lines.join(headers, block_id).withColumn("content", under_header)
-    return as_archive(whole, "csv_drops").union(as_archive(pieces, "csv_drops"))
+    return as_archive(pieces, "csv_drops")
+
+
+def has_open_quote() -> Column:
+    """Whether a file's text has an odd number of quotes."""
+    return F.regexp_count("csv_text", F.lit('"')) % 2 == 1
+
+
+def missing_key(keys: Sequence[str]) -> Column:
+    """The reason 'no_<key>' for a file that does not say whose it is; null for the others."""
+    reasons = [F.when(F.isnull(key), f"no_{key}") for key in keys]
+    return F.coalesce(*reasons, F.lit(None).cast("string"))
+
+
+def ownerless_files(drops: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The files that ``newest_files`` leaves out for want of a key, with that ``reason``."""
+    judged = drops.select(*keys, "file_id", "file_name", missing_key(keys).alias("reason"))
+    return judged.where("reason IS NOT NULL")
 
 
 def matching_files(drops: DataFrame, pattern: str) -> DataFrame:
@@ -160,6 +168,7 @@ def vessel_lines(
     keys: Sequence[str],
     time_column: str = "timestamp",
     event_column: str = "event_type",
+    spread_by: str = "file_id",
 ) -> DataFrame:
     """The lines with a valid time in all vessel files, aligned by header name.
 
@@ -171,7 +180,7 @@ def vessel_lines(
     chosen = with_group_stats(
         drop_invalid_rows(dated, (*keys, "time_column")),
         keys,
-        ("file_id", "csv_text"),
+        (spread_by,),
         vessel_rank=(F.min, F.array_position(aliases, first_present("header", VESSEL_ALIASES))),
         has_types=(F.max, F.array_contains("header", event_column)),
     ).withColumn("vessel_column", F.get(aliases, F.expr("int(vessel_rank) - 1")))
@@ -189,6 +198,11 @@ def vessel_lines(
     )
 
 
+def is_fallback_file() -> Column:
+    """Whether a file's ``header`` has the columns of a storage fallback."""
+    return F.array_contains("header", "date") & F.array_contains("header", "level_pct")
+
+
 def fallback_lines(headed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The lines of ``date,level_pct`` files as they are: nothing is rescaled or dropped."""
     return data_lines(headed).select(

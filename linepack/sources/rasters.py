@@ -8,7 +8,7 @@ uncompressed or with Deflate or LZW.
 import struct
 import sys
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -16,12 +16,14 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linepack.sources.tables import require_input
+from linepack.operators.rows import latest_per_key
+from linepack.session import task_slots
+from linepack.sources.tables import read_raw, require_input
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A file name starts with the product and holds the day of issue, as in 610temp_20180305.tif.
-FILE_NAME = r"(?:^|/)(\d{3})[^/]*?(\d{8})[^/]*$"
+FILE_NAME = r"(?i)(?:^|/)(\d{3})(?!\d)[^/]*?(?<!\d)(\d{8})(?!\d)[^/]*\.tiff?\z"
 
 # The numbers that the TIFF and GeoTIFF standards give to tags and to the types of their values.
 TAGS = {
@@ -48,48 +50,60 @@ VALUE_TYPES = {2: "u1", 3: "u2", 4: "u4", 12: "f8"}
 SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 PIXEL_IS_POINT = [1025, 0, 1, 2]
 
-_DECODED = "path string, reason string, lat array<double>, lon array<double>, t_anom array<double>"
+_DECODED = (
+    "path string, product string, obs_date date, "
+    "reason string, lat double, lon double, t_anom double"
+)
+_DAMAGE = (ValueError, LookupError, ArithmeticError, struct.error, zlib.error)
 
 
 def read_rasters(spark: SparkSession, pattern: str) -> DataFrame:
-    """``path`` and ``content`` of loose raster files, or of a Parquet archive of them."""
-    require_input(spark, pattern)
-    source = "parquet" if pattern.endswith(".parquet") else "binaryFile"
-    return spark.read.format(source).load(pattern).select("path", "content")
-
-
-def decode_rasters(rasters: DataFrame) -> DataFrame:
-    """One row per file, with its pixels as arrays, or with the ``reason`` why it is unusable."""
-    decoded = rasters.mapInArrow(_decode_files, _DECODED)
+    """``path`` and ``content`` of loose files, or of each path's last fetch in an archive."""
+    if not pattern.endswith(".parquet"):
+        require_input(spark, pattern)
+        return spark.read.format("binaryFile").load(pattern).select("path", "content")
+    fetches = read_raw(spark, pattern, "outlook_rasters")
+    last = latest_per_key(fetches.select("path", "raster_id"), ["path"], "raster_id")
+    spread = fetches.repartition(task_slots(spark), "raster_id")
+    return spread.join(last, "raster_id", "left_semi").select("path", "content")
+
+
+def decode_rasters(rasters: DataFrame, products: Sequence[str]) -> DataFrame:
+    """One row per pixel with a value, tile by tile, and one with the ``reason`` per faulty file."""
     issued = F.try_to_date(F.regexp_extract("path", FILE_NAME, 2), "yyyyMMdd")
-    return decoded.withColumns(
-        {
-            "product": F.regexp_extract("path", FILE_NAME, 1),
-            "obs_date": issued,
-            "reason": F.coalesce("reason", F.when(issued.isNull(), "no product and date in name")),
-        }
-    )
+    product = F.regexp_extract("path", FILE_NAME, 1)
+    named = rasters.withColumns({"product": product, "obs_date": issued})
+    is_named = F.col("product").isin(*products) & F.col("obs_date").isNotNull()
+    strays = named.where(~is_named).selectExpr("path", "'no product and day in name' AS reason")
+    decoded = named.where(is_named).mapInArrow(_decode_files, _DECODED)
+    return decoded.unionByName(strays, allowMissingColumns=True)
 
 
 def grid_rows(decoded: DataFrame) -> DataFrame:
-    """The pixels that have a value, at their centres, rounded so that equal cells match exactly."""
-    return (
-        decoded.where("reason IS NULL")
-        .selectExpr("product", "obs_date", "inline(arrays_zip(lat, lon, t_anom))")
-        .withColumns({axis: F.expr(f"rint({axis} * 1e6) / 1e6") for axis in ("lat", "lon")})
-    )
+    """The pixels of the files without a fault, rounded so that equal cells match exactly."""
+    faulty = decoded.where("reason IS NOT NULL").select("path")
+    centre = [f"rint({axis} * 1e6) / 1e6 AS {axis}" for axis in ("lat", "lon")]
+    whole = decoded.join(faulty, "path", "left_anti")
+    return whole.selectExpr("product", "obs_date", *centre, "t_anom")
 
 
 def _decode_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for path, content in zip(batch["path"], batch["content"]):
+        names = batch.drop_columns(["content"])
+        for row, content in enumerate(batch["content"]):
             try:
-                pixels, reason = np.hstack([np.empty((3, 0)), *_pixels(content.as_py())]), None
-            except (ValueError, LookupError, ArithmeticError, struct.error, zlib.error) as error:
-                pixels, reason = np.empty((3, 0)), f"unreadable: {error!r}"
-            columns = [pa.array([path]), pa.array([reason], pa.string())]
-            columns += [pa.array([values]) for values in pixels]
-            yield pa.record_batch(columns, names=["path", "reason", "lat", "lon", "t_anom"])
+                for pixels in _pixels(content.as_py() or b""):
+                    yield _tile_rows(names, row, None, pixels)
+            except _DAMAGE as error:
+                yield _tile_rows(names, row, f"unreadable: {error!r}", np.full((3, 1), np.nan))
+
+
+def _tile_rows(
+    names: pa.RecordBatch, row: int, reason: str | None, pixels: np.ndarray
+) -> pa.RecordBatch:
+    file = names.take(np.full(pixels.shape[1], row))
+    columns = [*file.columns, pa.repeat(pa.scalar(reason, pa.string()), len(file)), *pixels]
+    return pa.record_batch(columns, names=[*file.schema.names, "reason", "lat", "lon", "t_anom"])
 
 
 def _pixels(content: bytes) -> Iterator[np.ndarray]:

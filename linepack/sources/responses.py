@@ -1,4 +1,4 @@
-"""Saved answers of the statistics service: ``{"response": {"data": [{period, value}, ...]}}``.
+"""Saved answers of the statistics service: ``{"response": {"data": [record, ...]}}``.
 
 A response is parsed and judged inside its own row, so none of these scans shuffles.
 """
@@ -17,7 +17,7 @@ from linepack.operators.rows import latest_per_key
 
 SERIES = ("route", "series_code", "frequency")
 HISTORY_START = date(2017, 1, 1)
-RECORD_TYPE = "struct<period:string,value:string>"
+RECORD_TYPE = "struct<period:string,value:string,series:string>"
 
 
 def select_series(
@@ -28,7 +28,7 @@ def select_series(
 ) -> DataFrame:
     """The responses of one route, series and frequency; None matches any.
 
-    So does a loose file whose path does not say, since the caller has picked that by name.
+    A loose file whose path does not say passes too. Its series is settled record by record.
     """
     for column, wanted in zip(SERIES, (route, series_code, frequency)):
         if wanted is not None:
@@ -37,16 +37,21 @@ def select_series(
 
 
 def parse_responses(
-    responses: DataFrame, read_period: Callable[[Column], Column] = parse_period
+    responses: DataFrame,
+    read_period: Callable[[Column], Column] = parse_period,
+    series: str | None = None,
 ) -> DataFrame:
-    """One row per response, with its ``status`` and its ``records`` as (date, value).
+    """One row per response, with its ``status`` and its ``records`` as (date, value, series).
 
-    The status is 'unreadable', 'no_records', 'bad_period' or 'ok', whichever applies first.
+    The status is 'unreadable', 'no_records', 'bad_period' or 'ok', whichever applies first. In a
+    response without a ``series_code``, a record belongs to the series it names, else to ``series``.
     """
 
     def typed(record: Column) -> Column:
         day, value = read_period(record["period"]), parse_number(record["value"])
-        return F.struct(day.alias("date"), value.alias("value"))
+        own = F.when(record["series"] != "", record["series"]).otherwise(F.lit(series))
+        name = F.when(F.isnull("series_code"), own)
+        return F.struct(day.alias("date"), value.alias("value"), name.alias("series"))
 
     body = F.col("body")
     records = F.transform(json_records(body, ("response", "data"), RECORD_TYPE), typed)
@@ -59,15 +64,35 @@ def parse_responses(
     return parsed.selectExpr("response_id", *SERIES, status, "records")
 
 
-def dated_records(parsed: DataFrame, start: date | None, end: date | None = None) -> DataFrame:
-    """One row per record between the inclusive dates, with its ``position`` in its response."""
+def dated_records(
+    parsed: DataFrame, start: date | None, end: date | None = None, series: str | None = None
+) -> DataFrame:
+    """The records of one or any ``series`` between the inclusive dates, with their ``position``.
+
+    Records of no series are left out; ``rejections`` reports them.
+    """
+    code = F.col("series_code")
     return (
         parsed.selectExpr("response_id", *SERIES, "posexplode(records) AS (position, record)")
+        .withColumn("series_code", F.coalesce(code, "record.series"))
         .select("response_id", *SERIES, "position", "record.date", "record.value")
         .where(within_dates(F.col("date"), start, end))
+        .where(code.isNotNull() if series is None else code == series)
     )
 
 
+def has_unnamed_records() -> Column:
+    """Whether a parsed response holds a record of no series."""
+    return F.expr("series_code IS NULL AND exists(records, r -> r.series IS NULL)")
+
+
+def rejections(parsed: DataFrame, accepted: Sequence[str] = ("ok",)) -> DataFrame:
+    """With their ``reason``: responses of another status, and those with records of no series."""
+    status = F.col("status")
+    reason = F.when(~status.isin(*accepted), status).when(has_unnamed_records(), "no_series")
+    return parsed.select("response_id", *SERIES, reason.alias("reason")).dropna(subset="reason")
+
+
 def latest_records(records: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and date, the last record of the greatest response, even if its value is null."""
     # One exact number orders by response, then position, and keeps the aggregation hash-based.

@@ -12,9 +12,9 @@ from linepack.sources.csv_files import DIALECT
 log = logging.getLogger(__name__)
 
 
-def write_table(rows: DataFrame, path: str) -> DataFrame:
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` as Parquet and return the stored table."""
-    _replacing(rows, path).parquet(path)
+    _replacing(rows, path).parquet(path, partitionBy=list(partition_by))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -51,6 +51,16 @@ def publish(rows: DataFrame, folder: str, name: str, order: Sequence[str]) -> Da
     return stored
 
 
+def write_features(
+    rows: DataFrame, folder: str, keys: Sequence[str], as_csv: bool, single_file: bool
+) -> DataFrame:
+    """Write ``features.parquet``, and on request a sorted ``features.csv`` for other tools."""
+    stored = write_table(rows, f"{folder}/features.parquet")
+    if as_csv or single_file:
+        write_csv(stored, f"{folder}/features.csv", (*keys, "date"), single_file)
+    return stored
+
+
 def quarantine(rows: DataFrame, folder: str, what: str) -> int:
     """Set unusable input aside in ``rejected.parquet``, warn of it, and return the row count."""
     path = f"{folder}/rejected.parquet"

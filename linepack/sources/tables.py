@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linepack.operators.skew import lookup_join
 from linepack.session import side_by_side
 from linepack.sources import files
 from linepack.sources.csv_files import is_csv, read_csv, scan_dated_csv
@@ -34,6 +35,7 @@ SCHEMAS = {
     "file_name string, csv_text string, received_at timestamp_ntz",
     "scenario_requests": "request_id bigint, terminal_id bigint, horizon int, last_rows int, "
     "shock_mode string, shocks string, received_at timestamp_ntz",
+    "outlook_rasters": "raster_id bigint, path string, content binary, received_at timestamp_ntz",
 }
 
 # Tables that archive one whole file per row, with the columns of the file's number and text.
@@ -103,22 +105,23 @@ def require_input(spark: SparkSession, path: str) -> None:
 
 
 def whole_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """The ``path``, ``modificationTime``, ``length`` and ``content`` of each matching file."""
+    """The ``path``, ``modificationTime``, ``content`` and ``file_number`` of each matching file.
+
+    The number holds the modification time in milliseconds, above the rank of the path among the
+    files of that instant. So a later delivery has the greater one, also from one run to the next.
+    """
     require_input(spark, pattern)
-    return spark.read.format("binaryFile").load(pattern)
+    loose = spark.read.format("binaryFile").load(pattern)
+    rank = F.row_number().over(Window.partitionBy("modificationTime").orderBy("path"))
+    number = F.shiftleft(F.unix_millis("modificationTime"), 21) + rank
+    return lookup_join(loose, loose.select("path", number.alias("file_number")), ["path"], ["path"])
 
 
 def as_archive(loose: DataFrame, name: str) -> DataFrame:
-    """Loose files as archive rows; ``column=value`` folders in a path fill the other columns.
-
-    A file's number holds its modification second above a hash of its path, so that a later
-    delivery gets the greater number without a global sort.
-    """
+    """Loose files as archive rows; ``column=value`` folders in a path fill the other columns."""
     id_column, text_column = ARCHIVES[name]
     known = {
-        id_column: F.expr(
-            "shiftleft(unix_seconds(modificationTime), 31) + pmod(xxhash64(path), 2147483648)"
-        ),
+        id_column: F.col("file_number"),
         text_column: F.col("content"),
         "file_name": F.substring_index("path", "/", -1),
         "received_at": F.col("modificationTime"),

@@ -4,13 +4,16 @@ Every write goes to a new numbered folder and marks that finished last, so its c
 size of the change, and a stopped write is invisible. A caller that numbers its own versions, as a
 stream does, may write the newest one again: that replaces the earlier attempt.
 
-Readers of an upserted table keep the winning row of each key. Every ``SNAPSHOT_EVERY``-th version
-holds the whole table, which bounds their work; earlier versions are then no longer read.
+Readers of an upserted table keep the winning row of each key. Such a table may be divided into
+hash buckets of its first key. Each version lists the folders that make up every bucket, so a
+reader opens only those of the buckets it needs. A write that gives a bucket over ``SNAPSHOT_EVERY``
+folders merges them, and leaves all other buckets alone.
 """
 
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,55 +30,106 @@ def upsert(
     keys: Sequence[str],
     precedence: str = "_version",
     version: int | None = None,
-) -> None:
-    """Insert new keys and update existing ones. ``rows`` holds each key once; null is a key.
+    buckets: int = 1,
+) -> list[int]:
+    """Insert new keys and update existing ones, and return the buckets that this touched.
 
-    The later write wins, unless ``precedence`` names a column whose greatest value does.
+    ``rows`` holds each key once; null is a key. The later write wins, unless ``precedence`` names
+    a column whose greatest value does. A table keeps the number of ``buckets`` it was made with.
     """
     spark = rows.sparkSession
     if version is None:
         version = next_version(spark, path)
+    earlier = _start_version(spark, path, version)
     rows = rows.withColumn("_version", F.lit(version))
-    earlier = read_current(spark, path, before=version) if version % SNAPSHOT_EVERY == 0 else None
-    if earlier is not None:
-        merged = rows.unionByName(earlier.withColumn("_version", F.lit(version - 1)))
-        rows = latest_per_key(merged, keys, precedence)
-    _write_version(rows, path, version, {"keys": list(keys), "precedence": precedence})
+    buckets, folders = earlier.get("buckets", buckets), earlier.get("folders", {})
+    details = {"keys": list(keys), "precedence": precedence, "schema": rows.schema.jsonValue()}
+
+    def write(part: DataFrame, name: str) -> dict[str, str]:
+        if buckets == 1:
+            write_table(part, f"{path}/{name}")
+            return {"0": name}
+        placed = part.withColumn("bucket", bucket_of(keys[0], buckets)).hint("rebalance", "bucket")
+        write_table(placed, f"{path}/{name}", partition_by=["bucket"])
+        written = files.matching_paths(spark, f"{path}/{name}/bucket=*")
+        numbers = (folder.rpartition("=")[2] for folder in written)
+        return {number: f"{name}/bucket={number}" for number in numbers}
+
+    touched = write(rows, _name(version))
+    folders |= {bucket: [*folders.get(bucket, []), folder] for bucket, folder in touched.items()}
+    if due := [name for own in folders.values() if len(own) > SNAPSHOT_EVERY for name in own]:
+        merged = write(_read(spark, path, details, [due]), f"merged/{_name(version)}")
+        folders |= {bucket: [folder] for bucket, folder in merged.items()}
+    details |= {"buckets": buckets, "folders": folders}
+    files.mark_finished(spark, f"{path}/{_name(version)}", details)
+    return [int(bucket) for bucket in touched]
 
 
 def append(rows: DataFrame, path: str, version: int) -> DataFrame:
     """Add rows to a table without keys, and return them as stored."""
-    return _write_version(rows, path, version, {})
+    _start_version(rows.sparkSession, path, version)
+    stored = write_table(rows, folder := f"{path}/{_name(version)}")
+    files.mark_finished(rows.sparkSession, folder, {"schema": rows.schema.jsonValue()})
+    return stored
 
 
-def read_current(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The table as it is, or as it was ``before`` a version; None if there is none."""
-    versions = {n: folder for n, folder in _versions(spark, path) if before is None or n < before}
-    if not versions:
+def read_current(
+    spark: SparkSession, path: str, before: int | None = None, only: Collection[int] | None = None
+) -> DataFrame | None:
+    """The table, or ``only`` some buckets, now or ``before`` a version; None if there is none."""
+    count = next_version(spark, path) if before is None else min(before, next_version(spark, path))
+    if count == 0:
         return None
-    details = files.read_marker(spark, versions[newest := max(versions)])
-    oldest = newest - newest % SNAPSHOT_EVERY if "keys" in details else 0
-    folders = [folder for number, folder in versions.items() if number >= oldest]
-    rows = spark.read.schema(StructType.fromJson(details["schema"])).parquet(*folders)
-    if "keys" in details and len(folders) > 1:
-        rows = latest_per_key(rows, details["keys"], details["precedence"])
-    return rows.drop("_version")
+    details = _details(spark, path, count - 1)
+    if "keys" not in details:
+        return _read(spark, path, details, [[_name(version)] for version in range(count)])
+    folders = details["folders"].items()
+    wanted = [own for bucket, own in folders if only is None or int(bucket) in only]
+    return _read(spark, path, details, wanted).drop("_version")
 
 
 def next_version(spark: SparkSession, path: str) -> int:
-    """The number after the last finished version; 0 for a new table."""
-    return max((number for number, _ in _versions(spark, path)), default=-1) + 1
+    """The number after the last finished version, found by bisection; 0 for a new table."""
+
+    def is_free(version: int) -> bool:
+        return not files.finished_folders(spark, f"{path}/{_name(version)}")
+
+    low = high = 0
+    while not is_free(high):
+        low, high = high + 1, 2 * high + 1
+    return bisect_left(range(high), True, low, key=is_free)
+
+
+def bucket_of(key: str, buckets: int) -> Column:
+    """The bucket, from 0, that a value of ``key`` belongs to."""
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
-def _write_version(rows: DataFrame, path: str, version: int, details: dict) -> DataFrame:
-    if files.exists(rows.sparkSession, f"{path}/v{version + 1:010d}"):
+def _start_version(spark: SparkSession, path: str, version: int) -> dict:
+    """The details of the version before; versions follow each other without a gap."""
+    if files.exists(spark, f"{path}/{_name(version + 1)}"):
         raise ValueError(f"{path} has gone past version {version}; was a checkpoint lost?")
-    folder = f"{path}/v{version:010d}"
-    stored = write_table(rows, folder)
-    files.mark_finished(rows.sparkSession, folder, details | {"schema": rows.schema.jsonValue()})
-    return stored
+    earlier = _details(spark, path, version - 1) if version else {}
+    if earlier is None:
+        raise ValueError(f"{path} lacks version {version - 1}; was the table lost?")
+    return earlier
+
+
+def _details(spark: SparkSession, path: str, version: int) -> dict | None:
+    """A version's marker. One without a list of folders has a snapshot every 16 versions."""
+    details = files.read_marker(spark, f"{path}/{_name(version)}")
+    since_snapshot = [_name(number) for number in range(version - version % 16, version + 1)]
+    return details and {"buckets": 1, "folders": {"0": since_snapshot}} | details
+
+
+def _read(spark: SparkSession, path: str, details: dict, groups: list[list[str]]) -> DataFrame:
+    """The rows of groups of folders. Only the folders of one group can share a key."""
+    folders = [f"{path}/{name}" for group in groups for name in group]
+    rows = spark.read.schema(StructType.fromJson(details["schema"])).parquet(*folders)
+    if len(folders) == len(groups):
+        return rows
+    return latest_per_key(rows, details["keys"], details["precedence"])
 
 
-def _versions(spark: SparkSession, path: str) -> list[tuple[int, str]]:
-    folders = files.finished_folders(spark, f"{path}/v[0-9]*")
-    return [(int(folder.rpartition("/v")[2]), folder) for folder in folders]
+def _name(version: int) -> str:
+    return f"v{version:010d}"

@@ -13,52 +13,72 @@ from linepack.operators.shocks import parse_requests
 from linepack.operators.skew import prune_series
 from linepack.plans.flow_features import store_flow_features
 from linepack.plans.flow_models import store_ridge_models
-from linepack.plans.scenarios import scenario_base, score_requests
+from linepack.plans.scenarios import request_rows, score_requests
 from linepack.session import run_folder
-from linepack.sources.sinks import materialize
+from linepack.sources.files import temporary_folder
+from linepack.sources.sinks import write_table
 from linepack.sources.tables import TERMINAL, read_input
-from linepack.sources.versioned import append, read_current, upsert
+from linepack.sources.versioned import append, bucket_of, read_current, upsert
 from linepack.streaming.feeds import Feed, replay
 
 NOWCAST = replace(FLOW, horizons=(), keep_unlabelled=True)
+# Stored tables are divided by terminal. More buckets make a small batch read less.
+BUCKETS = 16
 
 
-def follow_latest_features(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
+def follow_latest_features(
+    spark: SparkSession, feed: Feed, output: str, buckets: int = BUCKETS
+) -> DataFrame:
     """Keep each terminal's newest feedgas value, lags and moving averages current.
 
     A correction that blanks a value uncovers an earlier one of any age, so recent days are not
     enough state. All current readings are kept in a table, from which each batch derives the
-    row of the terminals that it touches.
+    row of the terminals that it touches, reading only their ``buckets``.
     """
     day = (*TERMINAL, "date")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         dated = batch.where("obs_date IS NOT NULL").withColumnRenamed("obs_date", "date")
         new = dated.select(*day, "row_id", finite("feedgas_bcf_d").alias("y"))
-        upsert(latest_per_key(new, day, "row_id"), f"{output}/readings", day, "row_id", batch_id)
+        newest = latest_per_key(new, day, "row_id")
+        touched = upsert(newest, f"{output}/readings", day, "row_id", batch_id, buckets)
 
-        readings = read_current(batch.sparkSession, f"{output}/readings").drop("row_id")
-        series = prune_series(readings, new, TERMINAL)
+        readings = read_current(batch.sparkSession, f"{output}/readings", only=touched)
+        series = prune_series(readings.drop("row_id"), new, TERMINAL)
         features = build_features(series, TERMINAL, [], NOWCAST).drop("dow", "month", "is_wknd")
-        upsert(latest_rows(features, TERMINAL, 1), f"{output}/table", TERMINAL, version=batch_id)
+        latest = latest_rows(features, TERMINAL, 1)
+        upsert(latest, f"{output}/table", TERMINAL, version=batch_id, buckets=buckets)
 
     feed.run(spark, feed.read(spark, "terminal_flows").writeStream.foreachBatch(store), output)
     return read_current(spark, f"{output}/table")
 
 
 def follow_requests(
-    spark: SparkSession, feed: Feed, features: str, models: str, output: str
+    spark: SparkSession, feed: Feed, features: str, models: str, output: str, buckets: int = BUCKETS
 ) -> DataFrame:
     """Answer what-if requests as they arrive, from stored features and saved ridge models.
 
-    Every request gets one row; one that cannot be answered gets its reason as the status.
+    Every request gets one row; one that cannot be answered gets its reason as the status. A batch
+    reads only the ``buckets`` of its terminals, and there only as many recent rows as it asks for.
     """
     saved = load_models(spark, models, ["ridge"], HORIZONS)
-    base = materialize(scenario_base(read_input(spark, features), saved), "scenario_base")
+    bucket, folder = bucket_of("terminal_id", buckets), temporary_folder(spark, "requests")
+
+    def by_bucket(table: DataFrame, name: str, order: str) -> DataFrame:
+        placed = table.withColumn("bucket", bucket).hint("rebalance", "bucket")
+        ordered = placed.sortWithinPartitions("bucket", order)
+        return write_table(ordered, f"{folder}/{name}", partition_by=["bucket"])
+
+    days = by_bucket(request_rows(read_input(spark, features), saved), "features", "recency")
+    terms = by_bucket(saved.table, "models", "terminal_id")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         requests = parse_requests(batch, saved.features, HORIZONS)
-        scored = score_requests(requests, base)
+        needs = requests.where("refusal IS NULL").agg(F.collect_set(bucket), F.max("last_rows"))
+        touched, deepest = needs.first()
+        is_touched = F.col("bucket").isin(touched)
+        recent = days.where(is_touched & (F.col("recency") <= F.lit(deepest)))
+        scored = score_requests(requests, recent, replace(saved, table=terms.where(is_touched)))
         means = scored.groupBy("request_id").agg(
             F.expr("count(*) AS rows_scored"),
             F.expr("avg(y_hat) AS mean_y_hat"),

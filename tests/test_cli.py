@@ -8,7 +8,7 @@ import shlex
 import pytest
 
 from linepack.cli import JOBS, build_parser, main
-from linepack.sources import deliveries
+from linepack.sources.versioned import read_current
 from tests.support import day, read_report, rows
 
 
@@ -28,6 +28,15 @@ def write(tmp_path):
     return write_lines
 
 
+def reasons(spark, output) -> list[str]:
+    return sorted(row.reason for row in spark.read.parquet(f"{output}/rejected.parquet").collect())
+
+
+def response(*records: tuple) -> str:
+    data = [{"series": name, "period": str(day(n)), "value": value} for name, n, value in records]
+    return json.dumps({"response": {"data": data}})
+
+
 def test_every_job_has_a_command(capsys):
     for job in JOBS:
         with pytest.raises(SystemExit, match="0"):
@@ -73,9 +82,13 @@ def test_one_flow_series_from_csv_files_to_a_scenario(spark, run, write, tmp_pat
         assert len(read_report(tmp_path / f"flow/forecast_h3_{model}.csv")) == 30
 
     saved = f"{features} --models @/flow/models"
-    run(f"predict-flows {saved} --output @/ahead --horizons 3")
+    with pytest.MonkeyPatch.context() as without_fitting:
+        for name in ("backtest", "fit_models"):
+            without_fitting.delattr(f"linepack.plans.flow_models.{name}")
+        run(f"predict-flows {saved} --output @/ahead --horizons 3")
     ahead = read_report(tmp_path / "ahead/forecast_h3_ridge.csv")
     assert ahead.target_date.tolist() == [str(day(n)) for n in (91, 92, 93)]
+    assert (ahead.y_low.astype(float) < ahead.y_high.astype(float)).all()
 
     scenario = f"score-scenario {saved} --output @/what_if --model ridge --rows 5"
     run(scenario + """ --horizon 3 --shocks '{"temp.max": 2, "outage_flag": 1}' --mode scale""")
@@ -96,7 +109,7 @@ def test_one_price_series_from_saved_json_to_forecasts(spark, run, write, tmp_pa
     page = {"data": [{"gasDay": str(day(9)), "full": 0.5}]}
     write("pages/area_code=ALL/page_no=1/try.json", json.dumps(page))
 
-    run("ingest-prices --responses @/prices/*.json --output @/p")
+    run("ingest-prices --responses @/prices/*.json --output @/p --series spot")
     run(f"merge-fuel-exports --pattern @/fuel/*.csv --output @/f --start {day(2)} --end {day(3)}")
     run("ingest-storage --pages @/pages/*/*/*.json --output @/s")
     assert len(read_report(tmp_path / "p/prices.csv")) == len(records)
@@ -125,22 +138,21 @@ def test_one_price_series_from_saved_json_to_forecasts(spark, run, write, tmp_pa
     run(f"train-price-models {features} --output @/m --keys --horizons 7")
     run(f"predict-prices {features} --models @/m/models --output @/ahead --horizons 7 --model rf")
     run(f"backtest-prices {features} --output @/m --keys --models gbm")
-    assert len(read_report(tmp_path / "m/forecast_h7_gbm.csv")) == 50
+    assert len(read_report(tmp_path / "m/forecast_h7_gbm.csv")) == 80 - 7
     assert len(read_report(tmp_path / "ahead/forecast_h7_rf.csv")) == 30
     assert read_report(tmp_path / "m/backtest_h7_gbm.csv").shape == (0, 5)
 
 
-def test_a_large_vessel_file_is_read_in_blocks(spark, run, write, tmp_path, monkeypatch):
+def test_a_large_vessel_file_may_be_read_in_blocks(spark, run, write, tmp_path):
     events = [f'"V,{n % 9}",{day(n % 4)} 08:00,{"dep" if n % 5 else "arr"}\r' for n in range(400)]
-    write("in/terminal_id=1/large.csv", "\ufeffmmsi,ts,event_type\r", *events)
+    write("in/terminal_id=1/large 1+1.csv", "\ufeffmmsi,ts,event_type\r", *events)
     write("in/terminal_id=1/small.csv", "time", str(day(9)))
     write("in/terminal_id=2/undated.csv", "imo,logged,event_type", *events)
     run("merge-vessel-files --pattern @/in/*/*.csv --output @/whole")
 
-    monkeypatch.setattr(deliveries, "MAX_WHOLE_FILE_BYTES", 100)
     spark.conf.set("spark.sql.files.maxPartitionBytes", 2000)
     try:
-        run("merge-vessel-files --pattern @/in/*/*.csv --output @/blocks")
+        run("merge-vessel-files --pattern @/in/*/*.csv --output @/blocks --by-line")
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     for name, count in (("vessel_daily.parquet", 5), ("rejected.parquet", 1)):
@@ -149,6 +161,21 @@ def test_a_large_vessel_file_is_read_in_blocks(spark, run, write, tmp_path, monk
         assert rows(whole) == rows(blocks) and whole.count() == count
 
 
+@pytest.mark.parametrize("padding", [0, 33 << 20])
+def test_a_quoted_line_break_counts_alike_at_any_size(spark, run, write, tmp_path, padding):
+    events = [f'{day(1)},"left\nthe berth",dep,111', f"{day(1)},{'x' * padding},arr,222"]
+    write("in/log.csv", "ts,note,event_type,mmsi", *events)
+    run("merge-vessel-files --pattern @/in/*.csv --output @/out --keys")
+    assert rows(spark.read.parquet(f"{tmp_path}/out/vessel_daily.parquet")) == [(day(1), 1, 1, 2)]
+
+
+def test_reading_by_line_reports_a_torn_cell(spark, run, write, tmp_path):
+    write("in/log.csv", "ts,note", f'{day(1)},"left\nthe berth"', f"{day(2)},whole")
+    run("merge-vessel-files --pattern @/in/*.csv --output @/out --keys --by-line")
+    assert read_report(tmp_path / "out/vessel_daily.csv").date.tolist() == [str(day(2))]
+    assert reasons(spark, tmp_path / "out") == ["unbalanced_quotes"]
+
+
 def test_loose_files_that_do_not_say_whose_they_are_get_reported(spark, run, write, tmp_path):
     write("in/log.csv", "ts", "2024-01-01")
     run("merge-vessel-files --pattern @/in/*.csv --output @/out")
@@ -169,6 +196,59 @@ def test_the_newest_loose_feedgas_file_counts(spark, run, write, tmp_path):
     assert rows(rejected, "terminal_id", "reason") == [(8, "repeated_dates")]
 
 
+def test_files_of_one_second_go_by_time_and_then_by_path(spark, run, write, tmp_path):
+    for terminal in range(12):
+        for name, value, at in ("c", 1, 0.1), ("a", 2, 0.9), ("b", 3, 0.9):
+            path = write(f"in/terminal_id={terminal}/{name}.csv", "date,flow", f"{day(1)},{value}")
+            os.utime(path, (0, 1_000_000 + at))
+    write("in/unsorted/plain.csv", "date,flow", f"{day(1)},9")
+    run("scan-feedgas-files --pattern @/in/*/*.csv --output @/out")
+    feedgas = spark.read.parquet(f"{tmp_path}/out/feedgas.parquet")
+    assert rows(feedgas, "feedgas_bcf_d") == [(3,)] * 12
+    assert reasons(spark, tmp_path / "out") == ["no_terminal_id"]
+
+
+def test_a_plain_fallback_file_is_about_the_whole_market(spark, run, write, tmp_path):
+    write("in/storage.csv", "date,level_pct", f"{day(1)},61.5")
+    run("ingest-storage-with-fallback --fallback-pattern @/in/storage.csv --output @/out")
+    levels = spark.read.parquet(f"{tmp_path}/out/storage.parquet")
+    assert rows(levels) == [("ALL", "fallback", day(1), 61.5)]
+
+
+def test_loose_series_stay_apart_and_the_option_selects_and_names(spark, run, write, tmp_path):
+    write("in/1.json", response(("A", 1, 1), ("B", 1, 2)))
+    run("upsert-series --responses @/in/*.json --table @/table")
+    stored = read_current(spark, f"{tmp_path}/table")
+    assert rows(stored, "series_code", "value") == [("A", 1), ("B", 2)]
+
+    write("in/2.json", response((None, 2, 3)))
+    with pytest.raises(Exception, match="names no series"):
+        run("upsert-series --responses @/in/*.json --table @/table")
+    cases = {"": ([("A", 1), ("B", 2)], ["no_series"]), "--series A": ([("A", 1), ("A", 3)], [])}
+    for option, expected in cases.items():
+        run(f"ingest-series --responses @/in/*.json --output @/out {option}")
+        values = rows(spark.read.parquet(f"{tmp_path}/out/series.parquet"), "series_code", "value")
+        assert (values, reasons(spark, tmp_path / "out")) == expected
+
+
+def test_a_token_in_the_target_is_missing_and_features_come_as_one_csv(run, write, tmp_path):
+    write("flow.csv", "date,flow", f"{day(1)},1.5", f"{day(2)},W", f"{day(3)},2")
+    run("build-flow-features --target @/flow.csv --output @/out --keys --horizons 1 --single-file")
+    assert len(list((tmp_path / "out/features.csv").glob("*.csv"))) == 1
+    table = read_report(tmp_path / "out/features.csv")
+    assert table[["y", "target_t1"]].values.tolist() == [["1.5", "1.5"], ["1.5", "2.0"]]
+
+
+def test_any_name_survives_the_series_files(spark, run, write, tmp_path):
+    names = ["date", ' a/b,"c"\né ', "x" * 300]
+    write("in/1.json", response(*[(name, n, len(name)) for name in names for n in (1, 32)]))
+    run("forecast-named-series --responses @/in/*.json --output @/out --single-file")
+    forecasts = spark.read.parquet(f"{tmp_path}/out/forecast.parquet")
+    assert rows(forecasts, "series", "y_hat") == sorted([(name, len(name)) for name in names] * 4)
+    (file,) = (tmp_path / "out/series").glob("name=xxx*/*.csv")
+    assert file.read_text() == f"date,{names[2]}\n2024-01-01,300.0\n2024-02-01,300.0\n"
+
+
 def test_series_are_chosen_by_route_and_dates(spark, run, odd_dir, tmp_path):
     chosen = f"--responses {odd_dir}/series_responses.parquet --output @ --route gas/feedgas"
     run(f"ingest-series {chosen} --series F --frequency daily --start 2018-03-15 --end 2018-07-01")

@@ -10,8 +10,8 @@ from linepack.models.kernels.learners import Boosting, Forest, Ridge
 from linepack.models.per_series import backtest, fit_models, fitted_values, linear_terms, predict
 from linepack.models.store import list_versions, load_models, save_models, save_version
 from linepack.plans.backtests import weekly_folds
-from linepack.plans.pooled import split_by_date
 from linepack.plans.price_models import fit_and_save
+from tests import brute_force
 from tests.support import assert_same_rows, day, rows
 
 SMALL = {"rf": Forest(trees=10), "gbm": Boosting(trees=10, max_depth=2), "ridge": Ridge()}
@@ -104,14 +104,59 @@ def test_impossible_requests_fail_with_their_reason(features, tmp_path):
         predict(features.drop("gappy"), fit_models(features, KEYS, RIDGE, [3]))
 
 
-def test_a_pooled_forest_copes_with_cells_too_large_for_a_task(features, monkeypatch):
-    monkeypatch.setattr(pooled, "MIN_CELL_ROWS", 20)
-    monkeypatch.setattr(pooled, "MAX_TASK_ROWS", 15)
-    twins = features.union(features.withColumn("site", F.concat("site", F.lit("2"))))
-    split = split_by_date(twins, KEYS, [3], holdout_days=10)
-    medians = pooled.pooled_medians(split[0], 3)[3]
-    train, test = (pooled.with_filled_vector(part, medians) for part in split)
-    scored = pooled.predict_pooled_forest(train, test, Forest(trees=20)).toPandas()
-    assert len(scored) == 60
-    assert (scored.groupby("label").y_hat.nunique() == 1).all()
-    assert ((scored.y_hat - scored.label) ** 2).mean() < 0.5 * scored.label.var()
+def test_an_older_model_of_another_name_still_loads(spark, features, tmp_path):
+    for names in (["gbm", "ridge"], ["ridge"]):
+        save_version(fit_models(features, KEYS, choose_learners(SMALL, names), [3]), str(tmp_path))
+    assert len(forecasts(features, load_models(spark, str(tmp_path), ["gbm"], [3]))) == 180
+
+
+def test_each_horizon_trains_on_its_own_labels(features):
+    labels = {
+        "target_t9": F.when(F.col("date") < day(10), F.col("x")),
+        "target_t30": F.when(F.col("site") == "a", F.col("x")),
+        "target_t3": F.when(F.col("date") >= day(27), F.col("x")),
+    }
+    models = fit_models(features.withColumns(labels).where("site < 'c'"), KEYS, RIDGE, [3, 9, 30])
+    expected = [("a", 3, 33), ("a", 9, 10), ("a", 30, 60), ("b", 3, 33), ("b", 9, 10)]
+    assert rows(models.table, "site", "horizon", "train_rows") == expected
+
+
+@pytest.fixture(scope="module")
+def pooled_rows(table):
+    """Features, labels, and their table with 20 test rows whose labels are absurd."""
+    random = np.random.default_rng(1)
+    x = random.integers(0, 4, size=(400, 3)).astype(float)
+    y = 50 + x @ [1, 1.1, 1.2] + 0.1 * random.normal(size=400)
+    listed = [(n, *x[n], y[n]) for n in range(400)] + [(400 + n, *x[n], 1e6) for n in range(20)]
+    flat = table("row int, a double, b double, c double, label double", *listed)
+    vectors = flat.selectExpr("row", "array(a, b, c) AS x", "label", "row >= 400 AS is_test")
+    return x, y, pooled.with_filled_vector(vectors, np.zeros(3))
+
+
+def test_the_pooled_forest_is_500_bootstrap_trees_over_all_rows(pooled_rows):
+    forest = pooled.fit_pooled_forest(pooled_rows[2].where("NOT is_test"), FLOW_LEARNERS["rf"], 2)
+    drawn = [tree._java_obj.rootNode().impurityStats().count() for tree in forest.trees]
+    assert len(drawn) == 500 and len(set(drawn)) > 20 and abs(np.mean(drawn) - 400) < 5
+    assert forest.getFeatureSubsetStrategy() == "all"
+
+
+def test_pooled_boosting_starts_from_the_mean_and_shrinks_every_tree(pooled_rows):
+    x, y, table = pooled_rows
+    expected = [np.full(400, y.mean())]
+    for _ in range(12):
+        tree = brute_force.tree_values(x, y - expected[-1], np.ones(400), max_depth=2)
+        expected.append(expected[-1] + 0.1 * tree)
+    saves = pooled.boost_pooled(table, Boosting(trees=12, max_depth=2))
+    staged = np.hstack([[values for _, values in rows(save, "row", "staged")] for save in saves])
+    np.testing.assert_allclose(staged[:400].T, expected[1:], atol=1e-7)
+    np.testing.assert_array_equal(staged[400:], staged[:20])
+
+
+def test_a_pooled_tree_keeps_to_its_leaf_limit(pooled_rows):
+    x, y, table = pooled_rows
+    (boosted,) = pooled.boost_pooled(table, Boosting(trees=1, rate=1, max_leaves=31))
+    y_hat = np.array([value for _, value in rows(boosted, "row", "y_hat")][:400])
+    full = brute_force.tree_values(x, y, np.ones(400), max_depth=5)
+    assert (len(set(full)), len(set(y_hat))) == (32, 31)
+    assert len(set(full[~np.isclose(full, y_hat, rtol=1e-9)])) == 2
+    assert y_hat.mean() == pytest.approx(y.mean())

@@ -133,7 +133,14 @@ def test_a_fold_never_starts_on_the_last_row(table, length, expected):
 def test_a_train_set_holds_the_rows_up_to_its_last_fold(table):
     folded = with_folds(table("date date", *[(day(n),) for n in range(12)]), (), 4, 3)
     sets = expanding_train_sets(folded, (), 2).groupBy("fold_set")
-    assert rows(sets.agg(F.count("*"), F.count("fold_no"))) == [(0, 10, 6), (1, 12, 2)]
+    assert rows(sets.agg(F.count("*"), F.count("fold_no"))) == [(0, 12, 5), (1, 10, 3)]
+
+
+def test_the_copies_of_a_long_series_grow_linearly_and_test_each_day_once(table):
+    folded = with_folds(table("date date", *[(day(n),) for n in range(3227)]), (), 365, 7)
+    sets = expanding_train_sets(folded, (), 16)
+    assert sets.count() <= 16 * 3227
+    assert rows(sets.dropna(), "date", "fold_no") == rows(folded.dropna(), "date", "fold_no")
 
 
 def test_a_partly_scored_fold_is_not_finished(table):

@@ -6,8 +6,15 @@ from datetime import date
 
 import numpy as np
 
-from linepack.plans.outlook import build_outlook_index, decode_outlook_rasters
-from tests.support import rows
+from linepack.plans.handover import price_offline_rebuild
+from linepack.plans.outlook import (
+    build_outlook_index,
+    decode_outlook_rasters,
+    outlook_raster_to_grid,
+)
+from tests import odd_tables
+from tests.odd_tables import LANDED
+from tests.support import day, rows
 
 NO_DATA = -999
 
@@ -73,12 +80,15 @@ def geotiff(
 def test_rasters_of_any_layout_become_grid_rows_and_bad_ones_are_set_aside(spark, tmp_path):
     pixels = np.random.default_rng(0).integers(-900, 30000, size=(40, 70))
     pixels[::3, ::4] = NO_DATA
+    garbage = bytes(len(last_strip := zlib.compress(pixels[35:].astype("<f4").tobytes())))
     rasters = {
         "610temp_20240101.tif": geotiff(pixels.astype("<f4")),
         "610temp_20240102.tif": geotiff(pixels.astype(">i2"), compression=5),
         "814temp_20240103.tif": geotiff(pixels.astype("<f8"), 8, tile=16, by_point=True),
         "814temp_20240104.tif": geotiff(pixels.astype("<f4"))[:5000],
         "814temp_20240105.tif": b"<html>not found</html>",
+        "814temp_20240106.tif": geotiff(pixels.astype("<f4"), 8).replace(last_strip, garbage),
+        "1528_20240101.tif": geotiff(pixels.astype("<f4")),
         "latest.tif": geotiff(pixels.astype("<f4")),
     }
     for name, content in rasters.items():
@@ -94,5 +104,45 @@ def test_rasters_of_any_layout_become_grid_rows_and_bad_ones_are_set_aside(spark
         if value != NO_DATA
     )
     rejected = rows(spark.read.parquet(f"{output}/rejected.parquet"), "path")
-    assert [path.rpartition("/")[2] for (path,) in rejected] == list(rasters)[3:]
+    assert [path.rpartition("/")[2] for (path,) in rejected] == sorted(list(rasters)[3:])
     assert build_outlook_index(spark, [f"{output}/outlook_grid.parquet"], output).count() == 3
+
+
+def test_the_offline_chain_takes_last_fetches_and_the_newest_usable_fallback(spark, tmp_path):
+    def sheet(*values: float) -> bytes:
+        return geotiff(np.array([values], "<f4"))
+
+    rasters = [
+        ("nw/610_20240102.tif", sheet(50, 50)),
+        ("nw/610_20240102.tif", sheet(1, 2)),
+        ("ne/610_20240102.tif", sheet(1, 6, NO_DATA)),
+        ("ne/610_20240102.tif.bak", sheet(70)),
+        ("nw/814_20240102.tif", None),
+    ]
+    fallbacks = [
+        ("ALL", f"date,level_pct\n{day(1)},99"),
+        (None, f"level_pct,date\n0.25,{day(1)}\n0.75,{day(1)}\nW,{day(2)}\n8,{day(3)}\n7,soon"),
+        ("ALL", f"date,level\n{day(1)},98"),
+    ]
+    tables = {
+        "hub_prices": [(1, 5, day(1), 0.1, LANDED), (2, 5, day(33), 1 / 3, LANDED)],
+        "outlook_rasters": [(n, *raster, LANDED) for n, raster in enumerate(rasters)],
+        "csv_drops": [
+            (n, "storage", None, area, "f.csv", text, LANDED)
+            for n, (area, text) in enumerate(fallbacks)
+        ],
+    }
+    features = price_offline_rebuild(spark, odd_tables.write(tmp_path, tables))
+    shown = ("date", "level_pct", "outlook_610_idx", "outlook_814_idx", "gas_mwh", "target_t30")
+    assert rows(features, *shown) == [
+        (day(1), 0.5, 3, 0, 0, 0),
+        (day(2), 0.5, 3, 0, 0, 0),
+        (day(3), 8, 3, 0, 0, 1 / 3),
+    ]
+    assert dict(features.dtypes)["outlook_814_idx"] == "double"
+
+
+def test_the_sample_archive_gives_plausible_cells(spark, tiny_dir):
+    grid = outlook_raster_to_grid(spark, tiny_dir).toPandas()
+    assert set(grid["product"]) == {"610", "814"} and grid.notna().all(axis=None)
+    assert grid.t_anom.abs().max() < 50 and grid.lat.abs().max() <= 90

@@ -112,6 +112,32 @@ def test_upserts_insert_update_and_compact(spark, table, tmp_path, monkeypatch):
     assert rows(read_current(spark, path, before=1)) == [(None, 1), (1, 1)]
 
 
+def test_a_write_reads_and_compacts_only_its_own_bucket(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
+    path, everyone = str(tmp_path), table("id int, v int", *[(n, 0) for n in range(40)])
+    assert sorted(upsert(everyone, path, ["id"], buckets=4)) == [0, 1, 2, 3]
+    for value in (1, 2):
+        (bucket,) = upsert(table("id int, v int", (7, value)), path, ["id"])
+    (merged,) = tmp_path.glob("merged/v*/bucket=*")
+    own = read_current(spark, path, only=[bucket])
+    assert all(str(merged) in name for name in own.inputFiles()) and 1 < own.count() < 20
+    assert rows(read_current(spark, path)) == [(n, 2 * (n == 7)) for n in range(40)]
+    assert read_current(spark, path, only=[]).count() == 0
+
+
+def test_the_newest_version_is_found_without_listing_all(spark, monkeypatch):
+    asked = []
+
+    def finished_folders(_, folder: str) -> list[str]:
+        asked.append(folder)
+        return [folder] * (int(folder[-10:]) < count)
+
+    monkeypatch.setattr(files, "finished_folders", finished_folders)
+    for count in (*range(10), 100_000):
+        asked.clear()
+        assert versioned.next_version(spark, "table") == count and len(asked) < 40
+
+
 def test_precedence_beats_the_order_of_upserts(spark, table, tmp_path):
     for row in [(1, 9, "newer"), (1, 2, "older")]:
         upsert(table("id int, revision int, v string", row), str(tmp_path), ["id"], "revision")

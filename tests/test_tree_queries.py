@@ -6,10 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from linepack.models.catalog import PRICE_LEARNERS
 from linepack.plans import backtests, flow_models, pooled, price_models, scenarios
 from linepack.plans.flow_features_sql import FLOW_FEATURES
 from linepack.plans.price_features_sql import PRICE_FEATURES
-from tests.support import assert_same_rows, run_sql
+from tests import odd_tables
+from tests.support import assert_same_rows, day, run_sql
 
 
 def feature_rows(sql: str, data_dir: str) -> pd.DataFrame:
@@ -49,8 +51,20 @@ def test_the_price_scenario_starts_from_the_forecast(spark, tiny_dir, forecasts)
     latest = feature_rows(PRICE_FEATURES, tiny_dir).groupby("hub_id").tail(60)
     expected = forecasts.query("model == 'gbm' and horizon == 7").merge(latest)
     expected["level_pct"] -= 10
-    unshocked = scenarios.price_scenario(spark, tiny_dir).drop("y_hat_scn")
-    assert_same_rows(unshocked, expected[unshocked.columns])
+    result = scenarios.price_scenario(spark, tiny_dir)
+    for hub, own in feature_rows(PRICE_FEATURES, tiny_dir).groupby("hub_id"):
+        x = own.drop(columns=["hub_id", "date_input", "target_t7", "target_t30"]).astype(float)
+        model = PRICE_LEARNERS["gbm"].fit(x.fillna(x.median()).values, own.target_t7.values)
+        shocked = expected.loc[expected.hub_id == hub, x.columns].fillna(x.median())
+        expected.loc[shocked.index, "y_hat_scn"] = model.predict(shocked.to_numpy(float))
+    assert_same_rows(result, expected[result.columns])
+    assert (expected.y_hat - expected.y_hat_scn).abs().max() > 0.001
+
+
+def test_a_shock_to_a_constant_storage_level_changes_nothing(spark, tmp_path):
+    quotes = [(n, 1, day(n), 2.0 + n % 5, odd_tables.LANDED) for n in range(40)]
+    result = scenarios.price_scenario(spark, odd_tables.write(tmp_path, {"hub_prices": quotes}))
+    assert result.selectExpr("level_pct", "y_hat_scn - y_hat").collect() == [(-10, 0)] * 10
 
 
 def test_saved_price_models_forecast_days_that_they_have_not_seen(spark, sample_dir):
