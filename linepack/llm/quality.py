@@ -12,7 +12,7 @@ limit thus holds in all strata at once, for good documents that pass the base ru
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from linepack.llm.frames import doc_key, let, spare_name, store, text_of
@@ -133,26 +133,35 @@ def certify_cutoffs(measures: DataFrame, labels: DataFrame, risk: Risk = Risk())
 
 
 def propose_cutoffs(labelled: DataFrame) -> dict[str, float]:
-    """For each rule that can reject more bad than good documents, the cutoff that does it best.
+    """Add the most useful rule and cutoff, for as long as one rejects more bad than good rows.
 
-    It lies midway between the rates on either side of it; of equally good ones, the loosest wins.
+    A rule gets no credit for what earlier ones reject, so none is stricter than it has to be.
     """
+    proposal = {}
+    while best := _most_useful_cutoff(labelled, [rule for rule in RULES if rule not in proposal]):
+        proposal[best.rule] = best.cutoff
+        labelled = labelled.filter(_rate(best.rule) <= best.cutoff)
+    return proposal
+
+
+def _most_useful_cutoff(labelled: DataFrame, rules: list[str]) -> Row | None:
+    """It lies midway between the rates on either side of it. Of equals, the loosest wins."""
     cells = [
         F.struct(F.lit(rule).alias("rule"), F.ceil(_rate(rule) * GRID).alias("cell"))
         for rule in RULES
     ]
     from_highest = Window.partitionBy("rule").orderBy(F.desc("cell"))
     gap = F.col("cell") - 1 + F.lead("cell").over(from_highest)
-    best = (
+    return (
         labelled.select("good", F.inline(F.array(*cells)))
+        .filter(F.col("rule").isin(rules))
         .groupBy("rule", "cell")
         .agg(F.sum(F.when(F.col("good"), -1).otherwise(1)).alias("net"))
         .withColumns({"gain": F.sum("net").over(from_highest), "cutoff": gap / (2 * GRID)})
         .filter((F.col("gain") > 0) & (F.col("cutoff") > 0))
-        .groupBy("rule")
-        .agg(F.max(F.struct("gain", "cutoff"))["cutoff"])
+        .orderBy(F.desc("gain"), F.desc("cutoff"), "rule")
+        .first()
     )
-    return dict(sorted(best.collect()))
 
 
 def allowed_failures(sizes: DataFrame, rate: float, level: float) -> DataFrame:

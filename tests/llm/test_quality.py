@@ -30,7 +30,8 @@ def verdicts(table):
     ]
     for stratum, kind, count, fewest, most in plan:
         for n in range(len(docs), len(docs) + count):
-            docs.append((n, f"{prose(n, 40)} {'#' * random.randint(fewest, most)}", stratum, "s"))
+            symbols, digits = "#" * random.randint(fewest, most), "1" * random.randint(0, 40)
+            docs.append((n, f"{prose(n, 40)} {symbols} {digits}", stratum, "s"))
             kinds.append(kind)
     labels = table(LABELS, *[(n, int(kinds[n] == "good")) for n in range(0, len(docs), 2)])
     grouped = {}
