@@ -117,7 +117,7 @@ def _made_up_secret(random: Random) -> str:
 
 def _look_alike(random: Random) -> str:
     words = random.choices(_WORDS, k=random.randint(2, 5))
-    match random.randrange(8):
+    match random.randrange(9):
         case 0:
             camel_case = words[0] + "".join(map(str.title, words[1:]))
             return camel_case + random.choice(["", "", "2", "64"])
@@ -133,4 +133,12 @@ def _look_alike(random: Random) -> str:
             return str(uuid.UUID(int=random.getrandbits(128), version=4))
         case 6:
             return random.choice("-./").join(str(random.randrange(10**n)) for n in (4, 3, 2, 4))
+        case 7:
+            return random.choice([str.lower, str.title, str.upper])(_foreign_word(random))
     return "{}-{}-{}.{}.{}".format(*words[:2], *map(random.randrange, (20, 40, 9)))
+
+
+def _foreign_word(random: Random) -> str:
+    """Pronounceable, but with any letters, so that a rare spelling alone raises no alarm."""
+    onsets = random.choices(string.ascii_lowercase, k=random.randint(5, 7))
+    return "".join(c + "".join(random.sample("aeiou", random.randint(1, 2))) for c in onsets)

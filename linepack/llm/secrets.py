@@ -1,8 +1,8 @@
 """Finds credentials in texts, with base rules and a calibrated character network.
 
 The network is fitted on a bounded sample of labelled findings. All held-out findings are then
-scored by Spark, and their histogram gives both the calibration (Platt, 1999) and a threshold that
-keeps a required recall.
+scored by Spark, and their histogram gives both the calibration (Platt, 1999) and the highest
+threshold that keeps a required recall.
 """
 
 from dataclasses import dataclass
@@ -24,7 +24,7 @@ from linepack.llm.tasks import batch_column
 MODEL_KIND = "model"
 PLACEHOLDER = "[SECRET]"
 MAX_TRAINING_FINDINGS = 24_000
-MIN_RECALL = 0.99
+MIN_RECALL = 0.995
 
 _CONTEXT = ("before", "value", "after")
 _SPANS = "array<struct<kind:string,start:long,end:long,probability:double>>"
@@ -56,9 +56,9 @@ def train_secret_model(
     """Fit and calibrate a model on ``before, value, after, is_secret`` and, if given, ``origin``.
 
     A fifth of the values is held out. The network sees at most ``max_training`` of the other rows,
-    in equal shares for each label from the corpus and from elsewhere. It reports what is more
-    likely a secret than not, and beyond that as much as ``min_recall`` needs. Rows without a label
-    are ignored, null texts are empty, and both labels must occur in both parts.
+    in equal shares for each label from the corpus and from elsewhere. Its threshold raises the
+    fewest false alarms of all that find ``min_recall`` of the held-out secrets. Rows without a
+    label are ignored, null texts are empty, and both labels must occur in both parts.
     """
     origin = F.col("origin") if "origin" in findings.columns else F.lit(None)
     rows = findings.dropna(subset="is_secret").select(
@@ -95,8 +95,6 @@ def calibrate(
     slope, intercept = _platt_line(scores + _BIN_WIDTH / 2, secrets, others)
     recalls = np.cumsum(secrets[::-1])[::-1] / secrets.sum()
     threshold = scores[recalls >= min_recall].max()
-    if slope > 0:
-        threshold = min(threshold, np.floor(-intercept / slope / _BIN_WIDTH) * _BIN_WIDTH)
     reported = scores >= threshold
     shares = [float(counts[reported].sum() / counts.sum()) for counts in (secrets, others)]
     return SecretModel(network, float(slope), float(intercept), float(threshold), *shares)

@@ -64,8 +64,8 @@ def test_calibration_recovers_true_odds_and_recall_lowers_the_threshold():
     hits = np.round(1000 * char_network.sigmoid(2 * (scores + 0.025) - 1))
     easy, strict = (secrets.calibrate(None, scores, hits, 1000 - hits, r) for r in (0.5, 0.999))
     assert (easy.slope, easy.intercept) == pytest.approx((2, -1), abs=0.02)
-    assert strict.threshold < easy.threshold == pytest.approx(0.5, abs=0.06)
-    assert strict.recall >= 0.999 > easy.recall
+    assert strict.threshold < easy.threshold and strict.false_alarms > easy.false_alarms
+    assert 0.999 <= strict.recall < 0.9992 and 0.5 <= easy.recall < 0.512
 
 
 def test_the_network_adds_unknown_formats_and_leaves_prose_alone(model, numbered):
