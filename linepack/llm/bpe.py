@@ -34,8 +34,9 @@ _PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 def encode(docs: DataFrame, tokenizer: str, text: str = "text", output: str = "ids") -> DataFrame:
     """Add the ids of ``text`` under the byte-level BPE in the ``tokenizers`` file ``tokenizer``.
 
-    No token is added, but a special token's string in a text becomes that token. An empty text has
-    no ids. No other column is read, so null ids and repeated rows pass unchanged.
+    No token is added, but a special token's string in a text becomes that token. A null or empty
+    text has no ids, and a long one is never truncated. No other column is read, so null ids,
+    repeated rows and empty tables pass unchanged, except that ``output`` replaces its namesake.
     """
     spark = docs.sparkSession
     compute = partial(_encode, _shared(docs, tokenizer))

@@ -76,7 +76,8 @@ def fold_events(events: DataFrame, block: int = EVENTS_PER_BLOCK) -> DataFrame:
     An event that was delivered twice counts once. Of events with equal ``seq``, deltas come last,
     and otherwise kind and text decide the order. A null ``seq`` is the earliest, a null ``turn`` is
     -1, and null ids form one conversation. Events of a null or unknown kind are ignored. A message
-    has the first role that its events name, or the empty one, and needs no ``start``.
+    has the first role that its events name, or the empty one, and needs no ``start``. A null text
+    is empty, other columns are ignored, and no events give no messages.
     """
     kind, seq = F.col("kind"), F.coalesce(F.col("seq").cast("long"), F.lit(_EARLIEST)).alias("seq")
     text = text_of().alias("text")
@@ -109,8 +110,8 @@ def render(
     """``conv_id, part, formatted, loss_spans`` for each ``turns_per_part`` turn numbers.
 
     The spans (``start``, ``end``; code points, end exclusive) hold the escaped texts of the trained
-    role. A null role is the empty one and a null turn is -1. Messages of one turn, repeated ones
-    included, follow each other by role and text.
+    role. A null role or text is empty, and a null turn is -1. Messages of one turn, repeated ones
+    included, follow each other by role and text. No text is ever shortened.
     """
     turn, role = F.coalesce(F.col("turn").cast("long"), F.lit(-1)), text_of("role")
     before, between, after = map(F.lit, template.other)

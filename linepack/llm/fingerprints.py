@@ -39,8 +39,9 @@ _LOW_BITS = 0x55555555
 def with_fingerprint(docs: DataFrame, text: str = "text", output: str = "fingerprint") -> DataFrame:
     """Add the digest of the UTF-8 bytes of ``text``, without a shuffle.
 
-    Every text has one, however short, and equal texts have equal ones. No other column is read,
-    so null ids and repeated rows pass unchanged.
+    Every text has one, however short or long, and equal texts have equal ones; that of a null or
+    empty text is all zeros. No other column is read, so null ids, repeated rows and empty tables
+    pass unchanged, except that ``output`` replaces a column of its name.
     """
     data = text_of(text).cast("binary")
     return docs.withColumn(output, batch_column(docs.sparkSession, _digests, "string", data))

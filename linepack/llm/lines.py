@@ -33,7 +33,8 @@ def remove_boilerplate(
 
     Lines end at ``\\n`` and are compared without outer white space; blank ones always stay. A null
     site counts as no site, but its documents are cleaned too. Every row is returned, also one
-    with no text left, a repeated one or one with a null id, which is never the first.
+    with no text left, a repeated one or one with a null id, which is never the first. A null text
+    becomes empty. Other columns pass unchanged, and no rows give no rows.
     """
     lines = store(line_occurrences(docs, site), "lines")
     spread = widespread_lines(lines, min_sites, sketch_bits)

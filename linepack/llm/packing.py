@@ -42,9 +42,10 @@ def token_pieces(
 ) -> DataFrame:
     """``doc_id, piece, start, length, ids``, with the ids as little-endian 32-bit numbers.
 
-    A document is its ids under the ``tokenizers`` file ``tokenizer``, then ``end_id``; an empty one
-    is just that. Only documents longer than ``capacity`` are cut, into full pieces and a rest.
-    Every row gives its own pieces, also a repeated one or one with a null id.
+    A document is its ids under the ``tokenizers`` file ``tokenizer``, then ``end_id``; a null or
+    empty one is just that. Only documents longer than ``capacity`` are cut, into full pieces and a
+    rest. Every row gives its own pieces, also a repeated one or one with a null id. Other columns
+    are ignored, and no rows give no pieces.
     """
     shared = share_tokenizer(docs.sparkSession, tokenizer)
     texts = docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))

@@ -58,7 +58,8 @@ def assess_quality(docs: DataFrame, labels: DataFrame, risk: Risk = Risk()) -> D
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Null labels and ids are
     ignored, a repeated row counts once, and a document with both labels is good. Null and empty
     strata are one stratum. Where the labels are too few for the guarantee, only the base rules
-    apply and ``certified`` is false. A rate equal to its cutoff passes.
+    apply and ``certified`` is false. A rate equal to its cutoff passes. A null or empty text has
+    no words and so fails. Other columns are ignored, and no rows give no rows.
     """
     measures = store(measure(docs, risk.stratum), "measures")
     cutoffs = store(certify_cutoffs(measures, labels, risk), "cutoffs")

@@ -47,7 +47,8 @@ def remove_repeats(
     ``kept_text``, in which a character that was cut apart is U+FFFD.
 
     Every row is a document, whatever its id, so repeated rows remove each other. A text shorter
-    than ``min_bytes`` stays whole.
+    than ``min_bytes`` stays whole, and a null one is empty. Other columns pass unchanged unless a
+    new one has their name, and no rows give no rows.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

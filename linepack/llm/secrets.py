@@ -105,8 +105,9 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> Dat
 
     Every match of a base rule is there, without a probability. The network scores every candidate,
     and adds as the kind ``model`` those from its threshold on that base spans do not yet cover.
-    Spans with one start follow the order of the rules. No other column is read, so null ids and
-    repeated rows pass unchanged, and nothing is shuffled.
+    Spans with one start follow the order of the rules. A null or empty text has none, and a long
+    one is scanned whole. No other column is read, so null ids, repeated rows and empty tables pass
+    unchanged, except that a column ``secrets`` is replaced. Nothing is shuffled.
     """
     spans = batch_column(docs.sparkSession, partial(_span_lists, model), _SPANS, text_of(text))
     return docs.withColumn("secrets", spans)
@@ -115,7 +116,10 @@ def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> Dat
 def redact_secrets(
     docs: DataFrame, model: SecretModel, text: str = "text", placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """Replace each run of overlapping spans of ``scan_secrets`` in ``text`` by ``placeholder``."""
+    """Replace each run of overlapping spans of ``scan_secrets`` in ``text`` by ``placeholder``.
+
+    A null text becomes empty; all rows and all other columns stay as they are.
+    """
     redact, changed = partial(_redacted, model, placeholder), spare_name(docs, "changed")
     redacted = batch_column(docs.sparkSession, redact, "string", text_of(text))
     marked = docs.withColumn(changed, redacted)

@@ -40,7 +40,8 @@ def near_duplicates(
     Fingerprints link if they differ in at most ``radius`` bits, and ``component_id`` is the
     smallest id that links lead to. Texts without a word have the fingerprint 0 and link like any
     other. Repeated rows are all returned. A null id is never the smallest, so a component has a
-    null id only if all its members do.
+    null id only if all its members do. A null text is empty, and a long one votes with all its
+    shingles. Other columns are ignored, and no rows give no rows.
     """
     members = _members(docs, shingle_words, radius, bucket_limit)
     return members.select(
