@@ -2,6 +2,12 @@
 
 Each stage takes all that the one before it kept. Stages hand over through Parquet tables in the
 shared working folder, so the loss of an executor costs at most a part of one stage.
+
+Odd rows: a null or empty text fails the quality rules, and is an empty text to any later stage. A
+null language is a stratum of its own, and a null source counts as no site. Repeated rows pass until
+the near-duplicate stage keeps one; of tied copies the smallest id stays, and a null id comes last.
+Long texts are processed whole. Further columns, of any name, pass unchanged up to the packing
+stage, which ignores them. An empty table gives an empty table at every stage.
 """
 
 import argparse
