@@ -58,16 +58,22 @@ def date_bounds(rows: DataFrame, keys: Sequence[str], day: str = "date") -> Data
 
 def calendar_days(rows: DataFrame, keys: Sequence[str], day: str = "date") -> DataFrame:
     """Every ``date`` from the first to the last day of each series."""
-    bounds = date_bounds(rows, keys, day)
-    if keys:
-        # Spark would merge these few rows into few tasks, unaware that each becomes thousands.
-        bounds = bounds.repartition(2 * task_slots(rows.sparkSession), *keys)
+    bounds = _by_series(date_bounds(rows, keys, day), keys)
     return bounds.selectExpr(*keys, "explode(sequence(first_date, last_date)) AS date")
 
 
 def daily_calendar(daily: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The series with a row for every day of its calendar; the added rows are null."""
-    return calendar_days(daily, keys).join(daily, [*keys, "date"], "left")
+    """The series with a row for every day of its calendar; the added rows are null.
+
+    Each row brings the empty days up to the next one, so ``daily`` is read once and not joined.
+    """
+    last_day = f"coalesce(date_sub(lead(date) {_over(keys)}, 1), date)"
+    spans = _by_series(daily, keys).selectExpr("*", f"{last_day} AS _last_day")
+    days = spans.selectExpr("*", "explode(sequence(date, greatest(date, _last_day))) AS _day")
+    measures = map(quoted, measure_columns(daily, keys))
+    return days.selectExpr(
+        *keys, "_day AS date", *[f"IF(_day = date, {name}, NULL) AS {name}" for name in measures]
+    )
 
 
 def join_covariates(
@@ -136,6 +142,11 @@ _SO_FAR = "ROWS UNBOUNDED PRECEDING"
 _ALL_DAYS = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
+def _by_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left alone, Spark would merge few rows into few tasks, unaware that each may become many."""
+    return rows.repartition(2 * task_slots(rows.sparkSession), *keys) if keys else rows
+
+
 def _over(keys: Sequence[str], frame: str = "") -> str:
     """All windows share this partitioning and order, so Spark shuffles and sorts once."""
     partition = f"PARTITION BY {', '.join(map(quoted, keys))}" if keys else ""
