@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepack.functions.times import parse_date
-from linepack.operators.rows import split_loads
+from linepack.operators.changes import value_changes
+from linepack.operators.rows import latest_per_key, split_loads
 from linepack.session import run_folder
 from linepack.sources.responses import (
     HISTORY_START,
@@ -123,23 +124,19 @@ def apply_load(responses: DataFrame, table: str, series: str | None = None) -> N
 def list_revisions(responses: DataFrame) -> DataFrame:
     """Every change that a response made to the value which the one before it gave for a date.
 
-    A window holds the fetches of one date of one series, so a busy series is spread by its dates.
+    Where one response has a date twice, its last record counts.
     """
     records = dated_records(parse_responses(responses).where("status = 'ok'"), HISTORY_START)
-    fetches = Window.partitionBy(*SERIES, "date").orderBy("response_id", "position")
-    previous = {
-        "previous_response_id": F.lag("response_id").over(fetches),
-        "old_value": F.lag("value").over(fetches),
-    }
-    changes = (
-        records.withColumn("next_response_id", F.lead("response_id").over(fetches))
-        .where("next_response_id IS DISTINCT FROM response_id")
-        .withColumns(previous)
-        .where("previous_response_id IS NOT NULL AND old_value IS DISTINCT FROM value")
-        .withColumn("revision_no", F.row_number().over(fetches))
+    fetches = latest_per_key(records, (*SERIES, "date", "response_id"), "position")
+    return value_changes(fetches, (*SERIES, "date"), "response_id", "value").selectExpr(
+        *SERIES,
+        "date",
+        "int(change_no) AS revision_no",
+        "old.sequence AS previous_response_id",
+        "new.sequence AS response_id",
+        "old.value AS old_value",
+        "new.value AS new_value",
     )
-    history = ("revision_no", "previous_response_id", "response_id", "old_value")
-    return changes.selectExpr(*SERIES, "date", *history, "value AS new_value")
 
 
 def audit_responses(responses: DataFrame) -> DataFrame:
