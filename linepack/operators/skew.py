@@ -89,4 +89,5 @@ def with_group_stats(
     totals = slices.withColumns(
         {name: combine(name).over(group) for name, (combine, _) in stats.items()}
     )
-    return salted.join(totals, [*keys, "salt"]).drop("salt")
+    # In an inner join Spark may broadcast the rows, to the one task that has their group's totals.
+    return salted.join(totals, [*keys, "salt"], "left").drop("salt")
