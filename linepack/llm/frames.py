@@ -22,9 +22,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def doc_key() -> Column:
-    """What tells documents apart even if ids are null or repeated: id and hash of the text."""
-    parts = F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text_of()).alias("text_hash")
-    return F.struct(*parts)
+    """What tells documents apart even if ids are null or repeated: id and hash of the text.
+
+    Its fields are nullable, like those of a stored key. A join of the two thus needs no cast,
+    which would make Spark shuffle rows again that are already partitioned by the key.
+    """
+    return F.struct("doc_id", F.xxhash64(text_of())).cast("struct<doc_id:long,text_hash:long>")
 
 
 def attach(docs: DataFrame, facts: DataFrame, how: str = "left") -> DataFrame:

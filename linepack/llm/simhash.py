@@ -43,8 +43,8 @@ def near_duplicates(
     null id only if all its members do. A null text is empty, and a long one votes with all its
     shingles. Other columns are ignored, and no rows give no rows.
     """
-    members = _members(docs, shingle_words, radius, bucket_limit)
-    return members.select(
+    rows, prints = _grouped(docs, shingle_words, radius, bucket_limit)
+    return salted_join(rows, prints.drop("first"), "fingerprint", ["key"]).select(
         "key.doc_id", "fingerprint", F.col("leader.key.doc_id").alias("component_id")
     )
 
@@ -55,10 +55,13 @@ def drop_near_duplicates(
     radius: int = RADIUS,
     bucket_limit: int = BUCKET_LIMIT,
 ) -> DataFrame:
-    """Exactly one row of each component of ``near_duplicates``: one with the smallest id."""
-    members = _members(docs, shingle_words, radius, bucket_limit)
+    """Exactly one row of each component of ``near_duplicates``: one with the smallest id.
+
+    The texts are shuffled once, after each task has merged its repeated rows.
+    """
+    _, prints = _grouped(docs, shingle_words, radius, bucket_limit)
     key = spare_name(docs, "key")
-    leaders = members.filter(F.col("key") == F.col("leader.key")).select(F.col("key").alias(key))
+    leaders = prints.filter(F.col("first") == F.col("leader")).select(F.col("first.key").alias(key))
     distinct = docs.withColumn(key, doc_key()).dropDuplicates([key])
     return distinct.join(leaders, key, "left_semi").drop(key)
 
@@ -114,8 +117,13 @@ def near_links(prints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT)
     return map_groups(entries, "bucket", partial(_bucket_links, radius), "a long, b long")
 
 
-def _members(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int) -> DataFrame:
-    """``key, fingerprint, leader`` per row. Copies are reduced to one before any search."""
+def _grouped(
+    docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int
+) -> tuple[DataFrame, DataFrame]:
+    """``key, fingerprint`` per row, and per fingerprint its ``first`` row and group's ``leader``.
+
+    Copies are reduced to one before any search.
+    """
     if shingle_words < 1 or radius < 0:
         raise ValueError("shingle_words must be positive, and radius must not be negative")
     fingerprint = batch_column(
@@ -127,10 +135,8 @@ def _members(docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int
     components = connected_components(near_links(prints, radius, bucket_limit))
     linked = prints.join(components.withColumnRenamed("node", "fingerprint"), "fingerprint")
     led = with_group_stats(linked, ["component"], ["fingerprint"], leader=(F.min, "first"))
-    leaders = prints.join(led.select("fingerprint", "leader"), "fingerprint", "left").select(
-        "fingerprint", F.coalesce("leader", "first").alias("leader")
-    )
-    return salted_join(rows, leaders, "fingerprint", ["key"])
+    prints = prints.join(led.select("fingerprint", "leader"), "fingerprint", "left")
+    return rows, prints.withColumn("leader", F.coalesce("leader", "first"))
 
 
 def _simhashes(shingle_words: int, texts: pa.Array) -> pa.Array:

@@ -1,5 +1,6 @@
 """SimHash, covering masks and components."""
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -67,5 +68,17 @@ def test_one_row_of_each_group_stays(odd_docs, table):
     assert unordered(kept.select("doc_id")) == unordered(zip(expected))
 
 
+def test_dropping_shuffles_the_texts_once(spark, numbered, capsys):
+    kept = simhash.drop_near_duplicates(numbered([prose(1, 30), prose(1, 30), prose(2, 30)]))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        kept.explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput .*", capsys.readouterr().out)
+    assert sum("text#" in columns or "valueSet#" in columns for columns in shuffled) == 1
+
+
 def test_no_documents(no_docs):
     assert simhash.near_duplicates(no_docs).collect() == []
+    assert simhash.drop_near_duplicates(no_docs).collect() == []
