@@ -49,7 +49,11 @@ TAGS = {
 VALUE_TYPES = {2: "u1", 3: "u2", 4: "u4", 12: "f8"}
 SAMPLE_KINDS = {1: "u", 2: "i", 3: "f"}
 PIXEL_IS_POINT = [1025, 0, 1, 2]
+# The special codes of TIFF's LZW, and the bits of each code after a clearing.
+LZW_CLEAR, LZW_END, LZW_FIRST_PHRASE = 256, 257, 258
+LZW_WIDTHS = np.array([min(12, (LZW_FIRST_PHRASE + n).bit_length()) for n in range(4096)])
 
+_CODE_ENDS = np.cumsum(LZW_WIDTHS)
 _DECODED = (
     "path string, product string, obs_date date, "
     "reason string, lat double, lon double, t_anom double"
@@ -152,20 +156,39 @@ def _read_tags(content: bytes, byte_order: str) -> dict[str, list]:
 
 
 def _expand_lzw(data: bytes) -> bytes:
-    """TIFF's LZW: codes of 9 to 12 bits, where 256 clears the table and 257 ends the data."""
-    fresh = [bytes([byte]) for byte in range(256)] + [b"", b""]
-    table, previous, position, output = list(fresh), b"", 0, []
-    while position + (width := min(12, (len(table) + 1).bit_length())) <= 8 * len(data):
-        window = int.from_bytes(data[position // 8 : position // 8 + 3].ljust(3, b"\0"))
-        code = window >> (24 - width - position % 8) & ((1 << width) - 1)
-        position += width
-        if code == 257:
-            break
-        if code == 256:
-            table, previous = list(fresh), b""
-            continue
-        entry = table[code] if code < len(table) else previous + previous[:1]
-        if previous:
-            table.append(previous + entry[:1])
-        output.append(previous := entry)
-    return b"".join(output)
+    """TIFF's LZW. The codes between two clearings have fixed places, and are read at once."""
+    padded = np.frombuffer(data + bytes(2), np.uint8).astype(np.int32)
+    windows = padded[:-2] << 16 | padded[1:-1] << 8 | padded[2:]
+    position, output = 0, []
+    while True:
+        count = np.searchsorted(_CODE_ENDS, 8 * len(data) - position, "right")
+        widths = LZW_WIDTHS[:count]
+        byte, bit = np.divmod(position + _CODE_ENDS[:count] - widths, 8)
+        codes = np.append(windows[byte] >> (24 - widths - bit) & ((1 << widths) - 1), LZW_END)
+        stop = np.argmax((codes == LZW_CLEAR) | (codes == LZW_END))
+        if stop == len(LZW_WIDTHS):
+            raise ValueError("the LZW table is full and never cleared")
+        output.append(_spell_codes(codes[:stop]))
+        if codes[stop] == LZW_END:
+            return b"".join(output)
+        position += _CODE_ENDS[stop]
+
+
+def _spell_codes(codes: np.ndarray) -> bytes:
+    """Phrase ``k`` repeats the bytes of code number ``k`` and the byte after them.
+
+    Lengths and bytes thus point back to earlier ones, and pointer doubling resolves them all.
+    """
+    number, is_phrase = np.arange(len(codes)), codes >= LZW_FIRST_PHRASE
+    repeated = np.where(is_phrase, codes - LZW_FIRST_PHRASE, number)
+    if (is_phrase & (repeated >= number)).any():
+        raise ValueError("an LZW code is used before it is defined")
+    hops, reached = is_phrase.astype(int), repeated
+    while is_phrase[reached].any():
+        hops, reached = hops + hops[reached], reached[reached]
+    lengths = hops + 1
+    starts = np.cumsum(lengths) - lengths
+    source = np.arange(lengths.sum()) + np.repeat(starts[repeated] - starts, lengths)
+    while ((further := source[source]) != source).any():
+        source = further
+    return np.repeat(codes.astype(np.uint8), lengths)[source].tobytes()

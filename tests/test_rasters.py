@@ -5,6 +5,9 @@ import zlib
 from datetime import date
 
 import numpy as np
+import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from linepack.plans.handover import price_offline_rebuild
 from linepack.plans.outlook import (
@@ -12,6 +15,7 @@ from linepack.plans.outlook import (
     decode_outlook_rasters,
     outlook_raster_to_grid,
 )
+from linepack.sources.rasters import _expand_lzw
 from tests import odd_tables
 from tests.odd_tables import LANDED
 from tests.support import day, rows
@@ -77,6 +81,22 @@ def geotiff(
     return header + body + struct.pack(f"{order}H", len(entries)) + directory + bytes(4)
 
 
+@given(st.integers(1, 30_000), st.sampled_from([1, 2, 16, 256]), st.integers(0, 99))
+def test_lzw_round_trips_over_all_code_widths_and_clearings(size, alphabet, seed):
+    data = np.random.default_rng(seed).integers(alphabet, size=size, dtype=np.uint8).tobytes()
+    assert _expand_lzw(lzw(data)) == data
+
+
+@pytest.mark.parametrize(
+    "damaged, reason",
+    [(b"\x80\x7f\xff", "before it is defined"), (bytes(8000), "never cleared")],
+    ids=["undefined_code", "full_table"],
+)
+def test_damaged_lzw_is_refused(damaged, reason):
+    with pytest.raises(ValueError, match=reason):
+        _expand_lzw(damaged)
+
+
 def test_rasters_of_any_layout_become_grid_rows_and_bad_ones_are_set_aside(spark, tmp_path):
     pixels = np.random.default_rng(0).integers(-900, 30000, size=(40, 70))
     pixels[::3, ::4] = NO_DATA
