@@ -70,11 +70,15 @@ def build_flow_features(
 
 
 def refresh_flow_features(
-    spark: SparkSession, data_dir: str, table: str, received_from: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    received_from: date | None = None,
+    buckets: int = 1,
 ) -> DataFrame:
     """Bring a stored feature table up to date with the raw rows received from a day on."""
     flows, *covariates = _raw_inputs(spark, data_dir)
-    refresh_features(flows, covariates, table, received_from)
+    refresh_features(flows, covariates, table, received_from, buckets)
     return read_current(spark, table)
 
 
@@ -104,12 +108,16 @@ def flow_covariates(
 
 
 def refresh_features(
-    flows: DataFrame, covariates: Sequence[DataFrame], table: str, received_from: date | None
+    flows: DataFrame,
+    covariates: Sequence[DataFrame],
+    table: str,
+    received_from: date | None,
+    buckets: int = 1,
 ) -> None:
     """Rebuild the terminals that newly received rows can affect, and upsert what changed.
 
     Fills reach any distance in both directions, so an affected terminal is rebuilt whole. A new
-    table, or no ``received_from``, takes all terminals.
+    table, or no ``received_from``, takes all terminals. Only ``buckets`` with changes are compacted.
     """
     stored = read_current(flows.sparkSession, table)
     anchor, affected = flow_target(flows, TERMINAL), flows
@@ -121,7 +129,7 @@ def refresh_features(
     features = build_features(anchor, TERMINAL, daily, FLOW)
     if stored is not None:
         features = changed_rows(features, stored, (*TERMINAL, "date"))
-    upsert(features, table, (*TERMINAL, "date"))
+    upsert(features, table, (*TERMINAL, "date"), buckets=buckets)
 
 
 def _affected_terminals(

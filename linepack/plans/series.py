@@ -68,10 +68,10 @@ def ingest_series(
 
 
 def upsert_series(
-    spark: SparkSession, responses: str, table: str, series: str | None = None
+    spark: SparkSession, responses: str, table: str, series: str | None = None, buckets: int = 1
 ) -> DataFrame:
     """Merge a load of saved responses into the stored table of current series values."""
-    apply_load(read_raw(spark, responses, "series_responses"), table, series)
+    apply_load(read_raw(spark, responses, "series_responses"), table, series, buckets)
     return read_current(spark, table)
 
 
@@ -108,17 +108,21 @@ def accepted_records(
     return dated_records(parsed.where("status = 'ok'"), start, end, series)
 
 
-def apply_load(responses: DataFrame, table: str, series: str | None = None) -> None:
+def apply_load(
+    responses: DataFrame, table: str, series: str | None = None, buckets: int = 1
+) -> None:
     """Upsert whole responses. The greater ``response_id`` wins, so loads may come in any order.
 
-    A record of no series has no key to be stored under, and fails the load.
+    A record of no series has no key to be stored under, and fails the load. A new table is
+    divided into ``buckets`` by series, and a load compacts only those that it touches.
     """
     complaint = F.lit("a record names no series; pass the series that it belongs to")
     accepted = parse_responses(responses, series=series).where("status = 'ok'")
     checked = F.when(has_unnamed_records(), F.raise_error(complaint)).otherwise(F.col("records"))
     records = dated_records(accepted.withColumn("records", checked), HISTORY_START, series=series)
     current = latest_records(records, SERIES).select(*SERIES, "date", "value", "response_id")
-    upsert(current, table, (*SERIES, "date"), "response_id")
+    code_first = ("series_code", "route", "frequency", "date")
+    upsert(current, table, code_first, "response_id", buckets=buckets)
 
 
 def list_revisions(responses: DataFrame) -> DataFrame:

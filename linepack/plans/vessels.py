@@ -35,9 +35,11 @@ def count_vessels(
     return write_table(counts, f"{output}/vessel_daily.parquet")
 
 
-def update_vessel_counts(spark: SparkSession, events: str, store: str) -> DataFrame:
+def update_vessel_counts(
+    spark: SparkSession, events: str, store: str, buckets: int = 1
+) -> DataFrame:
     """Apply the downloads that are not applied yet to the stored daily vessel counts."""
-    apply_downloads(read_raw(spark, events, "vessel_events"), store)
+    apply_downloads(read_raw(spark, events, "vessel_events"), store, buckets)
     return read_current(spark, f"{store}/daily")
 
 
@@ -56,7 +58,7 @@ def summarize_vessels(
     return vessels.estimate_vessels(sketches)
 
 
-def apply_downloads(events: DataFrame, store: str) -> None:
+def apply_downloads(events: DataFrame, store: str, buckets: int = 1) -> None:
     """Merge whole downloads into ``store/daily``. Only the days that they touch are read.
 
     ``store/sightings`` remembers which vessels a day has already counted. ``store/downloads``
@@ -81,7 +83,8 @@ def apply_downloads(events: DataFrame, store: str) -> None:
     days = changes.groupBy(*TERMINAL_DAY).agg(
         *totals, F.expr("max(last_download_id) AS last_download_id")
     )
-    upsert(days.sortWithinPartitions("date"), f"{store}/daily", TERMINAL_DAY, version=version)
+    by_date = days.sortWithinPartitions("date")
+    upsert(by_date, f"{store}/daily", TERMINAL_DAY, version=version, buckets=buckets)
     append(events.select("download_id").distinct(), f"{store}/downloads", version)
 
 

@@ -48,11 +48,16 @@ class Feed:
             query = writer.option("checkpointLocation", f"{output}/checkpoint").start()
         query.awaitTermination()
 
-    def keep_current(self, aggregate: DataFrame, output: str, keys: Sequence[str]) -> DataFrame:
-        """Upsert the rows of an aggregate that each batch changes into ``output/table``."""
+    def keep_current(
+        self, aggregate: DataFrame, output: str, keys: Sequence[str], buckets: int = 1
+    ) -> DataFrame:
+        """Upsert the rows of an aggregate that each batch changes into ``output/table``.
+
+        Of the table's hash ``buckets`` of the first key, a batch compacts only those it touches.
+        """
 
         def store(changed: DataFrame, batch_id: int) -> None:
-            upsert(changed, f"{output}/table", keys, version=batch_id)
+            upsert(changed, f"{output}/table", keys, version=batch_id, buckets=buckets)
 
         spark = aggregate.sparkSession
         self.run(spark, aggregate.writeStream.outputMode("update").foreachBatch(store), output)

@@ -15,11 +15,11 @@ from linepack.streaming.feeds import Feed, replay
 HUB_DAY = ("hub_id", "date")
 
 
-def follow_prices(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
+def follow_prices(spark: SparkSession, feed: Feed, output: str, buckets: int = 1) -> DataFrame:
     """Maintain the current price per hub and day from quotes and corrections.
 
     The greatest ``row_id`` wins whenever it arrives. The stored table decides that, so the stream
-    itself needs no state.
+    itself needs no state. A batch compacts only the ``buckets`` of its own hubs.
     """
 
     def store(quotes: DataFrame, batch_id: int) -> None:
@@ -31,16 +31,16 @@ def follow_prices(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
             .selectExpr("hub_id", "obs_date AS date", "price", "row_id", "received_at")
         )
         latest = latest_per_key(dated, HUB_DAY, "row_id")
-        upsert(latest, f"{output}/table", HUB_DAY, "row_id", batch_id)
+        upsert(latest, f"{output}/table", HUB_DAY, "row_id", batch_id, buckets)
 
     feed.run(spark, feed.read(spark, "hub_prices").writeStream.foreachBatch(store), output)
     return read_current(spark, f"{output}/table")
 
 
-def follow_fuel_mix(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
+def follow_fuel_mix(spark: SparkSession, feed: Feed, output: str, buckets: int = 1) -> DataFrame:
     """Keep daily wind, solar and gas energy per zone current from hourly readings."""
     energy = daily_energy(feed.read(spark, "fuel_generation"), ("zone_id",))
-    return feed.keep_current(energy, output, ("zone_id", "date"))
+    return feed.keep_current(energy, output, ("zone_id", "date"), buckets)
 
 
 def follow_outlook_index(

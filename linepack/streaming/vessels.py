@@ -13,7 +13,9 @@ EVENT = ("terminal_id", "vessel_id", "event_time", "event_type")
 WINDOW_DAYS = (7, 14)
 
 
-def follow_vessel_counts(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
+def follow_vessel_counts(
+    spark: SparkSession, feed: Feed, output: str, buckets: int = 1
+) -> DataFrame:
     """Keep daily departures, arrivals and distinct vessels per terminal current.
 
     A stream cannot count distinct values. Instead, only a vessel's first sighting of the day
@@ -31,7 +33,7 @@ def follow_vessel_counts(spark: SparkSession, feed: Feed, output: str) -> DataFr
             F.expr("count(vessel_id) AS unique_vessels"),
         )
     )
-    return feed.keep_current(counts, output, TERMINAL_DAY)
+    return feed.keep_current(counts, output, TERMINAL_DAY, buckets)
 
 
 def follow_vessel_events(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
@@ -42,7 +44,9 @@ def follow_vessel_events(spark: SparkSession, feed: Feed, output: str) -> DataFr
     return spark.read.schema(events.schema).parquet(table)
 
 
-def follow_departure_windows(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
+def follow_departure_windows(
+    spark: SparkSession, feed: Feed, output: str, buckets: int = 1
+) -> DataFrame:
     """Keep sliding 7- and 14-day departure counts current for every day with a departure.
 
     A sliding window would update fourteen state rows per event. Here a state row is a fortnight,
@@ -70,7 +74,7 @@ def follow_departure_windows(spark: SparkSession, feed: Feed, output: str) -> Da
         .selectExpr(*TERMINAL_DAY, "counts[place] AS departures", *sums)
         .where("departures > 0")
     )
-    return feed.keep_current(windows, output, TERMINAL_DAY)
+    return feed.keep_current(windows, output, TERMINAL_DAY, buckets)
 
 
 def stream_vessel_daily(spark: SparkSession, data_dir: str) -> DataFrame:

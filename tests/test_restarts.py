@@ -70,6 +70,24 @@ def test_a_download_counts_once_despite_a_stop_and_a_second_offer(spark, odd_dir
         assert_same_rows(daily, run_sql(vessels_sql.STORED_COUNTS, odd_dir))
 
 
+@pytest.mark.parametrize(
+    "job, source, sql",
+    [
+        (series.upsert_series, "series_responses", series_sql.CURRENT_VALUES),
+        (vessels.update_vessel_counts, "vessel_events", vessels_sql.STORED_COUNTS),
+        (flow_features.refresh_flow_features, None, FLOW_FEATURES),
+    ],
+    ids=["series", "vessel_counts", "features"],
+)
+def test_buckets_do_not_change_a_table_that_is_loaded_twice(
+    spark, odd_dir, tmp_path, job, source, sql
+):
+    path = table_path(odd_dir, source) if source else odd_dir
+    job(spark, path, str(tmp_path), buckets=4)
+    assert_same_rows(job(spark, path, str(tmp_path)), run_sql(sql, odd_dir))
+    assert any(tmp_path.rglob("bucket=*"))
+
+
 def test_a_refresh_writes_only_what_a_late_weather_revision_changes(spark, tmp_path):
     tables, table = odd_tables.build(), str(tmp_path / "features")
     flow_features.refresh_flow_features(spark, odd_tables.write(tmp_path, tables), table)
@@ -170,6 +188,19 @@ def test_a_stream_restarts_from_its_checkpoint(spark, odd_dir, tmp_path, table,
     check_stream(spark, odd_dir, tmp_path, table, follow, sql)
 
 
+@pytest.mark.parametrize(
+    "table, follow, sql",
+    [
+        ("vessel_events", vessel_streams.follow_vessel_counts, vessels_sql.DAILY_COUNTS),
+        ("hub_prices", markets.follow_prices, results_sql.CURRENT_PRICES),
+    ],
+    ids=["vessel_counts", "prices"],
+)
+def test_a_stream_with_buckets_restarts(spark, odd_dir, tmp_path, table, follow, sql):
+    check_stream(spark, odd_dir, tmp_path, table, partial(follow, buckets=4), sql)
+    assert any(tmp_path.glob("out/table/v*/bucket=*"))
+
+
 def test_the_event_stream_remembers_events_across_runs(spark, odd_dir, tmp_path):
     follow, sql = vessel_streams.follow_vessel_events, results_sql.DISTINCT_EVENTS
     check_stream(spark, odd_dir, tmp_path, "vessel_events", follow, sql, can_stop=False)
