@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from linepack.llm.char_network import AFTER, BEFORE, Candidate
 from linepack.llm.frames import text_of
-from linepack.llm.secret_rules import search
+from linepack.llm.secret_rules import search, secret_part
 from linepack.llm.tasks import Batches, map_batches
 
 SCHEMA = "before string, value string, after string, is_secret boolean, origin string"
@@ -75,7 +75,8 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
 def _findings(text: str) -> Iterator[tuple]:
     spans, candidates = search(text)
     reported = bytearray(len(text))
-    for kind, start, end in spans:
+    for kind, *span in spans:
+        start, end = secret_part(text, kind, *span)
         reported[start:end] = b"\1" * (end - start)
         if kind != "hex":
             yield *in_context(text, start, end), True, "corpus"

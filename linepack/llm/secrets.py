@@ -18,7 +18,7 @@ from linepack.llm import char_network
 from linepack.llm.char_network import Network, sigmoid
 from linepack.llm.frames import spare_name, store, text_of
 from linepack.llm.secret_findings import in_context
-from linepack.llm.secret_rules import search
+from linepack.llm.secret_rules import search, secret_part
 from linepack.llm.tasks import batch_column
 
 MODEL_KIND = "model"
@@ -103,8 +103,9 @@ def calibrate(
 def scan_secrets(docs: DataFrame, model: SecretModel, text: str = "text") -> DataFrame:
     """Add ``secrets``: ``kind, start, end, probability`` by start (code points, end exclusive).
 
-    Every match of a base rule is there, without a probability. The network scores every candidate,
-    and adds as the kind ``model`` those from its threshold on that base spans do not yet cover.
+    Every match of a base rule is there, whole and without a probability: an assignment includes
+    its keyword. The network scores every candidate, and adds as the kind ``model`` those from its
+    threshold on that the secrets of base spans do not yet cover.
     Spans with one start follow the order of the rules. A null or empty text has none, and a long
     one is scanned whole. No other column is read, so null ids, repeated rows and empty tables pass
     unchanged, except that a column ``secrets`` is replaced. Nothing is shuffled.
@@ -118,7 +119,8 @@ def redact_secrets(
 ) -> DataFrame:
     """Replace each run of overlapping spans of ``scan_secrets`` in ``text`` by ``placeholder``.
 
-    A null text becomes empty; all rows and all other columns stay as they are.
+    An assignment loses only its value. A null text becomes empty; all rows and all other columns
+    stay as they are.
     """
     redact, changed = partial(_redacted, model, placeholder), spare_name(docs, "changed")
     redacted = batch_column(docs.sparkSession, redact, "string", text_of(text))
@@ -177,8 +179,8 @@ def _find(model: SecretModel, texts: list[str]) -> list[list[tuple]]:
 
 def _coverage(text: str, spans: list[tuple]) -> np.ndarray:
     covered = np.zeros(len(text), bool)
-    for _, start, end, _ in spans:
-        covered[start:end] = True
+    for *span, _ in spans:
+        covered[slice(*secret_part(text, *span))] = True
     return covered
 
 

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from linepack.llm import char_network, secrets
 from linepack.llm.secret_findings import bootstrap_findings
-from linepack.llm.secret_rules import search
+from linepack.llm.secret_rules import search, secret_part
 from tests.llm.brute_force import base_secrets
 from tests.llm.corpora import odd_rows, prose
 
@@ -32,6 +32,13 @@ def test_base_rules_match_as_plain_patterns_do(text):
     assert sorted(search(text)[0], key=lambda span: span[1]) == base_secrets(text)
 
 
+def test_an_assignment_spans_its_keyword_but_only_its_value_is_measured():
+    text = "é token=elevenchars API_KEY': 'AKIAABCDEFG7ABCDEF'"
+    spans, _ = search(text)
+    assert spans == [("assign", 20, 49), ("access", 31, 49)]
+    assert [secret_part(text, *span) for span in spans] == [(31, 49), (31, 49)]
+
+
 def test_the_gradient_is_that_of_the_loss():
     random = np.random.default_rng(0)
     network = char_network.Network(*(w.astype(float) for w in char_network.initial_network(random)))
@@ -80,9 +87,9 @@ def test_base_spans_stay_and_overlapping_ones_are_redacted_once(model, numbered)
     docs = numbered([start + '00ff00ff00ff00ff00" and secret: aaaaaaaaaaaa', None])
     spans, at = secrets.scan_secrets(docs, model).first().secrets, len(start)
     assert [span[:3] for span in spans] == [
-        ("assign", at, at + 18),
+        ("assign", at - 9, at + 18),
         ("hex", at, at + 18),
-        ("assign", at + 32, at + 44),
+        ("assign", at + 24, at + 44),
     ]
     redacted = [row.text for row in secrets.redact_secrets(docs, model).collect()]
     assert redacted == [start + '[SECRET]" and secret: [SECRET]', ""]
