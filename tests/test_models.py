@@ -160,3 +160,24 @@ def test_a_pooled_tree_keeps_to_its_leaf_limit(pooled_rows):
     assert (len(set(full)), len(set(y_hat))) == (32, 31)
     assert len(set(full[~np.isclose(full, y_hat, rtol=1e-9)])) == 2
     assert y_hat.mean() == pytest.approx(y.mean())
+
+
+def test_pooled_boosting_takes_one_job_per_level_of_a_tree(spark, pooled_rows):
+    def jobs(trees: int) -> int:
+        context.setJobGroup(group := f"boosting {trees} trees", group)
+        list(pooled.boost_pooled(pooled_rows[2], Boosting(trees=trees, max_depth=2)))
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.range(1).collect()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    context = spark.sparkContext
+    assert jobs(6) - jobs(1) <= 5 * 2
+
+
+def test_pooled_boosting_does_not_depend_on_the_partitions(pooled_rows):
+    def predictions(partitions: int) -> list[tuple]:
+        spread = pooled_rows[2].repartition(partitions, "row")
+        (boosted,) = pooled.boost_pooled(spread, Boosting(trees=3, max_depth=3, max_bins=3))
+        return rows(boosted, "row", "y_hat")
+
+    assert predictions(1) == predictions(7)
