@@ -1,11 +1,19 @@
 """One CSV file per series, with the header ``date,<name of the series>``."""
 
+import uuid
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linepack.functions.csv_text import cell_at
 from linepack.functions.numbers import parse_number
 from linepack.functions.times import parse_date
+from linepack.session import task_slots
 from linepack.sources import files
 from linepack.sources.deliveries import data_lines, with_header
 
@@ -14,6 +22,7 @@ _WRITER_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def write_series_files(values: DataFrame, folder: str) -> None:
@@ -22,21 +31,50 @@ def write_series_files(values: DataFrame, folder: str) -> None:
     Every file has its own header, so that goes in as the first row. A name may hold anything, so
     the file's folder is called after its plain characters and its hash.
     """
+    spark = values.sparkSession
     headers = values.select("series").distinct().selectExpr("*", "NULL", "'date'", "series")
     lines = values.selectExpr("series", "date", "string(date) AS day", "string(value) AS cell")
     name = "concat(left(regexp_replace(series, '[^A-Za-z0-9]', '_'), 40), '-', md5(series)) AS name"
     rows = lines.union(headers).selectExpr(name, "date", "day", "cell")
     ordered = rows.repartition("name").sortWithinPartitions("name", "date").drop("date")
-    files.claim(values.sparkSession, folder)
+    files.claim(spark, folder)
+    if (target := files.qualified(spark, folder)).startswith("file:"):
+        ordered = _written_by_tasks(ordered, target.removeprefix("file:"))
     ordered.write.mode("overwrite").options(**_WRITER_OPTIONS).partitionBy("name").csv(folder)
 
 
 def read_series_files(spark: SparkSession, folder: str) -> DataFrame:
     """``series, date, value`` of such files. The column beside the date gives name and values."""
     reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.csv")
-    texts = reader.text(folder, wholetext=True).toDF("csv_text")
+    # Left alone, Spark would start a task for every folder just to list its one file.
+    before = spark.conf.get(_LISTING_TASKS)
+    spark.conf.set(_LISTING_TASKS, task_slots(spark))
+    try:
+        texts = reader.text(folder, wholetext=True).toDF("csv_text")
+    finally:
+        spark.conf.set(_LISTING_TASKS, before)
     return data_lines(with_header(texts)).select(
         cell_at("header", F.lit(1)).alias("series"),
         parse_date(cell_at("cells", F.lit(0))).alias("date"),
         parse_number(cell_at("cells", F.lit(1))).alias("value"),
     )
+
+
+def _written_by_tasks(ordered: DataFrame, folder: str) -> DataFrame:
+    """No rows: the tasks put them into a mounted folder, which Spark only clears and marks as done.
+
+    There, Hadoop without its native library starts three ``chmod`` processes for every series, and
+    the driver then moves each file. A file appears whole, and a retried task replaces it.
+    """
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
+        for name, own in groupby(rows, itemgetter(0)):
+            draft = Path(folder, f"name={name}", f".{uuid.uuid4().hex}")
+            draft.parent.mkdir(exist_ok=True)
+            draft.write_bytes(b"".join(line + b"\n" for _, line in own))
+            draft.replace(draft.with_name("part-00000.csv"))
+        return iter(())
+
+    line = F.to_csv(F.struct("day", "cell"), _WRITER_OPTIONS).cast("binary")
+    return ordered.select("name", line.alias("line")).mapInArrow(write, ordered.schema)
