@@ -49,11 +49,13 @@ def rebuild_prices_offline(
     """
     grids = {product: f"{output}/outlook/grid_{product}.csv" for product in products}
 
+    def export(grid: DataFrame, product: str) -> None:
+        own = grid.where(F.col("product") == product)
+        write_csv(own.withColumnRenamed("obs_date", "date"), grids[product])
+
     def outlook_stages() -> None:
         grid = decode_outlook_rasters(spark, rasters, f"{output}/outlook", products)
-        for product, path in grids.items():
-            own = grid.where(F.col("product") == product)
-            write_csv(own.withColumnRenamed("obs_date", "date"), path)
+        side_by_side(spark, [partial(export, grid, product) for product in grids])
         build_outlook_index(spark, list(grids.values()), f"{output}/outlook", products)
 
     storage_stage = partial(ingest_plain_fallback, spark, fallback, f"{output}/storage", archive)
