@@ -107,16 +107,28 @@ def near_links(prints: DataFrame, radius: int, bucket_limit: int = BUCKET_LIMIT)
     searchable, crowded = [], prints
     while crowded is not None:
         entries = crowded.select("fingerprint", F.explode(masks).alias("mask"))
+        if searchable:
+            entries = store(entries.distinct(), "divided-prints")
         calm, crowded = split_crowded(
             entries.withColumn("bucket", bucket), "bucket", bucket_limit, ["fingerprint"]
         )
         searchable.append(calm.select("bucket", "fingerprint"))
         if crowded is not None:
-            crowded, masks = store(crowded.select("fingerprint", "mask"), "crowded-prints"), finer
+            crowded, masks = _with_shared_bits(store(crowded, "crowded-prints")), finer
     entries = reduce(DataFrame.unionByName, searchable)
     return map_groups(entries, "bucket", partial(_bucket_links, radius), "a long, b long")
 
 
+def _with_shared_bits(entries: DataFrame) -> DataFrame:
+    """Each ``fingerprint`` with the ``mask`` of all bits on which its bucket agrees.
+
+    Many masks catch the same cluster. Its buckets thus become one, which is divided only once.
+    """
+    bits = {"in_any": (F.bit_or, "fingerprint"), "in_all": (F.bit_and, "fingerprint")}
+    compared = with_group_stats(entries, ["bucket"], ["fingerprint"], **bits)
+    return compared.selectExpr("fingerprint", "~(in_any ^ in_all) AS mask").distinct()
+
+
 def _grouped(
     docs: DataFrame, shingle_words: int, radius: int, bucket_limit: int
 ) -> tuple[DataFrame, DataFrame]:
