@@ -1,124 +1,187 @@
-"""The least-squares trees of one boosted model, grown best split first from histograms.
+"""The least-squares trees of several boosted models, grown side by side and a level at a time.
 
-All stages see the same features, so values are mapped to bins once. A node then needs one count
-of its rows per bin, and only the smaller of two siblings needs even that: the other's is the
-difference to their parent's (Ke and others, "LightGBM", 2017).
+One series is too short to repay the cost of an array operation, so the rows of several fits lie
+end to end. Each feature is sorted once, and splits keep that order, so one running sum scores every
+cut of a level. It adds whole numbers and returns to zero after each node: no fit affects another.
 """
 
 import heapq
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 import numpy as np
 
 from linepack.models.kernels.trees import LEAF, midpoints
 
-
-@dataclass(slots=True)
-class Node:
-    """A node, and while it is a leaf, the best way to split it."""
-
-    rows: np.ndarray
-    depth: int
-    left_sums: np.ndarray | None = None
-    gain: float = 0.0
-    cut: int = 0
-    feature: int = LEAF
-    value: float = 0.0
-    children: Sequence = ()
-
-    def __lt__(self, other) -> bool:
-        return self.gain > other.gain
+# A split's right child follows its ``left`` one. Nodes that a leaf limit cut off have no ``fit``.
+NODE = np.dtype(
+    [(name, int) for name in ("fit", "depth", "feature", "left")]
+    + [(name, float) for name in ("gain", "value")]
+)
+NO_FIT = -1
+# Rounded labels get this many further bits, to hold the fraction of a node's mean.
+MEAN_BITS = 11
 
 
 class TreeGrower:
-    """Grows trees for changing labels on fixed features. A limit of None is no limit."""
+    """Grows a tree for each of some fixed matrices, for changing labels. None is no limit."""
 
     def __init__(
         self,
-        x: np.ndarray,
+        matrices: Sequence[np.ndarray],
         max_bins: int | None,
         max_depth: int | None,
         max_leaves: int | None,
         min_leaf: int,
     ):
-        self.max_depth, self.max_leaves = max_depth or len(x), max_leaves or len(x)
-        self.min_leaf = min_leaf
-        # The bins of all features are numbered through, so that one histogram serves them all.
-        edges = [_upper_edges(column, max_bins or len(x)) for column in x.T]
-        sizes = np.array([len(own) for own in edges])
-        self.edges, self.feature = np.concatenate(edges), np.arange(len(edges)).repeat(sizes)
-        self.first_bins = sizes.cumsum() - sizes
-        self.bins = np.column_stack([*map(np.searchsorted, edges, x.T)]) + self.first_bins
-        self.columns = list(self.bins.T.copy())
-        self.unit = 2.0 ** (52 - len(x).bit_length())
-
-    def grow(self, label: np.ndarray) -> tuple[Node, np.ndarray]:
-        """A tree, and what it predicts for each row."""
-        # A row counts one unit plus its label as a far smaller whole number, so that a single
-        # exact sum tells both how many rows there are and what their labels add up to.
-        packed = self.unit + np.rint(label / (np.abs(label).sum() or 1) * (self.unit / 4))
-        root = Node(np.arange(len(label)), depth=0)
-        self._find_cut(root, self._left_sums(packed, root.rows))
-        leaves = [root]
-        while len(leaves) < self.max_leaves and leaves[0].gain > 0:
-            for child in self._split(heapq.heappop(leaves), packed):
-                heapq.heappush(leaves, child)
-
-        fitted = np.empty(len(label))
-        for leaf in leaves:
-            fitted[leaf.rows] = leaf.value = np.add.reduce(label[leaf.rows]) / len(leaf.rows)
-            leaf.rows = leaf.left_sums = None
-        return root, fitted
-
-    def _split(self, node: Node, packed: np.ndarray) -> Sequence[Node]:
-        node.feature, node.value = self.feature[node.cut], self.edges[node.cut]
-        goes_left = self.columns[node.feature][node.rows] <= node.cut
-        node.children = [Node(node.rows[side], node.depth + 1) for side in (goes_left, ~goes_left)]
-        smaller, larger = sorted(node.children, key=lambda child: len(child.rows))
-        if larger.depth < self.max_depth and len(larger.rows) >= 2 * self.min_leaf:
-            left_sums = self._left_sums(packed, smaller.rows)
-            self._find_cut(smaller, left_sums)
-            self._find_cut(larger, node.left_sums - left_sums)
-        node.rows = node.left_sums = None
-        return node.children
-
-    def _left_sums(self, packed: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Per bin, the sum over the rows in it or in a lower bin of the same feature."""
-        own, bins = packed[rows], self.bins.take(rows, axis=0)
-        sums = np.bincount(bins.ravel(), own.repeat(len(self.columns)), len(self.edges))
-        sums[self.first_bins[1:]] -= np.add.reduce(own)
-        return sums.cumsum()
-
-    def _find_cut(self, node: Node, left_sums: np.ndarray) -> None:
-        size = len(node.rows)
-        if size < 2 * self.min_leaf:
-            return
-        left_rows = np.rint(left_sums * (1 / self.unit))
-        score = np.square((left_sums - left_rows * (left_sums[-1] / size)).astype(np.float32))
-        balance = left_rows.astype(np.float32)
-        balance *= size - balance
-        score *= balance >= self.min_leaf * (size - self.min_leaf)
-        balance += 1e-9
-        score /= balance
-        node.left_sums, node.cut = left_sums, int(score.argmax())
-        node.gain = float(score[node.cut]) * size
-
-
-def flatten(roots: Sequence[Node]) -> tuple[np.ndarray, np.ndarray]:
-    """The features and values of all nodes, in the order in which trees are stored."""
-    nodes, level = [], roots
-    while level:
-        nodes += level
-        level = [child for node in level for child in node.children]
-    return np.array([n.feature for n in nodes], np.int16), np.array([n.value for n in nodes])
-
-
-def _upper_edges(column: np.ndarray, max_bins: int) -> np.ndarray:
-    """A bin for each value of the column, or bins of equally many rows if that is too many."""
-    values = np.unique(column)
-    edges = np.append(midpoints(values[:-1], values[1:]), np.inf)
+        self.sizes = np.array([len(x) for x in matrices])
+        rows = int(self.sizes.sum())
+        self.max_depth, self.min_leaf = max_depth or rows, min_leaf
+        self.max_leaves = max_leaves or rows
+        self.max_nodes = 2 * min(len(matrices) << self.max_depth, len(matrices) + rows // min_leaf)
+        self.scales = np.repeat([2.0 ** (50 - len(x).bit_length()) for x in matrices], self.sizes)
+
+        binned = [_binned(x, max_bins or len(x)) for x in matrices]
+        self.edges = np.hstack([edges for _, edges in binned])
+        # A key holds a row's bin in one feature above the row's number.
+        self.row_mask = 2 ** rows.bit_length() - 1
+        keys = np.hstack([bins for bins, _ in binned]) << rows.bit_length() | np.arange(rows)
+        keys = keys.astype(np.int32 if keys.max() < 2**31 else np.int64)
+        self.keys = np.hstack([*map(np.sort, np.hsplit(keys, self.sizes.cumsum()[:-1]))])
+        self.roots = self._unpack(self.keys)
+        self.sums = np.empty(keys.size, np.int64)
+
+    def grow(self, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes of one tree per fit, level by level, and what they predict for each row."""
+        keys, (order, ends_bin), sizes, count = self.keys, self.roots, self.sizes, len(self.sizes)
+        totals = np.add.reduceat(np.abs(label), sizes.cumsum() - sizes)
+        shares = label / np.where(totals > 0, totals, 1).repeat(sizes)
+        whole = np.rint(shares * self.scales).astype(np.int64) << MEAN_BITS
+
+        nodes = np.zeros(self.max_nodes, NODE)
+        fit, left = nodes["fit"], nodes["left"]
+        level = fit[:count] = np.arange(count)
+        leaf_of_row, leaves = np.empty(len(label), int), np.ones(count, int)
+        for depth in range(1, self.max_depth + 1):
+            gain, feature, left_sizes, last_row = self._find_cuts(order, ends_bin, sizes, whole)
+            nodes["gain"][level], nodes["feature"][level] = gain, feature
+            nodes["value"][level] = self.edges[feature, last_row]
+            grown = np.bincount(fit[level[gain > 0]], minlength=len(leaves))
+            leaves += grown
+            for root in np.flatnonzero(grown * (leaves > self.max_leaves)):
+                _keep_best_splits(nodes, root, self.max_leaves - 1)
+            is_split = nodes["gain"][level] > 0
+            parents = np.sort(level[is_split])
+            added = slice(count, count := count + 2 * len(parents))
+            fit[added], nodes["depth"][added] = fit[parents].repeat(2), depth
+            left[parents] = np.arange(added.start, count, 2)
+
+            rows = order.take((feature * order.shape[1]).repeat(sizes) + np.arange(order.shape[1]))
+            children = np.where(is_split, left[level] + [[0], [1]], level)
+            sizes = np.array([left_sizes, sizes - left_sizes])
+            leaf_of_row[rows] = children.T.repeat(sizes.T.ravel())
+            is_open = is_split & (sizes >= 2 * self.min_leaf)
+            if depth == self.max_depth or not is_open.any():
+                break
+            side = np.empty(count, np.int8)
+            side[children] = is_open * [[1], [2]]
+            keys = _partition(keys, side.take(leaf_of_row).take(order.ravel(), mode="clip"))
+            (order, ends_bin), level, sizes = self._unpack(keys), children[is_open], sizes[is_open]
+        return _with_leaves(nodes[:count], leaf_of_row, label)
+
+    def _unpack(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The keys' rows, and for all keys but the last whether the next is in another bin."""
+        rows = keys & self.row_mask
+        bins = (keys - rows).ravel()
+        return rows.astype(np.intp), bins[1:] != bins[:-1]
+
+    def _find_cuts(self, order: np.ndarray, ends_bin: np.ndarray, sizes: np.ndarray, whole):
+        """Per node, its best cut's gain, feature, number of rows on the left, and the last of them.
+
+        Ties go to the first feature, then to the first cut. ``whole`` is centred on each node.
+        """
+        ends, own = sizes.cumsum(), whole.take(order[0])
+        starts, sums = ends - sizes, self.sums[: order.size].reshape(order.shape)
+        mean, remainder = np.divmod(np.add.reduceat(own, starts), sizes)
+        whole[order[0]] = own - mean.repeat(sizes)
+        whole.take(order, out=sums, mode="clip")
+        sums[:, ends - 1] -= remainder
+        score = sums.cumsum(axis=1, out=sums).astype(np.float32)
+        score.ravel()[:-1] *= ends_bin
+        np.abs(score, out=score)
+
+        before = np.arange(1, len(own) + 1, dtype=np.int32) - starts.astype(np.int32).repeat(sizes)
+        after = sizes.astype(np.int32).repeat(sizes) - before
+        top = np.square(score.max(axis=0)) * (np.minimum(before, after) >= self.min_leaf)
+        top /= before.astype(np.float32) * after.astype(np.float32) + 1e-9
+        best = np.maximum.reduceat(top, starts)
+        (tied,) = (top == best.repeat(sizes)).nonzero()
+        cells = score[:, tied].argmax(axis=0) * len(own) + tied
+        feature, cut = np.divmod(np.minimum.reduceat(cells, tied.searchsorted(starts)), len(own))
+        return best * sizes, feature, before[cut], order[feature, cut]
+
+
+def flatten(stages: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Per fit, the features and values of all its nodes, in the order in which trees are stored."""
+    fit, depth, feature, value = (
+        np.concatenate([nodes[name] for nodes in stages])
+        for name in ("fit", "depth", "feature", "value")
+    )
+    order = np.lexsort((depth, fit))
+    _, *parts = np.split(order, fit[order].searchsorted(np.arange(fit.max() + 1)))
+    return [(feature[own].astype(np.int16), value[own]) for own in parts]
+
+
+def _partition(keys: np.ndarray, sides: np.ndarray) -> np.ndarray:
+    """Per feature, the keys of side 1 and then those of side 2, in their order."""
+    halves = [keys.compress(sides == half).reshape(len(keys), -1) for half in (1, 2)]
+    return np.concatenate(halves, axis=1)
+
+
+def _keep_best_splits(nodes: np.ndarray, root: int, splits: int) -> None:
+    """Clear the gain of the nodes at which a tree stops if it is grown best split first."""
+    gain, left = nodes["gain"], nodes["left"]
+    leaves = [(-gain.item(root), root)]
+    while splits and leaves:
+        splits -= 1
+        if first := left.item(heapq.heappop(leaves)[1]):
+            for child in (first, first + 1):
+                heapq.heappush(leaves, (-gain.item(child), child))
+    dropped = [node for _, node in leaves]
+    for node in dropped:
+        if first := left.item(node):
+            dropped += first, first + 1
+    gain[dropped] = 0
+
+
+def _with_leaves(nodes: np.ndarray, leaf_of_row: np.ndarray, label: np.ndarray):
+    """The nodes with their leaves' mean labels, and each row's. Splits without gain are undone."""
+    is_leaf, owner = nodes["gain"] == 0, np.arange(len(nodes))
+    for node in np.flatnonzero(is_leaf & (nodes["left"] > 0)):
+        children = slice(first := nodes["left"][node], first + 2)
+        owner[children], nodes["fit"][children] = owner[node], NO_FIT
+    leaf = owner.take(leaf_of_row)
+    sizes = np.bincount(leaf, minlength=len(nodes))
+    means = np.bincount(leaf, label, len(nodes)) / np.maximum(sizes, 1)
+    nodes["feature"][is_leaf], nodes["value"][is_leaf] = LEAF, means[is_leaf]
+    return nodes.copy(), means.take(leaf)
+
+
+def _binned(x: np.ndarray, max_bins: int) -> tuple[np.ndarray, np.ndarray]:
+    """By feature and row, the number of the value's bin and that bin's upper edge."""
+    order = x.T.argsort()
+    ordered = np.take_along_axis(x.T, order, axis=1)
+    bins, edges = np.empty(order.shape, int), np.empty(order.shape)
+    for feature, column in enumerate(ordered):
+        own = _upper_edges(column, max_bins)
+        bins[feature, order[feature]] = own.searchsorted(column)
+        edges[feature] = own[bins[feature]]
+    return bins, edges
+
+
+def _upper_edges(ordered: np.ndarray, max_bins: int) -> np.ndarray:
+    """A bin for each value of a sorted column, or bins of equally many rows if that is too many."""
+    edges = np.append(midpoints(ordered[:-1], ordered[1:])[ordered[:-1] < ordered[1:]], np.inf)
     if len(edges) <= max_bins:
         return edges
-    quantiles = np.sort(column)[np.arange(1, max_bins + 1) * len(column) // max_bins - 1]
+    quantiles = ordered[np.arange(1, max_bins + 1) * len(ordered) // max_bins - 1]
     return np.unique(edges[edges.searchsorted(quantiles)])

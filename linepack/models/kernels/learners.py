@@ -1,6 +1,7 @@
 """The learners, which fit a model to a matrix without missing values."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -12,6 +13,8 @@ from linepack.models.kernels.trees import leaf_values, tree_count
 
 # Forests are grown and followed in parts of about this many pairs of a tree and a row.
 PART_PAIRS = 250_000
+# Models are boosted side by side until their matrices have about this many cells in all.
+BOOSTED_CELLS = 400_000
 
 
 class Fitted(NamedTuple):
@@ -50,6 +53,16 @@ class Learner(ABC):
         """That model's predictions for other rows, when the model itself is not kept."""
         return self.fit(x, y).predict(unseen)
 
+    def fit_each(self, xs: Sequence[np.ndarray], ys: Sequence[np.ndarray]) -> Iterator[Fitted]:
+        """What ``fit`` gives for each of some equally wide matrices and its labels."""
+        return map(self.fit, xs, ys)
+
+    def fit_predict_each(
+        self, xs: Sequence[np.ndarray], ys: Sequence[np.ndarray], unseen: Sequence[np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """What ``fit_predict`` gives for each of them."""
+        return map(self.fit_predict, xs, ys, unseen)
+
 
 @dataclass(frozen=True)
 class Ridge(Learner):
@@ -112,14 +125,27 @@ class Boosting(Learner):
     seed: int = 42
 
     def fit(self, x, y):
+        return next(self.fit_each([x], [y]))
+
+    def fit_each(self, xs, ys):
+        cells = np.cumsum([x.size for x in xs])
+        part = (cells - 1) * max(round(cells[-1] / BOOSTED_CELLS), 1) // cells[-1]
+        for own in np.split(np.arange(len(xs)), np.flatnonzero(np.diff(part)) + 1):
+            yield from self._boost([xs[n] for n in own], [ys[n] for n in own])
+
+    def fit_predict_each(self, xs, ys, unseen):
+        return map(Fitted.predict, self.fit_each(xs, ys), unseen)
+
+    def _boost(self, xs: Sequence[np.ndarray], ys: Sequence[np.ndarray]) -> Iterator[Fitted]:
         limits = self.max_bins, self.max_depth, self.max_leaves, self.min_leaf
-        grower = TreeGrower(_without_noise(x), *limits)
-        residual, roots = y - y.mean(), []
+        grower = TreeGrower([*map(_without_noise, xs)], *limits)
+        residual, stages = np.concatenate([y - y.mean() for y in ys]), []
         for _ in range(self.trees):
-            root, fitted = grower.grow(residual)
+            nodes, fitted = grower.grow(residual)
             residual -= self.rate * fitted
-            roots.append(root)
-        return Fitted(float(y.mean()), None, self.rate * self.trees, *flatten(roots))
+            stages.append(nodes)
+        for y, nodes in zip(ys, flatten(stages)):
+            yield Fitted(float(y.mean()), None, self.rate * self.trees, *nodes)
 
 
 def _without_noise(x: np.ndarray) -> np.ndarray:

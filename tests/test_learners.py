@@ -86,6 +86,16 @@ def test_growing_only_the_needed_branches_changes_no_prediction(monkeypatch, par
     assert partial[3] == whole.predict(unseen[3:4])[0]
 
 
+@pytest.mark.parametrize("limits", [{"max_depth": 3}, {"max_leaves": 6, "min_leaf": 3}])
+def test_models_boosted_side_by_side_equal_those_boosted_alone(limits):
+    xs, ys = zip(*(planted(rows, rows) for rows in (70, 1, 300, 5, 41)))
+    ys = [y * scale for y, scale in zip(ys, (1e9, 1, 1e-9, 1, 0))]
+    learner = Boosting(trees=8, **limits)
+    for together, alone in zip(learner.fit_each(xs, ys), map(learner.fit, xs, ys), strict=True):
+        assert together.node_feature.tolist() == alone.node_feature.tolist()
+        assert together.node_value.tolist() == alone.node_value.tolist()
+
+
 def test_binned_boosting_cuts_only_between_bins():
     x = np.arange(100.0)[:, None]
     y_hat = Boosting(max_depth=6, max_bins=4).fit(x, x[:, 0]).predict(x)
