@@ -1,11 +1,12 @@
-"""What one task does with the Arrow rows of one series.
+"""What one task does with the Arrow rows of its series.
 
 Rows carry their features in a list column ``x``, and one label per horizon in ``labels``.
 A horizon uses only the rows that have its own label.
 """
 
-from collections.abc import Mapping, Sequence
-from itertools import product
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from itertools import batched, groupby, pairwise, product
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -34,31 +35,52 @@ FOLD_FIELDS = pa.schema([*list(MODEL_FIELDS)[:3], ("y_hat", pa.float64())])
 # A forest grows with its series and takes megabytes, so its nodes are spread over small rows.
 PIECE_NODES = 8192
 NODE_TYPES = {"node_feature": np.int16, "node_value": np.float64}
+# A learner is handed this many fits at a time, whichever series, folds and horizons they are for.
+FITS_AT_ONCE = 64
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
+    """The rows of each key in turn and in date order, from batches that are sorted by the keys."""
+
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[list, pa.RecordBatch]]:
+        changes = np.zeros(len(batch) - 1, bool)
+        for key in keys:
+            changes |= np.diff(batch[key].dictionary_encode("encode").indices) != 0
+        for start, end in pairwise([0, *np.flatnonzero(changes) + 1, len(batch)]):
+            yield [batch[key][start] for key in keys], batch[start:end]
+
+    pieces = (run for batch in filter(len, batches) for run in runs(batch))
+    for _, own in groupby(pieces, itemgetter(0)):
+        yield pa.Table.from_batches([rows for _, rows in own]).sort_by("date")
 
 
 def fit_series(
-    rows: pa.Table,
+    series: Iterable[pa.Table],
     keys: Sequence[str],
     learners: Mapping[str, Learner],
     horizons: Sequence[int],
     fitted_rows: slice | None,
-) -> pa.Table:
-    """One model per learner and horizon, unless no row has that horizon's label."""
-    rows = rows.sort_by("date")
-    x, days, records = matrix(rows["x"]), rows["date"].cast(pa.int32()).to_numpy(), []
-    for horizon, label in zip(horizons, matrix(rows["labels"]).T):
-        if not (own := ~np.isnan(label)).any():
-            continue
-        filled = impute(x[own], fill := medians(x[own]))
-        for name, learner in learners.items():
-            model = learner.fit(filled, label[own])
+) -> Iterator[pa.Table]:
+    """Per series one model per learner and horizon, unless no row has that horizon's label."""
+
+    def fits(rows: pa.Table) -> Iterator[tuple]:
+        x, days = matrix(rows["x"]), rows["date"].cast(pa.int32()).to_numpy()
+        for horizon, label in zip(horizons, matrix(rows["labels"]).T):
+            if (own := ~np.isnan(label)).any():
+                filled = impute(x[own], fill := medians(x[own]))
+                yield (horizon, days[own], filled, fill), (filled, label[own])
+
+    methods = {name: learner.fit_each for name, learner in learners.items()}
+    for rows, results in _run_fits(series, fits, methods):
+        records = []
+        for (horizon, days, filled, fill), name, model in results:
             first, *further = model_records(name, horizon, len(filled), fill, model)
             if fitted_rows is not None:
-                first["fitted_dates"] = days[own][fitted_rows]
+                first["fitted_dates"] = days[fitted_rows]
                 first["fitted_values"] = model.predict(filled[fitted_rows])
             records += [first, *further]
-    models = pa.Table.from_pylist(records, MODEL_FIELDS)
-    return _extend(rows.select(keys), [0] * len(models), models)
+        models = pa.Table.from_pylist(records, MODEL_FIELDS)
+        yield _extend(rows.select(keys), [0] * len(models), models)
 
 
 def model_records(
@@ -84,24 +106,31 @@ def model_records(
 
 
 def score_folds(
-    rows: pa.Table, learners: Mapping[str, Learner], horizons: Sequence[int], leak_free: bool
-) -> pa.Table:
+    series: Iterable[pa.Table],
+    learners: Mapping[str, Learner],
+    horizons: Sequence[int],
+    leak_free: bool,
+) -> Iterator[pa.Table]:
     """Predict the rows of each fold from medians and models fitted afresh on earlier rows."""
-    rows = rows.sort_by("date")
-    x, labels, days = matrix(rows["x"]), matrix(rows["labels"]), rows["date"].to_numpy()
-    positions, records = [], []
-    for fold, (horizon, label) in product(_folds(rows), zip(horizons, labels.T.copy())):
-        size = days.searchsorted(days[fold[0]] - (horizon if leak_free else 1), side="right")
-        train, test = (part[~np.isnan(label[part])] for part in (np.arange(size), fold))
-        if not len(train) or not len(test):
-            continue
-        filled = impute(x[: fold[-1] + 1], medians(x[train]))
-        for name, learner in learners.items():
-            y_hat = learner.fit_predict(filled[train], label[train], filled[test])
+
+    def fits(rows: pa.Table) -> Iterator[tuple]:
+        x, labels, days = matrix(rows["x"]), matrix(rows["labels"]), rows["date"].to_numpy()
+        for fold, (horizon, label) in product(_folds(rows), zip(horizons, labels.T.copy())):
+            size = days.searchsorted(days[fold[0]] - (horizon if leak_free else 1), side="right")
+            train, test = (part[~np.isnan(label[part])] for part in (np.arange(size), fold))
+            if len(train) and len(test):
+                filled = impute(x[: fold[-1] + 1], medians(x[train]))
+                yield (horizon, len(train), test), (filled[train], label[train], filled[test])
+
+    methods = {name: learner.fit_predict_each for name, learner in learners.items()}
+    for rows, results in _run_fits(series, fits, methods):
+        positions, records = [], []
+        for (horizon, train_rows, test), name, y_hat in results:
             positions += test.tolist()
-            about = {"model": name, "horizon": horizon, "train_rows": len(train)}
+            about = {"model": name, "horizon": horizon, "train_rows": train_rows}
             records += [about | {"y_hat": value} for value in y_hat.tolist()]
-    return _extend(rows.drop_columns(["x"]), positions, pa.Table.from_pylist(records, FOLD_FIELDS))
+        scored = pa.Table.from_pylist(records, FOLD_FIELDS)
+        yield _extend(rows.drop_columns(["x"]), positions, scored)
 
 
 def fold_medians(rows: pa.Table) -> pa.Table:
@@ -158,6 +187,28 @@ def impute(x: np.ndarray, fill: np.ndarray) -> np.ndarray:
     return np.where(np.isnan(fill), 0.0, np.where(np.isnan(x), fill, x))
 
 
+def _run_fits(
+    series: Iterable[pa.Table],
+    fits: Callable[[pa.Table], Iterator[tuple]],
+    methods: Mapping[str, Callable[..., Iterator]],
+) -> Iterator[tuple[pa.Table, Iterator[tuple]]]:
+    """Each series that has fits, with a ``(note, name, result)`` per fit and method.
+
+    ``fits`` gives a note and the arrays of each fit. A method gets those of many series at once.
+    """
+
+    def results() -> Iterator[tuple]:
+        pending = ((owner, *fit) for owner in enumerate(series) for fit in fits(owner[1]))
+        for some in batched(pending, FITS_AT_ONCE):
+            owners, notes, arrays = zip(*some)
+            running = {name: method(*zip(*arrays)) for name, method in methods.items()}
+            for (owner, note), name in product(zip(owners, notes), running):
+                yield owner, (note, name, next(running[name]))
+
+    for (_, rows), own in groupby(results(), itemgetter(0)):
+        yield rows, map(itemgetter(1), own)
+
+
 def _assemble(first: dict, stored: pa.Table) -> Fitted:
     """The tree model that begins with the row ``first``."""
     is_own = (pc.field("model") == first["model"]) & (pc.field("horizon") == first["horizon"])

@@ -1,13 +1,15 @@
 """One model per series: fitting, walk-forward backtesting and scoring as Spark jobs.
 
 The work grows with the number of series and of folds, and Spark spreads both. A task holds the
-days of one series, which its calendar bounds. Models are rows of a table and are never
+days of a few series, which their calendars bound. Models are rows of a table and are never
 collected; linear ones are applied in SQL, and trees where a shuffle brings them to their rows.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -70,10 +72,10 @@ def fit_models(
     schema = _schema(rows.select(*keys), from_arrow_schema(tasks.MODEL_FIELDS))
 
     def fit(alike: Mapping[str, Learner], is_linear: bool) -> DataFrame:
-        series = rows.groupBy(*keys) if is_linear else _tree_series(rows, keys)
-        return series.applyInArrow(
-            lambda days: tasks.fit_series(days, keys, alike, horizons, fitted_rows), schema
-        )
+        series = rows if is_linear else _tree_series(rows, keys)
+        settings = {"learners": alike, "horizons": horizons, "fitted_rows": fitted_rows}
+        work = partial(tasks.fit_series, keys=keys, **settings)
+        return _map_groups(series, keys, work, schema, is_linear)
 
     return ModelSet(
         _per_kind(learners, fit),
@@ -105,12 +107,11 @@ def backtest(
     """
 
     def score(alike: Mapping[str, Learner], is_linear: bool) -> DataFrame:
-        sets = _linear_fold_sets(folded, keys) if is_linear else _tree_fold_sets(folded, keys)
+        sets, set_id = (_linear_fold_sets if is_linear else _tree_fold_sets)(folded, keys)
         kept = folded.drop("x").withColumn("fold_set", F.lit(0))
-        return sets.applyInArrow(
-            lambda days: tasks.score_folds(days, alike, horizons, leak_free),
-            _schema(kept, from_arrow_schema(tasks.FOLD_FIELDS)),
-        )
+        work = partial(tasks.score_folds, learners=alike, horizons=horizons, leak_free=leak_free)
+        schema = _schema(kept, from_arrow_schema(tasks.FOLD_FIELDS))
+        return _map_groups(sets, set_id, work, schema, is_linear)
 
     scored = _per_kind(learners, score)
     cases = [f"WHEN {horizon} THEN labels[{index}]" for index, horizon in enumerate(horizons)]
@@ -122,8 +123,8 @@ def fold_fill_values(folded: DataFrame, keys: Sequence[str], features: Sequence[
     """Per fold and feature, the median that ``backtest`` fills with, and its number of values."""
     days = folded.select(*keys, "date", "fold_no", "x")
     added = "fold_set int, value_counts array<bigint>, fill_values array<double>"
-    sets = _linear_fold_sets(days, keys)
-    medians = sets.applyInArrow(tasks.fold_medians, _schema(days.drop("x"), added))
+    sets, set_id = _linear_fold_sets(days, keys)
+    medians = sets.groupBy(*set_id).applyInArrow(tasks.fold_medians, _schema(days.drop("x"), added))
     per_feature = f"arrays_zip({string_array(features)}, value_counts, fill_values)"
     return medians.selectExpr(
         *keys, "fold_no", f"inline({per_feature}) AS (feature, value_count, fill_value)"
@@ -186,27 +187,46 @@ def linear_terms(models: ModelSet) -> DataFrame:
     return listed.where("fill_value IS NOT NULL OR term = 'intercept'")
 
 
-def _tree_series(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _map_groups(
+    rows: DataFrame,
+    group: Sequence[str],
+    work: Callable[[Iterator[pa.Table]], Iterator[pa.Table]],
+    schema: StructType,
+    is_linear: bool,
+) -> DataFrame:
+    """Run ``work`` on whole groups. For trees it gets all groups of a partition, to fit together.
+
+    Their rows must thus be partitioned by ``group`` already.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in work(tasks.whole_groups(batches, () if is_linear else group)):
+            yield from result.to_batches()
+
+    if is_linear or not group:
+        return rows.groupBy(*group).applyInArrow(run, schema)
+    return rows.sortWithinPartitions(*group).mapInArrow(run, schema)
+
+
+def _tree_series(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Range partitioning gives every task about as many rows, and so about as much work."""
-    if keys:
-        rows = rows.repartitionByRange(_tree_tasks(rows, rows.count()), *keys)
-    return rows.groupBy(*keys)
+    return rows.repartitionByRange(_tree_tasks(rows, rows.count()), *keys) if keys else rows
 
 
-def _tree_fold_sets(folded: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _tree_fold_sets(folded: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
     """The tasks are sized from the list of folds, so the copies are made only once."""
     folded, set_id = materialize(folded, "folds"), (*keys, "fold_set")
     (work,) = list_folds(folded, keys).agg(F.sum("train_rows")).first()
     sets = expanding_train_sets(folded, keys, FOLD_SETS)
-    return sets.repartition(_tree_tasks(folded, work or 0), *set_id).groupBy(*set_id)
+    return sets.repartition(_tree_tasks(folded, work or 0), *set_id), set_id
 
 
-def _linear_fold_sets(folded: DataFrame, keys: Sequence[str]) -> GroupedData:
+def _linear_fold_sets(folded: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
     """A linear fit costs less than a copy of its rows, so only a lone series is shared out."""
     if keys:
-        return expanding_train_sets(folded, keys, 1).groupBy(*keys)
+        return expanding_train_sets(folded, keys, 1), keys
     sets = expanding_train_sets(folded, keys, FOLD_SETS)
-    return sets.repartition(FOLD_SETS, "fold_set").groupBy("fold_set")
+    return sets.repartition(FOLD_SETS, "fold_set"), ("fold_set",)
 
 
 def _tree_tasks(rows: DataFrame, fitted_rows: int) -> int:
