@@ -1,9 +1,11 @@
 """The shortcuts in growing and following forests save work and change no tree."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
-from linepack.models.kernels import cuts
+from linepack.models.kernels import cuts, trees
 from linepack.models.kernels.learners import Forest
 
 
@@ -25,3 +27,20 @@ def test_sorting_networks_give_the_trees_of_a_plain_sort(monkeypatch, seed):
     by_network = nodes_of(Forest(20), *tied_rows(300, seed))
     monkeypatch.setattr(cuts, "NETWORK_ROWS", 0)
     assert by_network == nodes_of(Forest(20), *tied_rows(300, seed))
+
+
+def test_following_trees_takes_little_more_memory_than_their_votes():
+    model, (x, _) = Forest(100).fit(*tied_rows(200)), tied_rows(3000, seed=1)
+    feature, value = model.node_feature, model.node_value
+    tracemalloc.start()
+    votes = trees.leaf_values(feature, value, x)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * votes.nbytes
+
+    left_child = 98 + 2 * np.cumsum(feature != trees.LEAF)
+    for tree, row in enumerate(range(29, 3000, 30)):
+        node = tree
+        while feature[node] != trees.LEAF:
+            node = left_child[node] + (x[row, feature[node]] > value[node])
+        assert votes[tree, row] == value[node]
