@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from linepack.models.kernels import cuts, trees
+from linepack.models.kernels import cuts, forests, trees
 from linepack.models.kernels.learners import Forest
 
 
@@ -44,3 +44,17 @@ def test_following_trees_takes_little_more_memory_than_their_votes():
         while feature[node] != trees.LEAF:
             node = left_child[node] + (x[row, feature[node]] > value[node])
         assert votes[tree, row] == value[node]
+
+
+def test_the_rows_of_a_branch_that_nothing_takes_are_not_read_again(monkeypatch):
+    nodes_per_level, describe = [], forests._describe
+
+    def counting(label, weight, starts, sizes):
+        nodes_per_level.append(len(sizes))
+        return describe(label, weight, starts, sizes)
+
+    monkeypatch.setattr(forests, "_describe", counting)
+    (x, y), (unseen, _) = tied_rows(200), tied_rows(1, seed=1)
+    y_hat = Forest(10).fit_predict(x, y, unseen)
+    assert max(nodes_per_level) == 10
+    assert y_hat == Forest(10).fit(x, y).predict(unseen)
