@@ -5,7 +5,7 @@ import tracemalloc
 import numpy as np
 import pytest
 
-from linepack.models.kernels import cuts, forests, trees
+from linepack.models.kernels import cuts, forests, stretches, trees
 from linepack.models.kernels.learners import Forest
 
 
@@ -58,3 +58,15 @@ def test_the_rows_of_a_branch_that_nothing_takes_are_not_read_again(monkeypatch)
     y_hat = Forest(10).fit_predict(x, y, unseen)
     assert max(nodes_per_level) == 10
     assert y_hat == Forest(10).fit(x, y).predict(unseen)
+
+
+@pytest.mark.parametrize("count", [2, 16, 17, 300, 1100])
+@pytest.mark.parametrize("shape", [np.positive, np.sign, lambda y: 1 / y])
+def test_skipping_stretches_gives_the_trees_of_scoring_every_cut(monkeypatch, count, shape):
+    x, y = tied_rows(count)
+    monkeypatch.setattr(stretches, "MIN_SHARE", 1)
+    by_sorting = nodes_of(Forest(6), x, shape(y))
+    monkeypatch.setattr(stretches, "MIN_SHARE", 0)
+    monkeypatch.setattr(stretches, "MIN_NODES", 1)
+    monkeypatch.delattr(cuts, "_sorted_lanes")
+    assert nodes_of(Forest(6), x, shape(y)) == by_sorting
