@@ -3,10 +3,12 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from linepack.models.kernels import cuts, forests, stretches, trees
+from linepack.models.kernels import cuts, forests, stretches, tasks, trees
 from linepack.models.kernels.learners import Forest
+from tests.support import day
 
 
 def tied_rows(count: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -70,3 +72,27 @@ def test_skipping_stretches_gives_the_trees_of_scoring_every_cut(monkeypatch, co
     monkeypatch.setattr(stretches, "MIN_NODES", 1)
     monkeypatch.delattr(cuts, "_sorted_lanes")
     assert nodes_of(Forest(6), x, shape(y)) == by_sorting
+
+
+def scored_and_sorted(monkeypatch, folds: list, leak_free: bool) -> tuple[pa.Table, int]:
+    """A forest's predictions for the last days of a series, and how many rows it sorted."""
+    sorted_rows, sort = [], cuts._sorted_lanes
+
+    def counting(keys, block):
+        sorted_rows.append(block.sizes.sum())
+        return sort(keys, block)
+
+    x, y = tied_rows(400 + len(folds))
+    columns = {"date": [*map(day, range(len(x)))], "x": x.tolist(), "labels": y[:, None].tolist()}
+    series = pa.table(columns | {"fold_no": [None] * 400 + folds})
+    with monkeypatch.context() as patch:
+        patch.setattr(cuts, "_sorted_lanes", counting)
+        (scored,) = tasks.score_folds([series], {"rf": Forest(100)}, [7], leak_free)
+    return scored, sum(sorted_rows)
+
+
+def test_weekly_folds_sort_few_rows_for_the_same_predictions(monkeypatch):
+    scored, work = scored_and_sorted(monkeypatch, [1] * 7 + [2] * 7, leak_free=False)
+    monkeypatch.setattr(stretches, "MIN_SHARE", 1)
+    expected, all_work = scored_and_sorted(monkeypatch, [1] * 7 + [2] * 7, leak_free=False)
+    assert len(scored) == 14 and scored == expected and work < all_work / 2
