@@ -96,3 +96,10 @@ def test_weekly_folds_sort_few_rows_for_the_same_predictions(monkeypatch):
     monkeypatch.setattr(stretches, "MIN_SHARE", 1)
     expected, all_work = scored_and_sorted(monkeypatch, [1] * 7 + [2] * 7, leak_free=False)
     assert len(scored) == 14 and scored == expected and work < all_work / 2
+
+
+def test_a_held_out_month_sorts_fewer_rows_for_the_same_predictions(monkeypatch):
+    scored, work = scored_and_sorted(monkeypatch, [1] * 30, leak_free=True)
+    monkeypatch.setattr(stretches, "MIN_SHARE", 1)
+    expected, all_work = scored_and_sorted(monkeypatch, [1] * 30, leak_free=True)
+    assert len(scored) == 30 and scored == expected and work < 0.7 * all_work
