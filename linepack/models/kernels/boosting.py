@@ -6,7 +6,8 @@ cut of a level. It adds whole numbers and returns to zero after each node: no fi
 """
 
 import heapq
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 
@@ -20,6 +21,16 @@ NODE = np.dtype(
 NO_FIT = -1
 # Rounded labels get this many further bits, to hold the fraction of a node's mean.
 MEAN_BITS = 11
+# Features are gone through in bands of about so many cells, which fit the processor's cache.
+BAND_CELLS = 70_000
+
+
+class Lanes(NamedTuple):
+    """By feature, the sorted keys of a level's nodes, their rows, and which of them end a bin."""
+
+    keys: np.ndarray
+    order: np.ndarray
+    ends_bin: np.ndarray
 
 
 class TreeGrower:
@@ -46,13 +57,16 @@ class TreeGrower:
         self.row_mask = 2 ** rows.bit_length() - 1
         keys = np.hstack([bins for bins, _ in binned]) << rows.bit_length() | np.arange(rows)
         keys = keys.astype(np.int32 if keys.max() < 2**31 else np.int64)
-        self.keys = np.hstack([*map(np.sort, np.hsplit(keys, self.sizes.cumsum()[:-1]))])
-        self.roots = self._unpack(self.keys)
-        self.sums = np.empty(keys.size, np.int64)
+        keys = np.hstack([*map(np.sort, np.hsplit(keys, self.sizes.cumsum()[:-1]))])
+        # The roots' lanes serve every tree, and each deeper level overwrites the one before it.
+        self.roots, self.deeper = (_empty_lanes(keys) for _ in range(2))
+        self.roots.keys[:] = keys
+        self._unpack(*self.roots)
+        self.scores = np.empty(keys.shape, np.float32)
 
     def grow(self, label: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The nodes of one tree per fit, level by level, and what they predict for each row."""
-        keys, (order, ends_bin), sizes, count = self.keys, self.roots, self.sizes, len(self.sizes)
+        lanes, sizes, count = self.roots, self.sizes, len(self.sizes)
         totals = np.add.reduceat(np.abs(label), sizes.cumsum() - sizes)
         shares = label / np.where(totals > 0, totals, 1).repeat(sizes)
         whole = np.rint(shares * self.scales).astype(np.int64) << MEAN_BITS
@@ -62,7 +76,7 @@ class TreeGrower:
         level = fit[:count] = np.arange(count)
         leaf_of_row, leaves = np.empty(len(label), int), np.ones(count, int)
         for depth in range(1, self.max_depth + 1):
-            gain, feature, left_sizes, last_row = self._find_cuts(order, ends_bin, sizes, whole)
+            gain, feature, left_sizes, last_row = self._find_cuts(lanes, sizes, whole)
             nodes["gain"][level], nodes["feature"][level] = gain, feature
             nodes["value"][level] = self.edges[feature, last_row]
             grown = np.bincount(fit[level[gain > 0]], minlength=len(leaves))
@@ -75,7 +89,8 @@ class TreeGrower:
             fit[added], nodes["depth"][added] = fit[parents].repeat(2), depth
             left[parents] = np.arange(added.start, count, 2)
 
-            rows = order.take((feature * order.shape[1]).repeat(sizes) + np.arange(order.shape[1]))
+            width = lanes.order.shape[1]
+            rows = lanes.order.take((feature * width).repeat(sizes) + np.arange(width))
             children = np.where(is_split, left[level] + [[0], [1]], level)
             sizes = np.array([left_sizes, sizes - left_sizes])
             leaf_of_row[rows] = children.T.repeat(sizes.T.ravel())
@@ -84,30 +99,41 @@ class TreeGrower:
                 break
             side = np.empty(count, np.int8)
             side[children] = is_open * [[1], [2]]
-            keys = _partition(keys, side.take(leaf_of_row).take(order.ravel(), mode="clip"))
-            (order, ends_bin), level, sizes = self._unpack(keys), children[is_open], sizes[is_open]
+            level, sizes = children[is_open], sizes[is_open]
+            lanes = self._partition(lanes, side.take(leaf_of_row), sizes.sum())
         return _with_leaves(nodes[:count], leaf_of_row, label)
 
-    def _unpack(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The keys' rows, and for all keys but the last whether the next is in another bin."""
-        rows = keys & self.row_mask
-        bins = (keys - rows).ravel()
-        return rows.astype(np.intp), bins[1:] != bins[:-1]
-
-    def _find_cuts(self, order: np.ndarray, ends_bin: np.ndarray, sizes: np.ndarray, whole):
+    def _partition(self, lanes: Lanes, side: np.ndarray, width: int) -> Lanes:
+        """Per feature, the ``width`` rows of side 1 and then of side 2, each in their order."""
+        parted = Lanes(*(_narrowed(array, width) for array in self.deeper))
+        for keys, order, *band in _bands(lanes.keys, lanes.order, *parted):
+            sides = side.take(order.ravel(), mode="wrap")
+            places = [(sides == half).nonzero()[0].reshape(len(keys), -1) for half in (1, 2)]
+            np.concatenate([keys.take(own, mode="wrap") for own in places], axis=1, out=band[0])
+            self._unpack(*band)
+        return parted
+
+    def _unpack(self, keys: np.ndarray, order: np.ndarray, ends_bin: np.ndarray) -> None:
+        """Fill in the keys' rows, and whether the next key of the lane is in another bin."""
+        order[:] = keys & self.row_mask
+        np.greater(keys[:, 1:] ^ keys[:, :-1], self.row_mask, out=ends_bin[:, :-1])
+
+    def _find_cuts(self, lanes: Lanes, sizes: np.ndarray, whole: np.ndarray):
         """Per node, its best cut's gain, feature, number of rows on the left, and the last of them.
 
         Ties go to the first feature, then to the first cut. ``whole`` is centred on each node.
         """
-        ends, own = sizes.cumsum(), whole.take(order[0])
-        starts, sums = ends - sizes, self.sums[: order.size].reshape(order.shape)
+        order, ends = lanes.order, sizes.cumsum()
+        starts, own = ends - sizes, whole.take(order[0])
         mean, remainder = np.divmod(np.add.reduceat(own, starts), sizes)
         whole[order[0]] = own - mean.repeat(sizes)
-        whole.take(order, out=sums, mode="clip")
-        sums[:, ends - 1] -= remainder
-        score = sums.cumsum(axis=1, out=sums).astype(np.float32)
-        score.ravel()[:-1] *= ends_bin
-        np.abs(score, out=score)
+        score = _narrowed(self.scores, len(own))
+        for rows, ends_bin, band in _bands(order, lanes.ends_bin, score):
+            labels = whole.take(rows, mode="wrap")
+            labels[:, ends - 1] -= remainder
+            band[:] = labels.cumsum(axis=1)
+            band *= ends_bin
+            np.abs(band, out=band)
 
         before = np.arange(1, len(own) + 1, dtype=np.int32) - starts.astype(np.int32).repeat(sizes)
         after = sizes.astype(np.int32).repeat(sizes) - before
@@ -131,10 +157,20 @@ def flatten(stages: Sequence[np.ndarray]) -> list[tuple[np.ndarray, np.ndarray]]
     return [(feature[own].astype(np.int16), value[own]) for own in parts]
 
 
-def _partition(keys: np.ndarray, sides: np.ndarray) -> np.ndarray:
-    """Per feature, the keys of side 1 and then those of side 2, in their order."""
-    halves = [keys.compress(sides == half).reshape(len(keys), -1) for half in (1, 2)]
-    return np.concatenate(halves, axis=1)
+def _empty_lanes(keys: np.ndarray) -> Lanes:
+    return Lanes(*(np.zeros(keys.shape, kind) for kind in (keys.dtype, np.intp, bool)))
+
+
+def _narrowed(array: np.ndarray, width: int) -> np.ndarray:
+    """The start of the array's memory, as equally many rows of this width."""
+    return array.ravel()[: len(array) * width].reshape(len(array), width)
+
+
+def _bands(*arrays: np.ndarray) -> Iterator[list[np.ndarray]]:
+    """The same few features of each array, from the first features to the last."""
+    features, width = arrays[0].shape
+    for start in range(0, features, step := max(BAND_CELLS // width, 1)):
+        yield [array[start : start + step] for array in arrays]
 
 
 def _keep_best_splits(nodes: np.ndarray, root: int, splits: int) -> None:
