@@ -51,3 +51,16 @@ def test_folds_are_boosted_in_one_pass(fits_per_grower):
     assert fits_per_grower == [12]
     for rows, scored in zip(series, together, strict=True):
         assert [scored] == list(tasks.score_folds([rows], GBM, [1, 2], leak_free=True))
+
+
+def test_many_short_series_are_boosted_in_one_pass(fits_per_grower):
+    series = [site_rows(str(site)) for site in range(100)]
+    assert len(list(tasks.fit_series(series, ["site"], GBM, [1, 2], None))) == 100
+    assert fits_per_grower == [200]
+
+
+def test_only_a_few_long_series_are_held_at_a_time():
+    series = iter([site_rows("a", 40_000)] * 40)
+    fitted = tasks.fit_series(series, ["site"], {"ridge": learners.Ridge()}, [1, 2], None)
+    assert next(fitted)["train_rows"].to_pylist() == [40_000] * 2
+    assert len(list(series)) > 30
