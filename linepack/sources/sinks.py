Parse the feature CSV once for all steps of horizon_label_forecast

Symptom: After inferring its column types, horizon_label_forecast read and parsed the feature CSV three more times: to fit, to list models without labels, and to pick the latest days.
Evidence: At ten times sf0.1, each of these three stages read all 785,637 CSV rows, and together they took 35 of the query's 79 JVM CPU seconds.
Fix: The parsed table is kept on the executors' disks while the job runs and released afterwards, also after a failure. Parquet input is read directly, as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1086 -> 1052 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 4.89 -> 3.81 GB, longest task 19 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 4444 -> 3477 s, shuffle 9.78 -> 9.78 GB, spill 0.00 -> 0.00 GB, read 29.57 -> 22.97 GB, longest task 30 -> 20 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1125 -> 1027 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.77 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -1,8 +1,10 @@
 """Writers. Each replaces what an earlier run wrote under the same name, and nothing else."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
@@ -27,6 +29,20 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def kept_on_disk(rows: DataFrame) -> Iterator[None]:
+    """Compute ``rows`` once for the jobs inside the block, on the executors' own disks.
+
+    They take no memory, and their space is freed when the block ends, not with the application as
+    that of ``materialize`` is. What a lost executor held is computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def write_csv(
     rows: DataFrame, path: str, order: Sequence[str] = (), single_file: bool = False
 ) -> None:
