Add up stream_vessel_daily's counts in its table, not in stream state

Symptom: stream_vessel_daily kept every terminal's daily totals twice, in RocksDB state and in the stored table, and paid a state lookup and a state write for each day that a batch touched.
Evidence: At ten times sf0.1, the three stages that restored and saved 1.96 million totals took 45 of the query's 121 JVM CPU seconds. A profile showed RocksDB get and put as the main cost.
Fix: Each batch is counted by itself and stored as an increment. The merge that reading and compaction already did now sums these columns, and a repeated batch replaces its own version. Only vessel sightings remain as state, so a stream folder started before this change must be started anew. The notes record the new figures.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1241 -> 901 s, shuffle 1.23 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 235 -> 201 MB; at 6 GB of input CPU 5635 -> 3774 s, shuffle 7.25 -> 7.09 GB, spill 0.00 -> 0.00 GB, read 4.86 -> 4.86 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 738 -> 638 MB; with hot keys, at 1 GB of input CPU 1148 -> 962 s, shuffle 1.19 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.79 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -17,15 +17,20 @@ def drop_invalid_rows(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in required) or "true")
 
 
-def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: str, summed: Sequence[str] = ()
+) -> DataFrame:
     """For each key, the row with the greatest ``order``, even if its values are null.
 
+    ``summed`` columns hold increments, so their latest value is the sum over the key's rows.
+
     This is an aggregation rather than a ranking window, so every task first reduces its own
     copies of a key, and a key that was resent without end shuffles one row per task.
     """
-    others = [quoted(name) for name in rows.columns if name not in keys and name != order]
+    others = [quoted(name) for name in rows.columns if name not in (*keys, order, *summed)]
     winners = [F.expr(f"max_by({name}, {quoted(order)}) AS {name}") for name in others]
-    latest = rows.groupBy(*keys).agg(F.max(order).alias(order), *winners)
+    totals = [F.sum(quoted(name)).alias(name) for name in summed]
+    latest = rows.groupBy(*keys).agg(F.max(order).alias(order), *winners, *totals)
     return latest.selectExpr(*map(quoted, rows.columns))
 
 

@@ -31,19 +31,24 @@ def upsert(
     precedence: str = "_version",
     version: int | None = None,
     buckets: int = 1,
+    summed: Sequence[str] = (),
 ) -> list[int]:
     """Insert new keys and update existing ones, and return the buckets that this touched.
 
     ``rows`` holds each key once; null is a key. The later write wins, unless ``precedence`` names
     a column whose greatest value does. A table keeps the number of ``buckets`` it was made with.
+    ``summed`` columns are added to the stored values instead, and must be the same in every write.
     """
     spark = rows.sparkSession
     if version is None:
         version = next_version(spark, path)
     earlier = _start_version(spark, path, version)
+    if earlier and set(earlier.get("summed", ())) != set(summed):
+        raise ValueError(f"{path} was started with other summed columns; use a new folder")
     rows = rows.withColumn("_version", F.lit(version))
     buckets, folders = earlier.get("buckets", buckets), earlier.get("folders", {})
     details = {"keys": list(keys), "precedence": precedence, "schema": rows.schema.jsonValue()}
+    details["summed"] = list(summed)
 
     def write(part: DataFrame, name: str) -> dict[str, str]:
         if buckets == 1:
@@ -128,7 +133,7 @@ def _read(spark: SparkSession, path: str, details: dict, groups: list[list[str]]
     rows = spark.read.schema(StructType.fromJson(details["schema"])).parquet(*folders)
     if len(folders) == len(groups):
         return rows
-    return latest_per_key(rows, details["keys"], details["precedence"])
+    return latest_per_key(rows, details["keys"], details["precedence"], details.get("summed", ()))
 
 
 def _name(version: int) -> str:

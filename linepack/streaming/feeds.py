@@ -1,11 +1,11 @@
 """Landing folders as streams, and the upserting sink that the streaming jobs share."""
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from linepack.session import task_slots
@@ -49,19 +49,29 @@ class Feed:
         query.awaitTermination()
 
     def keep_current(
-        self, aggregate: DataFrame, output: str, keys: Sequence[str], buckets: int = 1
+        self,
+        stream: DataFrame,
+        output: str,
+        keys: Sequence[str],
+        buckets: int = 1,
+        counts: Mapping[str, Column] | None = None,
     ) -> DataFrame:
         """Upsert the rows of an aggregate that each batch changes into ``output/table``.
 
+        With ``counts``, the stream is not aggregated yet. Each batch is counted by itself and added
+        to the table, which spares a lookup and a write in Spark's state for every key.
+
         Of the table's hash ``buckets`` of the first key, a batch compacts only those it touches.
         """
+        spark, table, summed = stream.sparkSession, f"{output}/table", list(counts or ())
 
         def store(changed: DataFrame, batch_id: int) -> None:
-            upsert(changed, f"{output}/table", keys, version=batch_id, buckets=buckets)
+            if summed:
+                changed = changed.groupBy(*keys).agg(*[counts[name].alias(name) for name in summed])
+            upsert(changed, table, keys, version=batch_id, buckets=buckets, summed=summed)
 
-        spark = aggregate.sparkSession
-        self.run(spark, aggregate.writeStream.outputMode("update").foreachBatch(store), output)
-        return read_current(spark, f"{output}/table")
+        self.run(spark, stream.writeStream.outputMode("update").foreachBatch(store), output)
+        return read_current(spark, table)
 
 
 def replay(spark: SparkSession, data_dir: str, table: str, batches: int = REPLAY_BATCHES) -> Feed:

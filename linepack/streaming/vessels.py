@@ -19,21 +19,19 @@ def follow_vessel_counts(
     """Keep daily departures, arrivals and distinct vessels per terminal current.
 
     A stream cannot count distinct values. Instead, only a vessel's first sighting of the day
-    passes the de-duplication and is added up, so no state row holds a set that could grow.
+    passes the de-duplication and is added up, so no state row holds a set that could grow. The
+    sightings are the only state: the stored table adds up the counts of the batches.
     """
     events = clean_events(feed.read(spark, "vessel_events"))
     first_sightings = distinct_rows(events.select(*SIGHTING))
-    counts = (
-        events.select(*TERMINAL_DAY, "is_departure", "is_arrival")
-        .unionByName(first_sightings, allowMissingColumns=True)
-        .groupBy(*TERMINAL_DAY)
-        .agg(
-            F.expr("count_if(is_departure) AS departures"),
-            F.expr("count_if(is_arrival) AS arrivals"),
-            F.expr("count(vessel_id) AS unique_vessels"),
-        )
-    )
-    return feed.keep_current(counts, output, TERMINAL_DAY, buckets)
+    classes = events.select(*TERMINAL_DAY, "is_departure", "is_arrival")
+    counted = classes.unionByName(first_sightings, allowMissingColumns=True)
+    counts = {
+        "departures": F.count_if("is_departure"),
+        "arrivals": F.count_if("is_arrival"),
+        "unique_vessels": F.count("vessel_id"),
+    }
+    return feed.keep_current(counted, output, TERMINAL_DAY, buckets, counts)
 
 
 def follow_vessel_events(spark: SparkSession, feed: Feed, output: str) -> DataFrame:
